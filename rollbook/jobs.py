@@ -1,7 +1,9 @@
-"""Every job over a folder of tables, by name."""
+"""Every job over a folder of tables, and every live view of a topic, by name."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from rollbook.plans.estimates import prefilter, sampling, sketches
 from rollbook.plans.identity import clusters, history, spelling
 from rollbook.plans.ingest import backfill, dumps, envelopes, producer, upserts
@@ -97,3 +99,21 @@ JOBS = {
         volume.forecast_hourly_volume,
     )
 }
+
+LIVE_VIEWS = {
+    "nationality-gender": live_reports.nationality_gender_job,
+    "average-age": live_reports.average_age_job,
+    "domain-shares": live_reports.domain_shares_job,
+    "people": people.people_counts_job,
+    "new-profiles": people.new_profiles_job,
+    "sessions": people.sessions_job,
+    "hourly-arrivals": traffic.hourly_arrivals_job,
+    "reject-rate": traffic.reject_rate_job,
+    "drop-resent": resends.drop_resent_job,
+    "erasure-alerts": erasure_alerts.erasure_alerts_job,
+}
+
+
+def summary(job: Callable) -> str:
+    """What a job does, in one line."""
+    return job.__doc__.splitlines()[0]

@@ -15,7 +15,7 @@ from rollbook.settings import SAMPLE_SETTINGS, Settings
 from rollbook.sources.tables import output_folder, read_table, write_partitions
 
 
-def backfill(
+def backfill_days(
     messages: DataFrame,
     folder: str,
     settings: Settings,
@@ -30,8 +30,9 @@ def backfill(
     day = utc_date("msg_time").alias("msg_date")
     records = profiles.select(*MESSAGE_KEY, day, *PROFILE_COLUMNS).distinct()
     # Ranges give every core the same number of hashes, and every day only a few files.
-    balanced = records.repartitionByRange(task_count(messages.sparkSession), "msg_date", *MESSAGE_KEY)
-    return write_partitions(protect(balanced, settings.hashing), folder, "clean_profiles", ["msg_date"])
+    tasks = task_count(messages.sparkSession)
+    hashed = protect(records.repartitionByRange(tasks, "msg_date", *MESSAGE_KEY), settings.hashing)
+    return write_partitions(hashed, folder, "clean_profiles", ["msg_date"])
 
 
 def backfill_clean_profiles(
@@ -42,4 +43,4 @@ def backfill_clean_profiles(
 ) -> DataFrame:
     """Write a clean, hashed record of every accepted message in the archive, by day."""
     messages = read_table(spark, data_dir, "profile_messages")
-    return backfill(messages, output_folder(spark, data_dir, output_dir), settings)
+    return backfill_days(messages, output_folder(spark, data_dir, output_dir), settings)

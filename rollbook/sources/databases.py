@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.operators.aggregates import latest
 from rollbook.schemas import (
     DOCUMENT,
     DOCUMENT_COLUMNS,
@@ -24,51 +23,75 @@ _CASSANDRA_CATALOG = "rollbook_cassandra"
 _CASSANDRA_CATALOG_CLASS = "com.datastax.spark.connector.datasource.CassandraCatalog"
 
 
+def ensure_namespace(
+    spark: SparkSession,
+    name: Sequence[str],
+    location: str | None = None,
+    properties: Mapping[str, str] | None = None,
+) -> None:
+    """Create a namespace if it is missing."""
+    statement = f"CREATE NAMESPACE IF NOT EXISTS {_identifier(*name)}"
+    if location:
+        statement += f" LOCATION {_literal(location)}"
+    if properties:
+        pairs = (f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
+        statement += f" WITH DBPROPERTIES ({', '.join(pairs)})"
+    spark.sql(statement)
+
+
 def ensure_table(
     spark: SparkSession,
-    namespace: Sequence[str],
-    table: str,
+    name: Sequence[str],
     schema: StructType,
     provider: str = "parquet",
     partition_key: str | None = None,
-    namespace_properties: Mapping[str, str] | None = None,
 ) -> None:
-    """Create a namespace and a table in it, each only if it is missing."""
-    create_namespace = f"CREATE NAMESPACE IF NOT EXISTS {_identifier(*namespace)}"
-    if namespace_properties:
-        pairs = ", ".join(f"{key!r} = {value!r}" for key, value in namespace_properties.items())
-        create_namespace += f" WITH DBPROPERTIES ({pairs})"
-    spark.sql(create_namespace)
-
-    name = _identifier(*namespace, table)
-    create_table = f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING {provider}"
+    """Create a table if it is missing; one that exists keeps its rows."""
+    statement = f"CREATE TABLE IF NOT EXISTS {_identifier(*name)} ({schema.toDDL()})"
+    statement += f" USING {provider}"
     if partition_key:
-        create_table += f" PARTITIONED BY ({_identifier(partition_key)})"
-    spark.sql(create_table)
+        statement += f" PARTITIONED BY ({_identifier(partition_key)})"
+    spark.sql(statement)
 
 
 @dataclass(frozen=True)
 class CatalogProfiles:
-    """The profile table in a Spark catalog. It holds versions, and a read picks each id's newest."""
+    """The profile table in a Spark catalog, where anyone can query it with SQL.
+
+    ``table`` is an 11-column view of each id's newest row. Batches are appended to the table of
+    versions behind it, in which a repeated one does no harm.
+    """
 
     namespace: Sequence[str]
     table: str
-    provider: str = "parquet"
+    location: str | None = None
 
     def create(self, spark: SparkSession) -> None:
-        schema = StructType([*PROFILE, *VERSION])
-        ensure_table(spark, self.namespace, self.table, schema, self.provider)
+        ensure_namespace(spark, self.namespace, self.location)
+        view = _identifier(*self.namespace, self.table)
+        if spark.catalog.tableExists(view) and spark.catalog.getTable(view).tableType != "VIEW":
+            raise ValueError(f"{view} is a plain table, which cannot take upserts")
+        ensure_table(spark, self._versions, StructType([*PROFILE, *VERSION]))
+        values = ", ".join(name for name in PROFILE_COLUMNS if name != "id")
+        spark.sql(f"""
+            CREATE VIEW IF NOT EXISTS {view} AS
+            SELECT id, newest.* FROM (
+                SELECT id, max_by(struct({values}), struct({", ".join(VERSION_ORDER)})) AS newest
+                FROM {_identifier(*self._versions)}
+                GROUP BY id
+            )
+        """)
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        rows.select(*PROFILE_COLUMNS, *VERSION_ORDER).write.insertInto(self._name)
+        rows.select(*PROFILE_COLUMNS, *VERSION_ORDER).write.insertInto(_identifier(*self._versions))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        spark.catalog.refreshTable(self._name)
-        return latest(spark.table(self._name), ["id"], VERSION_ORDER).select(*PROFILE_COLUMNS)
+        spark.catalog.refreshTable(_identifier(*self._versions))
+        return spark.table(_identifier(*self.namespace, self.table))
 
     @property
-    def _name(self) -> str:
-        return _identifier(*self.namespace, self.table)
+    def _versions(self) -> tuple[str, ...]:
+        return (*self.namespace, f"{self.table}_versions")
 
 
 @dataclass(frozen=True)
@@ -90,7 +113,8 @@ class CassandraProfiles:
     def create(self, spark: SparkSession) -> None:
         self._register(spark)
         namespace = (_CASSANDRA_CATALOG, self.keyspace)
-        ensure_table(spark, namespace, self.table, PROFILE, "cassandra", "id", self.replication)
+        ensure_namespace(spark, namespace, properties=self.replication)
+        ensure_table(spark, (*namespace, self.table), PROFILE, "cassandra", partition_key="id")
 
     def write(self, rows: DataFrame, batch: str) -> None:
         written_at = F.unix_millis("msg_time") * 1000 + F.least("msg_partition", F.lit(999))
@@ -146,3 +170,7 @@ class MongoDocuments:
 
 def _identifier(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+
+
+def _literal(text: str) -> str:
+    return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"

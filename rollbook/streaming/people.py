@@ -22,8 +22,10 @@ from rollbook.streaming.runner import (
     StreamJob,
     change_store,
     checkpointed,
+    is_new_group,
     publish_changes,
     report_store,
+    with_batch_time,
     write_changes,
 )
 
@@ -33,33 +35,36 @@ _TRAITS = ("nationality", "gender", "age")
 def people_counts_job(messages: DataFrame, folder: str, settings: Settings) -> StreamJob:
     """Count each id once, under the nationality and gender of its newest accepted message.
 
-    A streaming aggregate cannot take back what it has counted, so the state is kept in two tables:
-    the versions seen of each id, and the head counts after each batch. A batch moves only the
-    people that it touches. It builds on earlier batches alone, so a retry gives the same counts.
+    The stream's state tells where each id stands now, and a batch moves only the ids that it
+    touches from one head count to another. Where an id stood before is in the state too unless its
+    traits have varied, so only those few ids are written down and looked up. A batch builds on
+    earlier ones alone, so a retry gives the same counts.
     """
     spark = messages.sparkSession
-    versions = accepted_profiles(messages, settings, _TRAITS).drop("topic")
+    versions = accepted_profiles(messages, settings, _TRAITS)
+    standings = _standings(versions)
     heads = versions.groupBy(*_TRAITS).agg(F.count("*").alias("people"))
-    seen = change_store(spark, folder, versions.schema, ["id"])
+    movers = change_store(spark, folder, standings.select("id", "traits").schema, ["id"])
     totals = AppendFolder(files.child(folder, "totals"), heads.schema)
     report = report_store(spark, folder, _people_report(heads).schema)
 
     def advance(batch: DataFrame, number: int) -> None:
-        write_changes(seen, latest(batch, ["id"], VERSION_ORDER), number)
-        arrived = seen.versions.read_batch(spark, str(number))
-        moves = _moves(narrowed(seen.versions.read(spark), arrived.select("id")), number)
-        if number > 0:
-            moves = moves.unionByName(totals.read_batch(spark, str(number - 1)))
-        counted = moves.groupBy(*_TRAITS).agg(F.sum("people").alias("people"))
-        totals.write(counted.where(F.col("people") > 0), str(number))
+        with cached(batch):
+            earlier = movers.versions.read(spark).where(F.col("batch_number") < number)
+            moves = _moves(batch, earlier)
+            if number > 0:
+                moves = moves.unionByName(totals.read_batch(spark, str(number - 1)))
+            counted = moves.groupBy(*_TRAITS).agg(F.sum("people").alias("people"))
+            totals.write(counted.where(F.col("people") > 0), str(number))
+            write_changes(movers, batch.where("has_varied"), number)
         report.write(_people_report(totals.read_batch(spark, str(number))), str(number))
 
-    writer = checkpointed(versions, folder).foreachBatch(advance)
+    writer = checkpointed(standings, folder, "update").foreachBatch(advance)
     return StreamJob(spark, writer, lambda: report.read(spark))
 
 
 def new_profiles_job(
-    messages: DataFrame, stored: DataFrame, folder: str, settings: Settings
+    messages: DataFrame, profiles: DataFrame, folder: str, settings: Settings
 ) -> StreamJob:
     """List the accepted ids that a fixed profile table lacks, as each first appeared.
 
@@ -82,7 +87,7 @@ def new_profiles_job(
 
     def publish(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            known = narrowed(stored.select("id"), batch.select("id"))
+            known = narrowed(profiles.select("id"), batch.select("id"))
             write_changes(table, batch.join(known, "id", "left_anti"), number)
 
     writer = checkpointed(sightings, folder, "update").foreachBatch(publish)
@@ -146,15 +151,31 @@ def stream_profile_sessions(
     return sessions_job(archived_topic(data_dir).stream(spark), folder, settings).catch_up()
 
 
-def _moves(versions: DataFrame, number: int) -> DataFrame:
-    """For each id, minus one where it stood before this batch and plus one where it stands after."""
+def _standings(versions: DataFrame) -> DataFrame:
+    """Each id's newest ``traits``, those that it first came with, and whether they ever differed."""
+    traits = F.struct(*_TRAITS)
+    return (
+        with_batch_time(versions)
+        .groupBy("id")
+        .agg(
+            F.max_by(traits, F.struct(*VERSION_ORDER)).alias("traits"),
+            F.min_by(traits, "batch_time").alias("first_traits"),
+            (F.min(traits) != F.max(traits)).alias("has_varied"),
+            is_new_group().alias("is_new"),
+        )
+    )
 
-    def standing(last_batch: int, people: int) -> Column:
-        order = F.when(F.col("batch_number") <= last_batch, F.struct(*VERSION_ORDER))
-        return F.max_by(F.struct(*_TRAITS, F.lit(people).alias("people")), order)
 
-    moves = F.array_compact(F.array(standing(number - 1, -1), standing(number, 1)))
-    return versions.groupBy("id").agg(moves.alias("moves")).select(F.inline("moves"))
+def _moves(standings: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Plus one where each new or varying id stands now, and minus one where it stood before."""
+    arrivals = standings.where(F.col("is_new") | F.col("has_varied"))
+    known = arrivals.where(~F.col("is_new")).select("id", "first_traits")
+    recorded = latest(narrowed(earlier, known.select("id")), ["id"], ["batch_number"])
+    departures = known.join(recorded, "id", "left")
+    departures = departures.select(F.coalesce("traits", "first_traits").alias("traits"))
+    return arrivals.select("traits.*", F.lit(1).alias("people")).unionByName(
+        departures.select("traits.*", F.lit(-1).alias("people"))
+    )
 
 
 def _people_report(heads: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructType
@@ -55,6 +55,16 @@ def batch_name(batch: DataFrame, number: int) -> str:
     return f"{stream_id}-{number}"
 
 
+def with_batch_time(rows: DataFrame) -> DataFrame:
+    """Add ``batch_time``, which is the same for all rows of a batch and for a retry of it."""
+    return rows.withColumn("batch_time", F.current_timestamp())
+
+
+def is_new_group() -> Column:
+    """An aggregate over ``with_batch_time``: whether only the current batch has seen the group."""
+    return F.min("batch_time") == F.max("batch_time")
+
+
 def publish_report(aggregate: DataFrame, folder: str) -> StreamJob:
     """Write a small streaming aggregate out in full after every batch."""
     spark = aggregate.sparkSession

@@ -12,7 +12,13 @@ from rollbook.sources import files
 from rollbook.sources.stores import AppendFolder
 from rollbook.sources.tables import output_folder
 from rollbook.sources.topics import archived_topic
-from rollbook.streaming.runner import StreamJob, checkpointed, publish_changes
+from rollbook.streaming.runner import (
+    StreamJob,
+    checkpointed,
+    is_new_group,
+    publish_changes,
+    with_batch_time,
+)
 
 _HOUR_KEYS = ["hour_start", "nationality"]
 
@@ -25,12 +31,12 @@ def hourly_arrivals_job(messages: DataFrame, folder: str, settings: Settings) ->
     batch publishes its hours' running message counts and their numbers of new people.
     """
     spark = messages.sparkSession
-    arrivals = accepted_profiles(messages, settings, ["nationality"]).withColumns(
-        {"hour_start": utc_hour("msg_time"), "batch_time": F.current_timestamp()}
-    )
-    tallies = arrivals.groupingSets([_HOUR_KEYS, [*_HOUR_KEYS, "id"]], *_HOUR_KEYS, "id").agg(
-        F.count("*").alias("messages"),
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+    arrivals = with_batch_time(accepted_profiles(messages, settings, ["nationality"]))
+    person_keys = [*_HOUR_KEYS, "id"]
+    tallies = (
+        arrivals.withColumn("hour_start", utc_hour("msg_time"))
+        .groupingSets([_HOUR_KEYS, person_keys], *person_keys)
+        .agg(F.count("*").alias("messages"), is_new_group().alias("is_new"))
     )
     progress = AppendFolder(files.child(folder, "changes"), _hourly_progress(tallies).schema)
     progress.create(spark)
