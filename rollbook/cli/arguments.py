@@ -26,12 +26,13 @@ def build_parser() -> ArgumentParser:
     def command(name: str, action: Callable) -> ArgumentParser:
         chosen = choices.add_parser(name, help=summary(action), description=action.__doc__)
         chosen.set_defaults(action=action)
-        chosen.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
         return chosen
 
     publish = command("publish", commands.publish)
     publish.add_argument("--source", required=True, help="Parquet table of fetched responses")
     publish.add_argument("--topic", required=True, help=_TOPIC)
+    publish.add_argument("--checkpoint", help="shared folder that remembers the published files")
+    publish.add_argument("--interval", help=f"with --checkpoint: {_INTERVAL}")
 
     ingest = command("ingest", commands.ingest)
     ingest.add_argument("--source", required=True, help=_TOPIC)
@@ -53,14 +54,18 @@ def build_parser() -> ArgumentParser:
     dashboard.add_argument("--output", required=True, help="folder for the report tables")
 
     follow = command("follow", commands.follow)
-    follow.add_argument("view", choices=LIVE_VIEWS)
-    follow.add_argument("--source", required=True, help=_TOPIC)
-    follow.add_argument("--output", required=True, help="shared folder for state and result")
-    follow.add_argument("--profiles", help=f"for new-profiles: {_PROFILES}")
-    follow.add_argument("--requests", help="for erasure-alerts: folder of privacy requests")
+    _add_view(follow)
     follow.add_argument("--interval", help=_INTERVAL)
-    _add_parameters(follow)
-    _add_settings(follow)
+
+    show = command("show", commands.show)
+    _add_view(show)
+    show.add_argument("--export", help="folder in which to write the whole result as a table")
+
+    snapshot = command("snapshot", commands.snapshot)
+    snapshot.add_argument("--source", help=_TOPIC)
+    snapshot.add_argument("--profiles", help=_PROFILES)
+    snapshot.add_argument("--documents", help=_DOCUMENTS)
+    snapshot.add_argument("--output", required=True, help="folder for the tables")
 
     compact = command("compact", commands.compact)
     compact.add_argument("--profiles", required=True, help="folder of the profile table")
@@ -72,10 +77,20 @@ def build_parser() -> ArgumentParser:
     _add_parameters(run)
     _add_settings(run)
 
-    choices.add_parser("jobs", help=summary(commands.jobs)).set_defaults(action=commands.jobs)
+    command("jobs", commands.jobs)
     return parser
 
 
+def _add_view(parser: ArgumentParser) -> None:
+    parser.add_argument("view", choices=LIVE_VIEWS)
+    parser.add_argument("--source", required=True, help=_TOPIC)
+    parser.add_argument("--output", required=True, help="shared folder for state and result")
+    parser.add_argument("--profiles", help=f"for new-profiles: {_PROFILES}")
+    parser.add_argument("--requests", help="for erasure-alerts: folder of privacy requests")
+    _add_parameters(parser)
+    _add_settings(parser)
+
+
 def _add_settings(parser: ArgumentParser) -> None:
     rules = parser.add_argument_group("who is accepted")
     rules.add_argument("--as-of", help="day on which ages are computed; else today", **_DAY)

@@ -11,13 +11,22 @@ from pyspark.sql import SparkSession
 from rollbook.jobs import JOBS, LIVE_VIEWS, summary
 from rollbook.plans.ingest.backfill import backfill_days
 from rollbook.plans.ingest.producer import publish_responses
+from rollbook.plans.ingest.snapshot import take_snapshot
 from rollbook.plans.reports.dashboard import write_dashboard
 from rollbook.schemas import PRIVACY_REQUEST
 from rollbook.settings import Hashing, Settings
 from rollbook.sources.locations import open_documents, open_profiles, open_topic
 from rollbook.sources.stores import profile_folder
 from rollbook.sources.tables import stream_parquet, write_table
+from rollbook.streaming.end_to_end import publish_job
 from rollbook.streaming.ingest import document_sink, ingest_job, profile_sink
+from rollbook.streaming.runner import StreamJob
+
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Spark's default timestamp encoding has no statistics, so a range of days could skip no file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 
 class UsageError(Exception):
@@ -26,7 +35,13 @@ class UsageError(Exception):
 
 def publish(args: Namespace) -> None:
     """Publish fetched responses to the topic, skipping the empty ones."""
-    publish_responses(_session(args).read.parquet(args.source), open_topic(args.topic))
+    topic = open_topic(args.topic)
+    if args.checkpoint:
+        publish_job(_session(args), args.source, topic, args.checkpoint).run(args.interval)
+    elif args.interval:
+        raise UsageError("--interval needs a --checkpoint")
+    else:
+        publish_responses(_session(args).read.parquet(args.source), topic)
 
 
 def ingest(args: Namespace) -> None:
@@ -39,7 +54,7 @@ def ingest(args: Namespace) -> None:
     if not sinks:
         raise UsageError("name a store with --profiles, --documents or both")
     messages = open_topic(args.source).stream(_session(args))
-    ingest_job(messages, sinks, args.checkpoint, settings).start(args.interval).awaitTermination()
+    ingest_job(messages, sinks, args.checkpoint, settings).run(args.interval)
 
 
 def backfill(args: Namespace) -> None:
@@ -56,16 +71,29 @@ def dashboard(args: Namespace) -> None:
 
 def follow(args: Namespace) -> None:
     """Keep a report, monitor or filter current as the topic flows."""
-    settings, spark = _settings(args), _session(args)
-    offered = {"folder": args.output, "settings": settings}
-    if args.profiles:
-        offered["profiles"] = open_profiles(args.profiles).read(spark)
-    if args.requests:
-        offered["requests"] = stream_parquet(spark, args.requests, PRIVACY_REQUEST)
-    messages = open_topic(args.source).stream(spark)
-    job = _call(LIVE_VIEWS[args.view], [messages], offered, dict(args.parameters))
-    job.start(args.interval).awaitTermination()
-    job.result().show()
+    _live_view(args).run(args.interval)
+
+
+def show(args: Namespace) -> None:
+    """Show or export what 'follow', given the same arguments, has published so far."""
+    result = _live_view(args).result()
+    if args.export:
+        write_table(result, args.export, args.view)
+    else:
+        result.show()
+
+
+def snapshot(args: Namespace) -> None:
+    """Copy the topic and the stores into a folder of tables, for 'run' to work on."""
+    if not (args.source or args.profiles or args.documents):
+        raise UsageError("name what to copy with --source, --profiles or --documents")
+    take_snapshot(
+        _session(args),
+        args.output,
+        open_topic(args.source) if args.source else None,
+        open_profiles(args.profiles) if args.profiles else None,
+        open_documents(args.documents) if args.documents else None,
+    )
 
 
 def compact(args: Namespace) -> None:
@@ -93,7 +121,18 @@ def jobs(args: Namespace) -> None:
 
 def _session(args: Namespace) -> SparkSession:
     builder = SparkSession.builder.appName(f"rollbook {args.command}")
-    return builder.config("spark.ui.enabled", args.spark_ui).getOrCreate()
+    return builder.config(map=_SESSION_SETTINGS).getOrCreate()
+
+
+def _live_view(args: Namespace) -> StreamJob:
+    settings, spark = _settings(args), _session(args)
+    offered = {"folder": args.output, "settings": settings}
+    if args.profiles:
+        offered["profiles"] = open_profiles(args.profiles).read(spark)
+    if args.requests:
+        offered["requests"] = stream_parquet(spark, args.requests, PRIVACY_REQUEST)
+    messages = open_topic(args.source).stream(spark)
+    return _call(LIVE_VIEWS[args.view], [messages], offered, dict(args.parameters))
 
 
 def _settings(args: Namespace) -> Settings:

@@ -44,7 +44,12 @@ def joined_year(inscription: Column | str) -> Column:
     return F.substring(inscription, 1, 4)
 
 
-def insert_time(object_id: Column | str) -> Column:
+def object_id(time: Column | str, number: Column) -> Column:
+    """A document key of 24 hex digits: a time in Unix seconds, then a 64-bit number."""
+    return F.format_string("%08x%016x", F.pmod(F.unix_seconds(time), F.lit(2**32)), number)
+
+
+def insert_time(key: Column | str) -> Column:
     """The time held by the first eight hex digits of a document key; null without them."""
-    digits = F.regexp_substr(object_id, F.lit("^[0-9a-fA-F]{8}"))
+    digits = F.regexp_substr(key, F.lit("^[0-9a-fA-F]{8}"))
     return F.timestamp_seconds(F.conv(digits, 16, 10).cast("long"))

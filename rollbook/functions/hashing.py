@@ -60,7 +60,9 @@ def hash_cost(stored: Column) -> Column:
 
 
 def _scrypt(clear: bytes, salt: bytes, n: int, r: int, p: int) -> str:
-    digest = hashlib.scrypt(clear, salt=salt, n=n, r=r, p=p, dklen=_DIGEST_BYTES, maxmem=_MAX_MEMORY)
+    digest = hashlib.scrypt(
+        clear, salt=salt, n=n, r=r, p=p, dklen=_DIGEST_BYTES, maxmem=_MAX_MEMORY
+    )
     return digest.hex()
 
 

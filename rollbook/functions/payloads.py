@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -14,6 +15,10 @@ _STRICT = {
     "columnNameOfCorruptRecord": "fault",
 }
 
+# Spark's parsers ignore whatever follows a value. A text is therefore parsed inside a frame, with
+# marks that no sender can guess, and it is whole if nothing but one value lies between them.
+_START, _END = secrets.token_hex(8), secrets.token_hex(8)
+
 # The first character of a JSON value tells its kind; every other value is a number.
 _KIND_BY_OPENING = {
     "{": "object",
@@ -39,27 +44,23 @@ def parse_raw(text: Column) -> Column:
     """A text as a variant with every field kept; null unless it is one whole JSON value."""
 
     def unframe(frame: Column) -> Column:
-        ended = F.try_variant_get(frame, "$.ended", "boolean")
-        alone = F.try_variant_get(frame, "$.values[1]", "variant").isNull()
-        return F.when(ended & alone, F.try_variant_get(frame, "$.values[0]", "variant"))
+        is_whole = F.try_variant_get(frame, "$[1]", "string") == _END
+        return F.when(is_whole, F.try_variant_get(frame, "$[0]", "variant"))
 
-    return _once(F.try_parse_json(_framed(text)), unframe)
+    return _once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))), unframe)
 
 
 def parse_typed(text: Column, schema: DataType) -> Column:
     """A text as a typed value; null unless it is one whole JSON value that fits the schema."""
-    frame_type = (
-        StructType()
-        .add("values", ArrayType(schema))
-        .add("ended", BooleanType())
-        .add("fault", StringType())
-    )
+    frame_type = StructType().add("marked", MapType(StringType(), schema)).add("fault", "string")
+    framed = F.concat(F.lit(f'{{"marked":{{"{_START}":'), text, F.lit(f',"{_END}":null}}}}'))
 
     def unframe(frame: Column) -> Column:
-        whole = frame["ended"] & frame["fault"].isNull() & (F.size(frame["values"]) == 1)
-        return F.when(whole, F.get(frame["values"], 0))
+        marked = frame["marked"]
+        is_whole = frame["fault"].isNull() & (F.map_keys(marked) == F.lit([_START, _END]))
+        return F.when(is_whole, marked[_START])
 
-    return _once(F.from_json(_framed(text), frame_type, _STRICT), unframe)
+    return _once(F.from_json(framed, frame_type, _STRICT), unframe)
 
 
 def parse_envelope(text: Column, profile: StructType) -> Column:
@@ -91,12 +92,7 @@ def json_kind(text: Column, number: Column | str = "number") -> Column:
 
 
 def _opening(text: Column) -> Column:
-    return F.left(F.ltrim(text, F.lit(" \t\r\n")), F.lit(1))
-
-
-def _framed(text: Column) -> Column:
-    """Spark's parsers ignore whatever follows a value; inside a frame, that becomes a fault."""
-    return F.concat(F.lit('{"values":['), text, F.lit('],"ended":true}'))
+    return F.left(F.btrim(text, F.lit(" \t\r\n")), F.lit(1))
 
 
 def _once(costly: Column, use: Callable[[Column], Column]) -> Column:

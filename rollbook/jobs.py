@@ -8,9 +8,25 @@ from rollbook.plans.estimates import prefilter, sampling, sketches
 from rollbook.plans.identity import clusters, history, spelling
 from rollbook.plans.ingest import backfill, dumps, envelopes, producer, upserts
 from rollbook.plans.models import anomalies, duplicates, nationality, segments, volume
-from rollbook.plans.privacy import access, ages, anonymity, erasure, hashes, minimisation
+from rollbook.plans.privacy import (
+    access,
+    ages,
+    anonymity,
+    consent,
+    erasure,
+    exposure,
+    hashes,
+    minimisation,
+)
 from rollbook.plans.quality import consistency, drift, fields, rejections, topic, upkeep
-from rollbook.plans.reports import audience, dashboard, demographics, incremental, weighting
+from rollbook.plans.reports import (
+    audience,
+    dashboard,
+    demographics,
+    incremental,
+    retention,
+    weighting,
+)
 from rollbook.streaming import (
     end_to_end,
     erasure_alerts,
@@ -59,6 +75,7 @@ JOBS = {
         demographics.age_statistics_by_nationality,
         demographics.registration_cohorts,
         incremental.incremental_report_update,
+        retention.weekly_return_rates,
         weighting.rake_document_weights,
         consistency.reconcile_stores,
         consistency.diff_store_against_topic,
@@ -76,7 +93,10 @@ JOBS = {
         ages.minors_at_registration,
         anonymity.document_linkage_risk,
         anonymity.k_anonymous_release,
+        consent.newsletter_consent_register,
         erasure.erase_requested_profiles,
+        erasure.erase_linked_documents,
+        exposure.exposed_secret_inventory,
         hashes.protect_sensitive_fields,
         hashes.verify_phone_claims,
         hashes.repair_stored_hashes,

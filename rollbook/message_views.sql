@@ -1,6 +1,6 @@
 -- The topic as the job definitions see it, with ages as of the date in SAMPLE_SETTINGS.
 WITH documents AS (
-    SELECT *, CASE WHEN json_valid(try(decode(msg_value))) THEN try(decode(msg_value)) END AS document
+    SELECT *, try(decode(msg_value)) AS text, CASE WHEN json_valid(text) THEN text END AS document
     FROM profile_messages
 ),
 elements AS (

@@ -1 +1 @@
-"""Reusable steps from DataFrame to DataFrame, built to hold up when one key has most of the rows."""
+"""Reusable steps from DataFrame to DataFrame, built to hold up when one key has most rows."""

@@ -30,7 +30,7 @@ def truncated_mean(value: Column, weight: str | None = None) -> Column:
     if weight is None:
         return F.avg(value).cast("int")
     total = F.sum(value * F.col(weight).cast("double"))
-    return (total / F.sum(F.when(value.isNotNull(), F.col(weight)))).cast("int")
+    return F.try_divide(total, F.sum(F.when(value.isNotNull(), F.col(weight)))).cast("int")
 
 
 def count_by(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:

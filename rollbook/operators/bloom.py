@@ -1,7 +1,7 @@
 """A Bloom filter kept as a table, so that neither building nor probing needs it in one place.
 
-This is a split block filter (Putze et al., "Cache-, Hash- and Space-Efficient Bloom Filters", 2007):
-a key picks one row and sets one bit in each of that row's words.
+This is a split block filter (Putze et al., "Cache-, Hash- and Space-Efficient Bloom Filters",
+2007): a key picks one row and sets one bit in each of that row's words.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ _WORD_BITS = 64
 
 
 def build_filter(rows: DataFrame, key: str, bits_per_key: int = 14) -> DataFrame:
-    """Summarise the values of a column. At 14 bits each, about 0.2% of other values pass for them."""
+    """Summarise a column's values. At 14 bits each, about 0.2% of other values pass for them."""
     blocks = max(1, math.ceil(rows.count() * bits_per_key / (len(_WORDS) * _WORD_BITS)))
     words = [F.bit_or(_bit(key, word)).alias(word) for word in _WORDS]
     block = _block(key, blocks).alias("block")

@@ -32,7 +32,7 @@ def near_pairs(
     """The pairs of different texts in one group that are at most ``max_edits`` apart.
 
     Args:
-        texts: A stored table of distinct rows with ``text`` and the ``within`` columns, all non-null.
+        texts: A stored table of distinct, non-null ``text`` and ``within`` columns.
         max_edits: How many code points may be inserted, deleted or replaced.
         within: The columns in which the two texts of a pair must agree.
         crowd_size: Groups with more texts than this are searched by deletions.
@@ -105,7 +105,7 @@ def _segment_probes(texts: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _piece(number: int, pieces: int, growth: int = 0, shift: int = 0) -> Column:
-    """The signature of a piece of a text ``growth`` shorter, if it lay ``shift`` further on here."""
+    """The signature of a piece of a text ``growth`` shorter, were it ``shift`` further on here."""
     length = F.length("text") - growth
     start, end = (F.floor(length * border / pieces).cast("int") for border in (number, number + 1))
     piece = F.substring("text", start + (shift + 1), end - start)

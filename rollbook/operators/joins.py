@@ -19,9 +19,11 @@ BROADCAST_LIMIT_SETTING = "spark.rollbook.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 _BYTES_PER_FIELD = 16
 
+# A table that Spark estimates at this many times the limit is not worth measuring.
+_ESTIMATE_TOLERANCE = 32
+
 _SAMPLE_FRACTION = 0.01
-_HOT_SAMPLED_ROWS = 100
-_MAX_HOT_KEYS = 1000
+_SAMPLED_ROWS_PER_LANE = 100
 
 
 def lookup(
@@ -61,11 +63,18 @@ def narrowed(table: DataFrame, wanted_keys: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table's measured size is within the broadcast limit."""
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
+    """Whether a table's measured size is within the broadcast limit.
+
+    Spark's estimate comes from compressed files and may be far too low, so it can only say no.
+    """
+    conf = table.sparkSession.conf
+    limit = int(conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimate > limit * _ESTIMATE_TOLERANCE:
+        return False
     content = F.concat_ws("", *(F.col(name).cast("string") for name in table.columns))
     row_bytes = F.octet_length(content) + _BYTES_PER_FIELD * len(table.columns)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= int(limit)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def skew_sample(rows: DataFrame) -> DataFrame:
@@ -80,26 +89,36 @@ def salted_join(
     how: str = "inner",
     sample: DataFrame | None = None,
 ) -> DataFrame:
-    """A shuffle join that deals the rows of each hot key out over many tasks.
+    """A shuffle join that deals the rows of each hot key out over lanes, more the hotter it is.
 
-    Only the table rows of hot keys are copied to those tasks; all others are shuffled once.
+    Only the table rows of hot keys are copied to their lanes; all others are shuffled once.
     """
-    hot_hashes = _hot_key_hashes(skew_sample(rows) if sample is None else sample, keys)
-    if not hot_hashes:
+    hot = _hot_keys(skew_sample(rows) if sample is None else sample, keys).toArrow()
+    if not hot.num_rows:
         return _join(rows, table.hint("merge"), keys, how)
-    is_hot = F.xxhash64(*keys).isin(hot_hashes)
-    lanes = F.when(is_hot, task_count(rows.sparkSession)).otherwise(1)
+    lane_counts = F.broadcast(rows.sparkSession.createDataFrame(hot))
+    lanes = F.coalesce("_lanes", F.lit(1))
+
+    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
+        counted = side.withColumn("_key", F.xxhash64(*keys)).join(lane_counts, "_key", "left")
+        return counted.select(*side.columns, lane.alias("_lane"))
+
     # The source partition spreads even exact copies, and is the same when a lost task is rerun.
-    lane = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), lanes)
-    copies = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    joined = _join(rows.withColumn("_lane", lane), copies.hint("merge"), [*keys, "_lane"], how)
-    return joined.drop("_lane")
+    dealt = with_lane(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), lanes))
+    copies = with_lane(table, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return _join(dealt, copies.hint("merge"), [*keys, "_lane"], how).drop("_lane")
+
 
+def _hot_keys(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hashes of the hottest keys, and their numbers of lanes.
 
-def _hot_key_hashes(sample: DataFrame, keys: Sequence[str]) -> list[int]:
-    counts = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    hottest = counts.where(F.col("count") >= _HOT_SAMPLED_ROWS).orderBy(F.desc("count"))
-    return [row.key_hash for row in hottest.take(_MAX_HOT_KEYS)]
+    There are no more of them than tasks, as no further key can hold more than one task's share.
+    """
+    tasks = task_count(sample.sparkSession)
+    counts = sample.groupBy(F.xxhash64(*keys).alias("_key")).count()
+    hot = counts.where(F.col("count") > _SAMPLED_ROWS_PER_LANE)
+    lanes = F.least(F.ceil(F.col("count") / _SAMPLED_ROWS_PER_LANE), F.lit(tasks)).cast("int")
+    return hot.orderBy(F.desc("count")).limit(tasks).select("_key", lanes.alias("_lanes"))
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

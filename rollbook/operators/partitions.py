@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.literals import literal_array
 from rollbook.sources.scratch import materialize
 
 
@@ -21,29 +22,30 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
 
     Spark sizes tasks by bytes, which leaves most cores idle when each row takes milliseconds.
     """
-    return rows.repartition(task_count(rows.sparkSession), *unique_key)
+    # A shuffle on the bare key would be dropped after a grouping by it, and with it the task count.
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*unique_key))
 
 
 def ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut sorted rows into consecutive pieces of about one task each, numbered in ``slice``.
 
-    ``place`` rises by one from row to row within a slice. The borders come from a sample, so the
-    result is written down once for everything built on it to agree.
+    ``place`` rises by one from row to row within a slice. The borders come from a sample and differ
+    between evaluations, so materialize the result, or what is made of it, before using it twice.
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     marks = {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
-    return materialize(in_order.withColumns(marks))
+    return in_order.withColumns(marks)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number all rows from 1 in an order without ties, with no task seeing more than its slice."""
-    sliced = ordered_slices(rows, order)
+    sliced = materialize(ordered_slices(rows, order))
     # One row per shuffle partition, whatever the size of the input.
     extents = sliced.groupBy("slice").agg(F.min("place"), F.count("*")).collect()
-    shifts, position = {}, 1
+    shifts = [0] * max((extent.slice + 1 for extent in extents), default=0)
+    position = 1
     for number, first_place, size in sorted(extents):
         shifts[number] = position - first_place
         position += size
-    listed = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
-    shift = F.get(F.expr(f"array({listed})"), F.col("slice"))
+    shift = F.get(literal_array(shifts, "long"), F.col("slice"))
     return sliced.withColumn("position", F.col("place") + shift).drop("slice", "place")

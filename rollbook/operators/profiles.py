@@ -38,6 +38,8 @@ _SOURCE_LEAVES = {
     "inscription": ["registered.date"],
     "email": ["email"],
     "supplied_age": ["dob.age"],
+    "newsletter": ["consent.newsletter"],
+    "terms": ["consent.terms"],
 }
 _DERIVED_BY = {"fullname": full_name, "email_domaine": email_domain, "fulladdress": full_address}
 
@@ -84,7 +86,8 @@ def flatten_profiles(
     rows: DataFrame, settings: Settings, columns: Sequence[str] = PROFILE_COLUMNS
 ) -> DataFrame:
     """Replace the nested ``profile`` column by flat ones. Text stays exactly as it was sent."""
-    return rows.withColumns({name: _flat_column(name, settings) for name in columns}).drop("profile")
+    flat = {name: _flat_column(name, settings) for name in dict.fromkeys(columns)}
+    return rows.withColumns(flat).drop("profile")
 
 
 def read_profiles(messages: DataFrame, settings: Settings, columns: Sequence[str]) -> DataFrame:
@@ -115,7 +118,7 @@ def accepted_profiles(
 
 
 def screen_messages(messages: DataFrame, settings: Settings) -> DataFrame:
-    """Add the ``id`` of each message's first profile, and the ``reason`` why it is dropped, if any."""
+    """Add the ``id`` of each message's first profile, and any ``reason`` why it is dropped."""
     columns = ("id", "age")
     parsed = with_envelope(messages, _leaves_of(columns))
     parsed = parsed.withColumn("profile", first_profile("envelope.results"))

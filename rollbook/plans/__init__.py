@@ -2,5 +2,5 @@
 
 Each module holds functions over DataFrames, followed by the jobs that apply them to a folder of
 tables. A job takes ``(spark, data_dir)``; one that writes also takes an ``output_dir``. Where SQL
-can state a job's result, the ``sql`` folder beside it does so for DuckDB, and the tests compare both.
+can state a job's result, the ``sql`` folder beside it does so for DuckDB, and tests compare both.
 """

@@ -21,4 +21,5 @@ def known_id_prefilter(
     summary = build_filter(read_table(spark, data_dir, "stored_profiles"), "id")
     saved = write_table(summary, output_folder(spark, data_dir, output_dir), "stored_id_filter")
     sent = read_profiles(read_table(spark, data_dir, "profile_messages"), settings, ["id"])
-    return probe_filter(value_counts(sent, "id").toDF("id", "messages"), "id", saved, "maybe_stored")
+    senders = value_counts(sent, "id").withColumnRenamed("count", "messages")
+    return probe_filter(senders, "id", saved, "maybe_stored")

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup
 from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import read_table
 
-# The leading bits of a draw that make its bucket: a stratum has at most 2 ** 12 buckets.
-_BUCKET_BITS = 12
+_POSSIBLE_DRAWS = 2**63 - 1
 
 
 def stratified_sample(
@@ -24,8 +24,8 @@ def stratified_sample(
     counts per bucket of hashes show in which bucket the quota runs out, all rows before it are
     taken as they are, and only that bucket is ranked.
     """
-    drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), key))
-    drawn = drawn.withColumn("bucket", F.shiftright("draw", 64 - _BUCKET_BITS))
+    drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 1))
+    drawn = drawn.withColumn("bucket", _bucket(F.col("draw") - _POSSIBLE_DRAWS // one_in))
 
     stratum = Window.partitionBy(*strata)
     size = F.sum("count").over(stratum)
@@ -52,3 +52,13 @@ def stratified_document_sample(
     documents = read_table(spark, data_dir, "analytics_docs")
     shown = documents.select("object_id", *strata, "age", "email_domaine")
     return stratified_sample(shown, strata, "object_id", one_in, seed)
+
+
+def _bucket(past_expected_cut: Column) -> Column:
+    """Buckets that double in width away from the draw at which the quota should run out.
+
+    A stratum of n rows has fewer than 128 of them, and about the square root of n rows in the one
+    where it really does.
+    """
+    doublings = F.ceil(F.log1p(F.abs(past_expected_cut)) / math.log(2))
+    return (F.signum(past_expected_cut) * doublings).cast("int")

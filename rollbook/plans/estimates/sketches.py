@@ -25,11 +25,9 @@ _MERGE_TASKS = 256
 
 def people_per_nationality(messages: DataFrame, settings: Settings) -> DataFrame:
     """The accepted messages of each nationality, and about how many people sent them."""
-    return (
-        accepted_profiles(messages, settings, ["nationality"])
-        .groupBy("nationality")
-        .agg(F.count("*").alias("messages"), F.hll_sketch_estimate(_id_sketch()).alias("approx_people"))
-    )
+    groups = accepted_profiles(messages, settings, ["nationality"]).groupBy("nationality")
+    people = F.hll_sketch_estimate(_id_sketch())
+    return groups.agg(F.count("*").alias("messages"), people.alias("approx_people"))
 
 
 def daily_sketches(messages: DataFrame, settings: Settings) -> DataFrame:
@@ -75,14 +73,19 @@ def frequent_ids(rows: DataFrame, share: float) -> DataFrame:
     make that a quarter of the share, and the line is drawn at three quarters of it.
     """
     counters, most_reported = math.ceil(3.5 / (share / 4)), math.ceil(2 / share)
+    sketch = F.expr(f"approx_top_k_accumulate(id, {counters})")
+    merged = f"approx_top_k_combine(sketch, {counters})"
+    top = F.expr(f"approx_top_k_estimate({merged}, {most_reported})")
     # Merging in two steps keeps one task from receiving a sketch from every scan task.
-    partial = (
+    items = (
         rows.withColumn("merger", F.spark_partition_id() % _MERGE_TASKS)
         .groupBy("merger")
-        .agg(F.expr(f"approx_top_k_accumulate(id, {counters})").alias("sketch"), F.count("*").alias("rows"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Without a key, an empty partition would give an empty sketch, which Spark cannot send.
+        .groupBy(F.lit(True))
+        .agg(top.alias("top"), F.sum("rows").alias("rows"))
+        .select(F.inline("top"), "rows")
     )
-    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_reported})")
-    items = partial.agg(top.alias("top"), F.sum("rows").alias("rows")).select(F.inline("top"), "rows")
     return items.where(F.col("count") >= F.col("rows") * share * 0.75).select(
         F.col("item").alias("id"), F.col("count").alias("approx_messages")
     )
@@ -101,7 +104,7 @@ def approx_rolling_weekly_people(
     output_dir: str | None = None,
     settings: Settings = SAMPLE_SETTINGS,
 ) -> DataFrame:
-    """Save a sketch of each day's ids, and estimate daily, weekly and all-time people from those."""
+    """Save a sketch of each day's ids, and from those estimate daily, weekly and total people."""
     sketches = daily_sketches(read_table(spark, data_dir, "profile_messages"), settings)
     folder = output_folder(spark, data_dir, output_dir)
     return rolling_people(write_partitions(sketches, folder, "daily_id_sketches", ["msg_date"]))

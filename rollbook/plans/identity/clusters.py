@@ -21,16 +21,16 @@ def link_accounts(accounts: DataFrame) -> DataFrame:
         accounts: Rows of ``id``, ``email`` and ``phone``; an id may have any number of them.
     """
     contacts = materialize(_contacts(accounts))
-    # Tying the holders of a contact to the least of them takes one edge each, not one per pair.
-    holders = contacts.dropna().groupBy("contact").agg(F.min("id").alias("least"), F.count("*").alias("ids"))
-    shared = materialize(holders.where(F.col("ids") > 1).drop("ids"))
-    edges = lookup(contacts.dropna(), shared, ["contact"], "inner").select("id", "least")
-
-    linked = connected_components(edges).toDF("id", "cluster_id")
-    sizes = linked.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    everyone = contacts.select("id").distinct().join(linked, "id", "left")
-    everyone = everyone.withColumn("cluster_id", F.coalesce("cluster_id", "id"))
-    return lookup(everyone, sizes, ["cluster_id"]).fillna({"cluster_size": 1})
+    linked = connected_components(_edges(contacts.dropna())).toDF("id", "cluster_id")
+    sizes = materialize(linked.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size")))
+    roots = sizes.withColumn("id", F.col("cluster_id"))
+    members = lookup(linked, sizes, ["cluster_id"]).unionByName(roots)
+    everyone = contacts.select("id").distinct().join(members, "id", "left")
+    return everyone.select(
+        "id",
+        F.coalesce("cluster_id", "id").alias("cluster_id"),
+        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
+    )
 
 
 def identity_clusters(
@@ -42,8 +42,15 @@ def identity_clusters(
 
 
 def _contacts(accounts: DataFrame) -> DataFrame:
-    """The distinct contacts of each id, null where unusable, as digests so that none is written down."""
+    """Each id's distinct contacts, null where unusable, as digests so that none is written down."""
     email = F.when(F.col("email").contains("@"), folded("email"))
     phone = F.when(F.col("phone").rlike("[1-9]"), F.regexp_replace("phone", "[^0-9]", ""))
     listed = accounts.select("id", F.explode(F.array(email, phone)).alias("contact")).distinct()
     return listed.withColumn("contact", F.unhex(F.sha2("contact", 256)))
+
+
+def _edges(contacts: DataFrame) -> DataFrame:
+    """Tie the holders of a contact to the least of them: one edge each, not one per pair."""
+    holders = contacts.groupBy("contact").agg(F.min("id").alias("least"), F.count("*").alias("ids"))
+    shared = materialize(holders.where(F.col("ids") > 1).drop("ids"))
+    return lookup(contacts, shared, ["contact"], "inner").select("id", "least")

@@ -1,8 +1,8 @@
 """The versions of each profile that the upsert overwrites.
 
 One id may have more messages than a task can sort. The messages are therefore cut into ordered
-slices of equal size, runs of equal values are found within each slice, and only the first and last
-run of an id in each slice are brought together to be joined up and numbered.
+slices of equal size, and runs of equal values are found within each slice. For the few ids that a
+border cuts through, only the first and last run in each slice are brought together to be joined up.
 """
 
 from __future__ import annotations
@@ -30,18 +30,12 @@ def version_history(
     states = accepted.select("id", *VERSION_ORDER, F.struct(*tracked).alias("state")).distinct()
     runs = materialize(_runs_within_slices(ordered_slices(states, ["id", *VERSION_ORDER])))
 
-    at_border = (F.col("run") == 1) | F.col("valid_to").isNull()
-    borders = _number_border_runs(runs.where(at_border))
-    joined_up = borders.groupBy("id", "version", "state").agg(
-        F.min("valid_from").alias("valid_from"),
-        F.max_by("valid_to", "slice").alias("valid_to"),
-        F.sum("messages").alias("messages"),
-    )
-    openings = borders.where((F.col("run") == 1) & F.col("has_more"))
-    inner = runs.where(~at_border).join(openings.select("id", "slice", "version"), ["id", "slice"])
-    inner = inner.withColumn("version", F.col("version") + F.col("run") - 1)
+    # An id that goes on from an earlier slice is the least of its own, so each slice names one.
+    cut_ids = runs.where(F.col("slice") > 0).groupBy("slice").agg(F.min("id").alias("id"))
+    whole = runs.join(F.broadcast(cut_ids), "id", "left_anti").withColumnRenamed("run", "version")
+    mended = _join_across_slices(runs.join(F.broadcast(cut_ids), "id", "left_semi"))
 
-    versions = joined_up.unionByName(inner.select(*joined_up.columns))
+    versions = mended.unionByName(whole.drop("slice"))
     version = F.col("version").cast("int").alias("version")
     return versions.select("id", version, "state.*", "valid_from", "valid_to", "messages")
 
@@ -78,6 +72,22 @@ def _runs_within_slices(sliced: DataFrame) -> DataFrame:
     )
 
 
+def _join_across_slices(runs: DataFrame) -> DataFrame:
+    """The versions of the ids that lie in several slices. A slice holds at most two such ids."""
+    at_border = (F.col("run") == 1) | F.col("valid_to").isNull()
+    borders = _number_border_runs(runs.where(at_border))
+    joined_up = borders.groupBy("id", "version", "state").agg(
+        F.min("valid_from").alias("valid_from"),
+        F.max_by("valid_to", "slice").alias("valid_to"),
+        F.sum("messages").alias("messages"),
+    )
+    openings = borders.where((F.col("run") == 1) & F.col("has_more"))
+    offsets = F.broadcast(openings.select("id", "slice", "version"))
+    inner = runs.where(~at_border).join(offsets, ["id", "slice"])
+    inner = inner.withColumn("version", F.col("version") + F.col("run") - 1)
+    return joined_up.unionByName(inner.select(*joined_up.columns))
+
+
 def _number_border_runs(borders: DataFrame) -> DataFrame:
     """Add the ``version``, which a run shares with the one that it continues across a border."""
     in_order = Window.partitionBy("id").orderBy("slice", "run")

@@ -23,9 +23,8 @@ def similar_names(profiles: DataFrame, max_edits: int = 2) -> DataFrame:
     Distinct names are compared, and only the matches are expanded to the ids that bear them.
     """
     name_key = [*_COHORT, "text"]
-    people = profiles.select(
-        "id", parse_date("birthday").alias("birth_date"), "nationality", folded("fullname").alias("text")
-    )
+    birth_date = parse_date("birthday").alias("birth_date")
+    people = profiles.select("id", birth_date, "nationality", folded("fullname").alias("text"))
     people = people.dropna().where(F.col("text") != "")
     names = materialize(people.groupBy(*name_key).count())
 
@@ -55,7 +54,8 @@ def typo_roots(documents: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         # The lesser rank is the more used domain, or of two equally used the first by code point.
         rank = F.struct((-F.col("documents")).alias("rarity"), "text").alias(side)
-        pairs = pairs.join(domains.select(F.col("text").alias(f"text_{side}"), rank), f"text_{side}")
+        ranks = domains.select(F.col("text").alias(f"text_{side}"), rank)
+        pairs = pairs.join(ranks, f"text_{side}")
     parents = (
         pairs.where(F.col("a.rarity") != F.col("b.rarity"))
         .groupBy(F.greatest("a", "b")["text"])

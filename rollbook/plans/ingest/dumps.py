@@ -28,8 +28,8 @@ def infer_fields(lines: DataFrame) -> DataFrame:
         F.from_json("doc_json", MapType(StringType(), StringType())).alias("texts"),
     )
     kinds = F.zip_with(F.map_values("values"), F.map_values("texts"), _value_kind)
-    entries = F.arrays_zip(F.map_keys("values"), kinds)
-    tallies = parsed.select(F.inline(entries).alias("field", "kind")).groupBy("field", "kind").count()
+    entries = F.inline(F.arrays_zip(F.map_keys("values"), kinds)).alias("field", "kind")
+    tallies = parsed.select(entries).groupBy("field", "kind").count()
 
     is_filled = F.col("kind") != "null"
     seen = F.array_sort(F.collect_list(F.when(is_filled, F.col("kind"))))
@@ -59,7 +59,7 @@ def type_lines(lines: DataFrame) -> DataFrame:
 
 
 def load_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Write each document's last export to ``analytics_docs`` and the rest to ``unusable_lines``."""
+    """Write each document's last export to ``analytics_docs``, bad lines to ``unusable_lines``."""
     typed, usable = type_lines(lines), F.col("object_id").isNotNull()
     write_table(typed.where(~usable).select("line_id", "doc_json"), folder, "unusable_lines")
     documents = latest(typed.where(usable).drop("doc_json"), ["object_id"], ["line_id"])

@@ -85,4 +85,5 @@ def flatten_api_profiles(
     spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS
 ) -> DataFrame:
     """Flatten each fetched response to the profile table's columns, unhashed and unfiltered."""
-    return flatten_profiles(response_profiles(read_table(spark, data_dir, "api_responses")), settings)
+    responses = read_table(spark, data_dir, "api_responses")
+    return flatten_profiles(response_profiles(responses), settings)

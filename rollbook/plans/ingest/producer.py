@@ -19,9 +19,10 @@ _RECEIPT_FIELDS = "results array<struct<login: struct<uuid: string>>>, error str
 
 
 class PublishCounts(NamedTuple):
-    """How many responses became messages, and how many were empty."""
+    """How many responses became messages, how many of those were errors, and how many empty."""
 
     published: int
+    errors: int
     skipped: int
 
 
@@ -47,10 +48,12 @@ def responses_as_messages(
 def publish_responses(responses: DataFrame, topic: Topic) -> PublishCounts:
     """Send the responses to a topic, skipping the empty ones."""
     topic.publish(responses_as_messages(responses))
-    published, fetched = responses.agg(F.count("body"), F.count("*")).first()
-    counts = PublishCounts(published, fetched - published)
+    # Of the whole body, these counts read just one small column.
+    bodies = responses.where(F.col("body").isNotNull())
+    published, errors = bodies.agg(F.count("*"), F.count("body.error")).first()
+    counts = PublishCounts(published, errors, responses.count() - published)
     level = logging.WARNING if counts.skipped else logging.INFO
-    log.log(level, "published %d responses and skipped %d empty ones", *counts)
+    log.log(level, "published %d responses, %d of them errors, and skipped %d empty ones", *counts)
     return counts
 
 

@@ -4,7 +4,8 @@ SELECT DISTINCT
     profile ->> '$.name.title' AS title,
     profile ->> '$.name.first' AS first_name,
     profile ->> '$.name.last' AS last_name,
-    try_cast(regexp_extract(profile -> '$.location.street.number', '^-?\d+$') AS INT) AS street_number,
+    try_cast(regexp_extract(profile -> '$.location.street.number', '^-?\d+$') AS INT)
+        AS street_number,
     profile ->> '$.location.street.name' AS street_name,
     profile ->> '$.location.city' AS city,
     profile ->> '$.location.state' AS state,

@@ -1,5 +1,5 @@
 WITH checked AS (
-    SELECT *, regexp_full_match(id, '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}') AS is_valid,
+    SELECT *, regexp_full_match(id, '(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}') AS is_valid,
            if(is_valid, lower(id), id) AS canonical
     FROM accepted
 )

@@ -20,26 +20,27 @@ from rollbook.sources.stores import Store, new_batch_name, profile_folder
 from rollbook.sources.tables import output_folder, read_table, write_table
 
 
-def merge_profiles(stored: DataFrame, messages: DataFrame, settings: Settings) -> DataFrame:
-    """The table after the messages, with the ``action`` on each row: kept, updated or inserted.
-
-    An id's newest accepted message replaces its whole row, nulls included.
-    """
+def upsert_messages(messages: DataFrame, table: Store, settings: Settings) -> None:
+    """Put each id's newest accepted message in place of its whole row, nulls included."""
+    table.create(messages.sparkSession)
     changes = protect_latest(accepted_profiles(messages, settings), settings.hashing)
-    old = stored.select("id", F.struct(*PROFILE_COLUMNS).alias("old"))
-    new = changes.select("id", F.struct(*PROFILE_COLUMNS).alias("new"))
+    table.write(changes, new_batch_name("upsert"))
+
+
+def row_actions(versions: DataFrame) -> DataFrame:
+    """The newest of each id's versions, and whether messages kept, updated or inserted its row."""
+    is_seeded = F.col("msg_time").isNull()
     action = (
-        F.when(F.col("new").isNull(), "kept")
-        .when(F.col("old").isNull(), "inserted")
-        .otherwise("updated")
-    )
-    both = old.join(new, "id", "full")
-    return both.select(F.coalesce("new", "old").alias("row"), action.alias("action")).select(
-        "row.*", "action"
+        F.when(F.bool_and(is_seeded), "kept")
+        .when(F.bool_or(is_seeded), "updated")
+        .otherwise("inserted")
     )
+    return latest(versions, ["id"], VERSION_ORDER, action.alias("action"))
 
 
-def upsert_valid_ids(messages: DataFrame, table: Store, folder: str, settings: Settings) -> DataFrame:
+def upsert_valid_ids(
+    messages: DataFrame, table: Store, folder: str, settings: Settings
+) -> DataFrame:
     """Upsert the profiles whose id is a UUID, in lower case, and set the others aside.
 
     One malformed id would fail a whole write to a table keyed by UUID. The refused messages are
@@ -72,13 +73,13 @@ def upsert_into_stored_profiles(
     output_dir: str | None = None,
     settings: Settings = SAMPLE_SETTINGS,
 ) -> DataFrame:
-    """Write the profile table with the topic merged in, and tell what happened to each row."""
-    stored = read_table(spark, data_dir, "stored_profiles")
-    messages = read_table(spark, data_dir, "profile_messages")
-    merged = materialize(merge_profiles(stored, messages, settings))
-    write_table(merged.drop("action"), output_folder(spark, data_dir, output_dir), "stored_profiles")
+    """Merge the topic into a copy of the stored profiles, and tell what happened to each row."""
+    table = profile_folder(files.child(output_folder(spark, data_dir, output_dir), "profiles"))
+    table.seed(read_table(spark, data_dir, "stored_profiles"))
+    upsert_messages(read_table(spark, data_dir, "profile_messages"), table, settings)
     shown = [name for name in PROFILE_COLUMNS if name not in ("id", "phone", "fulladdress")]
-    return merged.select("id", "action", *shown)
+    versions = table.versions.read(spark).select("id", *VERSION_ORDER, *shown)
+    return row_actions(versions).select("id", "action", *shown)
 
 
 def uuid_checked_upsert(
@@ -90,4 +91,5 @@ def uuid_checked_upsert(
     """Store the topic's profiles under canonical UUIDs, and quarantine the malformed ids."""
     folder = output_folder(spark, data_dir, output_dir)
     table = profile_folder(files.child(folder, "profiles"))
-    return upsert_valid_ids(read_table(spark, data_dir, "profile_messages"), table, folder, settings)
+    messages = read_table(spark, data_dir, "profile_messages")
+    return upsert_valid_ids(messages, table, folder, settings)

@@ -1,19 +1,20 @@
 """Ranking accounts by how unlike the others they look and behave.
 
-The model is one histogram per trait, learnt from all accounts (Goldstein and Dengel, "Histogram-based
-Outlier Score", 2012). It needs no labels, and every score can be explained by the traits behind it.
+The model is one histogram per trait, learnt from all accounts (Goldstein and Dengel,
+"Histogram-based Outlier Score", 2012). It needs no labels, and every score can be explained by the
+traits behind it.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import DAYS_PER_YEAR, parse_date
 from rollbook.functions.fields import is_uuid
+from rollbook.functions.literals import literal_array
 from rollbook.operators.partitions import with_position
 from rollbook.operators.profiles import read_profiles, require_id
 from rollbook.schemas import PROFILE_COLUMNS, VERSION_ORDER
@@ -24,6 +25,9 @@ from rollbook.sources.tables import read_table
 # Bin 0 is for a missing value. As every trait has this many bins, the model has a fixed size.
 _BINS = 48
 
+# The traits whose bins double in width. A value far out is then rare even among the rare ones.
+_AMOUNTS = ("message_count", "message_rate", "supplied_age_error", "name_length", "address_length")
+
 # A trait is given as a reason if its bin is this many times rarer than the trait's usual one.
 _REASON_RARITY = 30
 
@@ -33,11 +37,12 @@ _LASTING = ("birthday", "fullname", "gender", "nationality")
 
 def account_traits(messages: DataFrame, settings: Settings) -> DataFrame:
     """For each id, its number of ``messages`` and a struct of ``traits``, each as a bin number."""
-    profiles = require_id(read_profiles(messages, settings, [*PROFILE_COLUMNS, "email", "supplied_age"]))
+    columns = [*PROFILE_COLUMNS, "email", "supplied_age"]
+    profiles = require_id(read_profiles(messages, settings, columns))
     hours_active = (F.unix_seconds(F.max("msg_time")) - F.unix_seconds(F.min("msg_time"))) / 3600
     conduct = {
-        "message_count": _doublings(F.count("*")),
-        "message_rate": _doublings(F.count("*") / (hours_active + 1)),
+        "message_count": F.count("*"),
+        "message_rate": F.count("*") / (hours_active + 1),
         **{f"{name}_changed": F.min(name) != F.max(name) for name in _LASTING},
     }
     accounts = profiles.groupBy("id").agg(
@@ -51,16 +56,21 @@ def account_traits(messages: DataFrame, settings: Settings) -> DataFrame:
 def rank_unusual(accounts: DataFrame) -> DataFrame:
     """All accounts by falling ``score``, with the rare traits as ``reasons``, the rarest first."""
     accounts = materialize(accounts)
-    surprises = {
-        trait: F.get(F.expr(f"array({', '.join(f'{value}D' for value in by_bin)})"), f"traits.{trait}")
+    surprises = [
+        F.struct(
+            F.get(literal_array(by_bin, "double"), f"traits.{trait}").alias("size"),
+            F.lit(trait).alias("trait"),
+        )
         for trait, by_bin in _learn_surprises(accounts).items()
-    }
-    listed = F.array(*(F.struct(value.alias("size"), F.lit(trait).alias("trait")) for trait, value in surprises.items()))
-    notable = F.filter(listed, lambda surprise: surprise["size"] >= math.log(_REASON_RARITY))
-    scored = accounts.select(
+    ]
+    notable = F.filter("surprises", lambda surprise: surprise["size"] >= math.log(_REASON_RARITY))
+    # One fault, such as a missing birthday, shows mildly in several traits. Adding squares keeps it
+    # from outweighing a single extreme trait.
+    squares = F.aggregate("surprises.size", F.lit(0.0), lambda total, size: total + size * size)
+    scored = accounts.withColumn("surprises", F.array(*surprises)).select(
         "id",
         "messages",
-        sum(surprises.values()).alias("score"),
+        F.sqrt(squares).alias("score"),
         F.sort_array(notable, asc=False)["trait"].alias("reasons"),
     )
     return with_position(scored, [F.desc("score"), F.asc("id")])
@@ -84,34 +94,32 @@ def _looks() -> dict[str, Column]:
         "nationality_form": F.col("nationality").rlike(r"\A[A-Z]{2}\z"),
         "age": F.col("age") / 10 + 1,
         "age_at_registration": joined_at_age / 10 + 1,
-        "supplied_age_error": _doublings(F.abs(F.col("supplied_age").cast("long") - F.col("age"))),
-        "name_length": _doublings(F.length("fullname")),
-        "address_length": _doublings(F.length("fulladdress")),
+        "supplied_age_error": F.abs(F.col("supplied_age").cast("long") - F.col("age")),
+        "name_length": F.length("fullname"),
+        "address_length": F.length("fulladdress"),
     }
 
 
-def _doublings(amount: Column) -> Column:
-    return F.log2(amount + 1)
-
-
 def _binned(traits: dict[str, Column]) -> Column:
-    def to_bin(value: Column) -> Column:
-        clipped = F.least(F.greatest(value.cast("double"), F.lit(0)), F.lit(_BINS - 2))
-        return F.when(value.isNull(), 0).otherwise(clipped.cast("int") + 1)
+    lowest, highest = F.lit(0), F.lit(_BINS - 2)
+
+    def to_bin(name: str, value: Column) -> Column:
+        size = F.greatest(value.cast("double"), lowest)
+        number = F.least(F.log2(size + 1) if name in _AMOUNTS else size, highest).cast("int")
+        return F.when(value.isNull(), 0).otherwise(number + 1).alias(name)
 
-    return F.struct(*(to_bin(value).alias(name) for name, value in traits.items()))
+    return F.struct(*(to_bin(name, value) for name, value in traits.items()))
 
 
 def _learn_surprises(accounts: DataFrame) -> dict[str, list[float]]:
-    """For each trait and bin, the logarithm of how much rarer it is than the trait's usual bin."""
+    """For each trait and bin in use, the logarithm of how much thinner it is than the densest."""
     traits = accounts.schema["traits"].dataType.names
     bins = accounts.select(F.posexplode(F.array("traits.*")).alias("trait", "bin"))
-    heights = defaultdict(lambda: [1.0] * _BINS)
+    densities = {trait: [0.0] * _BINS for trait in traits}
     for index, number, count in bins.groupBy("trait", "bin").count().collect():
-        # Each bin of the message count is twice as wide as the last, so a flood stands far out.
-        width = 2 ** (number - 2) if traits[index] == "message_count" else 1
-        heights[index][number] = count / width
+        trait = traits[index]
+        densities[trait][number] = count / 2**number if trait in _AMOUNTS else count
     return {
-        trait: [math.log(max(heights[index]) / height) for height in heights[index]]
-        for index, trait in enumerate(traits)
+        trait: [math.log(max(by_bin) / density) if density else 0.0 for density in by_bin]
+        for trait, by_bin in densities.items()
     }

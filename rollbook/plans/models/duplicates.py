@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import parse_date
 from rollbook.functions.fields import folded
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, skew_sample
 from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import read_table
 
@@ -20,10 +20,10 @@ _CHOSEN = ("born", "handle", "gender", "nationality", "email_domaine")
 
 def pair_features(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """The pairs whose two profiles are stored, with ``features`` that ignore which is which."""
-    traits = _traits()
+    traits, sample = _traits(), skew_sample(pairs)
     for side in ("a", "b"):
         described = profiles.select(F.col("id").alias(f"id_{side}"), traits.alias(side))
-        pairs = lookup(pairs, described, [f"id_{side}"], "inner")
+        pairs = lookup(pairs, described, [f"id_{side}"], "inner", sample)
     a, b = F.col("a"), F.col("b")
     features = [_similarity(a[name], b[name]) for name in _SPELLED]
     features += [(a[name] == b[name]).cast("double") for name in _CHOSEN]
@@ -34,10 +34,10 @@ def pair_features(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def score_pairs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The chance of being one person, for unlabelled pairs (``open``) and held-out ones (``test``)."""
+    """The chance of being one person, for unlabelled (``open``) and held-out (``test``) pairs."""
     is_held_out = F.col("pair_id") % _HELD_OUT_ONE_IN == 0
-    role = F.when(F.col("same_person").isNull(), "open").when(is_held_out, "test").otherwise("train")
     label = F.col("same_person").cast("double").alias("label")
+    role = F.when(label.isNull(), "open").when(is_held_out, "test").otherwise("train")
     rows = pair_features(pairs, profiles).select("pair_id", role.alias("role"), label, "features")
     rows = materialize(rows).withColumn("features", array_to_vector(F.col("features")))
     training, asked = rows.where(F.col("role") == "train"), rows.where(F.col("role") != "train")
@@ -45,7 +45,8 @@ def score_pairs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     positive_share = training.agg(F.avg("label")).first()[0] or 0.0
     if 0 < positive_share < 1:
         model = LogisticRegression(regParam=0.003, maxIter=30, tol=1e-4).fit(training)
-        scored = model.transform(asked).withColumn("score", vector_to_array(F.col("probability"))[1])
+        chance = vector_to_array(F.col("probability"))[1]
+        scored = model.transform(asked).withColumn("score", chance)
     else:
         scored = asked.withColumn("score", F.lit(positive_share))
     return scored.select("pair_id", "role", "score", (F.col("score") >= 0.5).alias("predicted"))
@@ -58,7 +59,7 @@ def score_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _traits() -> Column:
-    """What is compared of a profile. People often keep their username and change only its digits."""
+    """What is compared of a profile. People often change only the digits of their username."""
     name = F.nullif(folded("fullname"), F.lit(""))
     return F.struct(
         name.alias("name"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +14,16 @@ from rollbook.sources.tables import read_table
 
 _HELD_OUT_ENDINGS = ("0", "1", "2")
 
-# Clues are hashed into this many slots, so the model does not grow with the number of names.
+# The model has one number per slot and label, so both are bounded: clues are hashed into the slots,
+# and only the most frequent labels can be predicted. There are fewer countries than that.
 _SLOTS = 2**16
+_MOST_LABELS = 256
+
 _SMOOTHING = 0.01
 
 
 def nationality_clues(fullname: Column, domain: Column) -> Column:
-    """What hints at an origin: first name, name endings, unusual letters, mail domain and its zone."""
+    """What hints at an origin: first name, name endings, unusual letters, mail domain and zone."""
     name, domain = folded(fullname), folded(domain)
     clues = {
         "first": F.substring_index(name, " ", 1),
@@ -33,19 +36,26 @@ def nationality_clues(fullname: Column, domain: Column) -> Column:
     return F.array_union(F.array_compact(tagged), letters)
 
 
-def fit_nationality(training: DataFrame) -> PipelineModel:
-    """A naive Bayes model from ``clues`` to ``label``, which adds ``predicted`` and ``probability``."""
-    labels = StringIndexer(inputCol="label", outputCol="class").fit(training)
+def fit_nationality(training: DataFrame) -> PipelineModel | None:
+    """A naive Bayes model from ``clues`` to ``label``; ``None`` if there is nothing to learn from.
+
+    The model adds the columns ``predicted`` and ``probability``.
+    """
+    by_frequency = training.groupBy("label").count().orderBy(F.desc("count"), "label")
+    labels = [row.label for row in by_frequency.take(_MOST_LABELS)]
+    if not labels:
+        return None
+    indexer = StringIndexerModel.from_labels(labels, "label", "class", handleInvalid="skip")
     stages = [
         HashingTF(inputCol="clues", outputCol="features", numFeatures=_SLOTS),
         NaiveBayes(labelCol="class", smoothing=_SMOOTHING),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
+        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
     ]
-    return Pipeline(stages=stages).fit(labels.transform(training))
+    return Pipeline(stages=stages).fit(indexer.transform(training))
 
 
 def predict_nationalities(profiles: DataFrame) -> DataFrame:
-    """A prediction for each profile without a nationality (``fill``) and each held out (``test``)."""
+    """Predictions for profiles without a nationality (``fill``) and held-out ones (``test``)."""
     label = F.nullif(F.upper(F.trim("nationality")), F.lit(""))
     is_held_out = F.right("id", F.lit(1)).isin(*_HELD_OUT_ENDINGS)
     rows = profiles.select(
@@ -55,12 +65,14 @@ def predict_nationalities(profiles: DataFrame) -> DataFrame:
         nationality_clues(F.col("fullname"), F.col("email_domaine")).alias("clues"),
     )
     training, asked = rows.where(F.col("role") == "train"), rows.where(F.col("role") != "train")
-    if training.isEmpty():
-        unknown = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        answered = asked.withColumns(unknown)
-    else:
+    if model := fit_nationality(training):
         confidence = F.array_max(vector_to_array(F.col("probability")))
-        answered = fit_nationality(training).transform(asked).withColumn("confidence", confidence)
+        answered = model.transform(asked).withColumn("confidence", confidence)
+    else:
+        unknown = F.lit(None)
+        answered = asked.withColumns(
+            {"predicted": unknown.cast("string"), "confidence": unknown.cast("double")}
+        )
     return answered.select("id", "role", "label", "predicted", "confidence")
 
 

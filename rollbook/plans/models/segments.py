@@ -34,7 +34,8 @@ def find_segments(
         return members.withColumn("segment", F.lit(0))
 
     features = _standardized(points)
-    fits = [_fit(points.withColumn("features", features), segments, seed) for seed in range(attempts)]
+    scaled = points.withColumn("features", features)
+    fits = [_fit(scaled, segments, seed) for seed in range(attempts)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     centres = best.clusterCenters()
     by_age = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))
@@ -66,5 +67,5 @@ def _standardized(points: DataFrame) -> Column:
 
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
     # With one seeding step per segment, enough centres are found even among very few points.
-    kmeans = KMeans(k=segments, weightCol="count", initSteps=segments, maxIter=50, tol=0.01, seed=seed)
-    return kmeans.fit(points)
+    kmeans = KMeans(k=segments, weightCol="count", initSteps=segments, maxIter=50, tol=0.01)
+    return kmeans.setSeed(seed).fit(points)

@@ -28,14 +28,15 @@ def forecast_volume(messages: DataFrame, first_day: date, cutoff: date, end: dat
     A Poisson regression on a daily cycle, weekends and a trend is fitted to the hours from
     ``first_day`` up to the cutoff. Nothing later affects it.
     """
-    first_hour, cutoff_hour, end_hour = ((day - _EPOCH).days * 24 for day in (first_day, cutoff, end))
+    first_hour, cutoff_hour, end_hour = map(_hour_number, (first_day, cutoff, end))
     in_range = sent_between(messages, first_day, end - timedelta(1))
     counts = in_range.groupBy(period_number("msg_time", SECONDS_PER_HOUR).alias("hour")).count()
     calendar = messages.sparkSession.range(first_hour, end_hour, numPartitions=1).toDF("hour")
     hours = materialize(calendar.join(counts, "hour", "left").fillna(0).toDF("hour", "actual"))
     hours = hours.withColumn("hour_start", F.timestamp_seconds(F.col("hour") * SECONDS_PER_HOUR))
     hours = hours.withColumn("features", _calendar_features(first_hour, cutoff_hour))
-    past, future = hours.where(F.col("hour") < cutoff_hour), hours.where(F.col("hour") >= cutoff_hour)
+    is_past = F.col("hour") < cutoff_hour
+    past, future = hours.where(is_past), hours.where(~is_past)
 
     # A rare flood says nothing about next week, so it is fitted as an ordinary busy hour.
     busy = past.agg(F.percentile("actual", _FLOOD_QUANTILE)).first()[0]
@@ -61,6 +62,10 @@ def forecast_hourly_volume(
     return forecast_volume(messages, cutoff - timedelta(training_days), cutoff, end)
 
 
+def _hour_number(day: date) -> int:
+    return (day - _EPOCH).days * 24
+
+
 def _calendar_features(first_hour: int, cutoff_hour: int) -> Column:
     angle = F.pmod("hour", F.lit(24)) * (2 * math.pi / 24)
     cycle = [wave(angle * k) for k in range(1, _DAILY_HARMONICS + 1) for wave in (F.sin, F.cos)]

@@ -20,7 +20,7 @@ def access_answers(requests: DataFrame, profiles: DataFrame, messages: DataFrame
 
     Ids must match exactly: where erasure errs towards removing more, disclosure must not guess.
     """
-    asked = requests.where(F.lower("kind") == "access").select("request_id", "profile_id").distinct()
+    asked = requests.where(F.lower("kind") == "access").select("request_id", *_PERSON).distinct()
     ids = materialize(asked.select("profile_id").dropna().distinct())
 
     own = lookup(_sightings(messages), ids, _PERSON, "left_semi", _sightings(skew_sample(messages)))
@@ -30,7 +30,8 @@ def access_answers(requests: DataFrame, profiles: DataFrame, messages: DataFrame
         F.max("msg_time").alias("last_seen"),
         F.array_sort(F.collect_set("email")).alias("emails"),
     )
-    rows = profiles.select(F.col("id").alias("profile_id"), F.lit(True).alias("stored"), *_DISCLOSED)
+    is_stored = F.lit(True).alias("stored")
+    rows = profiles.select(F.col("id").alias("profile_id"), is_stored, *_DISCLOSED)
     held = materialize(lookup(rows, ids, _PERSON, "left_semi").join(archived, _PERSON, "full"))
 
     answers = lookup(asked, held, _PERSON).fillna({"stored": False, "messages": 0})

@@ -18,7 +18,7 @@ from rollbook.sources.tables import read_table
 def true_ages(messages: DataFrame, settings: Settings) -> DataFrame:
     """Everyone whom the rounded age accepts, with their age in completed years and its verdict."""
     accepted = accepted_profiles(messages, replace(settings, age_mode="rounded"), ["birthday"])
-    births = accepted.select("id", *VERSION_ORDER, "age", parse_date("birthday").alias("birth_date"))
+    births = accepted.withColumn("birth_date", parse_date("birthday")).drop("topic", "birthday")
     birth = F.col("birth_date")
     adult_on = anniversary(birth, settings.min_age)
     return latest(births, ["id"], VERSION_ORDER).select(

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.fields import age_band, joined_year
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, skew_sample
 from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import output_folder, read_table, write_table
 
 log = logging.getLogger(__name__)
 
-_LINKING = ["gender", "nationality", "email_domaine"]
+# What a document has in common with its owner's profile. An age goes stale, so it is left out.
+LINKING_COLUMNS = ("gender", "nationality", "email_domaine", "inscription")
+
 _DESCRIPTION = ["gender", "age_band", "nationality", "joined_year", "email_domaine"]
 
 # The values that a release gives up, one more at each level.
@@ -24,15 +26,16 @@ _BLANKING_ORDER = ["email_domaine", "joined_year", "nationality", "age_band"]
 
 
 def linkage_risk(documents: DataFrame, profiles: DataFrame) -> DataFrame:
-    """How many profiles each document could belong to, by its registration time or only its year."""
-    by_time, by_year = [*_LINKING, "inscription"], [*_LINKING, "joined_year"]
+    """How many profiles each document could belong to, by registration time or only its year."""
+    by_time, by_year = LINKING_COLUMNS, [*LINKING_COLUMNS[:-1], "joined_year"]
     year = joined_year("inscription")
     exact = materialize(profiles.groupBy(*by_time).agg(F.count("*").alias("candidates")))
     years = exact.withColumn("joined_year", year).groupBy(*by_year)
     coarse = materialize(years.agg(F.sum("candidates").alias("candidates_by_year")))
 
     described = documents.select("object_id", *by_time, year.alias("joined_year"))
-    counted = lookup(lookup(described, coarse, by_year), exact, by_time)
+    counted = lookup(described, coarse, by_year)
+    counted = lookup(counted, exact, by_time, sample=skew_sample(described))
     risk = counted.select("object_id", "candidates", "candidates_by_year").fillna(0)
     return risk.withColumn("identifiable", F.col("candidates") == 1)
 

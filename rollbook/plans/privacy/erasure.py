@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.fields import folded
 from rollbook.operators.joins import lookup, skew_sample
 from rollbook.operators.profiles import with_envelope
+from rollbook.plans.privacy.anonymity import LINKING_COLUMNS
 from rollbook.schemas import MESSAGE_KEY
 from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import output_folder, read_table, write_table
@@ -47,7 +48,8 @@ def erase(requests: DataFrame, profiles: DataFrame, messages: DataFrame) -> Eras
     ids = people.select("profile_id")
 
     # Messages are matched by their ids and positions alone, so payloads take no part in this join.
-    mentions = lookup(_mentions(messages), ids, _PERSON, "left_semi", _mentions(skew_sample(messages)))
+    sample = _mentions(skew_sample(messages))
+    mentions = lookup(_mentions(messages), ids, _PERSON, "left_semi", sample)
     hits = materialize(mentions.groupBy("profile_id", *MESSAGE_KEY).count())
     stored = profiles.withColumn("profile_id", folded("id"))
 
@@ -65,10 +67,30 @@ def erase(requests: DataFrame, profiles: DataFrame, messages: DataFrame) -> Eras
     )
 
 
+def with_erasure_verdict(
+    documents: DataFrame, requests: DataFrame, profiles: DataFrame
+) -> DataFrame:
+    """Add ``is_erased`` to each document, by the stored profiles that it could belong to.
+
+    It is true if they have all asked for erasure, false if only some have, and null if none has or
+    if there is no registration time to go by.
+    """
+    asked = materialize(erasure_requests(requests).groupBy("profile_id").count())
+    described = profiles.select(folded("id").alias("profile_id"), *LINKING_COLUMNS)
+    owners = lookup(described.where(F.col("inscription").isNotNull()), asked, _PERSON)
+    has_asked = F.col("count").isNotNull()
+    verdict = F.when(F.bool_or(has_asked), F.bool_and(has_asked)).alias("is_erased")
+    verdicts = owners.groupBy(*LINKING_COLUMNS).agg(verdict).dropna(subset=["is_erased"])
+    return lookup(documents, materialize(verdicts), LINKING_COLUMNS)
+
+
 def erase_requested_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the profile table and the archive without those who asked for erasure; give receipts."""
+    """Write the profile table and the archive without those who asked for erasure.
+
+    The result is a receipt for each of them.
+    """
     folder = output_folder(spark, data_dir, output_dir)
     erasure = erase(
         read_table(spark, data_dir, "privacy_requests"),
@@ -80,6 +102,28 @@ def erase_requested_profiles(
     return erasure.receipts
 
 
+def erase_linked_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the collection without the documents that only a requester of erasure can have left.
+
+    The profile table is what ties a document to a person, so run this before erasing from that.
+    """
+    judged = with_erasure_verdict(
+        read_table(spark, data_dir, "analytics_docs"),
+        read_table(spark, data_dir, "privacy_requests"),
+        read_table(spark, data_dir, "stored_profiles"),
+    )
+    is_erased = F.col("is_erased")
+    kept = judged.where(~is_erased.eqNullSafe(True)).drop("is_erased")
+    write_table(kept, output_folder(spark, data_dir, output_dir), "analytics_docs")
+    return judged.groupBy("nationality").agg(
+        F.count("*").alias("documents"),
+        F.count_if(is_erased).alias("removed"),
+        F.count_if(~is_erased).alias("ambiguous"),
+    )
+
+
 def _mentions(messages: DataFrame) -> DataFrame:
     """One row for each row of the archive and each person that it holds."""
     ids = F.array_distinct(F.transform("envelope.results.login.uuid", lambda id_: folded(id_)))

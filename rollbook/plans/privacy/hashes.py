@@ -20,7 +20,7 @@ _BYTE_ARRAY_PREFIX = "[B@"
 
 
 def check_claims(requests: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The ``outcome`` of testing each request's claimed phone, as typed, against the stored hash."""
+    """The ``outcome`` of testing each request's phone, as typed, against the stored hash."""
     claims = requests.select("request_id", "profile_id", "claimed_phone").distinct()
     phones = profiles.select(F.col("id").alias("profile_id"), "phone", F.lit(True).alias("known"))
     paired = spread(lookup(claims, phones, ["profile_id"]), "request_id")
@@ -36,7 +36,7 @@ def check_claims(requests: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def hash_problem(stored: Column, least_cost: int) -> Column:
-    """Whether a stored value is ``weak``, ``unusable`` or ``clear``; null if it is sound or null."""
+    """Whether a stored value is ``weak``, ``unusable`` or ``clear``; null if sound or null."""
     cost = hash_cost(stored)
     return (
         F.when(cost.isNotNull(), F.when(cost < least_cost, "weak"))
@@ -81,7 +81,7 @@ def protect_sensitive_fields(
 
 
 def verify_phone_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the phone number that each requester gives against the hash stored for their profile."""
+    """Check the phone that each requester gives against the hash stored for their profile."""
     requests = read_table(spark, data_dir, "privacy_requests")
     return check_claims(requests, read_table(spark, data_dir, "stored_profiles"))
 
@@ -93,6 +93,7 @@ def repair_stored_hashes(
     settings: Settings = SAMPLE_SETTINGS,
 ) -> DataFrame:
     """Write the profile table without clear or unusable contact data, and list what was found."""
-    table, findings = repair_hashes(read_table(spark, data_dir, "stored_profiles"), settings.hashing)
+    stored = read_table(spark, data_dir, "stored_profiles")
+    table, findings = repair_hashes(stored, settings.hashing)
     write_table(table, output_folder(spark, data_dir, output_dir), "stored_profiles")
     return findings

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import today, utc_date, utc_midnight
 from rollbook.functions.fields import insert_time
 from rollbook.functions.payloads import decode_payload
 from rollbook.operators.profiles import with_envelope
+from rollbook.plans.privacy.exposure import SECRET_LEAVES, carries
 from rollbook.schemas import DECLARED_LEAVES, MESSAGE_KEY
 from rollbook.settings import SAMPLE_SETTINGS, Settings
 from rollbook.sources.tables import output_folder, read_table, write_table
 
-# Where the current and the older payload put a password.
-_PASSWORD_LEAVES = ("login.password", "password")
+_PASSWORD_LEAVES = SECRET_LEAVES["password"]
 
 
 def with_expiry(documents: DataFrame, as_of: date | None, months: int) -> DataFrame:
@@ -34,16 +34,18 @@ def with_expiry(documents: DataFrame, as_of: date | None, months: int) -> DataFr
 def redact(messages: DataFrame) -> DataFrame:
     """Each message with a profile once, its value cut down to the declared leaves.
 
-    Two columns are added: the number of ``profiles`` and of ``passwords_removed``.
+    List elements that are no profile are left out, so the ones after them move up. Two columns are
+    added: the number of ``profiles`` and of ``passwords_removed``.
     """
     parsed = with_envelope(messages, [*DECLARED_LEAVES, *_PASSWORD_LEAVES])
     profiles = F.array_compact("envelope.results")
     allowed = F.transform(profiles, lambda profile: profile.dropFields(*_PASSWORD_LEAVES))
+    with_password = F.filter(profiles, lambda profile: carries(profile, "password"))
     redacted = parsed.where(F.array_size(profiles) > 0).withColumns(
         {
             "msg_value": F.to_json(F.struct(allowed.alias("results"))).cast("binary"),
             "profiles": F.array_size(profiles),
-            "passwords_removed": F.array_size(F.filter(profiles, _has_password)),
+            "passwords_removed": F.array_size(with_password),
         }
     )
     return redacted.drop("envelope").dropDuplicates(MESSAGE_KEY)
@@ -60,7 +62,8 @@ def expire_old_documents(
     documents = with_expiry(read_table(spark, data_dir, "analytics_docs"), settings.as_of, months)
     is_kept = ~F.col("is_expired")
     kept = documents.where(is_kept).drop("inserted_at", "is_expired")
-    write_table(kept, output_folder(spark, data_dir, output_dir), "analytics_docs", ["insert_month"])
+    folder = output_folder(spark, data_dir, output_dir)
+    write_table(kept, folder, "analytics_docs", ["insert_month"])
     return documents.groupBy("insert_month").agg(
         F.count_if("is_expired").alias("expired"),
         F.count_if(is_kept).alias("kept"),
@@ -76,7 +79,3 @@ def redact_topic_to_allow_list(
     topic = write_table(redacted, output_folder(spark, data_dir, output_dir), "profile_messages")
     payload = decode_payload(F.col("msg_value")).alias("payload")
     return topic.select(*MESSAGE_KEY, "profiles", "passwords_removed", payload)
-
-
-def _has_password(profile: Column) -> Column:
-    return profile["login"]["password"].isNotNull() | profile["password"].isNotNull()

@@ -9,7 +9,8 @@ counted AS (
             WHERE by_time IS NOT DISTINCT FROM [gender, nationality, email_domaine, inscription]
            ) AS candidates,
            (SELECT count(*) FROM described
-            WHERE by_year IS NOT DISTINCT FROM [gender, nationality, email_domaine, inscription[1:4]]
+            WHERE by_year
+                IS NOT DISTINCT FROM [gender, nationality, email_domaine, inscription[1:4]]
            ) AS candidates_by_year
     FROM analytics_docs
 )

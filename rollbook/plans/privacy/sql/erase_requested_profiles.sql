@@ -11,6 +11,7 @@ mentions AS (
     JOIN profile_messages USING (msg_partition, msg_offset)
 )
 SELECT person AS profile_id, requests, first_requested_at,
-       (SELECT count(*) FROM stored_profiles WHERE lower(trim(id, ' ')) = person) AS profiles_removed,
+       (SELECT count(*) FROM stored_profiles WHERE lower(trim(id, ' ')) = person)
+           AS profiles_removed,
        (SELECT count(*) FROM mentions WHERE named = person) AS messages_removed
 FROM people

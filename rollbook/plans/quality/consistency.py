@@ -45,12 +45,16 @@ def reconcile(profiles: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def diff_profiles(stored: DataFrame, messages: DataFrame, settings: Settings) -> DataFrame:
-    """For each accepted id, whether its stored row is missing, stale or current, and what differs."""
+    """Whether each accepted id's stored row is missing, stale or current, and what differs."""
     sent = latest(accepted_profiles(messages, settings, _COMPARABLE), ["id"], VERSION_ORDER)
     both = sent.join(stored.select("id", F.struct(*_COMPARABLE).alias("stored")), "id", "left")
-    differing = [F.when(~F.col(name).eqNullSafe(F.col(f"stored.{name}")), name) for name in _COMPARABLE]
-    changed = F.concat_ws(",", *differing)
-    status = F.when(F.col("stored").isNull(), "missing").when(changed != "", "stale").otherwise("current")
+    differs = {name: ~F.col(name).eqNullSafe(F.col(f"stored.{name}")) for name in _COMPARABLE}
+    changed = F.concat_ws(",", *(F.when(differs[name], name) for name in _COMPARABLE))
+    status = (
+        F.when(F.col("stored").isNull(), "missing")
+        .when(changed != "", "stale")
+        .otherwise("current")
+    )
     return both.withColumn("status", status).select(
         "id", "status", F.when(F.col("status") == "stale", changed).alias("changed_columns")
     )

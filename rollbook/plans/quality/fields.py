@@ -12,7 +12,7 @@ from rollbook.sources.tables import read_table
 
 
 def completeness(messages: DataFrame) -> DataFrame:
-    """For every declared leaf of the first profiles: how often it is missing or blank, and its variety."""
+    """How often each declared leaf of the first profiles is missing or blank, and its variety."""
     values = F.array(*(F.col(f"profile.{leaf}").cast("string") for leaf in DECLARED_LEAVES))
     leaves = unpack_profiles(messages).select(F.posexplode(values).alias("leaf", "value"))
     # Zero counts give each leaf its row even when there are no profiles.
@@ -32,7 +32,7 @@ def completeness(messages: DataFrame) -> DataFrame:
 
 
 def age_differences(messages: DataFrame, settings: Settings) -> DataFrame:
-    """Messages and people by supplied minus computed age, and how often the age limit would flip."""
+    """Messages and people by supplied minus computed age, and how often the verdict would flip."""
     supplied, computed = F.col("supplied_age"), F.col("age")
     ages = read_profiles(messages, settings, ["id", "age", "supplied_age"])
     flips = (supplied >= settings.min_age) != (computed >= settings.min_age)

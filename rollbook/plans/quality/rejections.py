@@ -22,7 +22,7 @@ _STAGES = {
 
 
 def rejected_messages(messages: DataFrame, settings: Settings) -> DataFrame:
-    """Where each dropped message lies, its size and the reason. It may be a minor's, so no content."""
+    """The place, size and reason of each dropped message. It may be a minor's, so no content."""
     byte_count = F.coalesce(F.length("msg_value"), F.lit(0)).cast("long").alias("byte_count")
     rejected = screen_messages(messages, settings).where(F.col("reason").isNotNull())
     return rejected.select(*MESSAGE_KEY, "msg_time", "reason", byte_count).distinct()
@@ -57,13 +57,14 @@ def quarantine_rejected_messages(
 ) -> DataFrame:
     """Write a list of every message that the ingest drops, in one folder per reason."""
     rejected = rejected_messages(read_table(spark, data_dir, "profile_messages"), settings)
-    return write_table(rejected, output_folder(spark, data_dir, output_dir), "quarantine", ["reason"])
+    folder = output_folder(spark, data_dir, output_dir)
+    return write_table(rejected, folder, "quarantine", ["reason"])
 
 
 def daily_ingest_funnel(
     spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS
 ) -> DataFrame:
-    """Show per day how many messages survive each ingest rule, and how many people they stand for."""
+    """Show per day how many messages survive each ingest rule, and how many people sent them."""
     return funnel(read_table(spark, data_dir, "profile_messages"), settings)
 
 

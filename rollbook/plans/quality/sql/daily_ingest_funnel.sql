@@ -1,5 +1,6 @@
 WITH judged AS (
-    SELECT CAST(make_timestamp(epoch_us(documents.msg_time)) AS DATE) AS day, msg_value, profile, id,
+    SELECT CAST(make_timestamp(epoch_us(documents.msg_time)) AS DATE) AS day,
+           msg_value, profile, id,
            CASE WHEN id IS NOT NULL THEN age END AS age,
            CASE WHEN age >= 18 THEN id END AS person
     FROM documents

@@ -11,6 +11,7 @@ WITH compared AS (
     FROM newest AS sent LEFT JOIN stored_profiles AS stored ON stored.id = sent.id
 )
 SELECT id,
-       CASE WHEN NOT is_stored THEN 'missing' WHEN changed = '' THEN 'current' ELSE 'stale' END AS status,
+       CASE WHEN NOT is_stored THEN 'missing' WHEN changed = '' THEN 'current' ELSE 'stale' END
+           AS status,
        if(status = 'stale', changed, NULL) AS changed_columns
 FROM compared

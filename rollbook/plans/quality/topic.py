@@ -17,9 +17,9 @@ _BLOCK_BITS = 14
 def audit_partitions(messages: DataFrame) -> DataFrame:
     """Per partition: rows, distinct messages, gaps in the offsets, and messages that came late.
 
-    A message is late if one at a lower offset has a later time. A partition can be too large for one
-    task, so it is cut into blocks of offsets. A window over one summary row per block finds what
-    precedes each block, and windows within the blocks do the rest.
+    A message is late if one at a lower offset has a later time. A partition can be too large for
+    one task, so it is cut into blocks of offsets. A window over one summary row per block finds
+    what precedes each block, and windows within the blocks do the rest.
     """
     offset = F.col("msg_offset")
     block_key = ["msg_partition", "block"]

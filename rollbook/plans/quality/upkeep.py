@@ -34,7 +34,9 @@ def collapse_documents(documents: DataFrame) -> DataFrame:
     """
     weight = F.col("documents") if "documents" in documents.columns else F.lit(1)
     alone = F.when(F.col("inscription").isNull(), F.col("object_id"))
-    rows = documents.select("object_id", *DOCUMENT_COLUMNS, alone.alias("alone"), weight.alias("weight"))
+    rows = documents.select(
+        "object_id", *DOCUMENT_COLUMNS, alone.alias("alone"), weight.alias("weight")
+    )
     person = ["inscription", "gender", "nationality", "alone"]
     people = latest(rows, person, ["object_id"], F.sum("weight").alias("documents"))
     return people.select("object_id", *DOCUMENT_COLUMNS, "documents")

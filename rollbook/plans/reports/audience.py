@@ -46,7 +46,7 @@ def top_domains(documents: DataFrame, leaders: int = 5) -> DataFrame:
 
 
 def drift(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Counts and shares of two audiences by nationality, gender and age band, and the new one's lift."""
+    """Two audiences' counts and shares by nationality, gender and age band, and the ``lift``."""
     sides = old.select(*_TRAITS, F.lit(False).alias("is_new")).unionByName(
         new.select(*_TRAITS, F.lit(True).alias("is_new"))
     )
@@ -77,7 +77,8 @@ def export_gender_segments(
 ) -> DataFrame:
     """Write the collection's documents with each of the given values to a folder of their own."""
     documents = segment(read_table(spark, data_dir, "analytics_docs"), column, *values)
-    written = write_table(documents, output_folder(spark, data_dir, output_dir), "segments", [column])
+    folder = output_folder(spark, data_dir, output_dir)
+    written = write_table(documents, folder, "segments", [column])
     return written.select(*dict.fromkeys(["object_id", column, *documents.columns]))
 
 

@@ -7,7 +7,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.aggregates import age_summary, count_by, value_shares
+from rollbook.operators.aggregates import (
+    age_summary,
+    count_by,
+    value_counts,
+    value_shares,
+    with_share,
+)
 from rollbook.operators.partitions import with_position
 from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import output_folder, read_table, write_table
@@ -38,7 +44,9 @@ def write_dashboard(documents: DataFrame, folder: str) -> DataFrame:
     return stacked.select(*_STACKED)
 
 
-def refresh_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the dashboard's three tables from one snapshot of the analytics collection."""
     documents = read_table(spark, data_dir, "analytics_docs")
     return write_dashboard(documents, output_folder(spark, data_dir, output_dir))
@@ -56,8 +64,9 @@ def average_age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def email_domain_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the count and share of every email domain, numbered from the most frequent."""
-    shares = value_shares(read_table(spark, data_dir, "analytics_docs"), "email_domaine")
-    return with_position(shares, _domain_order())
+    counts = value_counts(read_table(spark, data_dir, "analytics_docs"), "email_domaine")
+    shares = with_share(with_position(counts, _domain_order()))
+    return shares.select("email_domaine", "count", "share", "position")
 
 
 def _domain_order() -> list[Column]:

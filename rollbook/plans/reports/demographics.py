@@ -17,7 +17,7 @@ _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def pyramid(documents: DataFrame, band_years: int = 5) -> DataFrame:
-    """Men, women and others per nationality and age band, with the band's share of the nationality."""
+    """Men, women and others per nationality and age band, and each band's share of its people."""
     known = documents.where(F.col("nationality").isNotNull() & F.col("age").isNotNull())
     bands = known.groupBy("nationality", age_band(F.col("age"), band_years).alias("age_from")).agg(
         F.count_if(F.col("gender") == "male").alias("male"),
@@ -40,12 +40,15 @@ def cube(documents: DataFrame) -> DataFrame:
     """
     dimensions = ["nationality", "gender", "age_band"]
     # The cube copies its input eight times, so it is given totals instead of documents.
-    totals = documents.groupBy("nationality", "gender", "age", "email_domaine").count()
-    cells = totals.withColumn("age_band", age_band(F.col("age"))).cube(*dimensions)
+    banded = documents.withColumn("age_band", age_band(F.col("age")))
+    totals = banded.groupBy(*dimensions, "email_domaine").agg(
+        F.count("*").alias("count"), F.count("age").alias("ages"), F.sum("age").alias("years")
+    )
+    cells = totals.cube(*dimensions)
     return cells.agg(
         F.grouping_id().cast("int").alias("level"),
         F.sum("count").alias("documents"),
-        truncated_mean(F.col("age"), "count").alias("average_age"),
+        F.try_divide(F.sum("years"), F.sum("ages")).cast("int").alias("average_age"),
         F.count_distinct("email_domaine").alias("domains"),
     ).select("level", *dimensions, "documents", "average_age", "domains")
 
@@ -100,7 +103,7 @@ def age_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demographic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precompute the dashboard's measures by nationality, gender and age band, with all subtotals."""
+    """Precompute the dashboard's measures by nationality, gender and age band, with subtotals."""
     return cube(read_table(spark, data_dir, "analytics_docs"))
 
 

@@ -1,7 +1,7 @@
 """Report totals that take in new days of messages without the old collection being read again.
 
 The totals table has one partition for the collection and one for each day of messages. Adding a
-day replaces its partition, so a day counts once however often, and among whichever others, it comes.
+day replaces its partition, so a day counts once, however often and with whichever days it comes.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def add_days(messages: DataFrame, folder: str, settings: Settings) -> DataFrame:
 
 
 def report_from_totals(totals: DataFrame) -> DataFrame:
-    """Per nationality and gender: all documents, those ``added`` from messages, and their mean age."""
+    """Per nationality and gender: documents, those ``added`` from messages, and the mean age."""
     added = F.when(F.col("origin") != _COLLECTION, F.col("count")).otherwise(0)
     return totals.groupBy(*_GROUP).agg(
         F.sum("count").alias("count"),

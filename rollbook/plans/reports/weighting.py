@@ -44,7 +44,8 @@ def rake_document_weights(spark: SparkSession, data_dir: str, sweeps: int = 10)
 
 def _traits(rows: DataFrame, is_profile: bool) -> DataFrame:
     band = age_band(F.col("age")).alias("age_band")
-    return rows.select("nationality", "gender", band, F.lit(is_profile).alias("is_profile")).dropna()
+    described = rows.select("nationality", "gender", band).dropna()
+    return described.withColumn("is_profile", F.lit(is_profile))
 
 
 def _fit_margin(cells: DataFrame, margin: str, is_small: bool) -> DataFrame:

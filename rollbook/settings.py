@@ -28,7 +28,7 @@ class Hashing:
         if self.scheme not in HASH_SCHEMES:
             raise ValueError(f"unknown hash scheme {self.scheme!r}; choose from {HASH_SCHEMES}")
         if self.scheme == "bcrypt" and find_spec("bcrypt") is None:
-            raise ValueError("hash scheme 'bcrypt' needs the bcrypt package, which is not installed")
+            raise ValueError("hash scheme 'bcrypt' needs the bcrypt package, which is missing")
         if self.cost < 2 or self.cost.bit_count() != 1:
             raise ValueError(f"the hash cost must be a power of two above 1, not {self.cost}")
 
@@ -59,6 +59,6 @@ class Settings:
             raise ValueError(f"unknown age mode {self.age_mode!r}; choose from {AGE_MODES}")
 
 
-# What a job over a folder of tables uses when it is given no settings: a fixed date, so that results
-# repeat, and a hash cost that suits sample data only. The command line never falls back to these.
+# What a job over a folder of tables uses when it is given no settings: a fixed date, so that
+# results repeat, and a hash cost that suits sample data only. The command line never uses these.
 SAMPLE_SETTINGS = Settings(as_of=date(2024, 1, 31), hashing=Hashing(cost=16))

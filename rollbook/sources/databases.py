@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook.functions.fields import object_id
 from rollbook.schemas import (
     DOCUMENT,
     DOCUMENT_COLUMNS,
@@ -141,8 +142,8 @@ class CassandraProfiles:
 class MongoDocuments:
     """The analytics collection in MongoDB. It needs version 10 or later of the connector.
 
-    A document's key is a digest of where in the topic it came from, so a repeated batch replaces
-    its own documents instead of adding them again.
+    A document's key is its message's time and a digest of its place in the topic, so a repeated
+    batch replaces its own documents instead of adding them again.
     """
 
     uri: str = field(repr=False)
@@ -153,13 +154,17 @@ class MongoDocuments:
         """MongoDB makes a collection with its first document."""
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        key = F.sha2(F.concat_ws("/", "topic", *MESSAGE_KEY, "position"), 256)
+        key = object_id("msg_time", F.xxhash64("topic", *MESSAGE_KEY, "position"))
         documents = rows.select(key.alias("_id"), *DOCUMENT_COLUMNS)
         self._address(documents.write).option("operationType", "replace").mode("append").save()
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._address(spark.read).schema(DOCUMENT).load()
 
+    def export(self, spark: SparkSession) -> DataFrame:
+        keyed = self._address(spark.read).schema(f"_id STRING, {DOCUMENT.toDDL()}").load()
+        return keyed.withColumnRenamed("_id", "object_id")
+
     def _address(self, reader_or_writer):
         return (
             reader_or_writer.format("mongodb")

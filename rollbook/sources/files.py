@@ -10,10 +10,10 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at a path."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and those above it, unless they exist."""
     system, location = locate(spark, path)
-    return system.exists(location)
+    system.mkdirs(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -25,7 +25,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def qualified(spark: SparkSession, path: str) -> str:
     """The full form of a path, with its scheme and without relative parts."""
     system, location = locate(spark, path)
-    return system.makeQualified(location).toString()
+    return system.makeQualified(location).toString().rstrip("/")
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from urllib.parse import SplitResult, parse_qsl, urlsplit
 
 from rollbook.sources.databases import CassandraProfiles, CatalogProfiles, MongoDocuments
-from rollbook.sources.stores import Store, document_folder, profile_folder
+from rollbook.sources.stores import Collection, Store, document_folder, profile_folder
 from rollbook.sources.topics import FolderTopic, KafkaTopic, Topic
 
 
@@ -35,8 +35,8 @@ def open_profiles(location: str) -> Store:
     return profile_folder(location)
 
 
-def open_documents(location: str) -> Store:
-    """``mongodb://host:port/database/collection``, or a folder with an optional ``?format=json``."""
+def open_documents(location: str) -> Collection:
+    """``mongodb://host:port/database/collection``, or a folder, with ``?format=json`` for JSON."""
     url = urlsplit(location)
     if url.scheme in ("mongodb", "mongodb+srv"):
         server = url._replace(path="/").geturl()

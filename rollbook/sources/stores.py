@@ -1,26 +1,28 @@
 """Stores that take rows batch by batch, kept in folders.
 
 A stream repeats a batch after a failure, so a store must hold the same rows however often it is
-given one batch.
+given one batch. Files that lay in a folder before its first batch stay part of the store.
 """
 
 from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook.functions.fields import object_id
 from rollbook.operators.aggregates import latest
 from rollbook.schemas import DOCUMENT, PROFILE, VERSION
 from rollbook.sources import files
 
 _COMMIT_MARK = "_SUCCESS"
+_WRITE_COMMIT_MARK = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class Store(Protocol):
@@ -36,6 +38,13 @@ class Store(Protocol):
         """The current content."""
 
 
+class Collection(Store, Protocol):
+    """A store of analytics documents."""
+
+    def export(self, spark: SparkSession) -> DataFrame:
+        """The current content with a unique ``object_id`` that starts with the insert time."""
+
+
 @dataclass(frozen=True)
 class AppendFolder:
     """An append-only store with one subfolder for each batch."""
@@ -45,38 +54,46 @@ class AppendFolder:
     file_format: str = "parquet"
 
     def create(self, spark: SparkSession) -> None:
-        if not files.exists(spark, self.batch_folder("created")):
-            self.write(spark.range(0).withColumns(_nulls(self.schema)), "created")
+        files.make_folder(spark, self.path)
 
     def write(self, rows: DataFrame, batch: str) -> None:
         writer = rows.select(*self.schema.names).write.format(self.file_format)
-        writer.mode("overwrite").save(self.batch_folder(batch))
+        writer.option(_WRITE_COMMIT_MARK, "true").mode("overwrite").save(self.batch_folder(batch))
 
-    def read(self, spark: SparkSession, folders: Sequence[str] = ()) -> DataFrame:
-        """The rows of all batches, or of the given batch folders."""
+    def read(self, spark: SparkSession, parts: Sequence[str] = ()) -> DataFrame:
+        """All rows, or those of the given files and batch folders."""
         reader = spark.read.format(self.file_format).schema(self.schema)
-        return reader.load(list(folders) or self.path).select(*self.schema.names)
+        return reader.option("recursiveFileLookup", "true").load(list(parts) or self.path)
 
-    def read_batch(self, spark: SparkSession, batch: str) -> DataFrame:
-        """The rows of one batch."""
-        return self.read(spark, [self.batch_folder(batch)])
+    def read_batches(self, spark: SparkSession, batches: Iterable[str]) -> DataFrame:
+        """The rows of the named batches."""
+        return self.read(spark, [self.batch_folder(batch) for batch in batches])
 
-    def batch_folders(self, spark: SparkSession) -> list[str]:
-        """The folders of the batches that have been written in full."""
+    def complete_batches(self, spark: SparkSession) -> list[str]:
+        """The names of the batches that have been written in full."""
         marks = files.matching(spark, files.child(self.batch_folder("*"), _COMMIT_MARK))
-        return [posixpath.dirname(mark) for mark in marks]
+        return [posixpath.dirname(mark).rpartition("=")[2] for mark in marks]
 
     def batch_folder(self, batch: str) -> str:
         """Where the rows of one batch lie."""
         return files.child(self.path, f"batch={batch}")
 
 
+class DocumentFolder(AppendFolder):
+    """The analytics collection in a folder. Its documents have no key until they are exported."""
+
+    def export(self, spark: SparkSession) -> DataFrame:
+        key = object_id("_metadata.file_modification_time", F.monotonically_increasing_id())
+        return self.read(spark).select(key.alias("object_id"), *self.schema.names)
+
+
 @dataclass(frozen=True)
 class KeyedFolder:
     """A store with one row per key: the one that is greatest in the ``version`` columns.
 
     A write adds versions and a read picks the newest, so an upsert costs as much as its batch
-    however large the table is, and a late row never displaces a newer one.
+    however large the table is, and a late row never displaces a newer one. A batch must hold no
+    key twice.
     """
 
     path: str
@@ -97,10 +114,14 @@ class KeyedFolder:
 
     def seed(self, rows: DataFrame) -> None:
         """Load rows that have no version, so that any row written for their keys replaces them."""
-        self.write(rows.withColumns(_nulls(self.version)), "seed")
+        AppendFolder(self.path, self.schema).write(rows, "seed")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._newest(self.versions.read(spark)).select(*self.schema.names)
+        return self.read_versioned(spark).select(*self.schema.names)
+
+    def read_versioned(self, spark: SparkSession) -> DataFrame:
+        """The current content with its version columns."""
+        return self._newest(spark, files.matching(spark, files.child(self.path, "[^_.]*")))
 
     def compact(self, spark: SparkSession) -> list[str]:
         """Fold the batches written so far into one, and return the folders that it makes redundant.
@@ -108,13 +129,16 @@ class KeyedFolder:
         The content is the same with or without those folders, so this is safe beside a running
         stream, and they can be removed at leisure.
         """
-        folders = self.versions.batch_folders(spark)
-        newest = self._newest(self.versions.read(spark, folders))
-        self.write(newest, new_batch_name("compacted"))
+        folders = list(map(self.versions.batch_folder, self.versions.complete_batches(spark)))
+        if len(folders) < 2:
+            return []
+        self.write(self._newest(spark, folders), new_batch_name("compacted"))
         return folders
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return latest(versions, self.keys, self.version.names)
+    def _newest(self, spark: SparkSession, parts: Sequence[str]) -> DataFrame:
+        """A single batch, such as a compacted table, is read without a shuffle."""
+        rows = self.versions.read(spark, parts)
+        return latest(rows, self.keys, self.version.names) if len(parts) > 1 else rows
 
 
 @dataclass(frozen=True)
@@ -125,8 +149,7 @@ class ReportFolder:
     schema: StructType
 
     def create(self, spark: SparkSession) -> None:
-        system, location = files.locate(spark, self.path)
-        system.mkdirs(location)
+        files.make_folder(spark, self.path)
 
     def write(self, rows: DataFrame, batch: str) -> None:
         edition = rows.select(*self.schema.names, F.lit("current").alias("edition"))
@@ -147,10 +170,6 @@ def profile_folder(path: str) -> KeyedFolder:
     return KeyedFolder(str(path), PROFILE, ("id",), VERSION)
 
 
-def document_folder(path: str, file_format: str = "parquet") -> AppendFolder:
+def document_folder(path: str, file_format: str = "parquet") -> DocumentFolder:
     """The analytics collection in a folder."""
-    return AppendFolder(str(path), DOCUMENT, file_format)
-
-
-def _nulls(schema: StructType) -> dict[str, Column]:
-    return {column.name: F.lit(None).cast(column.dataType) for column in schema}
+    return DocumentFolder(str(path), DOCUMENT, file_format)

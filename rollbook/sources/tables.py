@@ -68,7 +68,7 @@ def write_partitions(
 
 
 def write_json(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Save rows as JSON lines in ``name.json``, for readers without Spark; return them as written."""
+    """Save rows as JSON lines in ``name.json``, and return them as written."""
     path = files.child(folder, f"{name}.json")
     rows.write.mode("overwrite").options(**_JSON_OPTIONS).json(path)
     return rows.sparkSession.read.schema(rows.schema).options(**_JSON_OPTIONS).json(path)

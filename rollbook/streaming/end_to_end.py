@@ -7,9 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.plans.ingest.producer import publish_responses
 from rollbook.plans.reports.dashboard import write_dashboard
 from rollbook.settings import SAMPLE_SETTINGS, Settings
-from rollbook.sources.tables import output_folder, read_table
-from rollbook.sources.topics import archived_topic
+from rollbook.sources import files
+from rollbook.sources.tables import output_folder, stream_parquet, table_path
+from rollbook.sources.topics import Topic, archived_topic
 from rollbook.streaming.ingest import ingest_into_folder
+from rollbook.streaming.runner import StreamJob
+
+
+def publish_job(spark: SparkSession, path: str, topic: Topic, checkpoint: str) -> StreamJob:
+    """Publish each file that arrives in a Parquet table of responses, with all of its fields.
+
+    As with any producer, a batch that fails half-way is sent again.
+    """
+    responses = stream_parquet(spark, path, spark.read.parquet(path).schema)
+    writer = responses.writeStream.foreachBatch(lambda batch, _: publish_responses(batch, topic))
+    writer = writer.option("checkpointLocation", str(checkpoint))
+    return StreamJob(spark, writer, lambda: topic.read(spark))
 
 
 def responses_to_dashboard(
@@ -18,9 +31,13 @@ def responses_to_dashboard(
     output_dir: str | None = None,
     settings: Settings = SAMPLE_SETTINGS,
 ) -> DataFrame:
-    """Publish fetched responses, ingest them into both stores, and report on the collection."""
+    """Publish fetched responses, ingest them into both stores, and report on the collection.
+
+    A later run into the same folder takes in only the responses that were fetched meanwhile.
+    """
     folder = output_folder(spark, data_dir, output_dir)
     topic = archived_topic(folder)
-    publish_responses(read_table(spark, data_dir, "api_responses"), topic)
+    progress = files.child(folder, "producer_checkpoint")
+    publish_job(spark, table_path(data_dir, "api_responses"), topic, progress).run()
     _, documents = ingest_into_folder(topic.stream(spark), folder, settings)
     return write_dashboard(documents.read(spark), folder)

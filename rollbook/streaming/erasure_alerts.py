@@ -37,8 +37,8 @@ def erasure_alerts_job(
 
     Either side may arrive first, so both are held in state. The join key is the id, a period of
     time and a lane: a request meets only the messages near it, and a flooding id is shared by
-    ``lanes`` tasks, each of which holds a copy of the request. Neither ``watch_hours`` nor ``lanes``
-    may change while the checkpoint is kept.
+    ``lanes`` tasks, each of which holds a copy of the request. Neither ``watch_hours`` nor
+    ``lanes`` may change while the checkpoint is kept.
     """
     spark = messages.sparkSession
     watch_micros = watch_hours * SECONDS_PER_HOUR * MICROS_PER_SECOND

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.operators.aggregates import latest
 from rollbook.operators.profiles import accepted_profiles, analytics_view
 from rollbook.operators.protect import protect_latest
-from rollbook.schemas import DOCUMENT_COLUMNS, MESSAGE_KEY, PROFILE_COLUMNS, VERSION_ORDER
+from rollbook.schemas import DOCUMENT_COLUMNS, PROFILE_COLUMNS, VERSION_ORDER
 from rollbook.settings import SAMPLE_SETTINGS, Hashing, Settings
 from rollbook.sources import files
-from rollbook.sources.stores import AppendFolder, KeyedFolder, Store, document_folder, profile_folder
 from rollbook.sources.scratch import cached
+from rollbook.sources.stores import Collection, KeyedFolder, Store, document_folder, profile_folder
 from rollbook.sources.tables import output_folder
 from rollbook.sources.topics import archived_topic
-from rollbook.streaming.runner import StreamJob, Transform, batch_name
+from rollbook.streaming.runner import StreamJob, batch_name
 
 
 @dataclass(frozen=True)
@@ -27,7 +26,7 @@ class Sink:
 
     store: Store
     columns: Sequence[str]
-    prepare: Transform
+    prepare: Callable[[DataFrame], DataFrame]
 
 
 def profile_sink(store: Store, hashing: Hashing) -> Sink:
@@ -37,7 +36,7 @@ def profile_sink(store: Store, hashing: Hashing) -> Sink:
 
 def document_sink(store: Store) -> Sink:
     """Appends five low-risk fields of every accepted profile."""
-    origin = ("topic", *MESSAGE_KEY, "position")
+    origin = ("topic", *VERSION_ORDER)
     return Sink(store, DOCUMENT_COLUMNS, lambda batch: analytics_view(batch, keep=origin))
 
 
@@ -68,13 +67,12 @@ def ingest_job(
 
 def ingest_into_folder(
     messages: DataFrame, folder: str, settings: Settings
-) -> tuple[KeyedFolder, AppendFolder]:
+) -> tuple[KeyedFolder, Collection]:
     """Ingest all that has arrived into ``profiles`` and ``documents`` in a folder; return both."""
     profiles = profile_folder(files.child(folder, "profiles"))
     documents = document_folder(files.child(folder, "documents"))
     sinks = [profile_sink(profiles, settings.hashing), document_sink(documents)]
-    job = ingest_job(messages, sinks, files.child(folder, "checkpoint"), settings)
-    job.start().awaitTermination()
+    ingest_job(messages, sinks, files.child(folder, "checkpoint"), settings).run()
     return profiles, documents
 
 
@@ -113,6 +111,5 @@ def ingest_all_results(
     messages = archived_topic(data_dir).stream(spark)
     folder = output_folder(spark, data_dir, output_dir)
     profiles, _ = ingest_into_folder(messages, folder, replace(settings, all_results=True))
-    shown = ["gender", "username", "email_domaine", "nationality", "age"]
-    versions = profiles.versions.read(spark).select("id", *VERSION_ORDER, *shown)
-    return latest(versions, ["id"], VERSION_ORDER).select("id", "position", *shown)
+    shown = ["id", "position", "gender", "username", "email_domaine", "nationality", "age"]
+    return profiles.read_versioned(spark).select(*shown)

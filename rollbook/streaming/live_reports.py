@@ -30,7 +30,10 @@ def average_age_job(messages: DataFrame, folder: str, settings: Settings) -> Str
 
 
 def domain_shares_job(messages: DataFrame, folder: str, settings: Settings) -> StreamJob:
-    """Count accepted messages by email domain. Any message moves every share, so all are rewritten."""
+    """Count accepted messages by email domain.
+
+    Any message moves every share, so all of them are written again after each batch.
+    """
     spark = messages.sparkSession
     counts = value_counts(accepted_profiles(messages, settings, ["email_domaine"]), "email_domaine")
     schema = StructType([*counts.schema, StructField("share", DoubleType())])
@@ -52,7 +55,8 @@ def live_nationality_gender_counts(
 ) -> DataFrame:
     """Follow the topic and count accepted messages by nationality and gender."""
     folder = output_folder(spark, data_dir, output_dir)
-    return nationality_gender_job(archived_topic(data_dir).stream(spark), folder, settings).catch_up()
+    messages = archived_topic(data_dir).stream(spark)
+    return nationality_gender_job(messages, folder, settings).catch_up()
 
 
 def live_average_age_summary(

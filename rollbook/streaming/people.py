@@ -4,29 +4,27 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import MICROS_PER_SECOND, micros_between, period_number
-from rollbook.operators.aggregates import latest, truncated_mean
+from rollbook.operators.aggregates import truncated_mean
 from rollbook.operators.joins import narrowed
 from rollbook.operators.profiles import accepted_profiles
 from rollbook.schemas import VERSION_ORDER
 from rollbook.settings import SAMPLE_SETTINGS, Settings
 from rollbook.sources import files
 from rollbook.sources.scratch import cached
-from rollbook.sources.stores import AppendFolder
 from rollbook.sources.tables import output_folder, read_table
 from rollbook.sources.topics import archived_topic
+from rollbook.streaming.changes import ChangeLog, add_up, keep_last
 from rollbook.streaming.runner import (
     StreamJob,
-    change_store,
     checkpointed,
     is_new_group,
     publish_changes,
     report_store,
     with_batch_time,
-    write_changes,
 )
 
 _TRAITS = ("nationality", "gender", "age")
@@ -41,23 +39,22 @@ def people_counts_job(messages: DataFrame, folder: str, settings: Settings) -> S
     earlier ones alone, so a retry gives the same counts.
     """
     spark = messages.sparkSession
-    versions = accepted_profiles(messages, settings, _TRAITS)
-    standings = _standings(versions)
-    heads = versions.groupBy(*_TRAITS).agg(F.count("*").alias("people"))
-    movers = change_store(spark, folder, standings.select("id", "traits").schema, ["id"])
-    totals = AppendFolder(files.child(folder, "totals"), heads.schema)
-    report = report_store(spark, folder, _people_report(heads).schema)
+    standings = _standings(accepted_profiles(messages, settings, _TRAITS))
+    shape = _head_counts(standings.withColumn("step", F.lit(1)))
+    net = add_up(_TRAITS, F.sum("people").alias("people"))
+    heads = ChangeLog(spark, files.child(folder, "head_counts"), shape.schema, net)
+    whereabouts = standings.select("id", "traits").schema
+    movers = ChangeLog(spark, files.child(folder, "movers"), whereabouts, keep_last(["id"]))
+    report = report_store(spark, folder, _people_report(shape).schema)
 
     def advance(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            earlier = movers.versions.read(spark).where(F.col("batch_number") < number)
-            moves = _moves(batch, earlier)
+        with cached(batch.where(F.col("is_new") | F.col("has_varied"))) as moved:
+            steps = moved.select("traits", F.lit(1).alias("step"))
             if number > 0:
-                moves = moves.unionByName(totals.read_batch(spark, str(number - 1)))
-            counted = moves.groupBy(*_TRAITS).agg(F.sum("people").alias("people"))
-            totals.write(counted.where(F.col("people") > 0), str(number))
-            write_changes(movers, batch.where("has_varied"), number)
-        report.write(_people_report(totals.read_batch(spark, str(number))), str(number))
+                steps = steps.unionByName(_departures(moved, movers, number))
+            heads.write(_head_counts(steps), number)
+            movers.write(moved.where("has_varied"), number)
+        report.write(_people_report(heads.entries(number)), str(number))
 
     writer = checkpointed(standings, folder, "update").foreachBatch(advance)
     return StreamJob(spark, writer, lambda: report.read(spark))
@@ -68,7 +65,7 @@ def new_profiles_job(
 ) -> StreamJob:
     """List the accepted ids that a fixed profile table lacks, as each first appeared.
 
-    Messages are folded to one row per id before they meet the table, so a busy id is looked up once.
+    Messages become one row per id before they meet the table, so a busy id is looked up once.
     """
     spark = messages.sparkSession
     earliest = F.min_by(F.struct("nationality", "age"), F.struct(*VERSION_ORDER))
@@ -83,15 +80,15 @@ def new_profiles_job(
         )
         .select("id", "first_seen", "last_seen", "messages", "earliest.*")
     )
-    table = change_store(spark, folder, sightings.schema, ["id"])
+    log = ChangeLog(spark, files.child(folder, "changes"), sightings.schema, keep_last(["id"]))
 
     def publish(batch: DataFrame, number: int) -> None:
         with cached(batch):
             known = narrowed(profiles.select("id"), batch.select("id"))
-            write_changes(table, batch.join(known, "id", "left_anti"), number)
+            log.write(batch.join(known, "id", "left_anti"), number)
 
     writer = checkpointed(sightings, folder, "update").foreachBatch(publish)
-    return StreamJob(spark, writer, lambda: table.read(spark))
+    return StreamJob(spark, writer, log.read)
 
 
 def sessions_job(
@@ -152,7 +149,7 @@ def stream_profile_sessions(
 
 
 def _standings(versions: DataFrame) -> DataFrame:
-    """Each id's newest ``traits``, those that it first came with, and whether they ever differed."""
+    """Each id's newest ``traits``, those that it first came with, and whether any differed."""
     traits = F.struct(*_TRAITS)
     return (
         with_batch_time(versions)
@@ -166,22 +163,23 @@ def _standings(versions: DataFrame) -> DataFrame:
     )
 
 
-def _moves(standings: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Plus one where each new or varying id stands now, and minus one where it stood before."""
-    arrivals = standings.where(F.col("is_new") | F.col("has_varied"))
-    known = arrivals.where(~F.col("is_new")).select("id", "first_traits")
-    recorded = latest(narrowed(earlier, known.select("id")), ["id"], ["batch_number"])
-    departures = known.join(recorded, "id", "left")
-    departures = departures.select(F.coalesce("traits", "first_traits").alias("traits"))
-    return arrivals.select("traits.*", F.lit(1).alias("people")).unionByName(
-        departures.select("traits.*", F.lit(-1).alias("people"))
-    )
+def _departures(moved: DataFrame, movers: ChangeLog, number: int) -> DataFrame:
+    """A step down in the head count where each id stood before this batch, unless it is new."""
+    known = moved.where(~F.col("is_new")).select("id", "first_traits")
+    recorded = movers.fold(narrowed(movers.entries(number - 1), known.select("id")))
+    before = F.coalesce("traits", "first_traits").alias("traits")
+    return known.join(recorded, "id", "left").select(before, F.lit(-1).alias("step"))
+
+
+def _head_counts(steps: DataFrame) -> DataFrame:
+    return steps.select("traits.*", "step").groupBy(*_TRAITS).agg(F.sum("step").alias("people"))
 
 
 def _people_report(heads: DataFrame) -> DataFrame:
     groups = heads.dropna(subset=["nationality", "gender"]).groupBy("nationality", "gender")
     average_age = truncated_mean(F.col("age"), weight="people")
-    return groups.agg(F.sum("people").alias("people"), average_age.alias("average_age"))
+    counted = groups.agg(F.sum("people").alias("people"), average_age.alias("average_age"))
+    return counted.where(F.col("people") > 0)
 
 
 def _join_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A filter to put before the ingest, so that retries and redeliveries do not inflate the reports."""
+"""A filter to put before the ingest, so that retries and redeliveries do not inflate reports."""
 
 from __future__ import annotations
 

@@ -9,12 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from rollbook.sources import files
-from rollbook.sources.stores import KeyedFolder, ReportFolder
-
-Transform = Callable[[DataFrame], DataFrame]
+from rollbook.sources.stores import ReportFolder
+from rollbook.streaming.changes import ChangeLog, keep_last
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
@@ -32,14 +31,18 @@ class StreamJob:
     result: Callable[[], DataFrame]
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every ``interval``, such as "30 seconds"; without one, stop when caught up."""
+        """Start a batch every ``interval``, such as "30 seconds"; else stop when caught up."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         with _state_on_disk(self.spark):
             return self.writer.trigger(**trigger).start()
 
+    def run(self, interval: str | None = None) -> None:
+        """Start the stream and wait for its end. A failure is raised to the caller."""
+        self.start(interval).awaitTermination()
+
     def catch_up(self) -> DataFrame:
-        """Process all that has arrived and return the result. A failure is raised to the caller."""
-        self.start().awaitTermination()
+        """Process all that has arrived and return the result."""
+        self.run()
         return self.result()
 
 
@@ -76,13 +79,11 @@ def publish_report(aggregate: DataFrame, folder: str) -> StreamJob:
 
 
 def publish_changes(aggregate: DataFrame, keys: list[str], folder: str) -> StreamJob:
-    """Upsert only the rows of a large streaming aggregate that each batch has changed."""
+    """Write only the rows of a large streaming aggregate that each batch has changed."""
     spark = aggregate.sparkSession
-    table = change_store(spark, folder, aggregate.schema, keys)
-    writer = checkpointed(aggregate, folder, "update").foreachBatch(
-        lambda batch, number: write_changes(table, batch, number)
-    )
-    return StreamJob(spark, writer, lambda: table.read(spark))
+    log = ChangeLog(spark, files.child(folder, "changes"), aggregate.schema, keep_last(keys))
+    writer = checkpointed(aggregate, folder, "update").foreachBatch(log.write)
+    return StreamJob(spark, writer, log.read)
 
 
 def report_store(spark: SparkSession, folder: str, schema: StructType) -> ReportFolder:
@@ -92,21 +93,6 @@ def report_store(spark: SparkSession, folder: str, schema: StructType) -> Report
     return report
 
 
-def change_store(
-    spark: SparkSession, folder: str, schema: StructType, keys: list[str]
-) -> KeyedFolder:
-    """Where a job publishes keyed rows, of which the latest batch's count."""
-    version = StructType().add("batch_number", LongType())
-    table = KeyedFolder(files.child(folder, "changes"), schema, keys, version)
-    table.create(spark)
-    return table
-
-
-def write_changes(table: KeyedFolder, rows: DataFrame, number: int) -> None:
-    """Publish a batch's rows to a ``change_store``."""
-    table.write(rows.withColumn("batch_number", F.lit(number).cast("long")), str(number))
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Start streams with their state in RocksDB, unless the session has chosen a state store.

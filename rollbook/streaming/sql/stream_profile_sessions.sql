@@ -1,6 +1,7 @@
 WITH gaps AS (
     SELECT id, msg_time,
-           epoch_us(msg_time) - lag(epoch_us(msg_time)) OVER (PARTITION BY id ORDER BY msg_time) AS gap
+           epoch_us(msg_time) - lag(epoch_us(msg_time)) OVER (PARTITION BY id ORDER BY msg_time)
+               AS gap
     FROM accepted
 ),
 numbered AS (

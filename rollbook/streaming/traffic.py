@@ -1,4 +1,4 @@
-"""Monitors of the flow of messages over time. A late message counts at the time that it was made."""
+"""Monitors of the flow of messages over time. A late message counts at the time it was made."""
 
 from __future__ import annotations
 
@@ -9,9 +9,9 @@ from rollbook.functions.dates import utc_hour
 from rollbook.operators.profiles import accepted_profiles, screen_messages
 from rollbook.settings import SAMPLE_SETTINGS, Settings
 from rollbook.sources import files
-from rollbook.sources.stores import AppendFolder
 from rollbook.sources.tables import output_folder
 from rollbook.sources.topics import archived_topic
+from rollbook.streaming.changes import ChangeLog, add_up
 from rollbook.streaming.runner import (
     StreamJob,
     checkpointed,
@@ -38,17 +38,12 @@ def hourly_arrivals_job(messages: DataFrame, folder: str, settings: Settings) ->
         .groupingSets([_HOUR_KEYS, person_keys], *person_keys)
         .agg(F.count("*").alias("messages"), is_new_group().alias("is_new"))
     )
-    progress = AppendFolder(files.child(folder, "changes"), _hourly_progress(tallies).schema)
-    progress.create(spark)
-
-    def result() -> DataFrame:
-        hours = progress.read(spark).groupBy(*_HOUR_KEYS)
-        return hours.agg(F.max("messages").alias("messages"), F.sum("new_people").alias("people"))
-
+    fold = add_up(_HOUR_KEYS, F.max("messages").alias("messages"), F.sum("people").alias("people"))
+    log = ChangeLog(spark, files.child(folder, "changes"), _hourly_progress(tallies).schema, fold)
     writer = checkpointed(tallies, folder, "update").foreachBatch(
-        lambda batch, number: progress.write(_hourly_progress(batch), str(number))
+        lambda batch, number: log.write(_hourly_progress(batch), number)
     )
-    return StreamJob(spark, writer, result)
+    return StreamJob(spark, writer, log.read)
 
 
 def reject_rate_job(
@@ -89,7 +84,7 @@ def stream_sliding_reject_rate(
     output_dir: str | None = None,
     settings: Settings = SAMPLE_SETTINGS,
 ) -> DataFrame:
-    """Follow the topic and keep the share of dropped messages in the hour from each quarter hour."""
+    """Follow the topic and keep the share of dropped messages over a sliding hour."""
     folder = output_folder(spark, data_dir, output_dir)
     return reject_rate_job(archived_topic(data_dir).stream(spark), folder, settings).catch_up()
 
@@ -98,5 +93,5 @@ def _hourly_progress(tallies: DataFrame) -> DataFrame:
     is_person = F.col("id").isNotNull()
     return tallies.groupBy(*_HOUR_KEYS).agg(
         F.max(F.when(~is_person, F.col("messages"))).alias("messages"),
-        F.count_if(is_person & F.col("is_new")).alias("new_people"),
+        F.count_if(is_person & F.col("is_new")).alias("people"),
     )

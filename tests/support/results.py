@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
+from io import StringIO
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rollbook.definitions import definition_of
+from tests.support import by_hand
 
 _SIGNIFICANT_DIGITS = 9
 
@@ -22,6 +26,24 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(values, key=lambda row: [(value is not None, value) for value in row])
 
 
+def evaluate(spark: SparkSession, expression: Column, values: Iterable, kind=pa.string()) -> list:
+    """What an expression over the column ``value`` gives for each of the values, in order."""
+    given = spark.createDataFrame(pa.table({"value": pa.array(list(values), kind)}))
+    return given.select(expression.alias("result")).toArrow()["result"].to_pylist()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def bag(rows: Iterable[dict], *columns: str) -> Counter:
+    """How often each row, or each combination of the given columns, occurs."""
+    return Counter(tuple(row[name] for name in columns or sorted(row)) for row in rows)
+
+
 def defined_result(job: Callable, data_dir: str | Path) -> pa.Table:
     """What a job's SQL definition gives over a folder of tables."""
     with duckdb.connect(config={"threads": 2}) as database:
@@ -41,6 +63,22 @@ def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table
     assert not (surplus or missing), f"surplus {list(surplus)[:3]}, missing {list(missing)[:3]}"
 
 
+def assert_protected(found: list[dict], clear: Iterable[dict], *key: str) -> None:
+    """The found rows are the clear ones, but with each contact value hashed under its own salt."""
+    expected = by_hand.grouped(clear, *key)
+    assert by_hand.grouped(found, *key).keys() == expected.keys() and len(found) == len(expected)
+    salts = []
+    for row in found:
+        (wanted,) = expected[itemgetter(*key)(row)]
+        for column, value in row.items():
+            if column in ("phone", "fulladdress") and value is not None:
+                assert by_hand.is_hash_of(value, wanted[column]), f"{column} of {wanted}"
+                salts.append(by_hand.hash_parameters(value)["salt"])
+            else:
+                assert value == wanted[column], f"{column} is {value!r} for {wanted}"
+    assert len(set(salts)) == len(salts)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, int]]:
     return [(column.name, column.type.id) for column in table.schema]
 
