@@ -9,6 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def literal_array(values: Sequence[float], element_type: str) -> Column:
+def literal_array(values: Sequence, element_type: str) -> Column:
     """A constant array. ``F.lit`` would make several calls to the JVM for every element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

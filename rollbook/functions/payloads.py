@@ -32,7 +32,10 @@ _KIND_BY_OPENING = {
 
 def decode_payload(value: Column) -> Column:
     """The text of a message; null if its bytes are not UTF-8."""
-    return F.try_validate_utf8(value.cast("string"))
+    text = value.cast("string")
+    # Replacing nothing sends the text through Java's decoder, which mends bad bytes. That takes a
+    # fraction of the time of try_validate_utf8, which would be a tenth of a whole parse.
+    return F.when(F.regexp_replace(text, r"\A\z", "") == text, text)
 
 
 def encode_envelope(body: Column) -> Column:

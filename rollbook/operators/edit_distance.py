@@ -14,11 +14,15 @@ within the distance, so nothing is missed:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.literals import literal_array
 from rollbook.operators.joins import lookup
+from rollbook.operators.partitions import spread
 from rollbook.sources.scratch import materialize
 
 
@@ -47,28 +51,32 @@ def near_pairs(
 
     crowded, length = F.col("crowd").isNotNull(), F.length("text")
     by_segments = texts.where(~crowded | (length > long_text))
-    by_deletions = _deletions(texts.where(crowded & (length <= long_text + max_edits)), max_edits)
-    candidates = _meet(
-        _segments(by_segments, max_edits), _segment_probes(by_segments, max_edits), within
-    ).unionByName(_meet(by_deletions, by_deletions, within))
-
-    scored = candidates.select(
-        *within,
-        F.least("text", "other").alias("text_a"),
-        F.greatest("text", "other").alias("text_b"),
-        F.levenshtein("text", "other", max_edits).alias("distance"),
-    )
-    return scored.where(F.col("distance") > 0).distinct()
+    by_deletions = texts.where(crowded & (length <= long_text + max_edits))
+    variants = _deletions(spread(by_deletions, "group", "text"), max_edits)
+    pieces, probes = _segments(by_segments, max_edits), _segment_probes(by_segments, max_edits)
+    found = _close_pairs(pieces, probes, within, max_edits)
+    return found.union(_close_pairs(variants, variants, within, max_edits)).distinct()
 
 
-def _meet(shorter: DataFrame, longer: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Pair texts that share a signature, with the shorter, or else the lesser, on the left."""
-    keys = ["signature", *within]
+def _close_pairs(
+    shorter: DataFrame, longer: DataFrame, within: Sequence[str], max_edits: int
+) -> DataFrame:
+    """Compare the texts that share a signature, with the shorter, or else the lesser, first."""
+    a = shorter.select("signature", "text", *within).alias("a")
     # Size estimates ignore how many signatures a text has, so a broadcast must be ruled out.
-    others = longer.select(*keys, F.col("text").alias("other")).hint("merge")
-    growth = F.length("other") - F.length("text")
-    in_order = (growth > 0) | ((growth == 0) & (F.col("text") < F.col("other")))
-    return shorter.select(*keys, "text").join(others, keys).where(in_order)
+    b = longer.select("signature", "text", *within).alias("b").hint("merge")
+    growth = F.length("b.text") - F.length("a.text")
+    in_order = (growth > 0) | ((growth == 0) & (F.col("a.text") < F.col("b.text")))
+    # Signatures include the group, so its columns only guard against equal hashes. Keeping them
+    # out of the join key lets both sides be sorted by a single number.
+    is_wanted = reduce(and_, (F.col(f"a.{key}") == F.col(f"b.{key}") for key in within), in_order)
+    scored = a.join(b, "signature").select(
+        *(F.col(f"a.{key}") for key in within),
+        F.least("a.text", "b.text").alias("text_a"),
+        F.greatest("a.text", "b.text").alias("text_b"),
+        F.when(is_wanted, F.levenshtein("a.text", "b.text", max_edits)).alias("distance"),
+    )
+    return scored.where(F.col("distance") > 0)
 
 
 def _deletions(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -84,8 +92,7 @@ def _deletions(texts: DataFrame, max_edits: int) -> DataFrame:
 
 def _segments(texts: DataFrame, max_edits: int) -> DataFrame:
     """One signature for each piece of a text."""
-    pieces = [_piece(number, max_edits + 1) for number in range(max_edits + 1)]
-    return texts.withColumn("signature", F.explode(F.array(*pieces)))
+    return _pieces(texts, max_edits + 1, [(number, 0, 0) for number in range(max_edits + 1)])
 
 
 def _segment_probes(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -94,19 +101,25 @@ def _segment_probes(texts: DataFrame, max_edits: int) -> DataFrame:
     Some untouched piece has no more edits before it than pieces, and likewise after it, which
     limits how far it can have moved.
     """
-    pieces = [
-        _piece(number, max_edits + 1, growth, shift)
+    placements = [
+        (number, growth, shift)
         for growth in range(max_edits + 1)
         for number in range(max_edits + 1)
         for shift in range(-number, number + 1)
         if abs(growth - shift) <= max_edits - number
     ]
-    return texts.withColumn("signature", F.explode(F.array(*pieces)))
+    return _pieces(texts, max_edits + 1, placements)
 
 
-def _piece(number: int, pieces: int, growth: int = 0, shift: int = 0) -> Column:
-    """The signature of a piece of a text ``growth`` shorter, were it ``shift`` further on here."""
+def _pieces(texts: DataFrame, count: int, placements: Sequence[tuple[int, int, int]]) -> DataFrame:
+    """One signature for each placement of one of ``count`` pieces.
+
+    A placement is the piece's number, how much shorter the text is that it was cut from, and how
+    much further on it lies in this one.
+    """
+    placed = texts.withColumn("placement", F.explode(literal_array(placements, "array<int>")))
+    number, growth, shift = (F.col("placement")[index] for index in range(3))
     length = F.length("text") - growth
-    start, end = (F.floor(length * border / pieces).cast("int") for border in (number, number + 1))
-    piece = F.substring("text", start + (shift + 1), end - start)
-    return F.xxhash64("group", length, F.lit(number), piece)
+    start, end = (F.floor(length * border / count).cast("int") for border in (number, number + 1))
+    piece = F.substring("text", start + shift + 1, end - start)
+    return placed.withColumn("signature", F.xxhash64("group", length, number, piece))

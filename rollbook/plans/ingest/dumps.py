@@ -27,9 +27,10 @@ def infer_fields(lines: DataFrame) -> DataFrame:
         parse_typed(F.col("doc_json"), MapType(StringType(), VariantType())).alias("values"),
         F.from_json("doc_json", MapType(StringType(), StringType())).alias("texts"),
     )
-    kinds = F.zip_with(F.map_values("values"), F.map_values("texts"), _value_kind)
-    entries = F.inline(F.arrays_zip(F.map_keys("values"), kinds)).alias("field", "kind")
-    tallies = parsed.select(entries).groupBy("field", "kind").count()
+    entries = F.arrays_zip(F.map_keys("values"), F.map_values("values"), F.map_values("texts"))
+    kind = _value_kind(F.col("value"), F.col("text")).alias("kind")
+    listed = parsed.select(F.inline(entries).alias("field", "value", "text"))
+    tallies = listed.groupBy("field", kind).count()
 
     is_filled = F.col("kind") != "null"
     seen = F.array_sort(F.collect_list(F.when(is_filled, F.col("kind"))))

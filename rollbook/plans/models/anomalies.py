@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,15 +40,17 @@ def account_traits(messages: DataFrame, settings: Settings) -> DataFrame:
     """For each id, its number of ``messages`` and a struct of ``traits``, each as a bin number."""
     columns = [*PROFILE_COLUMNS, "email", "supplied_age"]
     profiles = require_id(read_profiles(messages, settings, columns))
+    lasting = [F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in _LASTING]
+    versions = profiles.select("id", *VERSION_ORDER, *lasting, _binned(_looks()).alias("looks"))
     hours_active = (F.unix_seconds(F.max("msg_time")) - F.unix_seconds(F.min("msg_time"))) / 3600
     conduct = {
         "message_count": F.count("*"),
         "message_rate": F.count("*") / (hours_active + 1),
-        **{f"{name}_changed": F.min(name) != F.max(name) for name in _LASTING},
+        **{f"{name}_changed": ~F.min(name).eqNullSafe(F.max(name)) for name in _LASTING},
     }
-    accounts = profiles.groupBy("id").agg(
+    accounts = versions.groupBy("id").agg(
         F.count("*").alias("messages"),
-        F.max_by(_binned(_looks()), F.struct(*VERSION_ORDER)).alias("looks"),
+        F.max_by("looks", F.struct(*VERSION_ORDER)).alias("looks"),
         _binned(conduct).alias("conduct"),
     )
     return accounts.select("id", "messages", F.struct("conduct.*", "looks.*").alias("traits"))
@@ -112,14 +115,14 @@ def _binned(traits: dict[str, Column]) -> Column:
 
 
 def _learn_surprises(accounts: DataFrame) -> dict[str, list[float]]:
-    """For each trait and bin in use, the logarithm of how much thinner it is than the densest."""
+    """For each trait and bin, the logarithm of how much rarer it is than the trait's usual bin."""
     traits = accounts.schema["traits"].dataType.names
     bins = accounts.select(F.posexplode(F.array("traits.*")).alias("trait", "bin"))
-    densities = {trait: [0.0] * _BINS for trait in traits}
+    counts = np.ones((len(traits), _BINS))
     for index, number, count in bins.groupBy("trait", "bin").count().collect():
-        trait = traits[index]
-        densities[trait][number] = count / 2**number if trait in _AMOUNTS else count
-    return {
-        trait: [math.log(max(by_bin) / density) if density else 0.0 for density in by_bin]
-        for trait, by_bin in densities.items()
-    }
+        counts[index, number] += count
+    surprises = np.log(counts.max(axis=1, keepdims=True) / counts)
+    for index in map(traits.index, _AMOUNTS):
+        doublings = np.arange(_BINS) - counts[index].argmax()
+        surprises[index] += doublings.clip(min=0) * math.log(2)
+    return dict(zip(traits, surprises.tolist()))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import days_since, parse_date
@@ -30,18 +32,20 @@ def find_segments(
     members = documents.where(F.col("age").between(*_PLAUSIBLE_AGES))
     members = members.select("object_id", "age", tenure).dropna()
     points = materialize(members.groupBy(*_AXES).count())
-    if points.count() < 2:
+    moments = points.agg(F.count("*").alias("points"), *map(_moments, _AXES)).first()
+    if moments.points < 2:
         return members.withColumn("segment", F.lit(0))
 
-    features = _standardized(points)
-    scaled = points.withColumn("features", features)
-    fits = [_fit(scaled, segments, seed) for seed in range(attempts)]
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    centres = best.clusterCenters()
-    by_age = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))
-    numbers = F.lit([by_age.index(cluster) for cluster in range(len(centres))])
+    # A constant axis has no deviation to divide by, and becomes 0.
+    scaled = [(F.col(axis) - moments[axis].mean) / (moments[axis].deviation or 1) for axis in _AXES]
+    features = array_to_vector(F.array(*scaled))
+    best = _best_fit(points.withColumn("features", features), segments, attempts)
+    # A fit stops short of its clusters' true means, and two of those may be very close in age.
+    ages = best.summary.predictions.groupBy("prediction").agg(_moments("age")).collect()
+    by_age = [cluster.prediction for cluster in sorted(ages, key=lambda cluster: cluster.age.mean)]
+    number = (F.array_position(F.lit(by_age), F.col("prediction")) - 1).cast("int")
     assigned = best.transform(members.withColumn("features", features))
-    return assigned.select(*members.columns, F.get(numbers, F.col("prediction")).alias("segment"))
+    return assigned.select(*members.columns, number.alias("segment"))
 
 
 def demographic_segments(
@@ -51,21 +55,25 @@ def demographic_segments(
     return find_segments(read_table(spark, data_dir, "analytics_docs"), settings.as_of, segments)
 
 
-def _standardized(points: DataFrame) -> Column:
-    """The axes as a vector with mean 0 and variance 1 over all documents; a constant one is 0."""
+def _moments(axis: str) -> Column:
+    """An aggregate over points: the ``mean`` and standard ``deviation`` of their documents."""
+    value, count = F.col(axis).cast("double"), F.col("count")
+    mean, mean_square = (F.sum(power * count) / F.sum(count) for power in (value, value * value))
+    deviation = F.sqrt(F.greatest(mean_square - mean * mean, F.lit(0)))
+    return F.struct(mean.alias("mean"), deviation.alias("deviation")).alias(axis)
 
-    def means(values: list[Column]) -> Row:
-        count = F.col("count").cast("double")
-        return points.agg(*(F.sum(value * count) / F.sum(count) for value in values)).first()
 
-    axes = [F.col(name) for name in _AXES]
-    centred = [axis - mean for axis, mean in zip(axes, means(axes))]
-    variances = means([axis * axis for axis in centred])
-    scaled = [axis / (variance**0.5 or 1.0) for axis, variance in zip(centred, variances)]
-    return array_to_vector(F.array(*scaled))
+def _best_fit(points: DataFrame, segments: int, attempts: int) -> KMeansModel:
+    """The tightest of several fits. Each is a chain of small jobs, so they run side by side."""
 
+    def fit(seed: int) -> KMeansModel:
+        # With one seeding step per segment, enough centres are found even among very few points.
+        kmeans = KMeans(k=segments, weightCol="count", initSteps=segments, maxIter=50, tol=0.01)
+        return kmeans.setSeed(seed).fit(points)
 
-def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    # With one seeding step per segment, enough centres are found even among very few points.
-    kmeans = KMeans(k=segments, weightCol="count", initSteps=segments, maxIter=50, tol=0.01)
-    return kmeans.setSeed(seed).fit(points)
+    with ThreadPoolExecutor(attempts) as pool:
+        fits = [
+            pool.submit(inheritable_thread_target(points.sparkSession)(fit), seed)
+            for seed in range(attempts)
+        ]
+    return min((done.result() for done in fits), key=lambda model: model.summary.trainingCost)

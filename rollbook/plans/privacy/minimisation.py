@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import today, utc_date, utc_midnight
 from rollbook.functions.fields import insert_time
-from rollbook.functions.payloads import decode_payload
 from rollbook.operators.profiles import with_envelope
 from rollbook.plans.privacy.exposure import SECRET_LEAVES, carries
 from rollbook.schemas import DECLARED_LEAVES, MESSAGE_KEY
@@ -77,5 +76,5 @@ def redact_topic_to_allow_list(
     """Republish the topic with only the declared fields, so that secrets in it stop spreading."""
     redacted = redact(read_table(spark, data_dir, "profile_messages"))
     topic = write_table(redacted, output_folder(spark, data_dir, output_dir), "profile_messages")
-    payload = decode_payload(F.col("msg_value")).alias("payload")
+    payload = F.col("msg_value").cast("string").alias("payload")
     return topic.select(*MESSAGE_KEY, "profiles", "passwords_removed", payload)

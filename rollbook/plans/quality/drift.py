@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import starmap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,10 @@ from rollbook.sources.tables import read_table
 _JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
 _TALLY = "path string, json_type string, messages long, first_micros long, last_micros long"
 
+# A JSON value without its content: a scalar's type, an object's keys with the shapes of their
+# values, or the set of shapes in a list.
+Shape = str | tuple | frozenset
+
 
 def observed_paths(messages: DataFrame) -> DataFrame:
     """Each path and type of a scalar in the JSON objects: in how many, when, and if it is declared.
@@ -44,36 +49,59 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tally_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Most messages have one of a few shapes, so paths are spelt out once per shape."""
+    # Python would take NaN and Infinity, which are not JSON; int refuses them.
+    decoder = json.JSONDecoder(parse_constant=int)
     for batch in batches:
         times_by_shape = defaultdict(list)
         for value, micros in zip(batch["msg_value"].to_pylist(), batch["micros"].to_pylist()):
-            times_by_shape[_shape(value)].append(micros)
-        tallies = []
+            times_by_shape[_payload_shape(value, decoder)].append(micros)
+        spans_by_path = defaultdict(list)
         for shape, times in times_by_shape.items():
-            seen = {"messages": len(times), "first_micros": min(times), "last_micros": max(times)}
-            tallies += [
-                {"path": path.encode(errors="replace").decode(), "json_type": kind, **seen}
-                for path, kind in shape
-            ]
-        if tallies:
-            yield pa.RecordBatch.from_pylist(tallies)
+            span = (len(times), min(times), max(times))
+            for typed_path in _typed_paths(shape):
+                spans_by_path[typed_path].append(span)
+        if spans_by_path:
+            yield pa.RecordBatch.from_pylist(list(starmap(_tally, spans_by_path.items())))
+
 
+def _tally(typed_path: tuple[str, str], spans: list[tuple[int, int, int]]) -> dict:
+    path, json_type = typed_path
+    counts, firsts, lasts = zip(*spans)
+    return {
+        # A key may hold half of a surrogate pair, which UTF-8 cannot carry.
+        "path": path.encode(errors="replace").decode(),
+        "json_type": json_type,
+        "messages": sum(counts),
+        "first_micros": min(firsts),
+        "last_micros": max(lasts),
+    }
 
-def _shape(value: bytes) -> frozenset[tuple[str, str]]:
-    """The paths and types of a JSON object's scalars; none for any other payload."""
+
+def _payload_shape(value: bytes, decoder: json.JSONDecoder) -> Shape:
+    """The shape of a JSON object; that of an empty one for any other payload."""
     try:
-        # Python would take NaN and Infinity, which are not JSON; int refuses them.
-        document = json.loads(value.decode(), parse_constant=int)
+        document = decoder.decode(value.decode())
+        return _shape(document) if isinstance(document, dict) else ()
     except (ValueError, RecursionError):
-        return frozenset()
-    found = []
-    pending = list(document.items()) if isinstance(document, dict) else []
+        return ()
+
+
+def _shape(node: dict | list) -> Shape:
+    if isinstance(node, list):
+        return frozenset([_JSON_TYPES.get(type(inner)) or _shape(inner) for inner in node])
+    shapes = [_JSON_TYPES.get(type(inner)) or _shape(inner) for inner in node.values()]
+    return tuple(zip(node, shapes))
+
+
+def _typed_paths(document: Shape) -> set[tuple[str, str]]:
+    found, pending = set(), list(document)
     while pending:
-        path, node = pending.pop()
-        if kind := _JSON_TYPES.get(type(node)):
-            found.append((path, kind))
-        elif isinstance(node, dict):
-            pending += [(f"{path}.{key}", inner) for key, inner in node.items()]
+        path, shape = pending.pop()
+        if isinstance(shape, str):
+            found.add((path, shape))
+        elif isinstance(shape, tuple):
+            pending += [(f"{path}.{key}", inner) for key, inner in shape]
         else:
-            pending += [(f"{path}[]", inner) for inner in node]
-    return frozenset(found)
+            pending += [(f"{path}[]", inner) for inner in shape]
+    return found

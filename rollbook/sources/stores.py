@@ -69,9 +69,9 @@ class AppendFolder:
         """The rows of the named batches."""
         return self.read(spark, [self.batch_folder(batch) for batch in batches])
 
-    def complete_batches(self, spark: SparkSession) -> list[str]:
-        """The names of the batches that have been written in full."""
-        marks = files.matching(spark, files.child(self.batch_folder("*"), _COMMIT_MARK))
+    def complete_batches(self, spark: SparkSession, pattern: str = "*") -> list[str]:
+        """The batches that have been written in full, of those whose names match a pattern."""
+        marks = files.matching(spark, files.child(self.batch_folder(pattern), _COMMIT_MARK))
         return [posixpath.dirname(mark).rpartition("=")[2] for mark in marks]
 
     def batch_folder(self, batch: str) -> str:
@@ -110,7 +110,9 @@ class KeyedFolder:
         self.versions.create(spark)
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        self.versions.write(rows, batch)
+        """A batch that is there in full is not computed again, which spares a retry its hashes."""
+        if not self.versions.complete_batches(rows.sparkSession, batch):
+            self.versions.write(rows, batch)
 
     def seed(self, rows: DataFrame) -> None:
         """Load rows that have no version, so that any row written for their keys replaces them."""
