@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.partitions import task_count
@@ -55,9 +55,10 @@ def with_group_total(rows: DataFrame, keys: Sequence[str], *totals: Column) -> D
 def narrowed(table: DataFrame, wanted_keys: DataFrame) -> DataFrame:
     """A table cut down to the wanted keys if they are few enough to broadcast, else all of it.
 
-    This spares a small micro-batch the shuffle of a large table that it is about to meet.
+    This spares a few requests, or a small micro-batch, the shuffle of a large table. The keys are
+    always measured, as Spark has no estimate for a batch from a broker.
     """
-    if not fits_broadcast(wanted_keys):
+    if _measured_bytes(wanted_keys) > _broadcast_limit(table.sparkSession):
         return table
     return _join(table, F.broadcast(wanted_keys), wanted_keys.columns, "left_semi")
 
@@ -67,14 +68,9 @@ def fits_broadcast(table: DataFrame) -> bool:
 
     Spark's estimate comes from compressed files and may be far too low, so it can only say no.
     """
-    conf = table.sparkSession.conf
-    limit = int(conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    limit = _broadcast_limit(table.sparkSession)
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimate > limit * _ESTIMATE_TOLERANCE:
-        return False
-    content = F.concat_ws("", *(F.col(name).cast("string") for name in table.columns))
-    row_bytes = F.octet_length(content) + _BYTES_PER_FIELD * len(table.columns)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return estimate <= limit * _ESTIMATE_TOLERANCE and _measured_bytes(table) <= limit
 
 
 def skew_sample(rows: DataFrame) -> DataFrame:
@@ -109,6 +105,16 @@ def salted_join(
     return _join(dealt, copies.hint("merge"), [*keys, "_lane"], how).drop("_lane")
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
+def _measured_bytes(table: DataFrame) -> int:
+    content = F.concat_ws("", *(F.col(name).cast("string") for name in table.columns))
+    row_bytes = F.octet_length(content) + _BYTES_PER_FIELD * len(table.columns)
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
 def _hot_keys(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hashes of the hottest keys, and their numbers of lanes.
 

@@ -1,6 +1,6 @@
-"""Distinct counts, quantiles and heavy senders from mergeable sketches of a fixed size.
+"""Distinct counts, quantiles and heavy senders from small summaries that can be merged.
 
-Only sketches are shuffled, so the cost beyond the scan does not depend on the number of people.
+Only summaries are shuffled, so the cost beyond the scan does not depend on the number of people.
 """
 
 from __future__ import annotations
@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import days_since, parse_date, utc_date
@@ -19,21 +19,21 @@ from rollbook.sources.tables import output_folder, read_table, write_partitions
 # 2 ** 14 HyperLogLog registers take at most 16 kB, and have a standard error below 1%.
 _REGISTER_BITS = 14
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-_QUANTILE_ACCURACY = 10_000
-_MERGE_TASKS = 256
+
+# Sketches are first merged in this many groups, so that no task gets one from every scan task.
+_MERGE_GROUPS = 256
 
 
 def people_per_nationality(messages: DataFrame, settings: Settings) -> DataFrame:
     """The accepted messages of each nationality, and about how many people sent them."""
-    groups = accepted_profiles(messages, settings, ["nationality"]).groupBy("nationality")
-    people = F.hll_sketch_estimate(_id_sketch())
-    return groups.agg(F.count("*").alias("messages"), people.alias("approx_people"))
+    sketches = _id_sketches(accepted_profiles(messages, settings, ["nationality"]), "nationality")
+    return sketches.withColumn("approx_people", F.hll_sketch_estimate("sketch")).drop("sketch")
 
 
 def daily_sketches(messages: DataFrame, settings: Settings) -> DataFrame:
     """For each UTC day, the number of accepted messages and a ``sketch`` of their ids."""
-    days = accepted_profiles(messages, settings, []).groupBy(utc_date("msg_time").alias("msg_date"))
-    return days.agg(F.count("*").alias("messages"), _id_sketch().alias("sketch"))
+    dated = accepted_profiles(messages, settings, []).withColumn("msg_date", utc_date("msg_time"))
+    return _id_sketches(dated, "msg_date")
 
 
 def rolling_people(sketches: DataFrame) -> DataFrame:
@@ -53,17 +53,20 @@ def rolling_people(sketches: DataFrame) -> DataFrame:
 
 
 def tenure_quantiles(documents: DataFrame, as_of: date | None) -> DataFrame:
-    """Per nationality, the median and upper quantiles of the days since registration."""
-    tenures = documents.withColumn("tenure", days_since(parse_date("inscription"), as_of))
-    quantiles = F.percentile_approx("tenure", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return (
-        tenures.where(F.col("tenure").isNotNull())
-        .groupBy("nationality")
-        .agg(
-            F.count("*").alias("documents"),
-            *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)),
-        )
-    )
+    """Per nationality, the median and upper quantiles of the days since registration.
+
+    The summary is a count per day, which the calendar keeps small and which loses nothing.
+    """
+    tenure = days_since(parse_date("inscription"), as_of).alias("tenure")
+    histogram = documents.groupBy("nationality", tenure).count().dropna(subset=["tenure"])
+    group = Window.partitionBy("nationality")
+    reached = F.sum("count").over(group.orderBy("tenure")) / F.sum("count").over(group)
+    quantiles = [
+        F.min(F.when(F.col("reached") >= share, F.col("tenure"))).alias(name)
+        for name, share in _QUANTILES.items()
+    ]
+    groups = histogram.withColumn("reached", reached).groupBy("nationality")
+    return groups.agg(F.sum("count").alias("documents"), *quantiles)
 
 
 def frequent_ids(rows: DataFrame, share: float) -> DataFrame:
@@ -76,10 +79,8 @@ def frequent_ids(rows: DataFrame, share: float) -> DataFrame:
     sketch = F.expr(f"approx_top_k_accumulate(id, {counters})")
     merged = f"approx_top_k_combine(sketch, {counters})"
     top = F.expr(f"approx_top_k_estimate({merged}, {most_reported})")
-    # Merging in two steps keeps one task from receiving a sketch from every scan task.
     items = (
-        rows.withColumn("merger", F.spark_partition_id() % _MERGE_TASKS)
-        .groupBy("merger")
+        _merge_groups(rows)
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
         # Without a key, an empty partition would give an empty sketch, which Spark cannot send.
         .groupBy(F.lit(True))
@@ -125,6 +126,15 @@ def approx_frequent_profile_ids(
     return frequent_ids(require_id(read_profiles(messages, settings, ["id"])), share)
 
 
-def _id_sketch() -> Column:
+def _id_sketches(rows: DataFrame, key: str) -> DataFrame:
+    """For each value of a column, the number of ``messages`` and a ``sketch`` of their ids."""
     # The sketch would skip an empty string, which is an id like any other.
-    return F.hll_sketch_agg(F.xxhash64("id"), _REGISTER_BITS)
+    sketch = F.hll_sketch_agg(F.xxhash64("id"), _REGISTER_BITS)
+    parts = _merge_groups(rows, key).agg(F.count("*").alias("messages"), sketch.alias("sketch"))
+    return parts.groupBy(key).agg(
+        F.sum("messages").alias("messages"), F.hll_union_agg("sketch").alias("sketch")
+    )
+
+
+def _merge_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy(*keys, "group")

@@ -30,12 +30,14 @@ def similar_names(profiles: DataFrame, max_edits: int = 2) -> DataFrame:
 
     namesakes = names.where(F.col("count") > 1).select(*name_key, "text", F.lit(0))
     matches = near_pairs(names, max_edits, _COHORT).union(namesakes)
-    matches = materialize(matches.withColumnRenamed("text_a", "text"))
-    halves = lookup(people, matches, name_key, "inner").select(
-        *_COHORT, F.col("id").alias("other_id"), F.col("text_b").alias("text"), "distance"
-    )
-    # Both sides can be many for one name, so even a modest number of rows must count as hot.
-    pairs = salted_join(halves, people, name_key, sample=halves)
+    sides = F.posexplode(F.array("text_a", "text_b")).alias("side", "text")
+    bearers = lookup(people, materialize(matches).select("*", sides), name_key, "inner")
+    bearers = materialize(bearers.drop("text"))
+
+    own, others = (bearers.where(F.col("side") == side).drop("side") for side in (0, 1))
+    others = others.withColumnRenamed("id", "other_id")
+    # Both names of a match can have many bearers, so even a modest number must count as hot.
+    pairs = salted_join(own, others, matches.columns, sample=own)
     return pairs.where((F.col("distance") > 0) | (F.col("id") < F.col("other_id"))).select(
         F.least("id", "other_id").alias("id_a"),
         F.greatest("id", "other_id").alias("id_b"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import parse_date
 from rollbook.functions.fields import folded
-from rollbook.operators.joins import lookup, skew_sample
+from rollbook.operators.joins import lookup, narrowed, skew_sample
 from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import read_table
 
@@ -20,6 +20,7 @@ _CHOSEN = ("born", "handle", "gender", "nationality", "email_domaine")
 
 def pair_features(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """The pairs whose two profiles are stored, with ``features`` that ignore which is which."""
+    profiles = narrowed(profiles, pairs.select(F.explode(F.array("id_a", "id_b")).alias("id")))
     traits, sample = _traits(), skew_sample(pairs)
     for side in ("a", "b"):
         described = profiles.select(F.col("id").alias(f"id_{side}"), traits.alias(side))

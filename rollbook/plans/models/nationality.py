@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.fields import folded
+from rollbook.operators.partitions import task_count
 from rollbook.sources.tables import read_table
 
 _HELD_OUT_ENDINGS = ("0", "1", "2")
@@ -51,7 +52,9 @@ def fit_nationality(training: DataFrame) -> PipelineModel | None:
         NaiveBayes(labelCol="class", smoothing=_SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
     ]
-    return Pipeline(stages=stages).fit(indexer.transform(training))
+    # Every task sends a count of all slots for each label, so no more tasks run than are of use.
+    indexed = indexer.transform(training).coalesce(task_count(training.sparkSession))
+    return Pipeline(stages=stages).fit(indexed)
 
 
 def predict_nationalities(profiles: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.hashing import SCRYPT_PREFIX, hash_cost, salted_hash, verify_hash
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, narrowed
 from rollbook.operators.partitions import spread
 from rollbook.operators.profiles import flatten_profiles
 from rollbook.operators.protect import protect
@@ -23,6 +23,7 @@ def check_claims(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     """The ``outcome`` of testing each request's phone, as typed, against the stored hash."""
     claims = requests.select("request_id", "profile_id", "claimed_phone").distinct()
     phones = profiles.select(F.col("id").alias("profile_id"), "phone", F.lit(True).alias("known"))
+    phones = narrowed(phones, requests.select("profile_id"))
     paired = spread(lookup(claims, phones, ["profile_id"]), "request_id")
     checked = paired.withColumn("matches", verify_hash(F.col("claimed_phone"), F.col("phone")))
     outcome = (

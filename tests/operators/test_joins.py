@@ -49,6 +49,12 @@ def test_plainly_large_table_is_not_scanned_to_be_measured(spark):
     assert not joins.fits_broadcast(unreadable)
 
 
+def test_table_is_narrowed_only_by_keys_that_can_be_broadcast(spark, cluster):
+    for session, size in [(spark, 4), (cluster, 40)]:
+        wanted = session.range(1, 3).toDF("key")
+        assert joins.narrowed(labels(session), wanted).count() == size
+
+
 def test_join_that_would_keep_copies_of_table_rows_is_refused(spark):
     with pytest.raises(ValueError, match="full join"):
         joins.lookup(skewed(spark, 10), labels(spark), ["key"], "full")
