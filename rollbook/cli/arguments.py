@@ -65,7 +65,7 @@ def build_parser() -> ArgumentParser:
     snapshot.add_argument("--source", help=_TOPIC)
     snapshot.add_argument("--profiles", help=_PROFILES)
     snapshot.add_argument("--documents", help=_DOCUMENTS)
-    snapshot.add_argument("--output", required=True, help="folder for the tables")
+    snapshot.add_argument("--output", required=True, help="new folder for the tables")
 
     compact = command("compact", commands.compact)
     compact.add_argument("--profiles", required=True, help="folder of the profile table")
@@ -77,7 +77,8 @@ def build_parser() -> ArgumentParser:
     _add_parameters(run)
     _add_settings(run)
 
-    command("jobs", commands.jobs)
+    jobs = command("jobs", commands.jobs)
+    jobs.add_argument("job", nargs="?", choices=JOBS, metavar="JOB", help="the one to describe")
     return parser
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import inspect
+import json
+import shlex
 from argparse import Namespace
 from collections.abc import Callable
 
@@ -14,7 +16,7 @@ from rollbook.plans.ingest.producer import publish_responses
 from rollbook.plans.ingest.snapshot import take_snapshot
 from rollbook.plans.reports.dashboard import write_dashboard
 from rollbook.schemas import PRIVACY_REQUEST
-from rollbook.settings import Hashing, Settings
+from rollbook.settings import SESSION_SETTINGS, Hashing, Settings
 from rollbook.sources.locations import open_documents, open_profiles, open_topic
 from rollbook.sources.stores import profile_folder
 from rollbook.sources.tables import stream_parquet, write_table
@@ -22,11 +24,7 @@ from rollbook.streaming.end_to_end import publish_job
 from rollbook.streaming.ingest import document_sink, ingest_job, profile_sink
 from rollbook.streaming.runner import StreamJob
 
-_SESSION_SETTINGS = {
-    "spark.ui.enabled": "false",
-    # Spark's default timestamp encoding has no statistics, so a range of days could skip no file.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
+_COMMON_PARAMETERS = ("spark", "data_dir", "output_dir", "settings")
 
 
 class UsageError(Exception):
@@ -113,15 +111,21 @@ def run(args: Namespace) -> None:
 
 
 def jobs(args: Namespace) -> None:
-    """List the jobs that 'run' knows."""
-    width = max(map(len, JOBS))
-    for name, job in JOBS.items():
-        print(f"{name:{width}}  {summary(job)}")
+    """List the jobs that 'run' knows, or describe one and its parameters."""
+    if args.job:
+        print(inspect.getdoc(JOBS[args.job]))
+        for name, parameter in inspect.signature(JOBS[args.job]).parameters.items():
+            if name not in _COMMON_PARAMETERS:
+                print(f"  --set {name}={shlex.quote(json.dumps(parameter.default))}")
+    else:
+        width = max(map(len, JOBS))
+        for name, job in JOBS.items():
+            print(f"{name:{width}}  {summary(job)}")
 
 
 def _session(args: Namespace) -> SparkSession:
     builder = SparkSession.builder.appName(f"rollbook {args.command}")
-    return builder.config(map=_SESSION_SETTINGS).getOrCreate()
+    return builder.config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def _live_view(args: Namespace) -> StreamJob:

@@ -9,7 +9,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import hmac
+import logging
 import os
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column
@@ -18,6 +20,8 @@ from pyspark.sql.types import BooleanType, StringType
 
 from rollbook.settings import Hashing
 
+log = logging.getLogger(__name__)
+
 SCRYPT_PREFIX = "scrypt$"
 BCRYPT_PREFIX = "bcrypt-sha256"
 
@@ -28,10 +32,12 @@ _PARALLELISM = 1
 _SALT_BYTES = 16
 _DIGEST_BYTES = 32
 _MAX_MEMORY = 2**31 - 1
+_LEAST_SERIOUS_COST = 1024
 
 
 def salted_hash(text: Column, hashing: Hashing) -> Column:
     """The hash of a whole text under a fresh random salt; null stays null."""
+    _warn_once_if_cheap(hashing.cost)
     make = _scrypt_hash if hashing.scheme == "scrypt" else _bcrypt_hash
     cost = hashing.cost
 
@@ -59,6 +65,12 @@ def hash_cost(stored: Column) -> Column:
     return F.coalesce(scrypt_cost, F.pow(2, bcrypt_exponent))
 
 
+@cache
+def _warn_once_if_cheap(cost: int) -> None:
+    if cost < _LEAST_SERIOUS_COST:
+        log.warning("a hash cost of %d suits sample data only", cost)
+
+
 def _scrypt(clear: bytes, salt: bytes, n: int, r: int, p: int) -> str:
     digest = hashlib.scrypt(
         clear, salt=salt, n=n, r=r, p=p, dklen=_DIGEST_BYTES, maxmem=_MAX_MEMORY

@@ -17,7 +17,12 @@ def known_id_prefilter(
     output_dir: str | None = None,
     settings: Settings = SAMPLE_SETTINGS,
 ) -> DataFrame:
-    """Save a filter of the stored ids, under two bytes for each, and test the topic's ids on it."""
+    """Save a filter of the stored ids, under two bytes for each, and test the topic's ids on it.
+
+    Reads ``stored_profiles`` and ``profile_messages``, and writes ``stored_id_filter``. Returns
+    every id on the topic with its ``messages``. Where ``maybe_stored`` is false, the table surely
+    lacks it.
+    """
     summary = build_filter(read_table(spark, data_dir, "stored_profiles"), "id")
     saved = write_table(summary, output_folder(spark, data_dir, output_dir), "stored_id_filter")
     sent = read_profiles(read_table(spark, data_dir, "profile_messages"), settings, ["id"])

@@ -47,7 +47,11 @@ def stratified_sample(
 def stratified_document_sample(
     spark: SparkSession, data_dir: str, one_in: int = 10, seed: int = 0
 ) -> DataFrame:
-    """Draw a repeatable sample of the collection that keeps every nationality and gender."""
+    """Draw a repeatable sample of the collection that keeps every nationality and gender.
+
+    Reads ``analytics_docs``. Returns the drawn documents, each with the ``weight`` of those that it
+    stands for.
+    """
     strata = ["nationality", "gender"]
     documents = read_table(spark, data_dir, "analytics_docs")
     shown = documents.select("object_id", *strata, "age", "email_domaine")

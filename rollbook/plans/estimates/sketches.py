@@ -95,7 +95,11 @@ def frequent_ids(rows: DataFrame, share: float) -> DataFrame:
 def approx_people_per_nationality(
     spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS
 ) -> DataFrame:
-    """Estimate how many people stand behind the accepted messages of each nationality."""
+    """Estimate how many people stand behind the accepted messages of each nationality.
+
+    Reads ``profile_messages``. ``messages`` is exact, and ``approx_people`` has a standard error
+    below 1%.
+    """
     return people_per_nationality(read_table(spark, data_dir, "profile_messages"), settings)
 
 
@@ -105,7 +109,11 @@ def approx_rolling_weekly_people(
     output_dir: str | None = None,
     settings: Settings = SAMPLE_SETTINGS,
 ) -> DataFrame:
-    """Save a sketch of each day's ids, and from those estimate daily, weekly and total people."""
+    """Save a sketch of each day's ids, and from those estimate daily, weekly and total people.
+
+    Reads the accepted ``profile_messages``, and replaces their days in ``daily_id_sketches``.
+    Returns one row for each saved day, so the totals outlast the archive.
+    """
     sketches = daily_sketches(read_table(spark, data_dir, "profile_messages"), settings)
     folder = output_folder(spark, data_dir, output_dir)
     return rolling_people(write_partitions(sketches, folder, "daily_id_sketches", ["msg_date"]))
@@ -114,14 +122,22 @@ def approx_rolling_weekly_people(
 def approx_tenure_quantiles(
     spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS
 ) -> DataFrame:
-    """Estimate how long the users of each nationality have been registered."""
+    """Estimate how long the users of each nationality have been registered.
+
+    Reads the ``analytics_docs`` with a registration date. Returns the days that half, nine tenths
+    and 99% of a nationality's documents do not exceed.
+    """
     return tenure_quantiles(read_table(spark, data_dir, "analytics_docs"), settings.as_of)
 
 
 def approx_frequent_profile_ids(
     spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS, share: float = 0.002
 ) -> DataFrame:
-    """Find the few profiles that flood the topic, whatever their age."""
+    """Find the few profiles that flood the topic, whatever their age.
+
+    Reads ``profile_messages``. Returns each id that has more than ``share`` of them, and perhaps
+    some with over half of that, with its ``approx_messages``.
+    """
     messages = read_table(spark, data_dir, "profile_messages")
     return frequent_ids(require_id(read_profiles(messages, settings, ["id"])), share)
 

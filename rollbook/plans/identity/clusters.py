@@ -36,7 +36,12 @@ def link_accounts(accounts: DataFrame) -> DataFrame:
 def identity_clusters(
     spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS
 ) -> DataFrame:
-    """Group the topic's accounts that shared emails or phones connect, old versions included."""
+    """Group the topic's accounts that shared emails or phones connect, old versions included.
+
+    Reads the accepted ``profile_messages``. Emails match whatever their case, and phones by their
+    digits; a phone of only zeros links nothing. Returns every id with its ``cluster_id`` and
+    ``cluster_size``.
+    """
     messages = read_table(spark, data_dir, "profile_messages")
     return link_accounts(accepted_profiles(messages, settings, ["email", "phone"]))
 

@@ -46,7 +46,12 @@ def profile_version_history(
     output_dir: str | None = None,
     settings: Settings = SAMPLE_SETTINGS,
 ) -> DataFrame:
-    """Write each version of each profile with the period in which it was the current one."""
+    """Write each version of each profile with the period in which it was the current one.
+
+    Reads the accepted ``profile_messages``, and writes and returns ``profile_history``. A new
+    ``version`` begins whenever one of the ``TRACKED`` values changes. The current one has no
+    ``valid_to``.
+    """
     history = version_history(read_table(spark, data_dir, "profile_messages"), settings)
     return write_table(history, output_folder(spark, data_dir, output_dir), "profile_history")
 

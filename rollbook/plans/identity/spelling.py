@@ -74,10 +74,18 @@ def typo_roots(documents: DataFrame) -> DataFrame:
 
 
 def similar_name_pairs(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
-    """Find stored profiles that are probably one person, by birth date, nationality and name."""
+    """Find stored profiles that are probably one person, by birth date, nationality and name.
+
+    Reads ``stored_profiles``. Returns each pair once, with the lesser id as ``id_a`` and the edit
+    ``distance`` between the names in lower case.
+    """
     return similar_names(read_table(spark, data_dir, "stored_profiles"), max_edits)
 
 
 def domain_typo_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold the collection's mistyped email domains into the popular domain that they stem from."""
+    """Fold the collection's mistyped email domains into the popular domain that they stem from.
+
+    Reads ``analytics_docs``. Returns one row per domain in lower case, with its ``root_domain``,
+    the ``hops`` to there, and the documents of itself and of all that share its root.
+    """
     return typo_roots(read_table(spark, data_dir, "analytics_docs"))

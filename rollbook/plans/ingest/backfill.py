@@ -41,6 +41,10 @@ def backfill_clean_profiles(
     output_dir: str | None = None,
     settings: Settings = SAMPLE_SETTINGS,
 ) -> DataFrame:
-    """Write a clean, hashed record of every accepted message in the archive, by day."""
+    """Write a clean, hashed record of every accepted message in the archive, by day.
+
+    Reads ``profile_messages``, and writes and returns ``clean_profiles``. Unlike the profile table,
+    that keeps every version of a person. A redelivered message gives one record.
+    """
     messages = read_table(spark, data_dir, "profile_messages")
     return backfill_days(messages, output_folder(spark, data_dir, output_dir), settings)

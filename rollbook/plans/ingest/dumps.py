@@ -68,14 +68,24 @@ def load_lines(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def infer_collection_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the columns of the collection export from all of its documents."""
+    """Infer the columns of the collection export from all of its documents.
+
+    Reads ``collection_dump``, skipping lines that are no JSON object. Returns one row per top-level
+    ``field``: in how many documents it is ``present``, in how many it is ``filled`` with other than
+    null, and its ``inferred_type``, which is ``mixed`` where they disagree.
+    """
     return infer_fields(read_table(spark, data_dir, "collection_dump"))
 
 
 def load_collection_dump(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the collection export into a typed table, setting unreadable lines aside."""
+    """Load the collection export into a typed table, setting unreadable lines aside.
+
+    Reads ``collection_dump`` and writes ``analytics_docs``, which is returned, and
+    ``unusable_lines``. A document that was exported twice comes from its later line. An age that is
+    no whole number, in digits or as a number, becomes null.
+    """
     lines = read_table(spark, data_dir, "collection_dump")
     return load_lines(lines, output_folder(spark, data_dir, output_dir))
 

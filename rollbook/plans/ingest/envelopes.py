@@ -72,18 +72,29 @@ def response_profiles(responses: DataFrame) -> DataFrame:
 
 
 def decode_topic_schemaless(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every message without a schema, to inspect the fields that the ingest ignores."""
+    """Decode every message without a schema, to inspect the fields that the ingest ignores.
+
+    Reads ``profile_messages``. Returns one row per non-empty message, with its ``json_kind``
+    (``invalid`` for anything but JSON), its text as ``document``, and the ``INSPECTED_FIELDS``.
+    """
     return decode_messages(read_table(spark, data_dir, "profile_messages"))
 
 
 def parse_all_envelope_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the declared fields of every profile in the topic, whatever its id or age."""
+    """List the declared fields of every profile in the topic, whatever its id or age.
+
+    Reads ``profile_messages``. Returns one row per message and ``position`` in its list of results.
+    """
     return declared_fields(read_table(spark, data_dir, "profile_messages"))
 
 
 def flatten_api_profiles(
     spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS
 ) -> DataFrame:
-    """Flatten each fetched response to the profile table's columns, unhashed and unfiltered."""
+    """Flatten each fetched response to the profile table's columns, unhashed and unfiltered.
+
+    Reads ``api_responses``. Returns one row per response, made from its first profile; without one,
+    all but ``response_id`` is null.
+    """
     responses = read_table(spark, data_dir, "api_responses")
     return flatten_profiles(response_profiles(responses), settings)

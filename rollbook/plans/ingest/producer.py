@@ -60,7 +60,12 @@ def publish_responses(responses: DataFrame, topic: Topic) -> PublishCounts:
 def publish_api_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the fetched responses to a folder topic, and return what that topic then holds."""
+    """Publish the fetched responses to a folder topic, and return what that topic then holds.
+
+    Reads ``api_responses``, appends to ``profile_messages``, and logs how many responses were
+    empty. Each returned row has a ``payload`` and, read back from it, its number of profiles, its
+    first id and any error text.
+    """
     topic = archived_topic(output_folder(spark, data_dir, output_dir))
     publish_responses(read_table(spark, data_dir, "api_responses"), topic)
     payloads = topic.read(spark).withColumn("payload", decode_payload(F.col("msg_value")))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.sources.stores import Collection, Store
-from rollbook.sources.tables import write_table
+from rollbook.sources.tables import table_path
 from rollbook.sources.topics import Topic
 
 
@@ -16,10 +16,17 @@ def take_snapshot(
     profiles: Store | None = None,
     documents: Collection | None = None,
 ) -> None:
-    """Write ``profile_messages``, ``stored_profiles`` and ``analytics_docs``, as far as given."""
+    """Write ``profile_messages``, ``stored_profiles`` and ``analytics_docs``, as far as given.
+
+    A table that exists is never replaced, because it might be the very store that is copied.
+    """
+
+    def save(rows: DataFrame, name: str) -> None:
+        rows.write.mode("errorifexists").parquet(table_path(folder, name))
+
     if topic:
-        write_table(topic.read(spark), folder, "profile_messages")
+        save(topic.read(spark), "profile_messages")
     if profiles:
-        write_table(profiles.read(spark), folder, "stored_profiles")
+        save(profiles.read(spark), "stored_profiles")
     if documents:
-        write_table(documents.export(spark), folder, "analytics_docs")
+        save(documents.export(spark), "analytics_docs")

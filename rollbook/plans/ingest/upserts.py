@@ -73,7 +73,12 @@ def upsert_into_stored_profiles(
     output_dir: str | None = None,
     settings: Settings = SAMPLE_SETTINGS,
 ) -> DataFrame:
-    """Merge the topic into a copy of the stored profiles, and tell what happened to each row."""
+    """Merge the topic into a copy of the stored profiles, and tell what happened to each row.
+
+    Reads ``stored_profiles`` and ``profile_messages``, and writes the table ``profiles``. Returns
+    its rows without the hashes, each with the ``action`` kept, updated or inserted. A second run
+    changes none of that.
+    """
     table = profile_folder(files.child(output_folder(spark, data_dir, output_dir), "profiles"))
     table.seed(read_table(spark, data_dir, "stored_profiles"))
     upsert_messages(read_table(spark, data_dir, "profile_messages"), table, settings)
@@ -88,7 +93,12 @@ def uuid_checked_upsert(
     output_dir: str | None = None,
     settings: Settings = SAMPLE_SETTINGS,
 ) -> DataFrame:
-    """Store the topic's profiles under canonical UUIDs, and quarantine the malformed ids."""
+    """Store the topic's profiles under canonical UUIDs, and quarantine the malformed ids.
+
+    Reads ``profile_messages`` and writes ``profiles`` and ``refused_ids``. Returns one row per
+    accepted id, with the ``status`` stored or refused, its number of ``messages``, and its newest
+    username and age.
+    """
     folder = output_folder(spark, data_dir, output_dir)
     table = profile_folder(files.child(folder, "profiles"))
     messages = read_table(spark, data_dir, "profile_messages")

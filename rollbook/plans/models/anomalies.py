@@ -82,7 +82,11 @@ def rank_unusual(accounts: DataFrame) -> DataFrame:
 def flag_unusual_profiles(
     spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS
 ) -> DataFrame:
-    """Rank the topic's accounts so that likely test, fake or corrupted ones come first."""
+    """Rank the topic's accounts so that likely test, fake or corrupted ones come first.
+
+    Reads ``profile_messages``, whatever the age. Returns every id with its ``score``, its
+    ``position`` from 1, and as ``reasons`` the traits in which it stands out.
+    """
     return rank_unusual(account_traits(read_table(spark, data_dir, "profile_messages"), settings))
 
 

@@ -54,7 +54,12 @@ def score_pairs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def score_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the labelled pairs of stored profiles, and score those that have no label yet."""
+    """Learn from the labelled pairs of stored profiles, and score those that have no label yet.
+
+    Reads ``reviewed_pairs`` and ``stored_profiles``. Every fifth labelled pair is held out and
+    scored too, so that the model can be judged. A ``score`` of a half or more is ``predicted`` to
+    be one person.
+    """
     pairs = read_table(spark, data_dir, "reviewed_pairs")
     return score_pairs(pairs, read_table(spark, data_dir, "stored_profiles"))
 

@@ -80,5 +80,9 @@ def predict_nationalities(profiles: DataFrame) -> DataFrame:
 
 
 def predict_missing_nationality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn nationality from name and email domain, and predict it where it is missing."""
+    """Learn nationality from name and email domain, and predict it where it is missing.
+
+    Reads ``stored_profiles``. Profiles whose id ends in 0, 1 or 2 are held out and predicted too,
+    beside their true ``label``, so that the model can be judged.
+    """
     return predict_nationalities(read_table(spark, data_dir, "stored_profiles"))

@@ -51,7 +51,11 @@ def find_segments(
 def demographic_segments(
     spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS, segments: int = 5
 ) -> DataFrame:
-    """Learn audience segments from age and length of membership, and assign every document."""
+    """Learn audience segments from age and length of membership, and assign every document.
+
+    Reads the ``analytics_docs`` with a plausible adult age and a registration date. Both measures
+    are scaled to weigh alike. ``segment`` 0 is the youngest.
+    """
     return find_segments(read_table(spark, data_dir, "analytics_docs"), settings.as_of, segments)
 
 

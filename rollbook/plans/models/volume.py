@@ -55,7 +55,11 @@ def forecast_hourly_volume(
     training_days: int = 23,
     forecast_days: int = 7,
 ) -> DataFrame:
-    """Forecast each hour of the days up to the as-of date from the days before them."""
+    """Forecast each hour of the days up to the as-of date from the days before them.
+
+    Reads the times of ``profile_messages``. Returns one row per hour, with the ``forecast`` beside
+    the ``actual`` count. Set the as-of date in the future to look ahead.
+    """
     end = settings.as_of or datetime.now(timezone.utc).date()
     cutoff = end - timedelta(forecast_days)
     messages = read_table(spark, data_dir, "profile_messages")

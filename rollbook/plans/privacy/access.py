@@ -41,7 +41,13 @@ def access_answers(requests: DataFrame, profiles: DataFrame, messages: DataFrame
 def subject_access_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write one JSON record per access request with what the table and the archive hold."""
+    """Write one JSON record per access request with what the table and the archive hold.
+
+    Reads ``privacy_requests``, ``stored_profiles`` and ``profile_messages``, and writes and returns
+    ``access_answers``. An answer has the stored name, username and birthday, and how often, when
+    and with which emails the person appears in the archive. It has no hash, no password and nothing
+    about anyone else.
+    """
     answers = access_answers(
         read_table(spark, data_dir, "privacy_requests"),
         read_table(spark, data_dir, "stored_profiles"),

@@ -46,12 +46,19 @@ def registered_as_minors(profiles: DataFrame, min_age: int = 18) -> DataFrame:
 def calendar_age_gate(
     spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS
 ) -> DataFrame:
-    """Reveal the minors whom the rounded age lets in up to half a year early."""
+    """Reveal the minors whom the rounded age lets in up to half a year early.
+
+    Reads ``profile_messages``. Returns one row per accepted id, with both kinds of age, the day
+    ``adult_on`` on which the person comes of age, and ``is_adult`` once that has come.
+    """
     return true_ages(read_table(spark, data_dir, "profile_messages"), settings)
 
 
 def minors_at_registration(
     spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS
 ) -> DataFrame:
-    """List the stored users who registered as minors, whose consent may need renewing."""
+    """List the stored users who registered as minors, whose consent may need renewing.
+
+    Reads ``stored_profiles``. Returns each such id with both dates and the ``days_early``.
+    """
     return registered_as_minors(read_table(spark, data_dir, "stored_profiles"), settings.min_age)

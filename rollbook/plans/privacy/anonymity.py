@@ -66,7 +66,11 @@ def anonymize(documents: DataFrame, k: int = 5) -> tuple[DataFrame, int]:
 
 
 def document_linkage_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, for each analytics document, the stored profiles that it could belong to."""
+    """Count, for each analytics document, the stored profiles that it could belong to.
+
+    Reads ``analytics_docs`` and ``stored_profiles``, and matches them on ``LINKING_COLUMNS``. A
+    document with a single candidate is ``identifiable``. The result names no profile.
+    """
     documents = read_table(spark, data_dir, "analytics_docs")
     return linkage_risk(documents, read_table(spark, data_dir, "stored_profiles"))
 
@@ -74,7 +78,12 @@ def document_linkage_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def k_anonymous_release(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5
 ) -> DataFrame:
-    """Write the collection as groups of at least k people, coarsening rare records step by step."""
+    """Write the collection as groups of at least k people, coarsening rare records step by step.
+
+    Reads ``analytics_docs``, writes and returns ``anonymous_release``, and logs how many documents
+    fit in no group. A group's ``level`` says how many of domain, year, nationality and age band it
+    had to give up, in that order.
+    """
     release, withheld = anonymize(read_table(spark, data_dir, "analytics_docs"), k)
     log.log(logging.WARNING if withheld else logging.INFO, "withheld %d documents", withheld)
     return write_table(release, output_folder(spark, data_dir, output_dir), "anonymous_release")

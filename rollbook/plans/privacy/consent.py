@@ -40,6 +40,10 @@ def newsletter_consent_register(
     output_dir: str | None = None,
     settings: Settings = SAMPLE_SETTINGS,
 ) -> DataFrame:
-    """Write, for each person on the topic, whether they may be sent the newsletter."""
+    """Write, for each person on the topic, whether they may be sent the newsletter.
+
+    Reads ``profile_messages``, and writes and returns ``consent_register``, with one row per
+    accepted id.
+    """
     register = consent_register(read_table(spark, data_dir, "profile_messages"), settings)
     return write_table(register, output_folder(spark, data_dir, output_dir), "consent_register")

@@ -89,7 +89,9 @@ def erase_requested_profiles(
 ) -> DataFrame:
     """Write the profile table and the archive without those who asked for erasure.
 
-    The result is a receipt for each of them.
+    Reads ``privacy_requests``, and reads and writes ``stored_profiles`` and ``profile_messages``.
+    Returns a receipt for each requester, known or not: their requests, and how many rows went from
+    each table.
     """
     folder = output_folder(spark, data_dir, output_dir)
     erasure = erase(
@@ -107,7 +109,10 @@ def erase_linked_documents(
 ) -> DataFrame:
     """Write the collection without the documents that only a requester of erasure can have left.
 
-    The profile table is what ties a document to a person, so run this before erasing from that.
+    Reads ``privacy_requests`` and ``stored_profiles``, and reads and writes ``analytics_docs``. The
+    profile table is what ties a document to a person, so run this before erasing from that.
+    Returns, per nationality, the documents ``removed`` and the ``ambiguous`` ones, which stay
+    because they may be someone else's.
     """
     judged = with_erasure_verdict(
         read_table(spark, data_dir, "analytics_docs"),

@@ -49,5 +49,9 @@ def carries(profile: Column, kind: str) -> Column:
 
 
 def exposed_secret_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the accounts whose password, national id or position the topic has carried."""
+    """List the accounts whose password, national id or position the topic has carried.
+
+    Reads every profile in ``profile_messages``. Returns one row per affected id, with a flag for
+    each kind in ``SECRET_LEAVES``, so that the owners can be told.
+    """
     return exposures(read_table(spark, data_dir, "profile_messages"))

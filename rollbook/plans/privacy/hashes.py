@@ -74,7 +74,11 @@ def repair_hashes(profiles: DataFrame, hashing: Hashing) -> tuple[DataFrame, Dat
 def protect_sensitive_fields(
     spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS
 ) -> DataFrame:
-    """Give the contact data of each fetched profile as salted hashes that can be verified later."""
+    """Give the contact data of each fetched profile as salted hashes that can be verified later.
+
+    Reads ``api_responses``. Returns one row per response with a profile: its id, and each column
+    that the settings name, hashed.
+    """
     profiles = response_profiles(read_table(spark, data_dir, "api_responses"))
     columns = ["id", *settings.hashing.columns]
     clear = flatten_profiles(profiles.where(F.col("profile").isNotNull()), settings, columns)
@@ -82,7 +86,11 @@ def protect_sensitive_fields(
 
 
 def verify_phone_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the phone that each requester gives against the hash stored for their profile."""
+    """Check the phone that each requester gives against the hash stored for their profile.
+
+    Reads ``privacy_requests`` and ``stored_profiles``. Returns one row per request, with the
+    ``outcome`` unknown_profile, no_claim, no_hash, match or mismatch.
+    """
     requests = read_table(spark, data_dir, "privacy_requests")
     return check_claims(requests, read_table(spark, data_dir, "stored_profiles"))
 
@@ -93,7 +101,11 @@ def repair_stored_hashes(
     output_dir: str | None = None,
     settings: Settings = SAMPLE_SETTINGS,
 ) -> DataFrame:
-    """Write the profile table without clear or unusable contact data, and list what was found."""
+    """Write the profile table without clear or unusable contact data, and list what was found.
+
+    Reads and writes ``stored_profiles``. Returns one row per id and ``field`` that was weak,
+    unusable or clear, with its ``new_value``. A hash is weak below the cost in the settings.
+    """
     stored = read_table(spark, data_dir, "stored_profiles")
     table, findings = repair_hashes(stored, settings.hashing)
     write_table(table, output_folder(spark, data_dir, output_dir), "stored_profiles")

@@ -57,7 +57,12 @@ def expire_old_documents(
     settings: Settings = SAMPLE_SETTINGS,
     months: int = 24,
 ) -> DataFrame:
-    """Write the documents within the retention period by month, and count what expired."""
+    """Write the documents within the retention period by month, and count what expired.
+
+    Reads and writes ``analytics_docs``. The period is the ``months`` before the as-of date, and a
+    document's time is in its key. Returns the ``expired`` and ``kept`` documents of each insert
+    month.
+    """
     documents = with_expiry(read_table(spark, data_dir, "analytics_docs"), settings.as_of, months)
     is_kept = ~F.col("is_expired")
     kept = documents.where(is_kept).drop("inserted_at", "is_expired")
@@ -73,7 +78,12 @@ def expire_old_documents(
 def redact_topic_to_allow_list(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Republish the topic with only the declared fields, so that secrets in it stop spreading."""
+    """Republish the topic with only the declared fields, so that secrets in it stop spreading.
+
+    Reads ``profile_messages`` and writes a topic of the same name, without the messages that hold
+    no profile. Returns each new ``payload`` with the number of its profiles and of their removed
+    passwords.
+    """
     redacted = redact(read_table(spark, data_dir, "profile_messages"))
     topic = write_table(redacted, output_folder(spark, data_dir, output_dir), "profile_messages")
     payload = F.col("msg_value").cast("string").alias("payload")

@@ -61,7 +61,12 @@ def diff_profiles(stored: DataFrame, messages: DataFrame, settings: Settings) ->
 
 
 def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the profile table with the analytics collection, and count what only one received."""
+    """Compare the profile table with the analytics collection, and count what only one received.
+
+    Reads ``stored_profiles`` and ``analytics_docs``. Returns one row per nationality and gender,
+    with the rows of each store, those whose registration time the other lacks, and the documents
+    per profile.
+    """
     profiles = read_table(spark, data_dir, "stored_profiles")
     return reconcile(profiles, read_table(spark, data_dir, "analytics_docs"))
 
@@ -69,6 +74,11 @@ def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 def diff_store_against_topic(
     spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS
 ) -> DataFrame:
-    """Show which of the topic's profiles the stored table lacks or holds in an outdated form."""
+    """Show which of the topic's profiles the stored table lacks or holds in an outdated form.
+
+    Reads ``stored_profiles`` and ``profile_messages``. Returns one row per accepted id, with the
+    ``status`` missing, stale or current, and for a stale one its ``changed_columns``. Hashes and
+    ages are not compared.
+    """
     stored = read_table(spark, data_dir, "stored_profiles")
     return diff_profiles(stored, read_table(spark, data_dir, "profile_messages"), settings)

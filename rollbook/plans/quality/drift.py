@@ -44,7 +44,11 @@ def observed_paths(messages: DataFrame) -> DataFrame:
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every field path and type on the topic, when it appeared, and if the ingest knows it."""
+    """List every field path and type on the topic, when it appeared, and if the ingest knows it.
+
+    Reads ``profile_messages``. Returns one row per ``path`` and ``json_type`` of a scalar, where
+    ``[]`` in a path stands for any element of a list, as in ``results[].name.first``.
+    """
     return observed_paths(read_table(spark, data_dir, "profile_messages"))
 
 

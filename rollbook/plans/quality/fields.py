@@ -49,12 +49,22 @@ def age_differences(messages: DataFrame, settings: Settings) -> DataFrame:
 
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often each declared field is missing or blank, and how many values it takes."""
+    """Show how often each declared field is missing or blank, and how many values it takes.
+
+    Reads the first profile of each row of ``profile_messages``, accepted or not. Returns one row
+    per declared ``field``. A value of the wrong type counts as ``missing``, and one of only spaces
+    as ``blank``.
+    """
     return completeness(read_table(spark, data_dir, "profile_messages"))
 
 
 def supplied_age_mismatch(
     spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS
 ) -> DataFrame:
-    """Measure how far the age that the service sends is from the one computed from the birthday."""
+    """Measure how far the age that the service sends is from the one computed from the birthday.
+
+    Reads ``profile_messages``, accepted or not. Returns one row per ``difference``, with its
+    messages and people, and as ``gate_flips`` the messages whose two ages lie on different sides of
+    the limit.
+    """
     return age_differences(read_table(spark, data_dir, "profile_messages"), settings)

@@ -55,7 +55,11 @@ def quarantine_rejected_messages(
     output_dir: str | None = None,
     settings: Settings = SAMPLE_SETTINGS,
 ) -> DataFrame:
-    """Write a list of every message that the ingest drops, in one folder per reason."""
+    """Write a list of every message that the ingest drops, in one folder per reason.
+
+    Reads ``profile_messages``, and writes and returns ``quarantine``. The ``reason`` is the first
+    of ``REJECTIONS`` that applies.
+    """
     rejected = rejected_messages(read_table(spark, data_dir, "profile_messages"), settings)
     folder = output_folder(spark, data_dir, output_dir)
     return write_table(rejected, folder, "quarantine", ["reason"])
@@ -64,7 +68,11 @@ def quarantine_rejected_messages(
 def daily_ingest_funnel(
     spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS
 ) -> DataFrame:
-    """Show per day how many messages survive each ingest rule, and how many people sent them."""
+    """Show per day how many messages survive each ingest rule, and how many people sent them.
+
+    Reads ``profile_messages``. Returns one row per UTC day, in which each stage is part of the one
+    before. ``new_people`` are the accepted ids that no earlier day had.
+    """
     return funnel(read_table(spark, data_dir, "profile_messages"), settings)
 
 

@@ -79,12 +79,20 @@ def silences(messages: DataFrame, longer_than_seconds: int = 1800) -> DataFrame:
 
 
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each partition of the archive for skew, redelivery, offset gaps and late messages."""
+    """Check each partition of the archive for skew, redelivery, offset gaps and late messages.
+
+    Reads ``profile_messages``. Returns one row per partition. ``row_count`` exceeds ``messages`` by
+    the redelivered rows, and lateness is measured against the latest time at a lower offset.
+    """
     return audit_partitions(read_table(spark, data_dir, "profile_messages"))
 
 
 def feed_outages(spark: SparkSession, data_dir: str, minutes: int = 30) -> DataFrame:
-    """Find the periods of more than some minutes in which the producer sent nothing at all."""
+    """Find the periods of more than some minutes in which the producer sent nothing at all.
+
+    Reads the times of ``profile_messages`` across all partitions. Returns the last time before each
+    silence, the first after it, and the seconds between.
+    """
     return silences(read_table(spark, data_dir, "profile_messages"), minutes * 60)
 
 

@@ -48,7 +48,11 @@ def refresh_stored_ages(
     output_dir: str | None = None,
     settings: Settings = SAMPLE_SETTINGS,
 ) -> DataFrame:
-    """Write the profile table with current ages, and flag the rows that fail the age limit."""
+    """Write the profile table with current ages, and flag the rows that fail the age limit.
+
+    Reads and writes ``stored_profiles``, removing no row. Returns each id's ``old_age`` and
+    ``age``, with the ``status`` no_birthday, under_age, unchanged or updated.
+    """
     stored = read_table(spark, data_dir, "stored_profiles")
     refreshed = with_current_age(stored, settings)
     folder = output_folder(spark, data_dir, output_dir)
@@ -59,6 +63,10 @@ def refresh_stored_ages(
 def dedupe_analytics_docs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the collection with one document per person, so that reports can count people."""
+    """Write the collection with one document per person, so that reports can count people.
+
+    Reads, writes and returns ``analytics_docs``, with an added count of the ``documents`` that each
+    stands for.
+    """
     people = collapse_documents(read_table(spark, data_dir, "analytics_docs"))
     return write_table(people, output_folder(spark, data_dir, output_dir), "analytics_docs")

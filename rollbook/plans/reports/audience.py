@@ -75,7 +75,10 @@ def export_gender_segments(
     column: str = "gender",
     values: Sequence[str] = ("male", "female"),
 ) -> DataFrame:
-    """Write the collection's documents with each of the given values to a folder of their own."""
+    """Write the collection's documents with each of the given values to a folder of their own.
+
+    Reads ``analytics_docs``, and writes and returns ``segments``. Values must match exactly.
+    """
     documents = segment(read_table(spark, data_dir, "analytics_docs"), column, *values)
     folder = output_folder(spark, data_dir, output_dir)
     written = write_table(documents, folder, "segments", [column])
@@ -83,13 +86,23 @@ def export_gender_segments(
 
 
 def top_domains_per_nationality(spark: SparkSession, data_dir: str, leaders: int = 5) -> DataFrame:
-    """Give the leading email domains of each nationality, with the long tail as one slice."""
+    """Give the leading email domains of each nationality, with the long tail as one slice.
+
+    Reads ``analytics_docs``, ignoring the case and outer spaces of domains. Returns the ``count``
+    and ``share`` at each ``position``; the one after the leaders has no domain and holds all
+    others.
+    """
     return top_domains(read_table(spark, data_dir, "analytics_docs"), leaders)
 
 
 def audience_drift(
     spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS
 ) -> DataFrame:
-    """Compare the audience arriving on the topic with the one in the analytics collection."""
+    """Compare the audience arriving on the topic with the one in the analytics collection.
+
+    Reads ``analytics_docs`` as the old side and the accepted ``profile_messages`` as the new.
+    Returns one row per ``dimension`` and ``category``, with both counts and shares. A ``lift``
+    above 1 means that the category is growing.
+    """
     arriving = accepted_profiles(read_table(spark, data_dir, "profile_messages"), settings, _TRAITS)
     return drift(read_table(spark, data_dir, "analytics_docs"), arriving)

@@ -47,23 +47,39 @@ def write_dashboard(documents: DataFrame, folder: str) -> DataFrame:
 def refresh_dashboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the dashboard's three tables from one snapshot of the analytics collection."""
+    """Write the dashboard's three tables from one snapshot of the analytics collection.
+
+    Reads ``analytics_docs`` and replaces ``nationality_gender``, ``average_age`` and
+    ``email_domain``. Returns them stacked, each row naming its ``report``.
+    """
     documents = read_table(spark, data_dir, "analytics_docs")
     return write_dashboard(documents, output_folder(spark, data_dir, output_dir))
 
 
 def nationality_gender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the documents of each nationality and gender, numbered in chart order."""
+    """Count the documents of each nationality and gender, numbered in chart order.
+
+    Reads ``analytics_docs``, leaving out documents that lack either value. ``position`` goes by
+    nationality, then gender.
+    """
     return with_position(count_by(read_table(spark, data_dir, "analytics_docs"), _GROUP), _GROUP)
 
 
 def average_age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the average age of everyone, of men and of women."""
+    """Give the average age of everyone, of men and of women.
+
+    Reads ``analytics_docs``. Returns the rows All, Male and Female, with the mean truncated to
+    whole years, or null where there is no age to average.
+    """
     return age_summary(read_table(spark, data_dir, "analytics_docs")).drop("count")
 
 
 def email_domain_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the count and share of every email domain, numbered from the most frequent."""
+    """Give the count and share of every email domain, numbered from the most frequent.
+
+    Reads ``analytics_docs``. A ``share`` is of the documents that have a domain, and equally
+    frequent domains take their ``position`` by name.
+    """
     counts = value_counts(read_table(spark, data_dir, "analytics_docs"), "email_domaine")
     shares = with_share(with_position(counts, _domain_order()))
     return shares.select("email_domaine", "count", "share", "position")

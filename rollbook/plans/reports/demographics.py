@@ -98,22 +98,40 @@ def cohorts(profiles: DataFrame) -> DataFrame:
 
 
 def age_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the age pyramid of each nationality in five-year bands."""
+    """Give the age pyramid of each nationality in five-year bands.
+
+    Reads ``analytics_docs``. Returns one row per nationality and band, named by ``age_from``, with
+    its male, female and other documents and its ``share`` of the nationality.
+    """
     return pyramid(read_table(spark, data_dir, "analytics_docs"))
 
 
 def demographic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precompute the dashboard's measures by nationality, gender and age band, with subtotals."""
+    """Precompute the dashboard's measures by nationality, gender and age band, with subtotals.
+
+    Reads ``analytics_docs``. Returns ``documents``, ``average_age`` and distinct ``domains`` for
+    each cell. A dimension that is totalled over is null, which ``level`` tells from a missing
+    value.
+    """
     return cube(read_table(spark, data_dir, "analytics_docs"))
 
 
 def age_statistics_by_nationality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact spread and quartiles of age for each nationality and gender."""
+    """Give the exact spread and quartiles of age for each nationality and gender.
+
+    Reads the ``analytics_docs`` that have all three values. The deviation is that of a sample, and
+    quartiles are interpolated between neighbouring ages.
+    """
     return age_statistics(read_table(spark, data_dir, "analytics_docs"))
 
 
 def registration_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the user base of each nationality has grown, month by month."""
+    """Show how the user base of each nationality has grown, month by month.
+
+    Reads ``stored_profiles``. Returns one row per nationality and month with registrations: their
+    number, the ``cumulative`` number, that of the same month a ``year_before``, and the cohort's
+    mean stored age.
+    """
     return cohorts(read_table(spark, data_dir, "stored_profiles"))
 
 

@@ -50,7 +50,12 @@ def incremental_report_update(
     settings: Settings = SAMPLE_SETTINGS,
     increments: int = 3,
 ) -> DataFrame:
-    """Save the collection's totals, then work through the archived topic in increments of days."""
+    """Save the collection's totals, then work through the archived topic in increments of days.
+
+    Reads ``analytics_docs`` and ``profile_messages``, and keeps ``report_totals``. Returns the
+    report by nationality and gender that a recount of both would give, with the documents that
+    messages ``added``.
+    """
     folder = output_folder(spark, data_dir, output_dir)
     messages = read_table(spark, data_dir, "profile_messages")
     totals = save_collection_totals(read_table(spark, data_dir, "analytics_docs"), folder)

@@ -30,5 +30,9 @@ def return_rates(messages: DataFrame, settings: Settings) -> DataFrame:
 def weekly_return_rates(
     spark: SparkSession, data_dir: str, settings: Settings = SAMPLE_SETTINGS
 ) -> DataFrame:
-    """Show what share of each week's newcomers the topic delivers again in each later week."""
+    """Show what share of each week's newcomers the topic delivers again in each later week.
+
+    Reads the accepted ``profile_messages``. Returns the ``people`` and ``return_rate`` for each
+    ``first_week`` and number of ``weeks_later``; week 0 is the whole cohort.
+    """
     return return_rates(read_table(spark, data_dir, "profile_messages"), settings)

@@ -37,7 +37,12 @@ def rake(documents: DataFrame, profiles: DataFrame, sweeps: int = 10) -> DataFra
 
 
 def rake_document_weights(spark: SparkSession, data_dir: str, sweeps: int = 10) -> DataFrame:
-    """Weight documents so that their nationality, gender and age totals approach the profiles'."""
+    """Weight documents so that their nationality, gender and age totals approach the profiles'.
+
+    Reads ``analytics_docs`` and ``stored_profiles``, leaving out rows that lack one of the three.
+    Returns one row per nationality, gender and ten-year band, with its ``documents`` and the
+    ``weight`` of each.
+    """
     documents = read_table(spark, data_dir, "analytics_docs")
     return rake(documents, read_table(spark, data_dir, "stored_profiles"), sweeps)
 

@@ -9,6 +9,18 @@ from importlib.util import find_spec
 AGE_MODES = ("rounded", "calendar")
 HASH_SCHEMES = ("scrypt", "bcrypt")
 
+# What the command line adds to Spark's own settings. No result depends on any of it.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Spark's default timestamp encoding has no statistics, so a range of days could skip no file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Noting where in Python each expression was made takes longer than making it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # These two let all steps and streams of a job share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 @dataclass(frozen=True)
 class Hashing:

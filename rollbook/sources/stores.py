@@ -145,7 +145,7 @@ class KeyedFolder:
 
 @dataclass(frozen=True)
 class ReportFolder:
-    """A store that holds the last batch only. The old one stays until the new one is written."""
+    """A store of the last batch with rows. The old one stays until the new one is written."""
 
     path: str
     schema: StructType

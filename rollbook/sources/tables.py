@@ -16,6 +16,9 @@ from rollbook.sources import files, scratch
 # Keeps a first run over a large backlog from becoming one enormous micro-batch.
 _DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": str(256 * 2**30)}
 
+# By default, Spark silently skips a new file whose date is a week before that of the newest.
+_NO_AGE_LIMIT = {"maxFileAge": "36500d"}
+
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -41,7 +44,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options
         path = files.child(folder, f"{{{name}}}")
     if "maxFilesPerTrigger" not in options:
         options = _DEFAULT_BATCH_LIMIT | options
-    return spark.readStream.schema(schema).options(**options).parquet(str(path))
+    return spark.readStream.schema(schema).options(**_NO_AGE_LIMIT | options).parquet(str(path))
 
 
 def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:

@@ -8,6 +8,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.operators.partitions import task_count
 from rollbook.schemas import MESSAGE
 from rollbook.sources.tables import stream_parquet, table_path
 
@@ -61,21 +62,23 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark.read)
+        return self._load(spark.read, task_count(spark))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark.readStream)
+        return self._load(spark.readStream, task_count(spark))
 
     def publish(self, messages: DataFrame) -> None:
         records = messages.select("msg_key", "msg_value").toDF("key", "value")
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         records.write.format("kafka").options(**options).mode("append").save()
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader, tasks: int) -> DataFrame:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            # Without this, each partition of the topic is read by one task, however busy it is.
+            "minPartitions": str(tasks),
             **self.options,
         }
         records = reader.format("kafka").options(**options).load()

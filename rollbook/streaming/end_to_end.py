@@ -33,7 +33,10 @@ def responses_to_dashboard(
 ) -> DataFrame:
     """Publish fetched responses, ingest them into both stores, and report on the collection.
 
-    A later run into the same folder takes in only the responses that were fetched meanwhile.
+    Streams ``api_responses`` to ``profile_messages`` and on to ``profiles`` and ``documents``, with
+    the progress in ``producer_checkpoint`` and ``checkpoint``, so a later run into the same folder
+    takes in only what was fetched meanwhile. Returns the tables ``nationality_gender``,
+    ``average_age`` and ``email_domain`` stacked, each row naming its ``report``.
     """
     folder = output_folder(spark, data_dir, output_dir)
     topic = archived_topic(folder)

@@ -80,7 +80,12 @@ def stream_messages_after_erasure(
     output_dir: str | None = None,
     settings: Settings = SAMPLE_SETTINGS,
 ) -> DataFrame:
-    """Follow the topic and the privacy requests, and alert on a return within a week of erasure."""
+    """Follow the topic and the privacy requests, and alert on a return within a week of erasure.
+
+    Streams ``profile_messages`` and ``privacy_requests``, keeps its state in ``checkpoint`` and
+    appends to ``erasure_alerts``. Returns one row per request and accepted message, with the
+    ``delay_seconds`` between them. Ids match whatever their case or outer spaces.
+    """
     messages = archived_topic(data_dir).stream(spark)
     requests = stream_parquet(spark, table_path(data_dir, "privacy_requests"), PRIVACY_REQUEST)
     folder = output_folder(spark, data_dir, output_dir)

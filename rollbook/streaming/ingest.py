@@ -82,7 +82,11 @@ def ingest_profile_stream(
     output_dir: str | None = None,
     settings: Settings = SAMPLE_SETTINGS,
 ) -> DataFrame:
-    """Stream the topic into both stores, and return the profile table."""
+    """Stream the topic into both stores, and return the profile table.
+
+    Streams ``profile_messages`` into ``profiles`` and ``documents``, and saves its progress in
+    ``checkpoint``. Each id ends up with its newest accepted message, phone and address hashed.
+    """
     messages = archived_topic(data_dir).stream(spark)
     profiles, _ = ingest_into_folder(messages, output_folder(spark, data_dir, output_dir), settings)
     return profiles.read(spark)
@@ -94,7 +98,12 @@ def ingest_analytics_stream(
     output_dir: str | None = None,
     settings: Settings = SAMPLE_SETTINGS,
 ) -> DataFrame:
-    """Stream the topic into the analytics collection alone, and return the collection."""
+    """Stream the topic into the analytics collection alone, and return the collection.
+
+    Streams ``profile_messages`` into ``documents``, and saves its progress in ``checkpoint``. Every
+    accepted row adds a document, redelivered ones too. Nothing is hashed, as no contact data is
+    read.
+    """
     folder = output_folder(spark, data_dir, output_dir)
     sinks = [document_sink(document_folder(files.child(folder, "documents")))]
     messages = archived_topic(data_dir).stream(spark)
@@ -107,7 +116,12 @@ def ingest_all_results(
     output_dir: str | None = None,
     settings: Settings = SAMPLE_SETTINGS,
 ) -> DataFrame:
-    """Ingest every profile of each message, and show from which list position each row came."""
+    """Ingest every profile of each message, and show from which list position each row came.
+
+    Streams ``profile_messages`` into ``profiles`` and ``documents``, and saves its progress in
+    ``checkpoint``. Returns one row per id. Within a message, the later ``position`` is the newer
+    version.
+    """
     messages = archived_topic(data_dir).stream(spark)
     folder = output_folder(spark, data_dir, output_dir)
     profiles, _ = ingest_into_folder(messages, folder, replace(settings, all_results=True))

@@ -53,7 +53,11 @@ def live_nationality_gender_counts(
     output_dir: str | None = None,
     settings: Settings = SAMPLE_SETTINGS,
 ) -> DataFrame:
-    """Follow the topic and count accepted messages by nationality and gender."""
+    """Follow the topic and count accepted messages by nationality and gender.
+
+    Streams ``profile_messages``, keeps its state in ``checkpoint`` and publishes to ``report``. A
+    message without a nationality or gender is left out.
+    """
     folder = output_folder(spark, data_dir, output_dir)
     messages = archived_topic(data_dir).stream(spark)
     return nationality_gender_job(messages, folder, settings).catch_up()
@@ -65,7 +69,12 @@ def live_average_age_summary(
     output_dir: str | None = None,
     settings: Settings = SAMPLE_SETTINGS,
 ) -> DataFrame:
-    """Follow the topic and keep the average age of everyone, of men and of women."""
+    """Follow the topic and keep the average age of everyone, of men and of women.
+
+    Streams ``profile_messages``, keeps its state in ``checkpoint`` and publishes to ``report``.
+    Returns the rows All, Male and Female, each with its accepted ``messages`` and their truncated
+    mean age.
+    """
     folder = output_folder(spark, data_dir, output_dir)
     return average_age_job(archived_topic(data_dir).stream(spark), folder, settings).catch_up()
 
@@ -76,6 +85,10 @@ def live_email_domain_shares(
     output_dir: str | None = None,
     settings: Settings = SAMPLE_SETTINGS,
 ) -> DataFrame:
-    """Follow the topic and keep the count and share of every email domain."""
+    """Follow the topic and keep the count and share of every email domain.
+
+    Streams ``profile_messages``, keeps its state in ``checkpoint`` and publishes to ``report``. A
+    ``share`` is of the accepted messages that have a domain.
+    """
     folder = output_folder(spark, data_dir, output_dir)
     return domain_shares_job(archived_topic(data_dir).stream(spark), folder, settings).catch_up()

@@ -57,7 +57,7 @@ def people_counts_job(messages: DataFrame, folder: str, settings: Settings) -> S
         report.write(_people_report(heads.entries(number)), str(number))
 
     writer = checkpointed(standings, folder, "update").foreachBatch(advance)
-    return StreamJob(spark, writer, lambda: report.read(spark))
+    return StreamJob(spark, writer, lambda: report.read(spark).where(F.col("people") > 0))
 
 
 def new_profiles_job(
@@ -119,7 +119,12 @@ def live_people_counts(
     output_dir: str | None = None,
     settings: Settings = SAMPLE_SETTINGS,
 ) -> DataFrame:
-    """Follow the topic and count distinct people by their current nationality and gender."""
+    """Follow the topic and count distinct people by their current nationality and gender.
+
+    Streams ``profile_messages``, keeps its state in ``checkpoint``, ``head_counts`` and ``movers``,
+    and publishes to ``report``. Returns the ``people`` now in each group and their truncated mean
+    age.
+    """
     folder = output_folder(spark, data_dir, output_dir)
     return people_counts_job(archived_topic(data_dir).stream(spark), folder, settings).catch_up()
 
@@ -130,7 +135,12 @@ def stream_new_profiles(
     output_dir: str | None = None,
     settings: Settings = SAMPLE_SETTINGS,
 ) -> DataFrame:
-    """Follow the topic and list the people whom the profile table does not know."""
+    """Follow the topic and list the people whom the profile table does not know.
+
+    Streams ``profile_messages`` against ``stored_profiles``, keeps its state in ``checkpoint`` and
+    publishes to ``changes``. Returns one row per new id: when and how often it was seen, and the
+    nationality and age in its earliest message.
+    """
     messages = archived_topic(data_dir).stream(spark)
     stored = read_table(spark, data_dir, "stored_profiles")
     folder = output_folder(spark, data_dir, output_dir)
@@ -143,7 +153,12 @@ def stream_profile_sessions(
     output_dir: str | None = None,
     settings: Settings = SAMPLE_SETTINGS,
 ) -> DataFrame:
-    """Follow the topic and group each person's messages into bursts of activity."""
+    """Follow the topic and group each person's messages into bursts of activity.
+
+    Streams ``profile_messages``, keeps its state in ``checkpoint`` and publishes to ``changes``.
+    Returns one row per session, with its first and last time and its ``messages``. A silence of
+    more than half an hour ends a session.
+    """
     folder = output_folder(spark, data_dir, output_dir)
     return sessions_job(archived_topic(data_dir).stream(spark), folder, settings).catch_up()
 
@@ -176,10 +191,10 @@ def _head_counts(steps: DataFrame) -> DataFrame:
 
 
 def _people_report(heads: DataFrame) -> DataFrame:
+    """A group that everyone has left keeps its row, as no rows at all would replace nothing."""
     groups = heads.dropna(subset=["nationality", "gender"]).groupBy("nationality", "gender")
     average_age = truncated_mean(F.col("age"), weight="people")
-    counted = groups.agg(F.sum("people").alias("people"), average_age.alias("average_age"))
-    return counted.where(F.col("people") > 0)
+    return groups.agg(F.sum("people").alias("people"), average_age.alias("average_age"))
 
 
 def _join_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:

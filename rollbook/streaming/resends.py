@@ -29,7 +29,12 @@ def drop_resent_job(messages: DataFrame, folder: str) -> StreamJob:
 def stream_drop_resent_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Follow the topic, pass each payload on once, and list the messages that were passed on."""
+    """Follow the topic, pass each payload on once, and list the messages that were passed on.
+
+    Streams ``profile_messages`` into a topic of the same name, and keeps its state in
+    ``checkpoint``. Payloads are compared byte for byte, and empty ones are dropped. Returns the
+    digest, size and place of each message that got through.
+    """
     folder = output_folder(spark, data_dir, output_dir)
     passed = drop_resent_job(archived_topic(data_dir).stream(spark), folder).catch_up()
     return passed.select(

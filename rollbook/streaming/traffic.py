@@ -73,7 +73,11 @@ def stream_hourly_arrivals(
     output_dir: str | None = None,
     settings: Settings = SAMPLE_SETTINGS,
 ) -> DataFrame:
-    """Follow the topic and count accepted messages and people per hour and nationality."""
+    """Follow the topic and count accepted messages and people per hour and nationality.
+
+    Streams ``profile_messages``, keeps its state in ``checkpoint`` and publishes to ``changes``.
+    ``people`` is an exact count of ids, and a missing nationality has its own row.
+    """
     folder = output_folder(spark, data_dir, output_dir)
     return hourly_arrivals_job(archived_topic(data_dir).stream(spark), folder, settings).catch_up()
 
@@ -84,7 +88,12 @@ def stream_sliding_reject_rate(
     output_dir: str | None = None,
     settings: Settings = SAMPLE_SETTINGS,
 ) -> DataFrame:
-    """Follow the topic and keep the share of dropped messages over a sliding hour."""
+    """Follow the topic and keep the share of dropped messages over a sliding hour.
+
+    Streams ``profile_messages``, keeps its state in ``checkpoint`` and publishes to ``changes``. A
+    window starts every quarter hour; each one with traffic has a row with its ``messages``, the
+    ``rejected`` ones and their ratio.
+    """
     folder = output_folder(spark, data_dir, output_dir)
     return reject_rate_job(archived_topic(data_dir).stream(spark), folder, settings).catch_up()
 

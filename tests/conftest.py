@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from rollbook.settings import SESSION_SETTINGS
 from tests.support import odd_tables, rows
 from tests.support.runs import LARGE_DATA_PLANS, run_job, session_with, side_by_side
 
@@ -17,12 +18,11 @@ from tests.support.runs import LARGE_DATA_PLANS, run_job, session_with, side_by_
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "4")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         # No result may depend on the session's time zone, so the tests use an awkward one.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -1,12 +1,14 @@
 """Reading and writing JSON. The damaged payloads are made up for the tests."""
 
 import json
+import random
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from rollbook.functions import payloads
 from rollbook.schemas import profile_type
+from tests.support import by_hand, rows
 from tests.support.results import evaluate
 
 NOT_JSON = [
@@ -35,6 +37,21 @@ def test_anything_but_one_whole_json_value_is_refused(any_mode):
     assert found == dict.fromkeys(NOT_JSON, False)
 
 
+def test_random_damage_is_judged_as_python_judges_it(spark):
+    chance, values = random.Random(0), []
+    for _ in range(3000):
+        odd = chance.choice([None, 7, rows.profile(dob__age="old"), rows.profile(dob=[])])
+        value = bytearray(rows.envelope(*chance.sample([odd, rows.profile()], 2)))
+        place = chance.randrange(len(value) + 1)
+        value[place : place + chance.randrange(2)] = chance.choices(b'"{}[],:\\0 \n\xff', k=1)
+        values.append(bytes(value))
+    parsed = payloads.parse_envelope(payloads.decode_payload(F.col("value")), profile_type())
+    for value, found in zip(values, evaluate(spark, parsed, values, pa.binary())):
+        expected = by_hand.parse(value)
+        assert (found is None) == (expected is by_hand.NOT_JSON), value
+        assert by_hand.flat(by_hand.first(found)) == by_hand.flat(by_hand.first(expected)), value
+
+
 def test_envelope_must_be_an_object(spark):
     texts = ["null", "0", '"ping"', '""', "[]", '[{"results": []}]']
     assert evaluate(spark, envelope(), texts) == [None] * len(texts)

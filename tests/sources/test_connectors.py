@@ -1,10 +1,10 @@
 """What is asked of the Kafka, Cassandra and MongoDB connectors. No server is involved."""
 
-from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
 
+from rollbook.operators.partitions import task_count
 from rollbook.operators.profiles import accepted_profiles
 from rollbook.schemas import DOCUMENT_COLUMNS, MESSAGE, PROFILE_COLUMNS
 from rollbook.settings import SAMPLE_SETTINGS
@@ -62,15 +62,17 @@ def accepted(spark):
     return accepted_profiles(topic_of(spark, *[envelope(profile())] * 2), SAMPLE_SETTINGS)
 
 
-def test_kafka_records_are_read_as_messages(spark):
+def test_kafka_records_are_read_as_messages_by_every_core(spark, monkeypatch):
     reader = Recorder(spark.createDataFrame([], KAFKA_RECORD))
+    monkeypatch.setattr(type(spark), "readStream", reader)
     topic = open_topic("kafka://one:9092,two:9092/users?maxOffsetsPerTrigger=5")
-    assert topic.stream(SimpleNamespace(readStream=reader)).schema == MESSAGE
+    assert topic.stream(spark).schema == MESSAGE
     assert reader.told == {
         "format": "kafka",
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "users",
         "startingOffsets": "earliest",
+        "minPartitions": str(task_count(spark)),
         "maxOffsetsPerTrigger": "5",
     }
 

@@ -3,9 +3,13 @@
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from rollbook.plans.ingest.snapshot import take_snapshot
 from rollbook.sources import files, scratch
+from rollbook.sources.stores import profile_folder
 from rollbook.sources.tables import output_folder
+from tests.support.rows import add_file, read_rows, uuid
 
 
 def cluster_session(shared_folder):
@@ -37,3 +41,10 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
 def test_job_may_not_write_over_what_it_reads(spark, tmp_path):
     with pytest.raises(ValueError, match="must differ"):
         output_folder(spark, str(tmp_path), f"file://{tmp_path}/inner/..")
+
+
+def test_snapshot_may_not_write_over_a_store(spark, tmp_path):
+    path = add_file(tmp_path, "stored_profiles", [{"id": uuid(1)}])
+    with pytest.raises(AnalysisException, match="already exists"):
+        take_snapshot(spark, tmp_path, profiles=profile_folder(path))
+    assert len(read_rows(path)) == 1

@@ -1,5 +1,7 @@
 """How streams are started, and how their results are published batch by batch."""
 
+import os
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from rollbook.settings import SAMPLE_SETTINGS
 from rollbook.sources.topics import archived_topic
 from rollbook.streaming.changes import ChangeLog, add_up, keep_last
+from rollbook.streaming.ingest import ingest_analytics_stream
 from rollbook.streaming.people import people_counts_job
 from tests.support.results import tuples
 from tests.support.rows import add_file, at, envelope, message, profile
@@ -46,6 +49,17 @@ def test_running_view_moves_a_person_as_messages_arrive(spark, tmp_path):
         deliver(2, "FR")
         query.processAllAvailable()
         assert tuples(job.result()) == [("FR", "female", 1, 40)]
+        deliver(3, None)
+        query.processAllAvailable()
+        assert tuples(job.result()) == []
         assert "rocksdb" in str(query.recentProgress[0].json)
     finally:
         query.stop()
+
+
+def test_file_that_is_copied_in_with_an_old_date_is_not_skipped(spark, tmp_path):
+    for offset in range(2):
+        table = add_file(tmp_path, "profile_messages", [message(envelope(profile()), offset)])
+        if offset:
+            os.utime(max(table.iterdir()), (at().timestamp(),) * 2)
+        assert ingest_analytics_stream(spark, tmp_path, tmp_path / "output").count() == offset + 1

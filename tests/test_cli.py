@@ -78,6 +78,12 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_one_job_is_described_with_its_parameters(capsys):
+    rollbook("jobs k_anonymous_release")
+    described = capsys.readouterr().out
+    assert "anonymous_release" in described and described.endswith("--set k=5\n")
+
+
 @pytest.mark.parametrize(
     ("command", "complaint"),
     [

@@ -21,6 +21,11 @@ def test_tables_give_every_job_something_to_find(run):
     assert run.result.num_rows > 0
 
 
+@runs_of(*JOBS.values(), on=["odd"])
+def test_description_names_all_that_a_job_writes(run):
+    assert all(f"``{path.stem}``" in run.job.__doc__ for path in run.output_dir.iterdir())
+
+
 def test_every_definition_belongs_to_a_job():
     found = {path.stem for path in Path(rollbook.__file__).parent.rglob("sql/*.sql")}
     assert found == {job.__name__ for job in DEFINED}
