@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.literals import literal_array
@@ -49,3 +49,29 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         position += size
     shift = F.get(literal_array(shifts, "long"), F.col("slice"))
     return sliced.withColumn("position", F.col("place") + shift).drop("slice", "place")
+
+
+def with_earlier_max(
+    rows: DataFrame, group: str, order: str, columns: Mapping[str, str]
+) -> DataFrame:
+    """Add the greatest values among the earlier rows of each group, without gathering any group.
+
+    A window over one summary row per slice finds what precedes each slice, and windows within the
+    slices do the rest.
+
+    Args:
+        group: A column without nulls.
+        order: A column without ties within a group.
+        columns: For each column to add, the column of which it holds the greatest earlier value.
+    """
+    sliced = materialize(ordered_slices(rows, [group, order]).drop("place"))
+    before = (Window.unboundedPreceding, -1)
+    earlier_slices = Window.partitionBy(group).orderBy("slice").rowsBetween(*before)
+    earlier_rows = Window.partitionBy(group, "slice").orderBy(order).rowsBetween(*before)
+    carried = sliced.groupBy(group, "slice").agg(
+        *(F.max(F.max(source)).over(earlier_slices).alias(name) for name, source in columns.items())
+    )
+    maxima = {
+        name: F.greatest(F.max(source).over(earlier_rows), name) for name, source in columns.items()
+    }
+    return sliced.join(carried, [group, "slice"]).withColumns(maxima).drop("slice")

@@ -2,51 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import MICROS_PER_SECOND, micros_between, period_number
-from rollbook.operators.partitions import with_position
+from rollbook.operators.partitions import with_earlier_max, with_position
 from rollbook.schemas import MESSAGE_KEY
 from rollbook.sources.tables import read_table
 
-# A block spans this power of two in offsets, and so holds at most that many distinct messages.
-_BLOCK_BITS = 14
-
 
 def audit_partitions(messages: DataFrame) -> DataFrame:
     """Per partition: rows, distinct messages, gaps in the offsets, and messages that came late.
 
-    A message is late if one at a lower offset has a later time. A partition can be too large for
-    one task, so it is cut into blocks of offsets. A window over one summary row per block finds
-    what precedes each block, and windows within the blocks do the rest.
+    A message is late if one at a lower offset has a later time.
     """
     offset = F.col("msg_offset")
-    block_key = ["msg_partition", "block"]
-    distinct = (
-        messages.groupBy(*MESSAGE_KEY)
-        .agg(F.count("*").alias("copies"), F.max(F.unix_micros("msg_time")).alias("micros"))
-        .withColumn("block", F.shiftright(offset, _BLOCK_BITS))
-    )
-
-    earlier_blocks = _before(Window.partitionBy("msg_partition").orderBy("block"))
-    carried = (
-        messages.groupBy("msg_partition", F.shiftright(offset, _BLOCK_BITS).alias("block"))
-        .agg(F.max(offset).alias("msg_offset"), F.max(F.unix_micros("msg_time")).alias("micros"))
-        .select(
-            *block_key,
-            F.max(offset).over(earlier_blocks).alias("carried_offset"),
-            F.max("micros").over(earlier_blocks).alias("carried_micros"),
-        )
+    distinct = messages.groupBy(*MESSAGE_KEY).agg(
+        F.count("*").alias("copies"), F.max(F.unix_micros("msg_time")).alias("micros")
     )
-
-    earlier = _before(Window.partitionBy(*block_key).orderBy(offset))
-    previous_offset = F.greatest(F.max(offset).over(earlier), "carried_offset")
-    latest_before = F.greatest(F.max("micros").over(earlier), "carried_micros")
-    measured = distinct.join(carried, block_key).withColumns(
+    preceding = {"previous_offset": "msg_offset", "latest_before": "micros"}
+    measured = with_earlier_max(distinct, "msg_partition", "msg_offset", preceding).withColumns(
         {
-            "gap": F.coalesce(offset - previous_offset - 1, F.lit(0)),
-            "lateness": F.greatest(latest_before - F.col("micros"), F.lit(0)),
+            "gap": F.coalesce(offset - F.col("previous_offset") - 1, F.lit(0)),
+            "lateness": F.greatest(F.col("latest_before") - F.col("micros"), F.lit(0)),
         }
     )
     return measured.groupBy("msg_partition").agg(
@@ -94,7 +72,3 @@ def feed_outages(spark: SparkSession, data_dir: str, minutes: int = 30) -> DataF
     silence, the first after it, and the seconds between.
     """
     return silences(read_table(spark, data_dir, "profile_messages"), minutes * 60)
-
-
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)

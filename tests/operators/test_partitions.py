@@ -1,10 +1,11 @@
-"""Numbering rows and thinning copies without gathering them."""
+"""Work that depends on order or on copies, done without gathering the rows."""
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.copies import thin_copies
-from rollbook.operators.partitions import with_position
-from tests.support.results import plan_of, tuples
+from rollbook.operators.partitions import with_earlier_max, with_position
+from tests.support.results import assert_same_rows, plan_of, tuples
 
 
 def test_positions_run_on_across_slices(cluster):
@@ -12,6 +13,14 @@ def test_positions_run_on_across_slices(cluster):
     assert tuples(numbered, "position", "id") == [(1 + step, 999 - step) for step in range(1000)]
 
 
+def test_earlier_maximum_equals_that_of_a_window_over_the_whole_group(cluster):
+    group = F.least(F.col("id") % 10, F.lit(2))
+    rows = cluster.range(1000).withColumns({"group": group, "value": F.hash("id")})
+    earlier = Window.partitionBy("group").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    expected = rows.select("group", "id", "value", F.max("value").over(earlier).alias("record"))
+    assert_same_rows(with_earlier_max(rows, "group", "id", {"record": "value"}), expected)
+
+
 def test_copies_are_thinned_in_each_task_without_a_shuffle(spark):
     key = F.nullif(F.col("id") % 3, F.lit(0))
     thinned = thin_copies(spark.range(600, numPartitions=2).withColumn("key", key), ["key"])

@@ -10,10 +10,11 @@ from rollbook.plans.models import anomalies, duplicates, nationality, segments,
 from rollbook.settings import SAMPLE_SETTINGS
 from tests.support import by_hand
 from tests.support.results import bag, tuples
-from tests.support.rows import envelope, frame, profile, topic_of, uuid
+from tests.support.rows import envelope, frame, message, profile, topic_of, uuid
 from tests.support.runs import runs_of
 
 FORECAST_START = datetime(2024, 1, 24, tzinfo=timezone.utc)
+FORECAST_DAYS = [FORECAST_START.date() + timedelta(number) for number in (-23, 0, 7)]
 
 
 def hours(first, end):
@@ -53,10 +54,11 @@ def test_held_out_nationalities_change_no_prediction(spark, run):
     assert tuples(again, "id", "predicted") == sorted(bag(run.rows, "id", "predicted"))
 
 
-def test_nothing_is_predicted_without_training_rows(spark):
-    profiles = frame(spark, "stored_profiles", [{"id": uuid(1), "nationality": "CH"}])
-    predictions = nationality.predict_nationalities(profiles)
-    assert tuples(predictions) == [(uuid(1), "test", "CH", None, None)]
+@pytest.mark.parametrize(("known", "answer"), [([], (None, None)), (["FR"], ("FR", 1.0))])
+def test_nationality_with_next_to_nothing_to_learn_from(spark, known, answer):
+    training = [{"id": uuid(5), "nationality": label} for label in known]
+    profiles = frame(spark, "stored_profiles", [{"id": uuid(1), "nationality": "CH"}, *training])
+    assert tuples(nationality.predict_nationalities(profiles)) == [(uuid(1), "test", "CH", *answer)]
 
 
 @runs_of(duplicates.score_duplicate_pairs)
@@ -121,6 +123,16 @@ def test_five_tight_segments_are_numbered_by_age(run):
     assert distances[np.arange(len(own)), own].sum() <= 0.3 * (points**2).sum()
 
 
+@pytest.mark.parametrize("ages", [[30], [30, 31], [20, 21, 22, 23, 110]])
+def test_each_of_a_few_points_is_a_segment_of_its_own(spark, ages):
+    documents = [
+        {"object_id": str(number), "age": age, "inscription": "2020-01-01"}
+        for number, age in enumerate(ages + ages[:1] * 100)
+    ]
+    found = segments.find_segments(frame(spark, "analytics_docs", documents), by_hand.TODAY)
+    assert set(tuples(found, "segment", "age")) == set(enumerate(ages))
+
+
 @runs_of(volume.forecast_hourly_volume)
 def test_every_hour_of_the_week_gets_a_forecast(run):
     counts = messages_per_hour(run)
@@ -140,12 +152,20 @@ def test_forecast_beats_the_mean_of_the_past(run):
 @runs_of(volume.forecast_hourly_volume, on=["sample"])
 def test_forecast_does_not_see_the_week_that_it_is_for(spark, run):
     past = [row for row in run.given("profile_messages") if row["msg_time"] < FORECAST_START]
-    days = [FORECAST_START.date() + timedelta(number) for number in (-23, 0, 7)]
-    again = volume.forecast_volume(frame(spark, "profile_messages", past), *days)
+    again = volume.forecast_volume(frame(spark, "profile_messages", past), *FORECAST_DAYS)
     before = {row["hour_start"]: row["forecast"] for row in run.rows}
     assert dict(tuples(again, "hour_start", "forecast")) == pytest.approx(before)
 
 
+@pytest.mark.parametrize("hours_apart", [1, 24])
+def test_steady_feed_is_forecast_as_steady_despite_one_flood(spark, hours_apart):
+    past = hours(-23 * 24, 0)
+    sent = [message(None, 0, time) for time in past[::hours_apart] + [past[240]] * 5000]
+    forecast = volume.forecast_volume(frame(spark, "profile_messages", sent), *FORECAST_DAYS)
+    total = sum(value for (value,) in tuples(forecast, "forecast"))
+    assert total == pytest.approx(168 / hours_apart, rel=0.1)
+
+
 @runs_of(anomalies.flag_unusual_profiles)
 def test_every_account_is_ranked_by_falling_score(run):
     counts = Counter(row["id"] for row in by_hand.identified(run.given("profile_messages")))

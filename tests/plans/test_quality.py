@@ -1,10 +1,13 @@
 """Checks on the feed, and the upkeep of the stores."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from rollbook.plans.quality import drift, rejections, topic, upkeep
 from rollbook.schemas import DECLARED_LEAVES
 from rollbook.sources.tables import read_table
 from tests.support import by_hand
-from tests.support.results import assert_same_rows, bag, plan_of
+from tests.support.results import assert_same_rows, bag
 from tests.support.runs import run_job, runs_of
 
 JSON_TYPES = {str: "string", bool: "boolean", type(None): "null"}
@@ -55,6 +58,7 @@ def test_collapsed_collection_collapses_to_itself(spark, run, tmp_path):
     assert_same_rows(run_job(spark, run.job, run.output_dir, tmp_path).result, run.result)
 
 
-def test_partition_audit_reads_no_payload(spark, sample_dir):
-    audit = topic.audit_partitions(read_table(spark, sample_dir, "profile_messages"))
-    assert "msg_value" not in plan_of(audit)
+@pytest.mark.parametrize("check", [topic.audit_partitions, topic.silences])
+def test_checks_on_the_topic_read_no_payload(spark, odd_dir, check):
+    messages = read_table(spark, odd_dir, "profile_messages")
+    assert check(messages.withColumn("msg_value", F.raise_error(F.lit("read")))).collect()
