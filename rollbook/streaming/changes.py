@@ -12,6 +12,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from rollbook.operators.aggregates import latest
 from rollbook.sources.stores import AppendFolder
 
+# Readers find the last fold by this number, so it is part of the format of existing logs.
+FOLD_EVERY = 100
+
 _NUMBER = "batch_number"
 
 
@@ -19,7 +22,7 @@ _NUMBER = "batch_number"
 class ChangeLog:
     """A folder with what each batch of one stream has changed.
 
-    Every ``fold_every``-th batch is written with all before it folded in. A reader therefore never
+    Every ``FOLD_EVERY``-th batch is written with all before it folded in. A reader therefore never
     opens more batches than that, however long the stream has run, and older ones may be removed.
 
     Attributes:
@@ -30,18 +33,17 @@ class ChangeLog:
     path: str
     schema: StructType
     fold: Callable[[DataFrame], DataFrame]
-    fold_every: int = 100
 
     def write(self, rows: DataFrame, number: int) -> None:
         """Publish a batch, with one row for each key that it changed. A retry replaces it."""
         entries = rows.select(*self.schema.names, F.lit(number).cast("long").alias(_NUMBER))
-        if number > 0 and number % self.fold_every == 0:
+        if number > 0 and number % FOLD_EVERY == 0:
             entries = self.fold(entries.unionByName(self.entries(number - 1)))
         self._batches.write(entries, str(number))
 
     def entries(self, last: int) -> DataFrame:
         """The entries that, once folded, give the result as it stood after a batch."""
-        numbers = range(last - last % self.fold_every, last + 1)
+        numbers = range(last - last % FOLD_EVERY, last + 1)
         return self._batches.read_batches(self.spark, map(str, numbers))
 
     def read(self) -> DataFrame:
@@ -50,7 +52,7 @@ class ChangeLog:
         if last is None:
             return self.spark.createDataFrame([], self.schema)
         entries = self.entries(last)
-        return (self.fold(entries) if last % self.fold_every else entries).select(self.schema.names)
+        return (self.fold(entries) if last % FOLD_EVERY else entries).select(self.schema.names)
 
     @property
     def _batches(self) -> AppendFolder:

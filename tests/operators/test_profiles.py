@@ -1,4 +1,4 @@
-"""From messages to accepted, protected profiles."""
+"""From messages to accepted, protected profiles. The people are made up for the tests."""
 
 from dataclasses import replace
 from datetime import date

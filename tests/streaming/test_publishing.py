@@ -18,12 +18,13 @@ from tests.support.rows import add_file, at, envelope, message, profile
 @pytest.mark.parametrize(
     ("adds", "expected"), [(False, [(0, 2), (1, 3), (9, 0)]), (True, [(0, 2), (1, 4), (9, 0)])]
 )
-def test_change_log_is_read_from_its_last_fold_on(spark, tmp_path, adds, expected):
+def test_change_log_is_read_from_its_last_fold_on(spark, tmp_path, monkeypatch, adds, expected):
     def changes(key, number):
         return spark.createDataFrame(pa.table({"key": [key], "value": [number]}))
 
+    monkeypatch.setattr("rollbook.streaming.changes.FOLD_EVERY", 2)
     fold = add_up(["key"], F.sum("value").alias("value")) if adds else keep_last(["key"])
-    log = ChangeLog(spark, str(tmp_path), changes(0, 0).schema, fold, fold_every=2)
+    log = ChangeLog(spark, str(tmp_path), changes(0, 0).schema, fold)
     assert log.read().isEmpty()
     for key, number in [(9, 0), (1, 1), (0, 2), (0, 2), (1, 3)]:
         log.write(changes(key, number), number)
