@@ -3,17 +3,31 @@
 from __future__ import annotations
 
 import json
-from argparse import ArgumentParser
+from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable
 from datetime import date
 
 from rollbook.cli import commands
 from rollbook.jobs import JOBS, LIVE_VIEWS, summary
 from rollbook.settings import AGE_MODES, HASH_SCHEMES, Hashing, Settings
+from rollbook.sources.locations import open_documents, open_profiles, open_topic
 
-_TOPIC = "kafka://host:port/topic, or a folder of messages"
-_PROFILES = "cassandra://host/keyspace/table, catalog://namespace/table, or a folder"
-_DOCUMENTS = "mongodb://host/database/collection, or a folder"
+
+def _location(opener: Callable[[str], object], forms: str) -> dict:
+    """The options of an argument that names a topic or a store, in one of the forms or a folder."""
+
+    def parse(text: str) -> object:
+        try:
+            return opener(text)
+        except ValueError as problem:
+            raise ArgumentTypeError(str(problem)) from problem
+
+    return {"type": parse, "help": f"{forms}, or a folder"}
+
+
+_TOPIC = _location(open_topic, "kafka://host:port/topic")
+_PROFILES = _location(open_profiles, "cassandra://host/keyspace/table, catalog://namespace/table")
+_DOCUMENTS = _location(open_documents, "mongodb://host/database/collection")
 _INTERVAL = "keep running with a batch this often, such as '30 seconds'; else stop when caught up"
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
@@ -30,27 +44,27 @@ def build_parser() -> ArgumentParser:
 
     publish = command("publish", commands.publish)
     publish.add_argument("--source", required=True, help="Parquet table of fetched responses")
-    publish.add_argument("--topic", required=True, help=_TOPIC)
+    publish.add_argument("--topic", required=True, **_TOPIC)
     publish.add_argument("--checkpoint", help="shared folder that remembers the published files")
     publish.add_argument("--interval", help=f"with --checkpoint: {_INTERVAL}")
 
     ingest = command("ingest", commands.ingest)
-    ingest.add_argument("--source", required=True, help=_TOPIC)
-    ingest.add_argument("--profiles", help=_PROFILES)
-    ingest.add_argument("--documents", help=_DOCUMENTS)
+    ingest.add_argument("--source", required=True, **_TOPIC)
+    ingest.add_argument("--profiles", **_PROFILES)
+    ingest.add_argument("--documents", **_DOCUMENTS)
     ingest.add_argument("--checkpoint", required=True, help="shared folder for the saved progress")
     ingest.add_argument("--interval", help=_INTERVAL)
     _add_settings(ingest)
 
     backfill = command("backfill", commands.backfill)
-    backfill.add_argument("--source", required=True, help=_TOPIC)
+    backfill.add_argument("--source", required=True, **_TOPIC)
     backfill.add_argument("--output", required=True, help="folder for the table of clean records")
     backfill.add_argument("--first-day", help="first UTC day to write; else the oldest", **_DAY)
     backfill.add_argument("--last-day", help="last UTC day to write; else the newest", **_DAY)
     _add_settings(backfill)
 
     dashboard = command("dashboard", commands.dashboard)
-    dashboard.add_argument("--documents", required=True, help=_DOCUMENTS)
+    dashboard.add_argument("--documents", required=True, **_DOCUMENTS)
     dashboard.add_argument("--output", required=True, help="folder for the report tables")
 
     follow = command("follow", commands.follow)
@@ -62,9 +76,9 @@ def build_parser() -> ArgumentParser:
     show.add_argument("--export", help="folder in which to write the whole result as a table")
 
     snapshot = command("snapshot", commands.snapshot)
-    snapshot.add_argument("--source", help=_TOPIC)
-    snapshot.add_argument("--profiles", help=_PROFILES)
-    snapshot.add_argument("--documents", help=_DOCUMENTS)
+    snapshot.add_argument("--source", **_TOPIC)
+    snapshot.add_argument("--profiles", **_PROFILES)
+    snapshot.add_argument("--documents", **_DOCUMENTS)
     snapshot.add_argument("--output", required=True, help="new folder for the tables")
 
     compact = command("compact", commands.compact)
@@ -84,10 +98,11 @@ def build_parser() -> ArgumentParser:
 
 def _add_view(parser: ArgumentParser) -> None:
     parser.add_argument("view", choices=LIVE_VIEWS)
-    parser.add_argument("--source", required=True, help=_TOPIC)
+    parser.add_argument("--source", required=True, **_TOPIC)
     parser.add_argument("--output", required=True, help="shared folder for state and result")
-    parser.add_argument("--profiles", help=f"for new-profiles: {_PROFILES}")
-    parser.add_argument("--requests", help="for erasure-alerts: folder of privacy requests")
+    parser.add_argument_group("for new-profiles").add_argument("--profiles", **_PROFILES)
+    for_alerts = parser.add_argument_group("for erasure-alerts")
+    for_alerts.add_argument("--requests", help="folder of privacy requests")
     _add_parameters(parser)
     _add_settings(parser)
 
@@ -119,7 +134,9 @@ def _add_parameters(parser: ArgumentParser) -> None:
 
 
 def _parameter(assignment: str) -> tuple[str, object]:
-    name, text = assignment.split("=", maxsplit=1)
+    name, equals, text = assignment.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"{assignment!r} is not of the form NAME=VALUE")
     try:
         return name, json.loads(text)
     except json.JSONDecodeError:

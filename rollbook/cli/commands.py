@@ -17,7 +17,6 @@ from rollbook.plans.ingest.snapshot import take_snapshot
 from rollbook.plans.reports.dashboard import write_dashboard
 from rollbook.schemas import PRIVACY_REQUEST
 from rollbook.settings import SESSION_SETTINGS, Hashing, Settings
-from rollbook.sources.locations import open_documents, open_profiles, open_topic
 from rollbook.sources.stores import profile_folder
 from rollbook.sources.tables import stream_parquet, write_table
 from rollbook.streaming.end_to_end import publish_job
@@ -33,38 +32,37 @@ class UsageError(Exception):
 
 def publish(args: Namespace) -> None:
     """Publish fetched responses to the topic, skipping the empty ones."""
-    topic = open_topic(args.topic)
     if args.checkpoint:
-        publish_job(_session(args), args.source, topic, args.checkpoint).run(args.interval)
+        publish_job(_session(args), args.source, args.topic, args.checkpoint).run(args.interval)
     elif args.interval:
         raise UsageError("--interval needs a --checkpoint")
     else:
-        publish_responses(_session(args).read.parquet(args.source), topic)
+        publish_responses(_session(args).read.parquet(args.source), args.topic)
 
 
 def ingest(args: Namespace) -> None:
     """Stream the topic into the profile table and the analytics collection."""
     settings, sinks = _settings(args), []
     if args.profiles:
-        sinks.append(profile_sink(open_profiles(args.profiles), settings.hashing))
+        sinks.append(profile_sink(args.profiles, settings.hashing))
     if args.documents:
-        sinks.append(document_sink(open_documents(args.documents)))
+        sinks.append(document_sink(args.documents))
     if not sinks:
         raise UsageError("name a store with --profiles, --documents or both")
-    messages = open_topic(args.source).stream(_session(args))
+    messages = args.source.stream(_session(args))
     ingest_job(messages, sinks, args.checkpoint, settings).run(args.interval)
 
 
 def backfill(args: Namespace) -> None:
     """Write clean, hashed records of archived messages, replacing only the days that it covers."""
     settings = _settings(args)
-    messages = open_topic(args.source).read(_session(args))
+    messages = args.source.read(_session(args))
     backfill_days(messages, args.output, settings, args.first_day, args.last_day)
 
 
 def dashboard(args: Namespace) -> None:
     """Write the dashboard's three tables from one snapshot of the analytics collection."""
-    write_dashboard(open_documents(args.documents).read(_session(args)), args.output)
+    write_dashboard(args.documents.read(_session(args)), args.output)
 
 
 def follow(args: Namespace) -> None:
@@ -85,13 +83,7 @@ def snapshot(args: Namespace) -> None:
     """Copy the topic and the stores into a folder of tables, for 'run' to work on."""
     if not (args.source or args.profiles or args.documents):
         raise UsageError("name what to copy with --source, --profiles or --documents")
-    take_snapshot(
-        _session(args),
-        args.output,
-        open_topic(args.source) if args.source else None,
-        open_profiles(args.profiles) if args.profiles else None,
-        open_documents(args.documents) if args.documents else None,
-    )
+    take_snapshot(_session(args), args.output, args.source, args.profiles, args.documents)
 
 
 def compact(args: Namespace) -> None:
@@ -132,10 +124,10 @@ def _live_view(args: Namespace) -> StreamJob:
     settings, spark = _settings(args), _session(args)
     offered = {"folder": args.output, "settings": settings}
     if args.profiles:
-        offered["profiles"] = open_profiles(args.profiles).read(spark)
+        offered["profiles"] = args.profiles.read(spark)
     if args.requests:
         offered["requests"] = stream_parquet(spark, args.requests, PRIVACY_REQUEST)
-    messages = open_topic(args.source).stream(spark)
+    messages = args.source.stream(spark)
     return _call(LIVE_VIEWS[args.view], [messages], offered, dict(args.parameters))
 
 

@@ -59,24 +59,20 @@ def account_traits(messages: DataFrame, settings: Settings) -> DataFrame:
 def rank_unusual(accounts: DataFrame) -> DataFrame:
     """All accounts by falling ``score``, with the rare traits as ``reasons``, the rarest first."""
     accounts = materialize(accounts)
-    surprises = [
-        F.struct(
-            F.get(literal_array(by_bin, "double"), f"traits.{trait}").alias("size"),
-            F.lit(trait).alias("trait"),
-        )
+    surprises = {
+        trait: F.get(literal_array(by_bin, "double"), f"traits.{trait}")
         for trait, by_bin in _learn_surprises(accounts).items()
-    ]
-    notable = F.filter("surprises", lambda surprise: surprise["size"] >= math.log(_REASON_RARITY))
+    }
     # One fault, such as a missing birthday, shows mildly in several traits. Adding squares keeps it
     # from outweighing a single extreme trait.
-    squares = F.aggregate("surprises.size", F.lit(0.0), lambda total, size: total + size * size)
-    scored = accounts.withColumn("surprises", F.array(*surprises)).select(
-        "id",
-        "messages",
-        F.sqrt(squares).alias("score"),
-        F.sort_array(notable, asc=False)["trait"].alias("reasons"),
-    )
-    return with_position(scored, [F.desc("score"), F.asc("id")])
+    score = F.sqrt(sum(size**2 for size in surprises.values()))
+    ranked = with_position(accounts.withColumn("score", score), [F.desc("score"), F.asc("id")])
+    notable = [
+        F.when(size >= math.log(_REASON_RARITY), F.struct(size, F.lit(trait).alias("trait")))
+        for trait, size in surprises.items()
+    ]
+    reasons = F.sort_array(F.array_compact(F.array(*notable)), asc=False)["trait"]
+    return ranked.select("id", "messages", "score", reasons.alias("reasons"), "position")
 
 
 def flag_unusual_profiles(

@@ -19,7 +19,7 @@ from rollbook.schemas import MESSAGE_KEY, PRIVACY_REQUEST
 from rollbook.settings import SAMPLE_SETTINGS, Settings
 from rollbook.sources.tables import output_folder, stream_parquet, table_path
 from rollbook.sources.topics import archived_topic
-from rollbook.streaming.runner import StreamJob, checkpointed
+from rollbook.streaming.runner import StreamJob, publish_rows
 
 # With periods this many times as long as the watch, few requests have to be held for two periods.
 _WATCHES_PER_PERIOD = 4
@@ -40,7 +40,6 @@ def erasure_alerts_job(
     ``lanes`` tasks, each of which holds a copy of the request. Neither ``watch_hours`` nor
     ``lanes`` may change while the checkpoint is kept.
     """
-    spark = messages.sparkSession
     watch_micros = watch_hours * SECONDS_PER_HOUR * MICROS_PER_SECOND
     period = watch_hours * SECONDS_PER_HOUR * _WATCHES_PER_PERIOD
 
@@ -69,9 +68,7 @@ def erasure_alerts_job(
         .select("request_id", *MESSAGE_KEY, "profile_id", delay_seconds)
         .dropDuplicates(["request_id", *MESSAGE_KEY])
     )
-    path = table_path(folder, "erasure_alerts")
-    writer = checkpointed(alerts, folder).format("parquet").option("path", path)
-    return StreamJob(spark, writer, lambda: spark.read.schema(alerts.schema).parquet(path))
+    return publish_rows(alerts, folder, "erasure_alerts")
 
 
 def stream_messages_after_erasure(

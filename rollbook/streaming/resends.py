@@ -10,7 +10,7 @@ from rollbook.operators.profiles import drop_empty
 from rollbook.schemas import MESSAGE_KEY
 from rollbook.sources.tables import output_folder
 from rollbook.sources.topics import archived_topic
-from rollbook.streaming.runner import StreamJob, checkpointed
+from rollbook.streaming.runner import StreamJob, publish_rows
 
 
 def drop_resent_job(messages: DataFrame, folder: str) -> StreamJob:
@@ -18,12 +18,9 @@ def drop_resent_job(messages: DataFrame, folder: str) -> StreamJob:
 
     The state is one 32-byte digest per payload, so copies are recognised any time apart.
     """
-    spark = messages.sparkSession
-    passed_on = archived_topic(folder)
     keyed = drop_empty(messages).withColumn("digest", F.unhex(F.sha2("msg_value", 256)))
     firsts = thin_copies(keyed, ["digest"]).dropDuplicates(["digest"]).drop("digest")
-    writer = checkpointed(firsts, folder).format("parquet").option("path", passed_on.path)
-    return StreamJob(spark, writer, lambda: passed_on.read(spark))
+    return publish_rows(firsts, folder, "profile_messages")
 
 
 def stream_drop_resent_messages(

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from rollbook.sources import files
 from rollbook.sources.stores import ReportFolder
+from rollbook.sources.tables import table_path
 from rollbook.streaming.changes import ChangeLog, keep_last
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -88,6 +89,14 @@ def publish_changes(aggregate: DataFrame, keys: list[str], folder: str) -> Strea
     return StreamJob(spark, writer, log.read)
 
 
+def publish_rows(rows: DataFrame, folder: str, table: str) -> StreamJob:
+    """Append each row of a stream, exactly once, to a table in a job's folder."""
+    spark, path = rows.sparkSession, table_path(folder, table)
+    files.make_folder(spark, path)
+    writer = checkpointed(rows, folder).format("parquet").option("path", path)
+    return StreamJob(spark, writer, lambda: spark.read.schema(rows.schema).parquet(path))
+
+
 def report_store(spark: SparkSession, folder: str, schema: StructType) -> ReportFolder:
     """Where a job publishes a report that it replaces as a whole."""
     report = ReportFolder(files.child(folder, "report"), schema)

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from rollbook.cli import main
-from rollbook.jobs import JOBS
+from rollbook.jobs import JOBS, LIVE_VIEWS
 from tests.support import by_hand
 from tests.support.results import bag
 from tests.support.rows import add_file, at, profile, read_rows, uuid
@@ -71,6 +71,18 @@ def test_live_view_can_be_exported_by_another_command(tmp_path, odd_dir):
     assert sum(window["messages"] for window in windows) == 4 * len(sent)
 
 
+@pytest.mark.parametrize("view", LIVE_VIEWS)
+def test_view_that_has_not_run_yet_shows_no_rows(tmp_path, odd_dir, view, capsys):
+    tables = {
+        "source": "profile_messages",
+        "profiles": "stored_profiles",
+        "requests": "privacy_requests",
+    }
+    inputs = " ".join(f"--{option} {odd_dir}/{name}.parquet" for option, name in tables.items())
+    rollbook(f"show {view} {inputs} --output {tmp_path}")
+    assert sum(line.startswith("|") for line in capsys.readouterr().out.splitlines()) == 1
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     rollbook("jobs")
     lines = capsys.readouterr().out.splitlines()
@@ -90,6 +102,8 @@ def test_one_job_is_described_with_its_parameters(capsys):
         ("ingest --source in --checkpoint saved", "name a store"),
         ("backfill --source in --output out --hash-cost 1000", "power of two"),
         ("run age_pyramid --tables in --set width=3", "unexpected keyword argument 'width'"),
+        ("run age_pyramid --tables in --set width", "not of the form NAME=VALUE"),
+        ("dashboard --documents mongodb://node/shop --output out", "/database/collection"),
         ("snapshot --output out", "name what to copy"),
     ],
 )
