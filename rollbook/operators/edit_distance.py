@@ -81,12 +81,16 @@ def _close_pairs(
 
 def _deletions(texts: DataFrame, max_edits: int) -> DataFrame:
     """One signature for each way to delete up to ``max_edits`` characters from a text."""
-    variants = texts.withColumns({"rest": F.col("text"), "cut": F.lit(1)})
+    variants = texts.withColumns({"rest": F.col("text"), "last_cut": F.lit(1)})
+    cut, last_cut = F.col("cut"), F.col("last_cut")
+    # Cuts go from left to right, and a cut past the end deletes nothing.
+    cuts = F.sequence(last_cut, F.length("rest") + 1)
+    # All cuts in a run of one character leave the same text, so only the first is made.
+    is_repeat = (cut > last_cut) & (F.substring("rest", cut, 1) == F.substring("rest", cut - 1, 1))
+    after_cut = {"rest": F.overlay("rest", F.lit(""), cut, 1), "last_cut": cut}
     for _ in range(max_edits):
-        # Cuts go from left to right, and a cut past the end deletes nothing.
-        cuts = F.sequence(F.col("cut"), F.length("rest") + 1)
-        variants = variants.withColumn("cut", F.explode(cuts))
-        variants = variants.withColumn("rest", F.overlay("rest", F.lit(""), "cut", 1))
+        variants = variants.withColumn("cut", F.explode(cuts)).where(~is_repeat)
+        variants = variants.withColumns(after_cut)
     return variants.withColumn("signature", F.xxhash64("group", "rest"))
 
 

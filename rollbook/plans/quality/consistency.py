@@ -44,6 +44,19 @@ def reconcile(profiles: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def control_totals(profiles: DataFrame, documents: DataFrame) -> DataFrame:
+    """The rows and summed ages of each ``store`` by nationality and domain.
+
+    Two runs over the same messages give the same totals unless one has lost or doubled something.
+    """
+
+    def totals(store: str, rows: DataFrame) -> DataFrame:
+        groups = rows.groupBy(F.lit(store).alias("store"), "nationality", "email_domaine")
+        return groups.agg(F.count("*").alias("row_count"), F.sum("age").alias("age_sum"))
+
+    return totals("profiles", profiles).union(totals("documents", documents))
+
+
 def diff_profiles(stored: DataFrame, messages: DataFrame, settings: Settings) -> DataFrame:
     """Whether each accepted id's stored row is missing, stale or current, and what differs."""
     sent = latest(accepted_profiles(messages, settings, _COMPARABLE), ["id"], VERSION_ORDER)

@@ -19,6 +19,7 @@ from rollbook.schemas import (
     VERSION,
     VERSION_ORDER,
 )
+from rollbook.sources import files
 
 _CASSANDRA_CATALOG = "rollbook_cassandra"
 _CASSANDRA_CATALOG_CLASS = "com.datastax.spark.connector.datasource.CassandraCatalog"
@@ -46,12 +47,15 @@ def ensure_table(
     schema: StructType,
     provider: str = "parquet",
     partition_key: str | None = None,
+    location: str | None = None,
 ) -> None:
     """Create a table if it is missing; one that exists keeps its rows."""
     statement = f"CREATE TABLE IF NOT EXISTS {_identifier(*name)} ({schema.toDDL()})"
     statement += f" USING {provider}"
     if partition_key:
         statement += f" PARTITIONED BY ({_identifier(partition_key)})"
+    if location:
+        statement += f" LOCATION {_literal(location)}"
     spark.sql(statement)
 
 
@@ -72,7 +76,10 @@ class CatalogProfiles:
         view = _identifier(*self.namespace, self.table)
         if spark.catalog.tableExists(view) and spark.catalog.getTable(view).tableType != "VIEW":
             raise ValueError(f"{view} is a plain table, which cannot take upserts")
-        ensure_table(spark, self._versions, StructType([*PROFILE, *VERSION]))
+        # Naming the folder lets a catalog without a metastore find the rows of earlier runs again.
+        home = spark.catalog.getDatabase(_identifier(*self.namespace)).locationUri
+        folder = home and files.child(home, self._versions[-1])
+        ensure_table(spark, self._versions, StructType([*PROFILE, *VERSION]), location=folder)
         values = ", ".join(name for name in PROFILE_COLUMNS if name != "id")
         spark.sql(f"""
             CREATE VIEW IF NOT EXISTS {view} AS
@@ -82,6 +89,8 @@ class CatalogProfiles:
                 GROUP BY id
             )
         """)
+        # Defining the view has cached a list of files, which would hide what a stream now adds.
+        spark.catalog.refreshTable(_identifier(*self._versions))
 
     def write(self, rows: DataFrame, batch: str) -> None:
         rows.select(*PROFILE_COLUMNS, *VERSION_ORDER).write.insertInto(_identifier(*self._versions))

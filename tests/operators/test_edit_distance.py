@@ -29,3 +29,10 @@ def test_no_pair_is_missed_or_invented(spark, search, max_edits):
     ]
     table = spark.createDataFrame(pa.table({"text": texts}))
     assert tuples(near_pairs(table, max_edits, **SEARCHES[search])) == expected
+
+
+def test_runs_of_one_character_are_paired_across_the_length_limit(spark):
+    lengths = range(60, 70)
+    table = spark.createDataFrame(pa.table({"text": ["x" * length for length in lengths]}))
+    expected = [("x" * a, "x" * b, b - a) for a, b in combinations(lengths, 2) if b - a <= 2]
+    assert tuples(near_pairs(table, max_edits=2, crowd_size=1)) == expected

@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.plans.quality import drift, rejections, topic, upkeep
+from rollbook.plans.quality import consistency, drift, rejections, topic, upkeep
 from rollbook.schemas import DECLARED_LEAVES
 from rollbook.sources.tables import read_table
 from tests.support import by_hand
-from tests.support.results import assert_same_rows, bag
+from tests.support.results import assert_same_rows, bag, tuples
+from tests.support.rows import frame
 from tests.support.runs import run_job, runs_of
 
 JSON_TYPES = {str: "string", bool: "boolean", type(None): "null"}
@@ -58,6 +59,15 @@ def test_collapsed_collection_collapses_to_itself(spark, run, tmp_path):
     assert_same_rows(run_job(spark, run.job, run.output_dir, tmp_path).result, run.result)
 
 
+def test_control_totals_count_rows_with_null_keys_too(spark):
+    profiles = frame(spark, "stored_profiles", [{"age": 20}])
+    documents = frame(spark, "analytics_docs", [{"age": 20}] * 2)
+    assert tuples(consistency.control_totals(profiles, documents)) == [
+        ("documents", None, None, 2, 40),
+        ("profiles", None, None, 1, 20),
+    ]
+
+
 @pytest.mark.parametrize("check", [topic.audit_partitions, topic.silences])
 def test_checks_on_the_topic_read_no_payload(spark, odd_dir, check):
     messages = read_table(spark, odd_dir, "profile_messages")

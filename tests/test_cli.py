@@ -7,8 +7,8 @@ import pytest
 from rollbook.cli import main
 from rollbook.jobs import JOBS, LIVE_VIEWS
 from tests.support import by_hand
-from tests.support.results import bag
-from tests.support.rows import add_file, at, profile, read_rows, uuid
+from tests.support.results import bag, tuples
+from tests.support.rows import add_file, at, envelope, message, profile, read_rows, uuid
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -54,6 +54,17 @@ def test_from_responses_to_stores_reports_and_batch_jobs(tmp_path, capsys):
     assert sum(month["kept"] for month in counted) == 3
 
 
+def test_ingest_creates_a_catalog_table_and_finds_its_rows_again(spark, tmp_path):
+    topic, table = tmp_path / "profile_messages.parquet", "catalog://shop/users"
+    for number in (1, 2):
+        # A catalog without a metastore knows nothing of the table when a new process starts.
+        spark.sql("DROP VIEW IF EXISTS shop.users")
+        spark.sql("DROP TABLE IF EXISTS shop.users_versions")
+        add_file(tmp_path, "profile_messages", [message(envelope(profile(number)), number)])
+        rollbook(f"ingest --source {topic} --profiles {table} --checkpoint {tmp_path}/read {RULES}")
+    assert tuples(spark.table("shop.users"), "id") == [(uuid(1),), (uuid(2),)]
+
+
 def test_backfill_covers_the_days_given(tmp_path):
     rollbook(f"publish --source {fetch(tmp_path, 0, 1, 2)} --topic {tmp_path}/topic")
     days = "--first-day 2024-01-11 --last-day 2024-01-11"
