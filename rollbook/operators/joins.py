@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.partitions import task_count
+from rollbook.operators.partitions import estimated_bytes, task_count
 from rollbook.sources.scratch import materialize
 
 # The session setting for the measured size up to which a table is sent to every executor.
@@ -69,8 +69,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     Spark's estimate comes from compressed files and may be far too low, so it can only say no.
     """
     limit = _broadcast_limit(table.sparkSession)
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= limit * _ESTIMATE_TOLERANCE and _measured_bytes(table) <= limit
+    return estimated_bytes(table) <= limit * _ESTIMATE_TOLERANCE and _measured_bytes(table) <= limit
 
 
 def skew_sample(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from rollbook.functions.literals import literal_array
 from rollbook.sources.scratch import materialize
 
+# By default, Spark gives no task of a scan less than this.
+_LEAST_SCAN_BYTES = 4 * 2**20
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks it takes to keep the cluster busy."""
@@ -26,6 +29,17 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*unique_key))
 
 
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a table that is too small for its scan to occupy every core; leave others alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * _LEAST_SCAN_BYTES else rows
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark assumes for rows. For a table, it is that of the compressed files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut sorted rows into consecutive pieces of about one task each, numbered in ``slice``.
 
