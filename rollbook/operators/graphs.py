@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup
-from rollbook.sources.scratch import materialize
+from rollbook.operators.partitions import estimated_bytes
+from rollbook.sources.scratch import discard, materialize
 
 # How many Arrow batches of edges a task holds in memory at a time.
 _BATCHES_PER_MERGE = 100
+_STORED_BYTES_PER_MERGE = 8 * 2**20
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,12 +35,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = links.where(F.col("node") != F.col("root"))
+    links = materialize(links.where(F.col("node") != F.col("root")))
     while True:
-        links = materialize(links.distinct().mapInArrow(_merge_held_edges, links.schema))
+        links = _advance(links, _merge_within_tasks(links))
         if _is_settled(links):
             return links
-        links = _small_star(materialize(_large_star(links).distinct()))
+        for star in (_large_star, _small_star):
+            least = materialize(links.groupBy("node").agg(F.min("root").alias("least")))
+            links = _advance(links, star(links, least))
+            discard(least)
 
 
 def follow_to_roots(parents: DataFrame) -> DataFrame:
@@ -53,31 +58,38 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
     paths = materialize(parents.toDF("node", "root").withColumn("hops", F.lit(1)))
     while not _is_settled(paths):
         onward = paths.toDF("root", "next_root", "next_hops")
-        paths = materialize(
-            lookup(paths, onward, ["root"]).select(
-                "node",
-                F.coalesce("next_root", "root").alias("root"),
-                (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
-            )
+        doubled = lookup(paths, onward, ["root"]).select(
+            "node",
+            F.coalesce("next_root", "root").alias("root"),
+            (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
         )
+        paths = _advance(paths, doubled)
     return paths
 
 
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return materialize(links.groupBy("node").agg(F.min("root").alias("least")))
+def _advance(table: DataFrame, successor: DataFrame) -> DataFrame:
+    """Store the next step and free the last, so that scratch space does not grow with the passes."""
+    stored = materialize(successor)
+    discard(table)
+    return stored
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _merge_within_tasks(links: DataFrame) -> DataFrame:
+    """A task merges the more, the more edges it holds, so a small table is not spread thin."""
+    tasks = estimated_bytes(links) // _STORED_BYTES_PER_MERGE + 1
+    return links.distinct().coalesce(tasks).mapInArrow(_merge_held_edges, links.schema)
+
+
+def _large_star(links: DataFrame, least: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that end's least neighbour."""
-    least = _least_neighbours(links).withColumnRenamed("node", "root")
-    return lookup(links, least, ["root"]).select("node", F.coalesce("least", "root").alias("root"))
+    moved = lookup(links, least.withColumnRenamed("node", "root"), ["root"])
+    return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, least: DataFrame) -> DataFrame:
     """Tie each node, and each of its lower neighbours, to the least of them."""
     tied = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    with_least = lookup(links, _least_neighbours(links), ["node"])
-    return with_least.select(tied.alias("node"), F.col("least").alias("root"))
+    return lookup(links, least, ["node"]).select(tied.alias("node"), F.col("least").alias("root"))
 
 
 def _is_settled(links: DataFrame) -> bool:

@@ -6,11 +6,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.sources import files
 
+# The folder that ``materialize`` has made for each table that it returned.
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -40,7 +44,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.mode("errorifexists").parquet(folder)
     system, location = files.locate(spark, folder)
     system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _STEP_FOLDERS[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the folders of tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        system, location = files.locate(table.sparkSession, _STEP_FOLDERS.pop(table))
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
 
 
 @contextmanager
