@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.llm.language_model import score_documents
+from rollbook.llm.licenses import scan_licenses
+from rollbook.llm.near_duplicates import Similarity, find_near_duplicates
 from rollbook.llm.packing import cut_into_pieces, pack_pieces
+from rollbook.llm.perplexity_filter import classify_by_perplexity
+from rollbook.llm.quality_rules import fit_quality_model, judge_quality
 from rollbook.llm.sentence_pieces import decode_pieces, encode_pieces
 from rollbook.llm.token_ids import ID_TYPE, tokenizer_file
+from rollbook.llm.toxicity import fit_toxicity_model, score_toxicity
 from rollbook.llm.url_filter import Rule, judge_urls
 from rollbook.llm.vector_search import quantize, top_inner_products
 from rollbook.operators.partitions import over_all_cores
@@ -56,6 +62,21 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "fallback")
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule statistics of every document, and whether the rules and the forest keep it."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    model = fit_quality_model(docs, read_table(spark, data_dir, "labels"))
+    judged = judge_quality(docs, model).drop("text")
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    first += ["base_failed", "kept"]
+    return judged.select(*first, *judged.drop(*first).columns)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where 80% of shared four-word shingles make a link."""
+    return find_near_duplicates(read_documents(spark, data_dir), Similarity(shingle_words=4))
+
+
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens, and return where each piece lies."""
     return packing_plan(read_documents(spark, data_dir), tokenizer_dir)
@@ -68,6 +89,22 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
+def language_model_scores(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document's log probability under models that have learnt from six in seven of them."""
+    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    return score_documents(read_documents(spark, data_dir), _in_fold(7, 2), model)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, learnt from two thirds of the labels."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(3, 1)
+    model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_toxicity(docs, model, threshold=0.7)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "gain")
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the twenty others with the highest quantized inner product."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -75,6 +112,18 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice with its coverage and span; a document without any has one row of nulls."""
+    scanned = scan_licenses(read_documents(spark, data_dir))
+    return scanned.select("doc_id", F.size("licenses").alias("n_notices"), F.inline_outer("licenses"))
+
+
+def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of trusted text, and whether it is kept for it."""
+    labels = read_table(spark, data_dir, "labels")
+    return classify_by_perplexity(read_documents(spark, data_dir), labels).drop("variant")
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table, in enough parts to keep all cores busy."""
     return over_all_cores(read_table(spark, data_dir, "documents"))

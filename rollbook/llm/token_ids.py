@@ -75,6 +75,14 @@ def join_parts(parts: pa.Array | list[bytes], chosen: np.ndarray, bounds: np.nda
     return cut_bytes(data, part_bounds[bounds])
 
 
+def encode_by_word(
+    texts: pa.Array, memo: Memo, encode_words: Callable[[list[str]], Iterable[bytes]]
+) -> pa.Array:
+    """The ids of each text's words, one word after the other."""
+    words = split_words(texts)
+    return join_parts(memo.recall(words.vocabulary, encode_words), words.ids, words.bounds)
+
+
 class JsonTokenizer:
     """A tokenizer of the ``tokenizers`` library, which adds no special tokens.
 
@@ -93,11 +101,9 @@ class JsonTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of texts without nulls."""
-        if not self._by_word:
-            return pa.array(map(self._encode_whole, texts.to_pylist()), pa.large_binary())
-        words = split_words(texts)
-        ids = self._memo.recall(words.vocabulary, self._encode_words)
-        return join_parts(ids, words.ids, words.bounds)
+        if self._by_word:
+            return encode_by_word(texts, self._memo, self._encode_words)
+        return pa.array(map(self._encode_whole, texts.to_pylist()), pa.large_binary())
 
     def _encode_whole(self, text: str) -> bytes:
         return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
