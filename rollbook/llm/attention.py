@@ -8,16 +8,19 @@ different tasks can be averaged row by row.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from copy import copy
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 from rollbook.llm.batches import bounds_of, owners_of, places_in
 
-# Logits are held within this range, so that their exponentials need no shifting.
-_LOGIT_RANGE = 40.0
+# Attention scores are held below this, so that their exponentials need no shifting.
+_HIGHEST_SCORE = 40.0
 
 # So many tokens keep the arrays of one step in the processor's cache.
 _STEP_TOKENS = 4096
@@ -48,6 +51,21 @@ class Windows(NamedTuple):
     owners: np.ndarray
 
 
+class _Activations(NamedTuple):
+    """A forward pass. ``attention`` is yet to be divided by ``totals``, and ``odds``, which has a row
+    for each class, by its column sums."""
+
+    x: np.ndarray
+    query: np.ndarray
+    key: np.ndarray
+    value: np.ndarray
+    attention: np.ndarray
+    totals: np.ndarray
+    mixed: np.ndarray
+    hidden: np.ndarray
+    odds: np.ndarray
+
+
 def cut_windows(ids: np.ndarray, bounds: np.ndarray, context: int, overlap: int) -> Windows:
     """Windows in which each token of each text, but for its first, is a counted target just once."""
     stride = context - overlap
@@ -74,10 +92,11 @@ class AttentionModel:
         frequency = (counts + 1) / (counts + 1).sum()
         self._class_of = _classes_of_equal_mass(frequency, shape.classes)
         class_mass = np.bincount(self._class_of, frequency)
-        self._class_bias = np.log(class_mass).astype(np.float32)
+        self._class_bias = np.log(class_mass).astype(np.float32)[:, None]
         self._within_class = np.log(frequency / class_mass[self._class_of])
         self._borders = np.cumsum([len(counts), shape.context, *[shape.width] * 3])
-        self._visible = np.tri(shape.context, dtype=np.float32)
+        # The causal mask: a later token's score can be no more than minus infinity.
+        self._ceiling = np.where(np.tri(shape.context), _HIGHEST_SCORE, -np.inf).astype(np.float32)
         drawn = np.random.default_rng(seed).normal(0, 0.1, (self._borders[-1], shape.width))
         self.weights = np.vstack([drawn, np.zeros((len(class_mass), shape.width))], dtype=np.float32)
 
@@ -95,49 +114,58 @@ class AttentionModel:
 
     def log_likelihoods(self, batch: Windows) -> np.ndarray:
         """The natural log of each counted target's probability, and zero elsewhere."""
-        odds = self._forward(batch.inputs)[-1]
-        targets = batch.targets.ravel()
-        chance = odds[np.arange(len(odds)), self._class_of[targets]] / _row_sums(odds)
-        return (np.log(chance) + self._within_class[targets]).reshape(batch.counted.shape) * batch.counted
+        odds, targets = self._forward(batch.inputs).odds, batch.targets.ravel()
+        chance = odds.take(self._cells(targets)) / odds.sum(axis=0)
+        logs = np.log(chance) + self._within_class.take(targets)
+        return logs.reshape(batch.counted.shape) * batch.counted
 
     def gradient(self, batch: Windows) -> tuple[np.ndarray, np.ndarray]:
         """The rows of ``weights`` that the batch's summed log loss depends on, and its gradient."""
-        _, _, to_query, to_key, to_value, to_class = np.split(self.weights, self._borders)
-        x, query, key, value, attention, hidden, d_logits = self._forward(batch.inputs)
+        _, _, *projections, to_class = self._parts()
+        x, query, key, value, attention, totals, mixed, hidden, d_logits = self._forward(batch.inputs)
         counted = batch.counted.ravel()
-        d_logits *= (counted / _row_sums(d_logits))[:, None]
-        d_logits[np.arange(len(counted)), self._class_of[batch.targets.ravel()]] -= counted
-        d_x = (d_logits @ to_class) * (1 - hidden * hidden)
-        d_mixed = d_x.reshape(value.shape)
-        d_scores = (d_mixed @ value.mT.copy()) * attention
-        d_scores -= attention * _row_sums(d_scores)[..., None]
-        d_projected = [d_scores @ key, d_scores.mT @ query, attention.mT @ d_mixed]
-        d_maps = []
-        for d_output, projection in zip(d_projected, (to_query, to_key, to_value)):
-            d_maps.append(x.T @ d_output.reshape(x.shape))
-            d_x += d_output.reshape(x.shape) @ projection.T
-
-        inputs = batch.inputs.ravel()
-        by_token = np.argsort(inputs)
-        firsts = np.flatnonzero(np.diff(inputs[by_token].astype(np.int64), prepend=-1))
-        d_tokens = np.add.reduceat(d_x.take(by_token, axis=0), firsts)
+        d_logits *= counted / d_logits.sum(axis=0)
+        d_logits.ravel()[self._cells(batch.targets.ravel())] -= counted
+        d_x = (d_logits.T @ to_class) * (1 - hidden * hidden)
+
+        d_weighted = d_x.reshape(value.shape) / totals
+        d_scores = d_weighted @ value.mT.copy()
+        d_scores -= _row_sums(d_weighted * mixed)
+        d_scores *= attention
+        d_outputs = (d_scores @ key, d_scores.mT @ query, attention.mT @ d_weighted)
+        d_projections = []
+        for d_output, projection in zip(d_outputs, projections):
+            d_projections.append(x.T @ d_output.reshape(x.shape))
+            d_x += d_output.reshape(x.shape) @ projection.T.copy()
+
+        places, tokens = pd.factorize(batch.inputs.ravel())
+        d_tokens = np.column_stack([np.bincount(places, column) for column in d_x.T])
         d_positions = d_x.reshape(value.shape).sum(axis=0)
-        rows = np.concatenate([inputs[by_token[firsts]], np.arange(self._borders[0], len(self.weights))])
-        return rows, np.vstack([d_tokens, d_positions, *d_maps, d_logits.T @ hidden])
+        rows = np.concatenate([tokens, np.arange(self._borders[0], len(self.weights))])
+        parts = [d_tokens, d_positions, *d_projections, d_logits @ hidden]
+        return rows, np.vstack(parts, dtype=self.weights.dtype)
 
-    def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """All activations. The last are each class's odds, which are yet to be divided by their sum."""
-        tokens, positions, *projections, to_class = np.split(self.weights, self._borders)
+    def _forward(self, inputs: np.ndarray) -> _Activations:
+        tokens, positions, *projections, to_class = self._parts()
         windows = tokens.take(inputs, axis=0) + positions
         x = windows.reshape(-1, self.shape.width)
         query, key, value = ((x @ projection).reshape(windows.shape) for projection in projections)
-        attention = _exponentials(query @ key.mT.copy())
-        attention *= self._visible
-        attention /= _row_sums(attention)[..., None]
-        hidden = np.tanh(x + (attention @ value).reshape(x.shape))
-        logits = hidden @ to_class.T
+        scores = query @ key.mT.copy()
+        attention = np.exp(np.minimum(scores, self._ceiling, out=scores), out=scores)
+        totals = _row_sums(attention) + math.exp(-_HIGHEST_SCORE)
+        mixed = attention @ value / totals
+        hidden = np.tanh(x + mixed.reshape(x.shape))
+        logits = to_class @ hidden.T.copy()
         logits += self._class_bias
-        return x, query, key, value, attention, hidden, _exponentials(logits)
+        odds = np.exp(logits, out=logits)
+        return _Activations(x, query, key, value, attention, totals, mixed, hidden, odds)
+
+    def _parts(self) -> list[np.ndarray]:
+        return [self.weights[start:end] for start, end in pairwise([0, *self._borders, None])]
+
+    def _cells(self, targets: np.ndarray) -> np.ndarray:
+        """Where each target's class lies in the flattened odds."""
+        return self._class_of.take(targets) * len(targets) + np.arange(len(targets))
 
 
 class Trainer:
@@ -174,11 +202,7 @@ def _classes_of_equal_mass(frequency: np.ndarray, classes: int) -> np.ndarray:
     return np.unique((mass_before * classes).astype(int), return_inverse=True)[1]
 
 
-def _exponentials(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LOGIT_RANGE, _LOGIT_RANGE, out=logits), out=logits)
-
-
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums over the last axis, as a product, which is much faster for short rows."""
     ones = np.ones(values.shape[-1], values.dtype)
-    return (values.reshape(-1, len(ones)) @ ones).reshape(values.shape[:-1])
+    return (values.reshape(-1, len(ones)) @ ones).reshape(*values.shape[:-1], 1)
