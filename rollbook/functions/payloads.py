@@ -1,9 +1,14 @@
-"""Reading and writing JSON payloads. Bad input gives null, never an error."""
+"""Reading and writing JSON payloads. Bad input gives null, never an error.
+
+Ordinary texts take one typed parse. That parse cannot tell a string from an object's text, and
+gives up on some valid JSON, so the few texts that need it get a slower second reading, also in the
+JVM. Neither the depth of a text nor the length of its numbers, strings or keys makes it unreadable.
+"""
 
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +18,7 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
 
 # Spark's parsers ignore whatever follows a value. A text is therefore parsed inside a frame, with
@@ -29,6 +35,23 @@ _KIND_BY_OPENING = {
     "n": "null",
 }
 
+# The second reading opens every string and key with the first of these signs, so that a value read
+# as text still shows whether it was a string. The second opens an object or list that is spelt in
+# hex.
+_WAS_STRING, _WAS_NESTED = "_", "#"
+
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+"'
+_BRACKET_OR_OTHER = r'[\[\]{}]|(?:[^"\[\]{}]++|"' + _STRING_BODY + ")++"
+
+# What no option makes the JVM's parsers read. The number comes after all that precedes it.
+_HUGE_KEY = r'(?<!\\)"(?:[^"\\\x00-\x1f]|\\.){20000,}+"(?=\s*:)'
+_HUGE_NUMBER = (
+    r'\G((?:"' + _STRING_BODY + r'|[^"\d-]++|[\d.eE+-]{1,900}+(?![\d.eE+-]))*+)([\d.eE+-]++)'
+)
+
+# Spark copies out no value that is nested much deeper than this.
+_COPYABLE_DEPTH = 900
+
 
 def decode_payload(value: Column) -> Column:
     """The text of a message; null if its bytes are not UTF-8."""
@@ -41,7 +64,11 @@ def encode_envelope(body: Column) -> Column:
 
 
 def parse_raw(text: Column) -> Column:
-    """A text as a variant with every field kept; null unless it is one whole JSON value."""
+    """A text as a variant with every field kept; null unless it is one whole JSON value.
+
+    A variant cannot hold repeated keys, extreme depth or huge numbers, so such JSON is null too.
+    ``is_json`` and ``text_at`` read it all the same.
+    """
 
     def unframe(frame: Column) -> Column:
         is_whole = F.try_variant_get(frame, "$[1]", "string") == _END
@@ -67,21 +94,85 @@ def parse_envelope(text: Column, profile: StructType) -> Column:
     """A message as ``struct<results: array<profile>>``; null unless it is one whole JSON object.
 
     A leaf of the wrong type is null, and so is a list element that is no object; neither spoils
-    its neighbours. Spark's typed parser would lose the whole list to such an element, so the few
-    messages that it refuses are read again, element by element.
+    its neighbours. A text leaf takes a number or a boolean as its text, but never an object or a
+    list, which could carry anything. Of a repeated key, the last value counts.
     """
 
+    def may_be_nested(element: Column) -> Column:
+        leaves = F.array(*_text_leaves(element, profile))
+        return F.exists(leaves, lambda leaf: F.ascii(leaf).isin(ord("{"), ord("[")))
+
+    def if_plain(envelope: Column) -> Column:
+        return F.when(F.exists(envelope["results"], may_be_nested), None).otherwise(envelope)
+
     def read_element(element: Column) -> Column:
-        element_text = F.to_json(element)
-        return F.when(element_text.startswith("{"), F.from_json(element_text, profile))
+        parsed = F.from_json(element, _signed_type(profile), _STRICT)
+        return F.when(element.startswith("{"), _once(parsed, lambda row: _unsigned(row, profile)))
 
-    def salvage(document: Column) -> Column:
-        elements = F.try_variant_get(document, "$.results", "array<variant>")
+    def read_again(signed: Column) -> Column:
+        listed = StructType().add(f"{_WAS_STRING}results", ArrayType(StringType()))
+        elements = F.from_json(_shallow(signed, _COPYABLE_DEPTH), listed, _STRICT)[listed.names[0]]
         envelope = F.struct(F.transform(elements, read_element).alias("results"))
-        return F.when(document.isNotNull() & (_opening(text) == "{"), envelope)
+        return F.when(signed.isNotNull(), envelope)
 
     typed = parse_typed(text, StructType().add("results", ArrayType(profile)))
-    return F.coalesce(typed, _once(parse_raw(text), salvage))
+    return F.coalesce(_once(typed, if_plain), _once(_signed_object(text), read_again))
+
+
+def object_fields(text: Column) -> Column:
+    """The ``field``, ``kind`` and ``value`` of each key; null unless the text is one JSON object.
+
+    Of a repeated key, the last value counts. The kinds are those of ``json_kind``, with ``integer``
+    for a number without fraction or exponent, and else ``double``. The value is a string's content,
+    or the JSON text of anything else but null.
+    """
+
+    def describe(entry: Column) -> Column:
+        read = entry["value"]
+        is_string, content = read.startswith(_WAS_STRING), F.substr(read, F.lit(2))
+        spelt = F.when(
+            read.startswith(_WAS_NESTED), F.unhex(content).cast("string")
+        ).otherwise(read)
+        json = F.regexp_replace(spelt, f'"{_WAS_STRING}({_STRING_BODY})', '"$1')
+        # A number beyond the range of doubles comes back as a quoted word.
+        json = F.regexp_replace(json, r'\A"(-?)Infinity"\z', "$11e999")
+        number = F.when(read.rlike(r"\A-?[0-9]+\z"), "integer").otherwise("double")
+        kind = F.when(read.isNull(), "null").when(is_string, "string")
+        return F.struct(
+            F.substr(entry["key"], F.lit(2)).alias("field"),
+            kind.otherwise(json_kind(json, number)).alias("kind"),
+            F.when(is_string, content).otherwise(json).alias("value"),
+        )
+
+    def last_of_each(members: Column) -> Column:
+        keys, entries = F.reverse(F.map_keys(members)), F.reverse(F.map_entries(members))
+        lasts = F.filter(entries, lambda entry, at: F.array_position(keys, entry["key"]) == at + 1)
+        return F.when(F.size(F.array_distinct(keys)) < F.size(keys), lasts).otherwise(entries)
+
+    def read(signed: Column) -> Column:
+        return F.from_json(_shallow(signed, 1), MapType(StringType(), StringType()), _STRICT)
+
+    return F.transform(_once(_once(_signed_object(text), read), last_of_each), describe)
+
+
+def is_json(text: Column) -> Column:
+    """Whether a text is one whole JSON value: only that fits both after a key and into a list."""
+    after_key, in_list = (F.format_string(frame, text) for frame in ('{"a":%s}', '{"a":[%s]}'))
+    return (
+        text.isNotNull() & _whole_object(after_key).isNotNull() & _whole_object(in_list).isNotNull()
+    )
+
+
+def text_at(document: Column, path: str) -> Column:
+    """The value at a JSON path in any valid JSON text, as text; null if it is absent or null."""
+    readable = F.regexp_replace(_without_huge_keys(document), _HUGE_NUMBER, '$1"$2"')
+    return F.get_json_object(_once(readable, lambda text: _shallow(text, _COPYABLE_DEPTH)), path)
+
+
+def is_string_at(document: Column, path: str) -> Column:
+    """Whether valid JSON text has a string at a path of dotted keys and list positions."""
+    value = text_at(_signed(document), path.replace(".", f".{_WAS_STRING}"))
+    return value.startswith(_WAS_STRING).eqNullSafe(True)
 
 
 def json_kind(text: Column, number: Column | str = "number") -> Column:
@@ -91,6 +182,82 @@ def json_kind(text: Column, number: Column | str = "number") -> Column:
     return F.when(text.isNotNull(), kind)
 
 
+def _without_huge_keys(text: Column) -> Column:
+    return F.regexp_replace(text, _HUGE_KEY, '"(a key of 20000 characters or more)"')
+
+
+def _whole_object(text: Column) -> Column:
+    """The text if it is one JSON object. A parse that keeps no field can fail only on syntax."""
+
+    def if_whole(readable: Column) -> Column:
+        return F.when(parse_typed(readable, StructType()).isNotNull(), readable)
+
+    return _once(_without_huge_keys(text), if_whole)
+
+
+def _signed(document: Column) -> Column:
+    return F.regexp_replace(document, f'"({_STRING_BODY})', f'"{_WAS_STRING}$1')
+
+
+def _signed_object(text: Column) -> Column:
+    return _signed(_whole_object(text))
+
+
+def _signed_type(schema: StructType) -> StructType:
+    signed = StructType()
+    for field in schema:
+        kind = field.dataType
+        signed.add(
+            _WAS_STRING + field.name, _signed_type(kind) if isinstance(kind, StructType) else kind
+        )
+    return signed
+
+
+def _unsigned(value: Column, kind: DataType) -> Column:
+    """A value that was parsed from signed text, as the given type."""
+    if isinstance(kind, StringType):
+        scalar = F.when(~value.rlike(r"\A[\[{]"), value)
+        return F.when(value.startswith(_WAS_STRING), value.substr(2, 2**31 - 2)).otherwise(scalar)
+    if isinstance(kind, StructType):
+        fields = (_unsigned(value[_WAS_STRING + f.name], f.dataType).alias(f.name) for f in kind)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value
+
+
+def _text_leaves(value: Column, kind: DataType) -> Iterator[Column]:
+    if isinstance(kind, StringType):
+        yield value
+    elif isinstance(kind, StructType):
+        for field in kind:
+            yield from _text_leaves(value[field.name], field.dataType)
+
+
+def _shallow(document: Column, depth: int) -> Column:
+    """Valid JSON text that Spark can copy from: if need be, all below ``depth`` is spelt in hex."""
+
+    def step(state: Column, token: Column) -> Column:
+        change = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        level, end, written = (
+            state["level"] + change, state["end"] + F.length(token), state["written"]
+        )
+        nested = F.hex(document.substr(written + 1, end - written))
+        piece = F.when(state["level"] > depth, F.format_string(f'"{_WAS_NESTED}%s"', nested))
+        text = F.concat(state["text"], piece.otherwise(token))
+        return F.when(level > depth, place(level, end, written, state["text"])).otherwise(
+            place(level, end, end, text)
+        )
+
+    def place(*values: object) -> Column:
+        names = ("level", "end", "written", "text")
+        return F.struct(*(F.lit(value).alias(name) for value, name in zip(values, names)))
+
+    tokens = F.regexp_extract_all(document, F.lit(_BRACKET_OR_OTHER), 0)
+    may_be_deep = F.regexp_count(document, F.lit(r"[\[{]")) > _COPYABLE_DEPTH
+    return F.when(
+        may_be_deep, F.aggregate(tokens, place(0, 0, 0, ""), step)["text"]
+    ).otherwise(document)
+
+
 def _opening(text: Column) -> Column:
     return F.left(F.btrim(text, F.lit(" \t\r\n")), F.lit(1))
 

@@ -4,33 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructField, StructType, VariantType
 
-from rollbook.functions.payloads import json_kind, parse_typed
+from rollbook.functions.payloads import object_fields
 from rollbook.operators.aggregates import latest
 from rollbook.schemas import DOCUMENT_COLUMNS
 from rollbook.sources.tables import output_folder, read_table, write_table
 
 _TEXT_COLUMNS = [name for name in DOCUMENT_COLUMNS if name != "age"]
-
-# Variants and strings take any JSON value, so no value can make a document fail to parse.
-_EXPORTED_DOCUMENT = StructType(
-    [StructField(name, VariantType()) for name in ("_id", "age")]
-    + [StructField(name, StringType()) for name in _TEXT_COLUMNS]
-)
+_SCALARS = ("string", "integer", "double", "boolean")
 
 
 def infer_fields(lines: DataFrame) -> DataFrame:
     """Each top-level key of any document: how often it is present and filled, and its type."""
-    # A variant knows its kind, but only the text shows whether a number was written as an integer.
-    parsed = lines.select(
-        parse_typed(F.col("doc_json"), MapType(StringType(), VariantType())).alias("values"),
-        F.from_json("doc_json", MapType(StringType(), StringType())).alias("texts"),
-    )
-    entries = F.arrays_zip(F.map_keys("values"), F.map_values("values"), F.map_values("texts"))
-    kind = _value_kind(F.col("value"), F.col("text")).alias("kind")
-    listed = parsed.select(F.inline(entries).alias("field", "value", "text"))
-    tallies = listed.groupBy("field", kind).count()
+    listed = lines.select(F.inline(object_fields(F.col("doc_json"))))
+    tallies = listed.groupBy("field", "kind").count()
 
     is_filled = F.col("kind") != "null"
     seen = F.array_sort(F.collect_list(F.when(is_filled, F.col("kind"))))
@@ -49,13 +36,14 @@ def infer_fields(lines: DataFrame) -> DataFrame:
 
 def type_lines(lines: DataFrame) -> DataFrame:
     """Add the collection's columns to each line. ``object_id`` is null if the line is unusable."""
-    document = F.explode(F.array(parse_typed(F.col("doc_json"), _EXPORTED_DOCUMENT)))
-    key = F.try_variant_get("document._id", "$['$oid']", "variant")
-    return lines.withColumn("document", document).select(
-        F.when(F.schema_of_variant(key) == "STRING", key.cast("string")).alias("object_id"),
+    # Behind generators, each object is parsed once however often its fields are read or filtered.
+    parsed = lines.withColumn("fields", F.explode(F.array(object_fields(F.col("doc_json")))))
+    key = object_fields(_value_of("fields", "_id", "object"))
+    return parsed.withColumn("key", F.explode(F.array(key))).select(
+        _value_of("key", "$oid", "string").alias("object_id"),
         *lines.columns,
-        _whole_number(F.col("document.age")).alias("age"),
-        *(F.col(f"document.{name}") for name in _TEXT_COLUMNS),
+        _age().alias("age"),
+        *(_value_of("fields", name, *_SCALARS).alias(name) for name in _TEXT_COLUMNS),
     )
 
 
@@ -90,13 +78,14 @@ def load_collection_dump(
     return load_lines(lines, output_folder(spark, data_dir, output_dir))
 
 
-def _value_kind(value: Column, text: Column) -> Column:
-    number = F.when(text.rlike(r"\A-?[0-9]+\z"), "integer").otherwise("double")
-    return F.when(text.isNull(), "null").otherwise(json_kind(F.to_json(value), number))
+def _value_of(fields: str, name: str, *kinds: str) -> Column:
+    """The text of a field in the result of ``object_fields``, if it is of one of the kinds."""
+    found = F.filter(fields, lambda entry: (entry["field"] == name) & entry["kind"].isin(*kinds))
+    return F.get(found, 0)["value"]
 
 
-def _whole_number(value: Column) -> Column:
+def _age() -> Column:
     """A JSON number without a fraction, or a string of digits, if it fits in 32 bits."""
-    text = F.to_json(value)
-    number = F.regexp_replace(text, r'\A"([0-9]+)"\z', "$1").try_cast("double")
+    digits = F.regexp_substr(_value_of("fields", "age", "string"), F.lit(r"\A[0-9]+\z"))
+    number = F.coalesce(_value_of("fields", "age", "integer", "double"), digits).try_cast("double")
     return F.when(number == F.rint(number), number.try_cast("int"))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import starmap
+from itertools import chain, starmap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,10 @@ _JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", t
 _TALLY = "path string, json_type string, messages long, first_micros long, last_micros long"
 
 # A JSON value without its content: a scalar's type, an object's keys with the shapes of their
-# values, or the set of shapes in a list.
-Shape = str | tuple | frozenset
+# values, or the shapes in a list.
+Shape = str | tuple | frozenset | list
+
+_BRACKET_OR_OTHER = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"?|[^"\[\]{}]+|.', re.DOTALL)
 
 
 def observed_paths(messages: DataFrame) -> DataFrame:
@@ -54,8 +57,9 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tally_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Most messages have one of a few shapes, so paths are spelt out once per shape."""
-    # Python would take NaN and Infinity, which are not JSON; int refuses them.
-    decoder = json.JSONDecoder(parse_constant=int)
+    # Python would take NaN and Infinity, which are not JSON; int refuses them. Only a number's type
+    # matters, and unlike int, float reads any number of digits.
+    decoder = json.JSONDecoder(parse_constant=int, parse_int=float)
     for batch in batches:
         times_by_shape = defaultdict(list)
         for value, micros in zip(batch["msg_value"].to_pylist(), batch["micros"].to_pylist()):
@@ -85,12 +89,38 @@ def _tally(typed_path: tuple[str, str], spans: list[tuple[int, int, int]]) -> di
 def _payload_shape(value: bytes, decoder: json.JSONDecoder) -> Shape:
     """The shape of a JSON object; that of an empty one for any other payload."""
     try:
-        document = decoder.decode(value.decode())
-        return _shape(document) if isinstance(document, dict) else ()
-    except (ValueError, RecursionError):
+        text = value.decode()
+        try:
+            document = decoder.decode(text)
+            return _shape(document) if isinstance(document, dict) else ()
+        except RecursionError:
+            return _shape_at_any_depth(text, decoder)
+    except ValueError:
         return ()
 
 
+def _shape_at_any_depth(text: str, decoder: json.JSONDecoder) -> Shape:
+    """A flat shape with the same paths, found without recursion.
+
+    Each object or list is decoded when it closes, with a stand-in for each one within it: a list of
+    the number under which that one's shape is kept.
+    """
+    shapes: list[Shape] = []
+    open_texts: list[list[str]] = [[]]
+    for token in _BRACKET_OR_OTHER.findall(text):
+        if token in ("{", "["):
+            open_texts.append([])
+        open_texts[-1].append(token)
+        if token in ("}", "]") and len(open_texts) > 1:
+            node = decoder.decode("".join(open_texts.pop()))
+            members = node.values() if token == "}" else node
+            inner = [_JSON_TYPES.get(type(item)) or shapes[int(item[0])] for item in members]
+            open_texts[-1].append(f"[{len(shapes)}]")
+            shapes.append(tuple(zip(node, inner)) if token == "}" else inner)
+    (root,) = decoder.decode("".join(chain.from_iterable(open_texts)))
+    return tuple(_typed_paths(shapes[-1])) if isinstance(shapes[int(root)], tuple) else ()
+
+
 def _shape(node: dict | list) -> Shape:
     if isinstance(node, list):
         return frozenset([_JSON_TYPES.get(type(inner)) or _shape(inner) for inner in node])

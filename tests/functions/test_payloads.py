@@ -4,12 +4,14 @@ import json
 import random
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from rollbook.functions import payloads
-from rollbook.schemas import profile_type
+from rollbook.schemas import DECLARED_LEAVES, profile_type
 from tests.support import by_hand, rows
 from tests.support.results import evaluate
+from tests.support.rows import AWKWARD, DEEP, HUGE
 
 NOT_JSON = [
     *(None, "", " ", "{", '{"results": [{"nat": "CH"}]', "{'results': []}", '{"results": [],}'),
@@ -77,3 +79,51 @@ def test_kind_of_a_json_value(spark):
 def test_null_fields_are_written_out(spark):
     texts = evaluate(spark, payloads.encode_envelope(F.struct("value")), ['"é"', None])
     assert list(map(json.loads, texts)) == [{"value": '"é"'}, {"value": None}]
+
+
+@pytest.mark.parametrize("leaves", [["login.uuid"], DECLARED_LEAVES], ids=["one", "all"])
+def test_valid_json_is_read_whatever_lies_beside_a_wrong_leaf(any_mode, leaves):
+    wrong = ['"nat": "CH"', '"location": {"street": {"number": "12b"}}', f'"gender": {DEEP}']
+    login = '"login": {"uuid": "u"}'
+    texts = [
+        f'{{"info": {beside}, "results": [{{{leaf}, "x": {beside}, {login}}}{more}]}}'
+        for beside in AWKWARD
+        for leaf in wrong
+        for more in ("", ", 7")
+    ]
+    parsed = payloads.parse_envelope(F.col("value"), profile_type(leaves))
+    assert evaluate(any_mode, parsed["results"][0]["login"]["uuid"], texts) == ["u"] * len(texts)
+    assert evaluate(any_mode, parsed, [text[:-1] for text in texts]) == [None] * len(texts)
+
+
+def test_text_leaf_takes_no_object_or_list_but_strings_that_look_like_one(any_mode):
+    values = [{"password": "made up"}, ["made up"], {}, '{"a": 1}', "[x", "_", "#00", "", True, 1.5]
+    texts = [json.dumps({"results": [{"nat": value}, '{"nat": "CH"}']}) for value in values]
+    texts += [json.dumps({"results": [{"nat": value}, None]}) for value in values]
+    expected = [None, None, None, *values[3:8], "true", "1.5"] * 2
+    found = evaluate(any_mode, envelope()["results"], texts)
+    assert found == [[{"nat": value, "dob": None}, None] for value in expected]
+
+
+def test_any_valid_value_is_json_and_has_readable_paths(spark):
+    texts = [*AWKWARD, "null", ' "" ', *NOT_JSON, "1, 2", '1, "b": 2', DEEP[1:]]
+    found = evaluate(spark, payloads.is_json(F.col("value")), texts)
+    assert found == [True] * (len(AWKWARD) + 2) + [False] * (len(NOT_JSON) + 3)
+    documents = [f'{{"x": {value}, "y": "{HUGE}", "z": [-{HUGE}]}}' for value in AWKWARD]
+    paths = F.array(*(payloads.text_at(F.col("value"), path) for path in ("$.y", "$.z[0]")))
+    assert evaluate(spark, paths, documents) == [[HUGE, f"-{HUGE}"]] * len(AWKWARD)
+
+
+def test_fields_of_an_object_have_their_last_values_and_true_kinds(any_mode):
+    text = f'{{"a": 1, "a": "[2]", "b": {{"_": "é", "_": 1}}, "c": {DEEP}, "d": {HUGE}, '
+    text += '"e": 1e999, "f": null}'
+    found, *others = evaluate(any_mode, payloads.object_fields(F.col("value")), [text, "{}", "[]"])
+    assert others == [[], None]
+    assert sorted(tuple(entry.values()) for entry in found) == [
+        ("a", "string", "[2]"),
+        ("b", "object", '{"_": "é", "_": 1}'),
+        ("c", "array", DEEP),
+        ("d", "integer", HUGE),
+        ("e", "double", "1e999"),
+        ("f", "null", None),
+    ]

@@ -48,7 +48,9 @@ def leaf(profile: dict | None, path: str) -> str | int | None:
     value = dig(profile, path)
     if path in _INTEGERS:
         return value if type(value) is int and -(2**31) <= value < 2**31 else None
-    return value if value is None or isinstance(value, str) else json.dumps(value)
+    if value is None or isinstance(value, dict | list):
+        return None
+    return value if isinstance(value, str) else json.dumps(value)
 
 
 def day(text: str | None) -> date | None:

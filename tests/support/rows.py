@@ -20,6 +20,11 @@ START = datetime(2024, 1, 10, tzinfo=timezone.utc)
 # Stands for a key that is left out, as opposed to one whose value is null.
 ABSENT = object()
 
+# Valid JSON values that parsers tend to refuse.
+DEEP = '[{"a":' * 600 + "1" + "}]" * 600
+HUGE = "7" * 5000
+AWKWARD = [DEEP, HUGE, '{"a": 1, "a": 2}', json.dumps({"k" * 60_000: 1})]
+
 _FETCHED_PROFILE = to_arrow_type(schemas.profile_type([*schemas.DECLARED_LEAVES, "login.password"]))
 _BODY = pa.struct({"results": pa.list_(_FETCHED_PROFILE), "error": pa.string()})
 
