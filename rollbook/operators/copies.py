@@ -1,4 +1,4 @@
-"""Dropping repeated rows from a stream."""
+"""Dropping or numbering repeated rows, of which there may be a flood."""
 
 from __future__ import annotations
 
@@ -7,6 +7,37 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rollbook.operators.joins import fits_broadcast
+from rollbook.sources.scratch import materialize
+
+_COPIES_PER_RUN = 100_000
+
+
+def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each value of some columns without nulls, where rows are large and copies few.
+
+    The repeated keys are found from those columns alone, and only their rows are shuffled. If they
+    measure too large to broadcast, all rows are.
+    """
+    keys = list(keys)
+    repeated = materialize(rows.groupBy(keys).count().where(F.col("count") > 1).select(keys))
+    if not fits_broadcast(repeated):
+        return rows.dropDuplicates(keys)
+    single, copied = (rows.join(F.broadcast(repeated), keys, how) for how in ("anti", "semi"))
+    return single.unionByName(copied.dropDuplicates(keys)).select(rows.columns)
+
+
+def with_copy_number(rows: DataFrame) -> DataFrame:
+    """Number equal rows from 0 in ``copy``. Whatever their order, the result is the same."""
+    count, first = F.col("_count"), F.col("_first")
+    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_count"))
+    runs = counted.withColumn(
+        "_first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_RUN)))
+    )
+    numbers = F.sequence(first, F.least(first + _COPIES_PER_RUN, count) - 1)
+    return runs.repartition(*runs.columns).select(*rows.columns, F.explode(numbers).alias("copy"))
 
 
 def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.functions.dates import utc_date
+from rollbook.operators.copies import thin_copies
 from rollbook.operators.partitions import task_count
 from rollbook.operators.profiles import accepted_profiles, sent_between
 from rollbook.operators.protect import protect
@@ -28,10 +30,15 @@ def backfill_days(
     """
     profiles = accepted_profiles(sent_between(messages, first_day, last_day), settings)
     day = utc_date("msg_time").alias("msg_date")
-    records = profiles.select(*MESSAGE_KEY, day, *PROFILE_COLUMNS).distinct()
-    # Ranges give every core the same number of hashes, and every day only a few files.
+    # Each day is dealt over all tasks, and copies meet there, so that one shuffle serves both to
+    # drop them and to give every core the same number of hashes.
     tasks = task_count(messages.sparkSession)
-    hashed = protect(records.repartitionByRange(tasks, "msg_date", *MESSAGE_KEY), settings.hashing)
+    records = thin_copies(
+        profiles.select(*MESSAGE_KEY, day, *PROFILE_COLUMNS), [*MESSAGE_KEY, *PROFILE_COLUMNS]
+    )
+    dealt = records.withColumn("bucket", F.pmod(F.hash(*MESSAGE_KEY), F.lit(tasks)))
+    distinct = dealt.repartition(tasks, "msg_date", "bucket").distinct().drop("bucket")
+    hashed = protect(distinct, settings.hashing)
     return write_partitions(hashed, folder, "clean_profiles", ["msg_date"])
 
 

@@ -6,9 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from rollbook.functions.payloads import decode_payload, json_kind, parse_raw, parse_typed
+from rollbook.functions.payloads import decode_payload, is_json, json_kind, parse_raw, text_at
+from rollbook.operators.copies import drop_copies
 from rollbook.operators.profiles import drop_empty, first_profile, flatten_profiles, unpack_profiles
 from rollbook.schemas import DECLARED_LEAVES, MESSAGE_KEY
 from rollbook.settings import SAMPLE_SETTINGS, Settings
@@ -36,20 +36,19 @@ _LEAF_NAMES = {
 
 def decode_messages(messages: DataFrame, fields: Mapping[str, str] = INSPECTED_FIELDS) -> DataFrame:
     """Each non-empty message once: its ``json_kind``, its whole ``document`` and chosen fields."""
-    values = drop_empty(messages).select(*MESSAGE_KEY, "msg_value").dropDuplicates(MESSAGE_KEY)
+    values = drop_empty(drop_copies(messages.select(*MESSAGE_KEY, "msg_value"), MESSAGE_KEY))
     text = F.col("text")
     parsed = values.withColumn("text", decode_payload(F.col("msg_value")))
     parsed = parsed.withColumn("value", parse_raw(text))
-    # JSON may repeat a key, which a variant may not; such a document is read from its text.
+    # Some valid JSON fits no variant; such a document is read from its text.
     is_variant = F.col("value").isNotNull()
-    is_json = is_variant | parse_typed(text, StringType()).isNotNull()
-    return parsed.withColumn("document", F.when(is_json, text)).select(
+    return parsed.withColumn("document", F.when(is_variant | is_json(text), text)).select(
         *MESSAGE_KEY,
         F.coalesce(json_kind(F.col("document")), F.lit("invalid")).alias("json_kind"),
         "document",
         *(
             F.when(is_variant, F.try_variant_get("value", path, "string"))
-            .otherwise(F.get_json_object("document", path))
+            .otherwise(text_at(F.col("document"), path))
             .alias(name)
             for name, path in fields.items()
         ),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import today, utc_date, utc_midnight
 from rollbook.functions.fields import insert_time
+from rollbook.operators.copies import drop_copies
 from rollbook.operators.profiles import with_envelope
 from rollbook.plans.privacy.exposure import SECRET_LEAVES, carries
 from rollbook.schemas import DECLARED_LEAVES, MESSAGE_KEY
@@ -36,7 +37,9 @@ def redact(messages: DataFrame) -> DataFrame:
     List elements that are no profile are left out, so the ones after them move up. Two columns are
     added: the number of ``profiles`` and of ``passwords_removed``.
     """
-    parsed = with_envelope(messages, [*DECLARED_LEAVES, *_PASSWORD_LEAVES])
+    parsed = with_envelope(
+        drop_copies(messages, MESSAGE_KEY), [*DECLARED_LEAVES, *_PASSWORD_LEAVES]
+    )
     profiles = F.array_compact("envelope.results")
     allowed = F.transform(profiles, lambda profile: profile.dropFields(*_PASSWORD_LEAVES))
     with_password = F.filter(profiles, lambda profile: carries(profile, "password"))
@@ -47,7 +50,7 @@ def redact(messages: DataFrame) -> DataFrame:
             "passwords_removed": F.array_size(with_password),
         }
     )
-    return redacted.drop("envelope").dropDuplicates(MESSAGE_KEY)
+    return redacted.drop("envelope")
 
 
 def expire_old_documents(
