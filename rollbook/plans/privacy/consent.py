@@ -2,36 +2,63 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.profiles import accepted_profiles
+from rollbook.functions.fields import folded
+from rollbook.operators.joins import lookup
+from rollbook.operators.profiles import read_profiles, require_id
+from rollbook.plans.privacy.erasure import erasure_requests
 from rollbook.schemas import VERSION_ORDER
 from rollbook.settings import SAMPLE_SETTINGS, Settings
 from rollbook.sources.tables import output_folder, read_table, write_table
 
 
-def consent_register(messages: DataFrame, settings: Settings) -> DataFrame:
+def consent_register(messages: DataFrame, requests: DataFrame, settings: Settings) -> DataFrame:
     """Each accepted id's last word on the newsletter, with its time and version of the terms.
 
     The ``status`` is ``given``, ``withdrawn`` (refused after it was given), ``refused`` or
     ``unknown``. A later message that is silent on consent does not undo an earlier statement.
+    A statement counts in any profile with the id, even one that the ingest rejects or skips.
+    ``may_send`` is true if consent is given and the person has not asked for erasure.
     """
     agrees = F.when(F.col("newsletter").isin("true", "false"), F.col("newsletter") == "true")
     statement = F.struct(agrees.alias("agrees"), "terms", F.col("msg_time").alias("stated_at"))
     order = F.when(agrees.isNotNull(), F.struct(*VERSION_ORDER))
+    profiles = read_profiles(
+        messages, replace(settings, all_results=True), ["id", "age", "newsletter", "terms"]
+    )
+    is_accepted = (F.col("age") >= settings.min_age) & (
+        (F.col("position") == 0) | settings.all_results
+    )
     people = (
-        accepted_profiles(messages, settings, ["newsletter", "terms"])
+        require_id(profiles, settings.uuid_only)
         .groupBy("id")
-        .agg(F.max_by(statement, order).alias("last"), F.bool_or(agrees).alias("ever_agreed"))
+        .agg(
+            F.max_by(statement, order).alias("last"),
+            F.bool_or(agrees).alias("ever_agreed"),
+            F.bool_or(is_accepted).alias("is_accepted"),
+        )
+        .where("is_accepted")
+        .withColumn("profile_id", folded("id"))
     )
+    asked = erasure_requests(requests).groupBy("profile_id").agg(F.count("*").alias("requests"))
     status = (
         F.when(F.col("last").isNull(), "unknown")
         .when(F.col("last.agrees"), "given")
         .when(F.col("ever_agreed"), "withdrawn")
         .otherwise("refused")
     )
-    return people.select("id", status.alias("status"), "last.terms", "last.stated_at")
+    return lookup(people, asked, ["profile_id"]).select(
+        "id",
+        status.alias("status"),
+        "last.terms",
+        "last.stated_at",
+        F.col("requests").isNotNull().alias("erasure_requested"),
+        ((status == "given") & F.col("requests").isNull()).alias("may_send"),
+    )
 
 
 def newsletter_consent_register(
@@ -42,8 +69,9 @@ def newsletter_consent_register(
 ) -> DataFrame:
     """Write, for each person on the topic, whether they may be sent the newsletter.
 
-    Reads ``profile_messages``, and writes and returns ``consent_register``, with one row per
-    accepted id.
+    Reads ``profile_messages`` and ``privacy_requests``, and writes and returns
+    ``consent_register``, with one row per accepted id.
     """
-    register = consent_register(read_table(spark, data_dir, "profile_messages"), settings)
+    messages = read_table(spark, data_dir, "profile_messages")
+    register = consent_register(messages, read_table(spark, data_dir, "privacy_requests"), settings)
     return write_table(register, output_folder(spark, data_dir, output_dir), "consent_register")

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.fields import folded
-from rollbook.operators.joins import lookup, skew_sample
+from rollbook.operators.joins import fits_broadcast, lookup, skew_sample
 from rollbook.operators.profiles import with_envelope
-from rollbook.plans.privacy.anonymity import LINKING_COLUMNS
-from rollbook.schemas import MESSAGE_KEY
+from rollbook.schemas import MESSAGE_KEY, PERSON_KEY
 from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import output_folder, read_table, write_table
 
@@ -50,7 +49,7 @@ def erase(requests: DataFrame, profiles: DataFrame, messages: DataFrame) -> Eras
     # Messages are matched by their ids and positions alone, so payloads take no part in this join.
     sample = _mentions(skew_sample(messages))
     mentions = lookup(_mentions(messages), ids, _PERSON, "left_semi", sample)
-    hits = materialize(mentions.groupBy("profile_id", *MESSAGE_KEY).count())
+    hits = materialize(mentions.groupBy("profile_id", *MESSAGE_KEY, "is_shared").count())
     stored = profiles.withColumn("profile_id", folded("id"))
 
     in_table = lookup(stored.select("profile_id"), ids, _PERSON, "left_semi").groupBy("profile_id")
@@ -62,7 +61,7 @@ def erase(requests: DataFrame, profiles: DataFrame, messages: DataFrame) -> Eras
     )
     return Erasure(
         lookup(stored, ids, _PERSON, "left_anti").drop("profile_id"),
-        lookup(messages, hits.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti"),
+        _without_hits(messages, ids, hits),
         receipts,
     )
 
@@ -70,18 +69,18 @@ def erase(requests: DataFrame, profiles: DataFrame, messages: DataFrame) -> Eras
 def with_erasure_verdict(
     documents: DataFrame, requests: DataFrame, profiles: DataFrame
 ) -> DataFrame:
-    """Add ``is_erased`` to each document, by the stored profiles that it could belong to.
+    """Add ``is_erased`` to each document, by the stored profiles that share its ``PERSON_KEY``.
 
     It is true if they have all asked for erasure, false if only some have, and null if none has or
     if there is no registration time to go by.
     """
     asked = materialize(erasure_requests(requests).groupBy("profile_id").count())
-    described = profiles.select(folded("id").alias("profile_id"), *LINKING_COLUMNS)
+    described = profiles.select(folded("id").alias("profile_id"), *PERSON_KEY)
     owners = lookup(described.where(F.col("inscription").isNotNull()), asked, _PERSON)
     has_asked = F.col("count").isNotNull()
     verdict = F.when(F.bool_or(has_asked), F.bool_and(has_asked)).alias("is_erased")
-    verdicts = owners.groupBy(*LINKING_COLUMNS).agg(verdict).dropna(subset=["is_erased"])
-    return lookup(documents, materialize(verdicts), LINKING_COLUMNS)
+    verdicts = owners.groupBy(*PERSON_KEY).agg(verdict).dropna(subset=["is_erased"])
+    return lookup(documents, materialize(verdicts), PERSON_KEY)
 
 
 def erase_requested_profiles(
@@ -129,8 +128,31 @@ def erase_linked_documents(
     )
 
 
+def _without_hits(messages: DataFrame, ids: DataFrame, hits: DataFrame) -> DataFrame:
+    """The other messages, with no payload shuffled merely because the hits are many.
+
+    Hits grow with the archive, but requesters do not. Where the hits are too many to broadcast,
+    messages are parsed again, and those about one person are matched on that person's id.
+    """
+    keys = hits.select(*MESSAGE_KEY)
+    if fits_broadcast(keys):
+        return messages.join(F.broadcast(keys), list(MESSAGE_KEY), "anti").select(messages.columns)
+    described = _with_people(messages).withColumn("profile_id", F.get("people", 0))
+    single = lookup(described.where(~F.col("is_shared")), ids, _PERSON, "left_anti")
+    shared_keys = hits.where("is_shared").select(*MESSAGE_KEY)
+    shared = lookup(described.where("is_shared"), shared_keys, MESSAGE_KEY, "left_anti")
+    return single.unionByName(shared).select(messages.columns)
+
+
+def _with_people(messages: DataFrame) -> DataFrame:
+    """Add the ``people`` whom each message holds, and whether it ``is_shared`` by several."""
+    ids = F.array_compact(F.transform("envelope.results.login.uuid", lambda id_: folded(id_)))
+    parsed = with_envelope(messages, ["login.uuid"]).withColumn("people", F.array_distinct(ids))
+    return parsed.drop("envelope").withColumn("is_shared", F.get("people", 1).isNotNull())
+
+
 def _mentions(messages: DataFrame) -> DataFrame:
     """One row for each row of the archive and each person that it holds."""
-    ids = F.array_distinct(F.transform("envelope.results.login.uuid", lambda id_: folded(id_)))
-    parsed = with_envelope(messages, ["login.uuid"])
-    return parsed.select(*MESSAGE_KEY, F.explode(ids).alias("profile_id")).dropna()
+    return _with_people(messages).select(
+        *MESSAGE_KEY, "is_shared", F.explode("people").alias("profile_id")
+    )

@@ -20,21 +20,37 @@ SECRET_LEAVES = {
     "coordinates": ("location.coordinates.latitude", "location.coordinates.longitude"),
 }
 
+# What an account can be known by, from the best on. Older messages have no id.
+_NAMING_LEAVES = {
+    "login.uuid": "id",
+    "email": "email",
+    "login.username": "username",
+    "username": "username",
+}
+
 
 def exposures(messages: DataFrame) -> DataFrame:
-    """For each id, of any age, which kinds of secret were sent, in how many messages and when.
+    """For each ``account``, of any age, which secrets were sent, in how many messages and when.
 
-    No secret itself is returned.
+    An account is ``known_by`` its id, or else its email, or else its username. Profiles with none
+    of these share one row, in which both columns are null. No secret itself is returned.
     """
     leaves = [leaf for kind in SECRET_LEAVES.values() for leaf in kind]
-    carried = unpack_profiles(messages, ["login.uuid", *leaves], all_results=True).select(
-        F.col("profile.login.uuid").alias("id"),
+    names = [
+        F.when(
+            F.trim(f"profile.{leaf}") != "",
+            F.struct(F.col(f"profile.{leaf}").alias("account"), F.lit(kind).alias("known_by")),
+        )
+        for leaf, kind in _NAMING_LEAVES.items()
+    ]
+    carried = unpack_profiles(messages, [*_NAMING_LEAVES, *leaves], all_results=True).select(
+        F.coalesce(*names).alias("name"),
         *MESSAGE_KEY,
         "msg_time",
         *(carries(F.col("profile"), kind).alias(kind) for kind in SECRET_LEAVES),
     )
-    exposed = carried.where(F.col("id").isNotNull() & F.greatest(*SECRET_LEAVES))
-    return exposed.groupBy("id").agg(
+    exposed = carried.where(F.greatest(*SECRET_LEAVES))
+    return exposed.groupBy("name.account", "name.known_by").agg(
         *(F.bool_or(kind).alias(kind) for kind in SECRET_LEAVES),
         F.count_distinct(*MESSAGE_KEY).alias("messages"),
         F.min("msg_time").alias("first_exposed"),
@@ -51,7 +67,7 @@ def carries(profile: Column, kind: str) -> Column:
 def exposed_secret_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the accounts whose password, national id or position the topic has carried.
 
-    Reads every profile in ``profile_messages``. Returns one row per affected id, with a flag for
-    each kind in ``SECRET_LEAVES``, so that the owners can be told.
+    Reads every profile in ``profile_messages``. Returns one row per affected account, with a flag
+    for each kind in ``SECRET_LEAVES``, so that the owners can be told.
     """
     return exposures(read_table(spark, data_dir, "profile_messages"))

@@ -1,5 +1,5 @@
 WITH owners AS (
-    SELECT [gender, nationality, email_domaine, inscription] AS description,
+    SELECT [gender, nationality, inscription] AS description,
            lower(trim(id, ' ')) IN (
                SELECT lower(trim(profile_id, ' ')) FROM privacy_requests
                WHERE lower(kind) = 'erase' AND profile_id IS NOT NULL
@@ -11,7 +11,7 @@ judged AS (
     SELECT object_id, nationality, bool_and(has_asked) AS all_asked, bool_or(has_asked) AS any_asked
     FROM analytics_docs
     LEFT JOIN owners
-        ON description IS NOT DISTINCT FROM [gender, nationality, email_domaine, inscription]
+        ON description IS NOT DISTINCT FROM [gender, nationality, inscription]
     GROUP BY ALL
 )
 SELECT nationality, count(*) AS documents, count(*) FILTER (all_asked) AS removed,

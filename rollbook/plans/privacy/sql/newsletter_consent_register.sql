@@ -1,6 +1,6 @@
 WITH statements AS (
     SELECT *, (profile ->> '$.consent.newsletter') = 'true' AS agrees
-    FROM accepted
+    FROM profiles
     WHERE (profile ->> '$.consent.newsletter') IN ('true', 'false')
 ),
 last_words AS (
@@ -8,7 +8,7 @@ last_words AS (
            profile ->> '$.consent.terms' AS terms, msg_time AS stated_at
     FROM statements
     QUALIFY row_number() OVER (
-        PARTITION BY id ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC
+        PARTITION BY id ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC, position DESC
     ) = 1
 )
 SELECT id,
@@ -18,5 +18,13 @@ SELECT id,
            WHEN ever_agreed THEN 'withdrawn'
            ELSE 'refused'
        END AS status,
-       terms, stated_at
+       terms, stated_at,
+       lower(trim(id, ' ')) IN (
+           SELECT lower(trim(profile_id, ' ')) FROM privacy_requests
+           WHERE lower(kind) = 'erase' AND profile_id IS NOT NULL
+       ) AS erasure_requested,
+       coalesce(agrees, false) AND lower(trim(id, ' ')) NOT IN (
+           SELECT lower(trim(profile_id, ' ')) FROM privacy_requests
+           WHERE lower(kind) = 'erase' AND profile_id IS NOT NULL
+       ) AS may_send
 FROM (SELECT DISTINCT id FROM accepted) LEFT JOIN last_words USING (id)

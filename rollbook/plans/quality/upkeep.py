@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import age_years, parse_date
 from rollbook.operators.aggregates import latest
-from rollbook.schemas import DOCUMENT_COLUMNS
+from rollbook.schemas import DOCUMENT_COLUMNS, PERSON_KEY
 from rollbook.settings import SAMPLE_SETTINGS, Settings
 from rollbook.sources.tables import output_folder, read_table, write_table
 
@@ -37,7 +37,7 @@ def collapse_documents(documents: DataFrame) -> DataFrame:
     rows = documents.select(
         "object_id", *DOCUMENT_COLUMNS, alone.alias("alone"), weight.alias("weight")
     )
-    person = ["inscription", "gender", "nationality", "alone"]
+    person = [*PERSON_KEY, "alone"]
     people = latest(rows, person, ["object_id"], F.sum("weight").alias("documents"))
     return people.select("object_id", *DOCUMENT_COLUMNS, "documents")
 
