@@ -7,8 +7,11 @@ within the distance, so nothing is missed:
   some piece is untouched. This takes few rows, but texts with a common piece all meet.
 * Deletions (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007). Close texts become
   equal when a few characters are deleted from each. This takes more rows, but only close texts
-  meet, so it serves the crowded groups. Very long texts would have too many, and have segments long
-  enough to tell them apart.
+  meet, so it serves the crowded groups.
+
+Long texts would have too many deletions. Where a crowd of them shares a piece, they become a group
+of their own, without that piece and without the start and end that all of them have. What is left
+of them is searched in the same way, until it is short or the crowd has dispersed.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.literals import literal_array
@@ -45,17 +48,71 @@ def near_pairs(
     Returns:
         The ``within`` columns, the lesser text ``text_a``, ``text_b`` and their ``distance``.
     """
-    texts = texts.select(*within, "text", F.xxhash64(F.lit(0), *within).alias("group"))
-    sizes = texts.groupBy("group").agg(F.count("*").alias("crowd"))
-    texts = lookup(texts, materialize(sizes.where(F.col("crowd") > crowd_size)), ["group"])
-
-    crowded, length = F.col("crowd").isNotNull(), F.length("text")
-    by_segments = texts.where(~crowded | (length > long_text))
-    by_deletions = texts.where(crowded & (length <= long_text + max_edits))
+    if long_text < 2 * max_edits:
+        raise ValueError(
+            "long texts must have more than twice as many characters as there are edits"
+        )
+    group = F.xxhash64(F.lit(0), *within).alias("group")
+    texts = texts.select(*within, "text", F.col("text").alias("rest"), group)
+    found = []
+    while texts is not None:
+        pairs, texts = _search_groups(texts, max_edits, within, crowd_size, long_text)
+        found.append(pairs)
+    return reduce(DataFrame.union, found).distinct()
+
+
+def _search_groups(
+    texts: DataFrame, max_edits: int, within: Sequence[str], crowd_size: int, long_text: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """Pairs found by the ``rest`` of each text, and the new groups that are yet to be searched."""
+    crowds = materialize(_crowds(texts, crowd_size))
+    start, end = F.coalesce("start", F.lit(0)), F.coalesce("end", F.lit(0))
+    core = F.substring("rest", start + 1, F.length("rest") - start - end)
+    texts = lookup(texts, crowds.drop("longest"), ["group"]).withColumn("rest", core)
+
+    is_crowded, length = F.col("start").isNotNull(), F.length("rest")
+    by_deletions = texts.where(is_crowded & (length <= long_text + max_edits))
     variants = _deletions(spread(by_deletions, "group", "text"), max_edits)
+    by_segments = texts.where(~is_crowded | (length > long_text))
     pieces, probes = _segments(by_segments, max_edits), _segment_probes(by_segments, max_edits)
+
+    remainder = None
+    if not crowds.where(F.col("longest") > long_text).isEmpty():
+        # A text's probes include its own pieces, so they stand for both sides of the join.
+        shared = probes.groupBy("signature").count().where(F.col("count") > crowd_size)
+        shared = materialize(shared.select("signature"))
+        if not shared.isEmpty():
+            members = lookup(probes, shared, ["signature"], "left_semi")
+            members = members.select(*within, "text", "others", "signature").distinct()
+            remainder = materialize(members.toDF(*within, "text", "rest", "group"))
+            pieces, probes = (
+                lookup(side, shared, ["signature"], "left_anti") for side in (pieces, probes)
+            )
     found = _close_pairs(pieces, probes, within, max_edits)
-    return found.union(_close_pairs(variants, variants, within, max_edits)).distinct()
+    return found.union(_close_pairs(variants, variants, within, max_edits)), remainder
+
+
+def _crowds(texts: DataFrame, crowd_size: int) -> DataFrame:
+    """The large groups, how much of the ``start`` and ``end`` all members share, and what is left.
+
+    All texts between the least and the greatest begin as those two do.
+    """
+
+    def shared_start(text: Column) -> Column:
+        agreements = F.zip_with(
+            F.split(F.min(text), ""), F.split(F.max(text), ""), lambda a, b: a.eqNullSafe(b)
+        )
+        return (F.array_position(F.array_append(agreements, False), False) - 1).cast("int")
+
+    rest, shortest = F.col("rest"), F.min(F.length("rest"))
+    start = F.least(shared_start(rest), shortest)
+    end = F.least(shared_start(F.reverse(rest)), shortest - start)
+    longest = F.max(F.length(rest)) - start - end
+    sizes = materialize(texts.groupBy("group").count().where(F.col("count") > crowd_size))
+    members = lookup(texts, sizes, ["group"], "left_semi")
+    return members.groupBy("group").agg(
+        start.alias("start"), end.alias("end"), longest.alias("longest")
+    )
 
 
 def _close_pairs(
@@ -81,7 +138,7 @@ def _close_pairs(
 
 def _deletions(texts: DataFrame, max_edits: int) -> DataFrame:
     """One signature for each way to delete up to ``max_edits`` characters from a text."""
-    variants = texts.withColumns({"rest": F.col("text"), "last_cut": F.lit(1)})
+    variants = texts.withColumn("last_cut", F.lit(1))
     cut, last_cut = F.col("cut"), F.col("last_cut")
     # Cuts go from left to right, and a cut past the end deletes nothing.
     cuts = F.sequence(last_cut, F.length("rest") + 1)
@@ -119,11 +176,13 @@ def _pieces(texts: DataFrame, count: int, placements: Sequence[tuple[int, int, i
     """One signature for each placement of one of ``count`` pieces.
 
     A placement is the piece's number, how much shorter the text is that it was cut from, and how
-    much further on it lies in this one.
+    much further on it lies in this one. ``others`` is the text without the piece.
     """
     placed = texts.withColumn("placement", F.explode(literal_array(placements, "array<int>")))
     number, growth, shift = (F.col("placement")[index] for index in range(3))
-    length = F.length("text") - growth
+    length = F.length("rest") - growth
     start, end = (F.floor(length * border / count).cast("int") for border in (number, number + 1))
-    piece = F.substring("text", start + shift + 1, end - start)
-    return placed.withColumn("signature", F.xxhash64("group", length, number, piece))
+    place = start + shift + 1, end - start
+    signature = F.xxhash64("group", length, number, F.substring("rest", *place))
+    made = {"signature": signature, "others": F.overlay("rest", F.lit(""), *place)}
+    return placed.where(start + shift >= 0).withColumns(made).drop("placement")

@@ -6,6 +6,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from rollbook.operators import edit_distance as search_module
 from rollbook.operators.edit_distance import near_pairs
 from tests.support.by_hand import edit_distance
 from tests.support.results import tuples
@@ -36,3 +37,22 @@ def test_runs_of_one_character_are_paired_across_the_length_limit(spark):
     table = spark.createDataFrame(pa.table({"text": ["x" * length for length in lengths]}))
     expected = [("x" * a, "x" * b, b - a) for a, b in combinations(lengths, 2) if b - a <= 2]
     assert tuples(near_pairs(table, max_edits=2, crowd_size=1)) == expected
+
+
+def test_long_texts_with_one_ending_do_not_all_meet(spark, monkeypatch):
+    def counting(shorter, longer, *rest):
+        meetings.append(shorter.join(longer.select("signature"), "signature").count())
+        return compare(shorter, longer, *rest)
+
+    meetings, compare = [], search_module._close_pairs
+    monkeypatch.setattr(search_module, "_close_pairs", counting)
+    chance, ending = (
+        random.Random(0), ".a-very-long-name-that-all-these-made-up-domains-have.in.common.example"
+    )
+    texts = [
+        "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=10)) + ending for _ in range(4000)
+    ]
+    typos = [texts[0][1:], texts[1][:-1] + "!", texts[2].replace("long", "lung")]
+    found = near_pairs(spark.createDataFrame(pa.table({"text": texts + typos})), max_edits=1)
+    assert tuples(found) == sorted((*sorted(pair), 1) for pair in zip(texts, typos))
+    assert sum(meetings) < 100 * len(texts)

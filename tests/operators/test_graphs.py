@@ -1,10 +1,13 @@
 """Components and roots, on long chains, large stars and random graphs."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 
 from rollbook.operators.graphs import connected_components, follow_to_roots
+from rollbook.sources.scratch import shared_root
 from tests.support.results import tuples
 
 
@@ -20,7 +23,13 @@ def least_connected(edges):
     return sorted((node, min(group)) for node, group in groups.items() if node != min(group))
 
 
-def test_components_equal_those_found_by_uniting_sets(cluster):
+def step_tables(spark):
+    return set(Path(urlsplit(shared_root(spark)).path).glob("rollbook-step-*"))
+
+
+def test_components_equal_those_found_by_uniting_sets(cluster, monkeypatch):
+    monkeypatch.setattr("rollbook.operators.graphs._STORED_BYTES_PER_MERGE", 1)
+    before = step_tables(cluster)
     chance = random.Random(0)
     nodes = [f"n{number}" for number in chance.sample(range(900), 900)]
     chain = list(zip(nodes[:300], nodes[1:300]))
@@ -28,6 +37,7 @@ def test_components_equal_those_found_by_uniting_sets(cluster):
     tangle = [tuple(chance.choices(nodes[600:], k=2)) for _ in range(200)]
     edges = chain + star + tangle + chain[:10]
     assert tuples(connected_components(edge_table(cluster, edges))) == least_connected(edges)
+    assert len(step_tables(cluster) - before) == 1
 
 
 def test_every_node_reaches_its_root_with_the_right_number_of_hops(spark):
