@@ -21,9 +21,10 @@ _CHOSEN = ("born", "handle", "gender", "nationality", "email_domaine")
 def pair_features(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """The pairs whose two profiles are stored, with ``features`` that ignore which is which."""
     profiles = narrowed(profiles, pairs.select(F.explode(F.array("id_a", "id_b")).alias("id")))
-    traits, sample = _traits(), skew_sample(pairs)
+    traits = materialize(profiles.select("id", _traits().alias("traits")))
+    sample = skew_sample(pairs)
     for side in ("a", "b"):
-        described = profiles.select(F.col("id").alias(f"id_{side}"), traits.alias(side))
+        described = traits.toDF(f"id_{side}", side)
         pairs = lookup(pairs, described, [f"id_{side}"], "inner", sample)
     a, b = F.col("a"), F.col("b")
     features = [_similarity(a[name], b[name]) for name in _SPELLED]

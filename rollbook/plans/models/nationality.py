@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.fields import folded
-from rollbook.operators.partitions import task_count
+from rollbook.operators.joins import lookup
+from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import read_table
 
 _HELD_OUT_ENDINGS = ("0", "1", "2")
 
-# The model has one number per slot and label, so both are bounded: clues are hashed into the slots,
-# and only the most frequent labels can be predicted. There are fewer countries than that.
-_SLOTS = 2**16
-_MOST_LABELS = 256
-
+# Every label is credited with this share of a sighting of each of so many possible clues.
 _SMOOTHING = 0.01
+_POSSIBLE_CLUES = 2**16
+
+# A clue that every profile has. It counts a label's profiles, and gives every profile a candidate.
+_ANYONE = "anyone:"
 
 
 def nationality_clues(fullname: Column, domain: Column) -> Column:
@@ -37,24 +34,49 @@ def nationality_clues(fullname: Column, domain: Column) -> Column:
     return F.array_union(F.array_compact(tagged), letters)
 
 
-def fit_nationality(training: DataFrame) -> PipelineModel | None:
-    """A naive Bayes model from ``clues`` to ``label``; ``None`` if there is nothing to learn from.
+def fit_nationality(training: DataFrame) -> DataFrame:
+    """A naive Bayes model from ``clues`` to ``label``, as a table of the pairs that were seen.
+
+    A label's log odds are its ``prior``, less its ``cost`` for each clue, plus the ``bonus`` of
+    each clue that it was seen with. Unseen pairs need no row, so there may be any number of labels.
+    """
+    seen = training.select("label", F.explode(F.array_append("clues", _ANYONE)).alias("clue"))
+    counts = materialize(seen.groupBy("clue", "label").count())
+    count, is_anyone = F.col("count"), F.col("clue") == _ANYONE
+    labels = counts.groupBy("label").agg(
+        F.log(F.max(count)).alias("prior"),
+        F.log((F.sum(count) - F.max(count)) / _SMOOTHING + _POSSIBLE_CLUES).alias("cost"),
+    )
+    commonest = counts.where(is_anyone).orderBy(count.desc(), "label").limit(1)
+    # Decimals add up to the same sum in any order, so equal clues give equal predictions.
+    bonus = F.log1p(count / _SMOOTHING).cast("decimal(8, 6)").alias("bonus")
+    pairs = counts.where(~is_anyone).union(commonest).select("clue", "label", bonus)
+    return materialize(lookup(pairs, labels, ["label"], "inner"))
+
+
+def classify(asked: DataFrame, model: DataFrame) -> DataFrame:
+    """Replace ``clues`` by the ``predicted`` label, and the ``confidence`` in it.
 
-    The model adds the columns ``predicted`` and ``probability``.
+    The candidates are the labels that were seen with one of the clues, and the commonest of all.
     """
-    by_frequency = training.groupBy("label").count().orderBy(F.desc("count"), "label")
-    labels = [row.label for row in by_frequency.take(_MOST_LABELS)]
-    if not labels:
-        return None
-    indexer = StringIndexerModel.from_labels(labels, "label", "class", handleInvalid="skip")
-    stages = [
-        HashingTF(inputCol="clues", outputCol="features", numFeatures=_SLOTS),
-        NaiveBayes(labelCol="class", smoothing=_SMOOTHING),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
-    ]
-    # Every task sends a count of all slots for each label, so no more tasks run than are of use.
-    indexed = indexer.transform(training).coalesce(task_count(training.sparkSession))
-    return Pipeline(stages=stages).fit(indexed)
+    keys = [name for name in asked.columns if name != "clues"]
+    clues = asked.select(
+        *keys,
+        F.size("clues").alias("size"),
+        F.explode(F.array_append("clues", _ANYONE)).alias("clue"),
+    )
+    odds = F.max(F.col("prior") - F.col("size") * F.col("cost")) + F.sum(
+        F.when(F.col("clue") != _ANYONE, F.col("bonus")).otherwise(0)
+    )
+    matched = lookup(clues, model.withColumnRenamed("label", "candidate"), ["clue"])
+    scores = matched.groupBy(*keys, "candidate").agg(odds.alias("odds"))
+    behind = F.max("odds").over(Window.partitionBy(*keys)) - F.col("odds")
+    return scores.withColumn("behind", behind).groupBy(*keys).agg(
+        F.min(F.when(F.col("behind") == 0, F.col("candidate"))).alias("predicted"),
+        (
+            1 / F.sum(F.exp(-F.col("behind")).cast("decimal(13, 12)")).cast("double")
+        ).alias("confidence"),
+    )
 
 
 def predict_nationalities(profiles: DataFrame) -> DataFrame:
@@ -68,15 +90,7 @@ def predict_nationalities(profiles: DataFrame) -> DataFrame:
         nationality_clues(F.col("fullname"), F.col("email_domaine")).alias("clues"),
     )
     training, asked = rows.where(F.col("role") == "train"), rows.where(F.col("role") != "train")
-    if model := fit_nationality(training):
-        confidence = F.array_max(vector_to_array(F.col("probability")))
-        answered = model.transform(asked).withColumn("confidence", confidence)
-    else:
-        unknown = F.lit(None)
-        answered = asked.withColumns(
-            {"predicted": unknown.cast("string"), "confidence": unknown.cast("double")}
-        )
-    return answered.select("id", "role", "label", "predicted", "confidence")
+    return classify(asked, fit_nationality(training))
 
 
 def predict_missing_nationality(spark: SparkSession, data_dir: str) -> DataFrame:

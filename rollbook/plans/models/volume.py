@@ -18,15 +18,26 @@ from rollbook.sources.tables import read_table
 
 _EPOCH = date(1970, 1, 1)
 _DAILY_HARMONICS = 3
-_FLOOD_QUANTILE = 0.99
-_GREATEST_GROWTH = 3
 
 
-def forecast_volume(messages: DataFrame, first_day: date, cutoff: date, end: date) -> DataFrame:
+def forecast_volume(
+    messages: DataFrame,
+    first_day: date,
+    cutoff: date,
+    end: date,
+    flood_quantile: float = 0.99,
+    greatest_growth: float = 3.0,
+) -> DataFrame:
     """The ``actual`` and ``forecast`` count of each UTC hour from ``cutoff`` up to ``end``.
 
     A Poisson regression on a daily cycle, weekends and a trend is fitted to the hours from
     ``first_day`` up to the cutoff. Nothing later affects it.
+
+    Args:
+        flood_quantile: A rare flood says nothing about next week, so no hour is fitted as busier
+            than this quantile of all hours or, in a sparse feed, than the quietest one with
+            messages. With 1, all hours are fitted as they were.
+        greatest_growth: No forecast is above this multiple of that level, however steep the trend.
     """
     first_hour, cutoff_hour, end_hour = map(_hour_number, (first_day, cutoff, end))
     in_range = sent_between(messages, first_day, end - timedelta(1))
@@ -38,13 +49,13 @@ def forecast_volume(messages: DataFrame, first_day: date, cutoff: date, end: dat
     is_past = F.col("hour") < cutoff_hour
     past, future = hours.where(is_past), hours.where(~is_past)
 
-    # A rare flood says nothing about next week, so it is fitted as an ordinary busy hour.
-    busy = past.agg(F.percentile("actual", _FLOOD_QUANTILE)).first()[0]
+    quietest = F.min(F.nullif("actual", F.lit(0)))
+    busy = past.agg(F.greatest(F.percentile("actual", flood_quantile), quietest)).first()[0]
     if not busy:
         return future.select("hour_start", "actual", F.lit(0.0).alias("forecast"))
     regression = GeneralizedLinearRegression(family="poisson", regParam=1e-3, tol=1e-3)
     model = regression.fit(past.withColumn("label", F.least("actual", F.lit(busy))))
-    forecast = F.least("prediction", F.lit(busy * _GREATEST_GROWTH)).alias("forecast")
+    forecast = F.least("prediction", F.lit(busy * greatest_growth)).alias("forecast")
     return model.transform(future).select("hour_start", "actual", forecast)
 
 
@@ -54,16 +65,21 @@ def forecast_hourly_volume(
     settings: Settings = SAMPLE_SETTINGS,
     training_days: int = 23,
     forecast_days: int = 7,
+    flood_quantile: float = 0.99,
+    greatest_growth: float = 3.0,
 ) -> DataFrame:
     """Forecast each hour of the days up to the as-of date from the days before them.
 
     Reads the times of ``profile_messages``. Returns one row per hour, with the ``forecast`` beside
-    the ``actual`` count. Set the as-of date in the future to look ahead.
+    the ``actual`` count. Set the as-of date in the future to look ahead. Hours above the
+    ``flood_quantile`` are fitted as that busy, and no forecast exceeds ``greatest_growth`` times
+    it.
     """
     end = settings.as_of or datetime.now(timezone.utc).date()
     cutoff = end - timedelta(forecast_days)
     messages = read_table(spark, data_dir, "profile_messages")
-    return forecast_volume(messages, cutoff - timedelta(training_days), cutoff, end)
+    first_day = cutoff - timedelta(training_days)
+    return forecast_volume(messages, first_day, cutoff, end, flood_quantile, greatest_growth)
 
 
 def _hour_number(day: date) -> int:

@@ -189,3 +189,27 @@ def test_corrupted_account_stands_out_for_the_right_reasons(spark):
     (_, first_id, reasons), *others = tuples(ranked, "position", "id", "reasons")
     assert first_id == uuid(999) and {"name_length", "age"} <= set(reasons)
     assert not any(reasons for *_, reasons in others)
+
+
+def test_any_number_of_nationalities_can_be_predicted(spark):
+    rows = [
+        {
+            "id": uuid(10 * label + digit),
+            "nationality": f"N{label}",
+            "email_domaine": f"d{label}.example",
+        }
+        for label in range(400)
+        for digit in (0, 5, 6)
+    ]
+    predicted = tuples(
+        nationality.predict_nationalities(frame(spark, "stored_profiles", rows)),
+        "label",
+        "predicted",
+    )
+    assert len(predicted) == 400 and all(label == answer for label, answer in predicted)
+
+
+def test_sparse_history_still_gives_a_forecast(spark):
+    sent = [message(None, number, hour) for number, hour in enumerate(hours(-500, 0)[::120])]
+    forecast = volume.forecast_volume(frame(spark, "profile_messages", sent), *FORECAST_DAYS)
+    assert 0 < sum(row.forecast for row in forecast.collect()) < 20
