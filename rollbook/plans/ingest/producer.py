@@ -48,7 +48,8 @@ def responses_as_messages(
 def publish_responses(responses: DataFrame, topic: Topic) -> PublishCounts:
     """Send the responses to a topic, skipping the empty ones."""
     topic.publish(responses_as_messages(responses))
-    # Of the whole body, these counts read just one small column.
+    # Of the whole body, these counts read just one small column. An Observation would spare that,
+    # but in Spark 4.1 no trained model can be serialized in a session that has used one.
     bodies = responses.where(F.col("body").isNotNull())
     published, errors = bodies.agg(F.count("*"), F.count("body.error")).first()
     counts = PublishCounts(published, errors, responses.count() - published)

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.fields import age_band
-from rollbook.operators.joins import fits_broadcast, with_group_total
-from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import read_table
 
 _MARGINS = ["nationality", "gender", "age_band"]
@@ -21,18 +19,15 @@ def rake(documents: DataFrame, profiles: DataFrame, sweeps: int = 10) -> DataFra
     no profile has is left alone. Both tables are read once; the sweeps see only the cells.
     """
     sides = _traits(documents, is_profile=False).unionByName(_traits(profiles, is_profile=True))
-    cells = materialize(
-        sides.groupBy(*_MARGINS).agg(
-            F.count_if(~F.col("is_profile")).alias("documents"),
-            F.count_if("is_profile").alias("profiles"),
-            F.lit(1.0).alias("weight"),
-        )
+    cells = sides.groupBy(*_MARGINS).agg(
+        F.count_if(~F.col("is_profile")).alias("documents"),
+        F.count_if("is_profile").alias("profiles"),
+        F.lit(1.0).alias("weight"),
     )
-    # A table small enough to broadcast needs no shuffle at all once it lies in one partition.
-    is_small = fits_broadcast(cells)
-    cells = cells.coalesce(1) if is_small else cells
+    # The number of cells does not grow with the tables. In one partition, no sweep needs a shuffle.
+    cells = cells.repartition(1)
     for margin in _MARGINS * sweeps:
-        cells = _fit_margin(cells, margin, is_small)
+        cells = _fit_margin(cells, margin)
     return cells.where(F.col("documents") > 0).drop("profiles")
 
 
@@ -53,13 +48,9 @@ def _traits(rows: DataFrame, is_profile: bool) -> DataFrame:
     return described.withColumn("is_profile", F.lit(is_profile))
 
 
-def _fit_margin(cells: DataFrame, margin: str, is_small: bool) -> DataFrame:
+def _fit_margin(cells: DataFrame, margin: str) -> DataFrame:
     totals = {"target": F.sum("profiles"), "current": F.expr("sum(documents * weight)")}
-    if is_small:
-        value = Window.partitionBy(margin)
-        measured = cells.withColumns({name: total.over(value) for name, total in totals.items()})
-    else:
-        named = [total.alias(name) for name, total in totals.items()]
-        measured = materialize(with_group_total(cells, [margin], *named))
+    value = Window.partitionBy(margin)
+    measured = cells.withColumns({name: total.over(value) for name, total in totals.items()})
     fitted = "if(target > 0 AND current > 0, weight * target / current, weight) AS weight"
     return measured.selectExpr(*_MARGINS, "documents", "profiles", fitted)
