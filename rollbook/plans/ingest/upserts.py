@@ -9,37 +9,52 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.fields import is_uuid
 from rollbook.operators.aggregates import latest
+from rollbook.operators.joins import lookup
 from rollbook.operators.partitions import spread
 from rollbook.operators.profiles import accepted_profiles
-from rollbook.operators.protect import protect, protect_latest
+from rollbook.operators.protect import protect
+from rollbook.operators.versions import newer_than
 from rollbook.schemas import MESSAGE_KEY, PROFILE_COLUMNS, VERSION_ORDER
 from rollbook.settings import SAMPLE_SETTINGS, Settings
 from rollbook.sources import files
 from rollbook.sources.scratch import cached, materialize
-from rollbook.sources.stores import Store, new_batch_name, profile_folder
-from rollbook.sources.tables import output_folder, read_table, write_table
+from rollbook.sources.stores import KeyedFolder, new_batch_name, profile_folder
+from rollbook.sources.tables import is_written, output_folder, read_table, write_table
 
+_MERGED_TABLES = ("stored_profiles", "applied_versions")
 
-def upsert_messages(messages: DataFrame, table: Store, settings: Settings) -> None:
-    """Put each id's newest accepted message in place of its whole row, nulls included."""
-    table.create(messages.sparkSession)
-    changes = protect_latest(accepted_profiles(messages, settings), settings.hashing)
-    table.write(changes, new_batch_name("upsert"))
 
+def merge_messages(
+    profiles: DataFrame, messages: DataFrame, folder: str, settings: Settings
+) -> tuple[DataFrame, DataFrame]:
+    """Put each id's newest accepted message in place of its whole row, nulls included.
 
-def row_actions(versions: DataFrame) -> DataFrame:
-    """The newest of each id's versions, and whether messages kept, updated or inserted its row."""
-    is_seeded = F.col("msg_time").isNull()
-    action = (
-        F.when(F.bool_and(is_seeded), "kept")
-        .when(F.bool_or(is_seeded), "updated")
-        .otherwise("inserted")
-    )
-    return latest(versions, ["id"], VERSION_ORDER, action.alias("action"))
+    Writes and returns ``stored_profiles``, a plain table with one row per id, and
+    ``applied_versions``, which names the message behind each row that has one. If the folder holds
+    both, the merge goes on from them instead of from ``profiles``: only newer messages are hashed,
+    and without any, nothing is written.
+    """
+    spark = messages.sparkSession
+    newest = latest(accepted_profiles(messages, settings), ["id"], VERSION_ORDER)
+    applied = newest.select("id", *VERSION_ORDER).limit(0)
+    is_rerun = all(is_written(spark, folder, name) for name in _MERGED_TABLES)
+    if is_rerun:
+        profiles, applied = (read_table(spark, folder, name) for name in _MERGED_TABLES)
+    changes = materialize(protect(spread(newer_than(newest, applied), "id"), settings.hashing))
+    if is_rerun and changes.isEmpty():
+        return profiles, applied
+
+    def merged(rows: DataFrame, name: str) -> DataFrame:
+        rows = lookup(rows, changes.select("id"), ["id"], "left_anti").union(
+            changes.select(rows.columns)
+        )
+        return write_table(materialize(rows) if is_rerun else rows, folder, name)
+
+    return tuple(map(merged, (profiles.select(*PROFILE_COLUMNS), applied), _MERGED_TABLES))
 
 
 def upsert_valid_ids(
-    messages: DataFrame, table: Store, folder: str, settings: Settings
+    messages: DataFrame, table: KeyedFolder, folder: str, settings: Settings
 ) -> DataFrame:
     """Upsert the profiles whose id is a UUID, in lower case, and set the others aside.
 
@@ -58,7 +73,9 @@ def upsert_valid_ids(
     with cached(latest(profiles, ["id", "refused_message"], VERSION_ORDER, counted)) as rows:
         stored, refused = rows.where(valid), rows.where(~valid)
         table.create(messages.sparkSession)
-        table.write(protect(spread(stored, "id"), settings.hashing), new_batch_name("upsert"))
+        changes = newer_than(stored, table.read_versioned(messages.sparkSession))
+        if not changes.isEmpty():
+            table.write(protect(spread(changes, "id"), settings.hashing), new_batch_name("upsert"))
         write_table(refused.select("id", *MESSAGE_KEY), folder, "refused_ids")
 
         refused_ids = latest(refused, ["id"], VERSION_ORDER, F.sum("copies").alias("messages"))
@@ -75,16 +92,21 @@ def upsert_into_stored_profiles(
 ) -> DataFrame:
     """Merge the topic into a copy of the stored profiles, and tell what happened to each row.
 
-    Reads ``stored_profiles`` and ``profile_messages``, and writes the table ``profiles``. Returns
-    its rows without the hashes, each with the ``action`` kept, updated or inserted. A second run
-    changes none of that.
+    Reads ``profile_messages``, reads and writes ``stored_profiles``, and writes
+    ``applied_versions``. Returns the merged rows without the hashes, each with the ``action`` kept,
+    updated or inserted. A second run changes none of that, and computes no hash.
     """
-    table = profile_folder(files.child(output_folder(spark, data_dir, output_dir), "profiles"))
-    table.seed(read_table(spark, data_dir, "stored_profiles"))
-    upsert_messages(read_table(spark, data_dir, "profile_messages"), table, settings)
+    stored, messages = (
+        read_table(spark, data_dir, name) for name in ("stored_profiles", "profile_messages")
+    )
+    merged, applied = merge_messages(
+        stored, messages, output_folder(spark, data_dir, output_dir), settings
+    )
+    for name, rows in {"was_stored": stored, "was_sent": applied}.items():
+        merged = merged.join(rows.select("id", F.lit(True).alias(name)), "id", "left")
+    action = F.when(F.col("was_sent").isNull(), "kept").when(F.col("was_stored"), "updated")
     shown = [name for name in PROFILE_COLUMNS if name not in ("id", "phone", "fulladdress")]
-    versions = table.versions.read(spark).select("id", *VERSION_ORDER, *shown)
-    return row_actions(versions).select("id", "action", *shown)
+    return merged.select("id", action.otherwise("inserted").alias("action"), *shown)
 
 
 def uuid_checked_upsert(

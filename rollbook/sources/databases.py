@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rollbook.functions.fields import object_id
+from rollbook.operators.copies import with_copy_number
+from rollbook.operators.versions import newer_than
 from rollbook.schemas import (
     DOCUMENT,
     DOCUMENT_COLUMNS,
@@ -20,9 +23,19 @@ from rollbook.schemas import (
     VERSION_ORDER,
 )
 from rollbook.sources import files
+from rollbook.sources.scratch import cached
+from rollbook.sources.stores import numbered_lines
 
 _CASSANDRA_CATALOG = "rollbook_cassandra"
 _CASSANDRA_CATALOG_CLASS = "com.datastax.spark.connector.datasource.CassandraCatalog"
+_CASSANDRA_HOSTS = "spark.cassandra.connection.host"
+_CQL_TYPES = {"string": "text", "integer": "int", "long": "bigint"}
+
+# Cassandra's timestamps end at the millisecond, so a version's time is kept as a number.
+_CASSANDRA_VERSION = StructType([StructField("msg_micros", LongType()), *VERSION[1:]])
+
+# Has MongoDB hand over each document as one field, which the connector then turns into JSON text.
+_WHOLE_DOCUMENT = '[{"$project": {"_id": 0, "document": "$$ROOT"}}]'
 
 
 def ensure_namespace(
@@ -48,12 +61,20 @@ def ensure_table(
     provider: str = "parquet",
     partition_key: str | None = None,
     location: str | None = None,
+    buckets: tuple[str, int] | None = None,
 ) -> None:
-    """Create a table if it is missing; one that exists keeps its rows."""
+    """Create a table if it is missing; one that exists keeps its rows.
+
+    Args:
+        buckets: The column by which the files are bucketed and sorted, and their number.
+    """
     statement = f"CREATE TABLE IF NOT EXISTS {_identifier(*name)} ({schema.toDDL()})"
     statement += f" USING {provider}"
     if partition_key:
         statement += f" PARTITIONED BY ({_identifier(partition_key)})"
+    if buckets:
+        key = _identifier(buckets[0])
+        statement += f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets[1]} BUCKETS"
     if location:
         statement += f" LOCATION {_literal(location)}"
     spark.sql(statement)
@@ -108,9 +129,12 @@ class CatalogProfiles:
 class CassandraProfiles:
     """The profile table in Cassandra, with the id as its primary key. It needs the connector.
 
-    Cassandra keeps the cells with the greatest write time. That is set to the message's
-    millisecond plus its partition in microseconds, so late and repeated batches change nothing.
-    Only two versions from one millisecond and partition, in different batches, can still tie.
+    Cassandra lets the last write win, and its write time is too short to hold a whole version. Each
+    id's version is therefore kept in a second table, ``<table>_versions``, and a row is written
+    only if it is not older than that. One job at a time may write.
+
+    Attributes:
+        uuid_key: Create the tables with a key of the type ``uuid``. Only UUIDs can then be stored.
     """
 
     hosts: str
@@ -119,31 +143,62 @@ class CassandraProfiles:
     replication: Mapping[str, str] = field(
         default_factory=lambda: {"class": "SimpleStrategy", "replication_factor": "1"}
     )
+    uuid_key: bool = False
 
     def create(self, spark: SparkSession) -> None:
         self._register(spark)
         namespace = (_CASSANDRA_CATALOG, self.keyspace)
         ensure_namespace(spark, namespace, properties=self.replication)
-        ensure_table(spark, (*namespace, self.table), PROFILE, "cassandra", partition_key="id")
+        schemas = {
+            self.table: PROFILE, self._versions: StructType([PROFILE["id"], *_CASSANDRA_VERSION])
+        }
+        for table, schema in schemas.items():
+            if self.uuid_key:
+                self._create_with_uuid_key(spark, table, schema)
+            else:
+                ensure_table(spark, (*namespace, table), schema, "cassandra", partition_key="id")
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        written_at = F.unix_millis("msg_time") * 1000 + F.least("msg_partition", F.lit(999))
-        timed = rows.select(*PROFILE_COLUMNS, written_at.alias("written_at"))
-        self._address(timed.write).option("writetime", "written_at").mode("append").save()
+        """Versions go first. A retry finds its own there, and so writes the same rows again."""
+        # With the connector's session extensions, this join reads only the batch's keys.
+        reader = self._address(rows.sparkSession.read, self._versions).option(
+            "directJoinSetting", "on"
+        )
+        known = reader.load().withColumn("msg_time", F.timestamp_micros("msg_micros"))
+        with cached(newer_than(rows, known, or_equal=True)) as winners:
+            versions = winners.withColumn("msg_micros", F.unix_micros("msg_time"))
+            self._append(versions.select("id", *_CASSANDRA_VERSION.names), self._versions)
+            self._append(winners.select(*PROFILE_COLUMNS), self.table)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._address(spark.read).load().select(*PROFILE_COLUMNS)
+        return self._address(spark.read, self.table).load().select(*PROFILE_COLUMNS)
+
+    @property
+    def _versions(self) -> str:
+        return f"{self.table}_versions"
 
     def _register(self, spark: SparkSession) -> None:
         catalog = f"spark.sql.catalog.{_CASSANDRA_CATALOG}"
         spark.conf.set(catalog, _CASSANDRA_CATALOG_CLASS)
-        spark.conf.set(f"{catalog}.spark.cassandra.connection.host", self.hosts)
+        spark.conf.set(f"{catalog}.{_CASSANDRA_HOSTS}", self.hosts)
 
-    def _address(self, reader_or_writer):
+    def _create_with_uuid_key(self, spark: SparkSession, table: str, schema: StructType) -> None:
+        """Spark's DDL has no such type, so this goes through the connector's own connection."""
+        others = ", ".join(f'"{f.name}" {_CQL_TYPES[f.dataType.typeName()]}' for f in schema[1:])
+        name = ".".join('"' + part.replace('"', '""') + '"' for part in (self.keyspace, table))
+        settings = spark.sparkContext.getConf().set(_CASSANDRA_HOSTS, self.hosts)
+        connector = spark._jvm.com.datastax.spark.connector.cql.CassandraConnector
+        with closing(connector.apply(settings._jconf).openSession()) as session:
+            session.execute(f"CREATE TABLE IF NOT EXISTS {name} (id uuid PRIMARY KEY, {others})")
+
+    def _append(self, rows: DataFrame, table: str) -> None:
+        self._address(rows.write, table).mode("append").save()
+
+    def _address(self, reader_or_writer, table: str):
         return (
             reader_or_writer.format("org.apache.spark.sql.cassandra")
-            .option("spark.cassandra.connection.host", self.hosts)
-            .options(keyspace=self.keyspace, table=self.table)
+            .option(_CASSANDRA_HOSTS, self.hosts)
+            .options(keyspace=self.keyspace, table=table)
         )
 
 
@@ -151,8 +206,9 @@ class CassandraProfiles:
 class MongoDocuments:
     """The analytics collection in MongoDB. It needs version 10 or later of the connector.
 
-    A document's key is its message's time and a digest of its place in the topic, so a repeated
-    batch replaces its own documents instead of adding them again.
+    A document's key is its message's time and a digest of its batch, its place in the topic and
+    which copy of that row it is. Every row thus adds a document, and a retried batch replaces its
+    own.
     """
 
     uri: str = field(repr=False)
@@ -163,8 +219,9 @@ class MongoDocuments:
         """MongoDB makes a collection with its first document."""
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        key = object_id("msg_time", F.xxhash64("topic", *MESSAGE_KEY, "position"))
-        documents = rows.select(key.alias("_id"), *DOCUMENT_COLUMNS)
+        copies = with_copy_number(rows.select("topic", *VERSION_ORDER, *DOCUMENT_COLUMNS))
+        digest = F.xxhash64(F.lit(batch), "topic", *MESSAGE_KEY, "position", "copy")
+        documents = copies.select(object_id("msg_time", digest).alias("_id"), *DOCUMENT_COLUMNS)
         self._address(documents.write).option("operationType", "replace").mode("append").save()
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -174,6 +231,10 @@ class MongoDocuments:
         keyed = self._address(spark.read).schema(f"_id STRING, {DOCUMENT.toDDL()}").load()
         return keyed.withColumnRenamed("_id", "object_id")
 
+    def dump(self, spark: SparkSession) -> DataFrame:
+        reader = self._address(spark.read).option("aggregation.pipeline", _WHOLE_DOCUMENT)
+        return numbered_lines(reader.schema("document STRING").load())
+
     def _address(self, reader_or_writer):
         return (
             reader_or_writer.format("mongodb")

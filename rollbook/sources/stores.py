@@ -9,7 +9,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.functions.fields import object_id
+from rollbook.functions.payloads import encode_envelope
 from rollbook.operators.aggregates import latest
 from rollbook.schemas import DOCUMENT, PROFILE, VERSION
 from rollbook.sources import files
@@ -44,6 +45,9 @@ class Collection(Store, Protocol):
     def export(self, spark: SparkSession) -> DataFrame:
         """The current content with a unique ``object_id`` that starts with the insert time."""
 
+    def dump(self, spark: SparkSession) -> DataFrame:
+        """Every document with all of its fields, as ``doc_json`` beside a unique ``line_id``."""
+
 
 @dataclass(frozen=True)
 class AppendFolder:
@@ -86,6 +90,13 @@ class DocumentFolder(AppendFolder):
         key = object_id("_metadata.file_modification_time", F.monotonically_increasing_id())
         return self.read(spark).select(key.alias("object_id"), *self.schema.names)
 
+    def dump(self, spark: SparkSession) -> DataFrame:
+        if self.file_format == "json":
+            texts = spark.read.text(self.path, recursiveFileLookup=True)
+        else:
+            texts = self.read(spark).select(encode_envelope(F.struct("*")))
+        return numbered_lines(texts)
+
 
 @dataclass(frozen=True)
 class KeyedFolder:
@@ -100,6 +111,7 @@ class KeyedFolder:
     schema: StructType
     keys: Sequence[str]
     version: StructType
+    _own_folders: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @property
     def versions(self) -> AppendFolder:
@@ -113,10 +125,7 @@ class KeyedFolder:
         """A batch that is there in full is not computed again, which spares a retry its hashes."""
         if not self.versions.complete_batches(rows.sparkSession, batch):
             self.versions.write(rows, batch)
-
-    def seed(self, rows: DataFrame) -> None:
-        """Load rows that have no version, so that any row written for their keys replaces them."""
-        AppendFolder(self.path, self.schema).write(rows, "seed")
+            self._own_folders.add(self.versions.batch_folder(batch))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.read_versioned(spark).select(*self.schema.names)
@@ -137,6 +146,18 @@ class KeyedFolder:
         self.write(self._newest(spark, folders), new_batch_name("compacted"))
         return folders
 
+    def retire(self, spark: SparkSession, folded: Sequence[str]) -> list[str]:
+        """Of the folders that ``compact`` returned, remove those that this very object has written.
+
+        The others are returned. They come from other runs, and are left for their owner to remove.
+        """
+        foreign = [folder for folder in folded if folder not in self._own_folders]
+        for folder in self._own_folders.intersection(folded):
+            system, location = files.locate(spark, folder)
+            system.delete(location, True)
+            self._own_folders.remove(folder)
+        return foreign
+
     def _newest(self, spark: SparkSession, parts: Sequence[str]) -> DataFrame:
         """A single batch, such as a compacted table, is read without a shuffle."""
         rows = self.versions.read(spark, parts)
@@ -162,6 +183,13 @@ class ReportFolder:
         return spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
 
+def numbered_lines(texts: DataFrame) -> DataFrame:
+    """A column of JSON texts in the form of a collection export."""
+    return texts.toDF("doc_json").select(
+        F.monotonically_increasing_id().alias("line_id"), "doc_json"
+    )
+
+
 def new_batch_name(label: str) -> str:
     """A name for a batch that is not part of a stream."""
     return f"{label}-{uuid.uuid4().hex}"

@@ -36,6 +36,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def is_written(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether a job has written a table to its end."""
+    return files.is_file(spark, files.child(table_path(folder, name), "_SUCCESS"))
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """A Parquet file, or a folder to which files keep being added, as a stream."""
     if files.is_file(spark, path):
@@ -80,4 +85,6 @@ def write_json(rows: DataFrame, folder: str, name: str) -> DataFrame:
 def _save(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> DataFrame:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
     writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    # Partition columns are read last, wherever they stood.
+    return written.select(*rows.columns) if partition_by else written

@@ -22,6 +22,9 @@ _KAFKA_COLUMNS = {
     "value": "msg_value",
 }
 
+# Without a limit a backlog would be one batch, with no progress saved until its end.
+_MESSAGES_PER_TASK = 100_000
+
 
 class Topic(Protocol):
     """An ever-growing sequence of messages."""
@@ -62,23 +65,24 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark.read, task_count(spark))
+        return self._load(spark, spark.read)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark.readStream, task_count(spark))
+        limit = task_count(spark) * _MESSAGES_PER_TASK
+        return self._load(spark, spark.readStream.option("maxOffsetsPerTrigger", str(limit)))
 
     def publish(self, messages: DataFrame) -> None:
         records = messages.select("msg_key", "msg_value").toDF("key", "value")
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         records.write.format("kafka").options(**options).mode("append").save()
 
-    def _load(self, reader, tasks: int) -> DataFrame:
+    def _load(self, spark: SparkSession, reader) -> DataFrame:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             # Without this, each partition of the topic is read by one task, however busy it is.
-            "minPartitions": str(tasks),
+            "minPartitions": str(task_count(spark)),
             **self.options,
         }
         records = reader.format("kafka").options(**options).load()

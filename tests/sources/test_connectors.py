@@ -1,5 +1,6 @@
 """What is asked of the Kafka, Cassandra and MongoDB connectors. No server is involved."""
 
+from dataclasses import replace
 from unittest.mock import Mock
 
 import pytest
@@ -11,7 +12,7 @@ from rollbook.settings import SAMPLE_SETTINGS
 from rollbook.sources.locations import open_documents, open_profiles, open_topic
 from rollbook.streaming.ingest import document_sink
 from tests.support.results import tuples
-from tests.support.rows import START, envelope, profile, topic_of
+from tests.support.rows import START, envelope, profile, topic_of, uuid
 
 KAFKA_RECORD = (
     "key binary, value binary, topic string, partition int, offset long, timestamp timestamp,"
@@ -38,6 +39,9 @@ class Recorder:
     def mode(self, name):
         return self.options(mode=name)
 
+    def schema(self, columns):
+        return self.options(schema=columns)
+
     def load(self):
         return self.rows
 
@@ -88,27 +92,53 @@ def test_cassandra_keyspace_and_table_are_created_only_if_missing(spark):
     session = Mock()
     store = open_profiles("cassandra://node/shop/users?class=NetworkTopologyStrategy&east=3")
     store.create(session)
-    keyspace, table = (call.args[0] for call in session.sql.call_args_list)
+    keyspace, table, _ = (call.args[0] for call in session.sql.call_args_list)
     assert keyspace.startswith("CREATE NAMESPACE IF NOT EXISTS `rollbook_cassandra`.`shop`")
     assert "'class' = 'NetworkTopologyStrategy', 'east' = '3'" in keyspace
     assert table.startswith("CREATE TABLE IF NOT EXISTS `rollbook_cassandra`.`shop`.`users` (id ")
     assert table.endswith("USING cassandra PARTITIONED BY (`id`)")
 
 
-def test_cassandra_rows_are_written_at_the_time_of_their_message(accepted, writes):
-    open_profiles("cassandra://node/shop/users").write(accepted, "0")
-    (write,) = writes
-    assert write.rows.columns == [*PROFILE_COLUMNS, write.told["writetime"]]
-    assert set(tuples(write.rows, write.told["writetime"])) == {(START.timestamp() * 10**6,)}
-    assert write.told.items() >= {"keyspace": "shop", "table": "users", "saved": True}.items()
-
-
-def test_mongo_documents_have_the_same_keys_when_a_batch_is_retried(accepted, writes):
+def test_cassandra_key_can_be_a_uuid(spark):
+    session = Mock()
+    replace(open_profiles("cassandra://node/shop/users"), uuid_key=True).create(session)
+    connector = session._jvm.com.datastax.spark.connector.cql.CassandraConnector
+    table, versions = (
+        call.args[0] for call in connector.apply().openSession().execute.call_args_list
+    )
+    assert table.startswith(
+        'CREATE TABLE IF NOT EXISTS "shop"."users" (id uuid PRIMARY KEY, "gender" text'
+    )
+    assert '"users_versions" (id uuid PRIMARY KEY, "msg_micros" bigint' in versions
+
+
+def test_cassandra_takes_no_row_that_is_older_by_an_offset_or_a_microsecond(
+    spark, writes, monkeypatch
+):
+    now = int(START.timestamp()) * 10**6
+    stored = [
+        (uuid(0), now, 0, 1, 0),
+        (uuid(1), now + 1, 0, 0, 0),
+        (uuid(2), now, 0, 2, 0),
+        (uuid(3), now - 1, 2000, 9, 0),
+    ]
+    columns = "id string, msg_micros long, msg_partition int, msg_offset long, position int"
+    monkeypatch.setattr(type(spark), "read", Recorder(spark.createDataFrame(stored, columns)))
+    batch = accepted_profiles(
+        topic_of(spark, *(envelope(profile(n)) for n in range(5))), SAMPLE_SETTINGS
+    )
+    open_profiles("cassandra://node/shop/users").write(batch, "0")
+    assert [write.told["table"] for write in writes] == ["users_versions", "users"]
+    assert tuples(writes[0].rows) == [(uuid(n), now, 0, n, 0) for n in (2, 3, 4)]
+    assert tuple(writes[1].rows.columns) == PROFILE_COLUMNS and writes[1].rows.count() == 3
+
+
+def test_mongo_keeps_repeated_rows_apart_under_keys_that_a_retry_repeats(accepted, writes):
     sink = document_sink(open_documents("mongodb://node:27017/shop/visits?tls=true"))
-    for _ in range(2):
-        sink.store.write(sink.prepare(accepted), "0")
-    first, retry = (set(tuples(write.rows, "_id")) for write in writes)
-    assert first == retry and len(first) == 2
+    for batch in ("0", "0", "1"):
+        sink.store.write(sink.prepare(accepted.union(accepted)), batch)
+    first, retry, later = (set(tuples(write.rows, "_id")) for write in writes)
+    assert first == retry and len(first) == 4 and not first & later
     assert writes[0].rows.columns == ["_id", *DOCUMENT_COLUMNS]
     assert writes[0].told["connection.uri"] == "mongodb://node:27017/?tls=true"
 
@@ -116,3 +146,19 @@ def test_mongo_documents_have_the_same_keys_when_a_batch_is_retried(accepted, wr
 def test_incomplete_location_says_what_is_missing():
     with pytest.raises(ValueError, match="must end in /keyspace/table"):
         open_profiles("cassandra://node/shop")
+
+
+def test_kafka_batches_are_bounded_by_default(spark, monkeypatch):
+    reader = Recorder(spark.createDataFrame([], KAFKA_RECORD))
+    monkeypatch.setattr(type(spark), "readStream", reader)
+    open_topic("kafka://one:9092/users").stream(spark)
+    assert int(reader.told["maxOffsetsPerTrigger"]) == 100_000 * task_count(spark)
+
+
+def test_mongo_hands_over_whole_documents_for_inference(spark, monkeypatch):
+    reader = Recorder(spark.sql("SELECT '{}' AS document"))
+    monkeypatch.setattr(type(spark), "read", reader)
+    assert tuples(
+        open_documents("mongodb://node/shop/visits").dump(spark), "line_id", "doc_json"
+    ) == [(0, "{}")]
+    assert "$$ROOT" in reader.told["aggregation.pipeline"]

@@ -62,3 +62,16 @@ def test_collection_keeps_equal_documents_but_no_repeated_batch(spark, tmp_path,
     assert tuple(collection.read(spark).columns) == DOCUMENT_COLUMNS
     keys = tuples(collection.export(spark), "object_id")
     assert len(keys) == len(set(keys)) == 4
+
+
+def test_retiring_removes_only_own_folded_batches_and_keeps_later_ones(spark, tmp_path):
+    profile_folder(tmp_path).write(batch(spark, 0, profile(1)), "earlier-run")
+    table = profile_folder(tmp_path)
+    table.write(batch(spark, 1, profile(1, nat="FR")), "own")
+    folded = table.compact(spark)
+    table.write(batch(spark, 2, profile(2)), "meanwhile")
+    assert table.retire(spark, folded) == [f"{tmp_path}/batch=earlier-run"]
+    assert sorted(path.name[:13] for path in tmp_path.iterdir()) == [
+        "batch=compact", "batch=earlier", "batch=meanwhi"
+    ]
+    assert tuples(table.read(spark), "id", "nationality") == [(uuid(1), "FR"), (uuid(2), "CH")]
