@@ -7,6 +7,7 @@ import json
 import shlex
 from argparse import Namespace
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,7 @@ from rollbook.plans.ingest.snapshot import take_snapshot
 from rollbook.plans.reports.dashboard import write_dashboard
 from rollbook.schemas import PRIVACY_REQUEST
 from rollbook.settings import SESSION_SETTINGS, Hashing, Settings
+from rollbook.sources.databases import CassandraProfiles
 from rollbook.sources.stores import profile_folder
 from rollbook.sources.tables import stream_parquet, write_table
 from rollbook.streaming.end_to_end import publish_job
@@ -44,7 +46,9 @@ def ingest(args: Namespace) -> None:
     """Stream the topic into the profile table and the analytics collection."""
     settings, sinks = _settings(args), []
     if args.profiles:
-        sinks.append(profile_sink(args.profiles, settings.hashing))
+        is_cassandra = isinstance(args.profiles, CassandraProfiles)
+        table = replace(args.profiles, uuid_key=args.uuid_only) if is_cassandra else args.profiles
+        sinks.append(profile_sink(table, settings.hashing))
     if args.documents:
         sinks.append(document_sink(args.documents))
     if not sinks:
@@ -127,6 +131,7 @@ def _live_view(args: Namespace) -> StreamJob:
         offered["profiles"] = args.profiles.read(spark)
     if args.requests:
         offered["requests"] = stream_parquet(spark, args.requests, PRIVACY_REQUEST)
+        offered["backlog"] = args.source.read(spark)
     messages = args.source.stream(spark)
     return _call(LIVE_VIEWS[args.view], [messages], offered, dict(args.parameters))
 

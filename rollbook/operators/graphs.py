@@ -68,7 +68,7 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
 
 
 def _advance(table: DataFrame, successor: DataFrame) -> DataFrame:
-    """Store the next step and free the last, so that scratch space does not grow with the passes."""
+    """Store the next step and free the last, so that scratch space does not grow."""
     stored = materialize(successor)
     discard(table)
     return stored

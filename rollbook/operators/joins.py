@@ -88,33 +88,17 @@ def salted_join(
 
     Only the table rows of hot keys are copied to their lanes; all others are shuffled once.
     """
-    hot = _hot_keys(skew_sample(rows) if sample is None else sample, keys).toArrow()
+    hot = hot_keys(skew_sample(rows) if sample is None else sample, keys).toArrow()
     if not hot.num_rows:
         return _join(rows, table.hint("merge"), keys, how)
-    lane_counts = F.broadcast(rows.sparkSession.createDataFrame(hot))
-    lanes = F.coalesce("_lanes", F.lit(1))
-
-    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
-        counted = side.withColumn("_key", F.xxhash64(*keys)).join(lane_counts, "_key", "left")
-        return counted.select(*side.columns, lane.alias("_lane"))
-
+    lane_counts = rows.sparkSession.createDataFrame(hot)
     # The source partition spreads even exact copies, and is the same when a lost task is rerun.
-    dealt = with_lane(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), lanes))
-    copies = with_lane(table, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    dealt = with_lane(rows, keys, lane_counts, F.hash(F.spark_partition_id(), "*"))
+    copies = with_lane(table, keys, lane_counts, None)
     return _join(dealt, copies.hint("merge"), [*keys, "_lane"], how).drop("_lane")
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-
-
-def _measured_bytes(table: DataFrame) -> int:
-    content = F.concat_ws("", *(F.col(name).cast("string") for name in table.columns))
-    row_bytes = F.octet_length(content) + _BYTES_PER_FIELD * len(table.columns)
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
-
-
-def _hot_keys(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hot_keys(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hashes of the hottest keys, and their numbers of lanes.
 
     There are no more of them than tasks, as no further key can hold more than one task's share.
@@ -126,6 +110,26 @@ def _hot_keys(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
     return hot.orderBy(F.desc("count")).limit(tasks).select("_key", lanes.alias("_lanes"))
 
 
+def with_lane(
+    rows: DataFrame, keys: Sequence[str], hot: DataFrame, lot: Column | None
+) -> DataFrame:
+    """Add ``_lane``: the one of its key's that a row's ``lot`` picks, or without a lot, each."""
+    lanes = F.coalesce("_lanes", F.lit(1))
+    lane = F.explode(F.sequence(F.lit(0), lanes - 1)) if lot is None else F.pmod(lot, lanes)
+    counted = rows.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
+    return counted.withColumn("_lane", lane).drop("_key", "_lanes")
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
+def _measured_bytes(table: DataFrame) -> int:
+    content = F.concat_ws("", *(F.col(name).cast("string") for name in table.columns))
+    row_bytes = F.octet_length(content) + _BYTES_PER_FIELD * len(table.columns)
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be broadcast or salted on its right side")

@@ -13,17 +13,22 @@ from rollbook.functions.dates import (
 )
 from rollbook.functions.fields import folded
 from rollbook.operators.copies import thin_copies
+from rollbook.operators.joins import hot_keys, skew_sample, with_lane
 from rollbook.operators.profiles import accepted_profiles
 from rollbook.plans.privacy.erasure import erasure_requests
-from rollbook.schemas import MESSAGE_KEY, PRIVACY_REQUEST
+from rollbook.schemas import MESSAGE, MESSAGE_KEY, PRIVACY_REQUEST
 from rollbook.settings import SAMPLE_SETTINGS, Settings
-from rollbook.sources.tables import output_folder, stream_parquet, table_path
+from rollbook.sources.tables import (
+    is_written, output_folder, read_table, stream_parquet, table_path, write_table
+)
 from rollbook.sources.topics import archived_topic
 from rollbook.streaming.runner import StreamJob, publish_rows
 
 # With periods this many times as long as the watch, few requests have to be held for two periods.
 _WATCHES_PER_PERIOD = 4
 
+_PERSON = ["profile_id"]
+
 
 def erasure_alerts_job(
     messages: DataFrame,
@@ -31,39 +36,37 @@ def erasure_alerts_job(
     folder: str,
     settings: Settings,
     watch_hours: int = 168,
-    lanes: int = 16,
+    backlog: DataFrame | None = None,
 ) -> StreamJob:
     """Append one alert per erasure request and accepted message of that person in the hours after.
 
     Either side may arrive first, so both are held in state. The join key is the id, a period of
-    time and a lane: a request meets only the messages near it, and a flooding id is shared by
-    ``lanes`` tasks, each of which holds a copy of the request. Neither ``watch_hours`` nor
-    ``lanes`` may change while the checkpoint is kept.
+    time and a lane, so that a request meets only the messages near it. ``watch_hours`` may not
+    change while the checkpoint is kept.
+
+    Args:
+        backlog: Earlier messages. The ids that flood them get up to one lane for each task, and
+            only their requests are copied. This is decided when the view first starts, and saved.
     """
+    hot = _saved_lanes(messages.sparkSession, backlog, folder, settings)
     watch_micros = watch_hours * SECONDS_PER_HOUR * MICROS_PER_SECOND
     period = watch_hours * SECONDS_PER_HOUR * _WATCHES_PER_PERIOD
 
     sightings = accepted_profiles(messages, settings, []).select(
         folded("id").alias("profile_id"), *MESSAGE_KEY, "msg_time"
     )
-    sightings = (
-        thin_copies(sightings, MESSAGE_KEY)
-        .withColumn("period", period_number("msg_time", period))
-        .withColumn("lane", F.pmod(F.hash(*MESSAGE_KEY), F.lit(lanes)))
-    )
+    sightings = with_lane(thin_copies(sightings, MESSAGE_KEY), _PERSON, hot, F.hash(*MESSAGE_KEY))
+    sightings = sightings.withColumn("period", period_number("msg_time", period))
 
     watch_end = F.timestamp_micros(F.unix_micros("requested_at") + watch_micros)
     periods = F.sequence(period_number("requested_at", period), period_number(watch_end, period))
-    watches = (
-        thin_copies(erasure_requests(requests), ["request_id"])
-        .withColumn("period", F.explode(periods))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    )
+    watches = with_lane(thin_copies(erasure_requests(requests), ["request_id"]), _PERSON, hot, None)
+    watches = watches.withColumn("period", F.explode(periods))
 
     delay = micros_between("requested_at", "msg_time")
     delay_seconds = F.floor(delay / MICROS_PER_SECOND).alias("delay_seconds")
     alerts = (
-        sightings.join(watches, ["profile_id", "period", "lane"])
+        sightings.join(watches, ["profile_id", "period", "_lane"])
         .where(delay.between(0, watch_micros))
         .select("request_id", *MESSAGE_KEY, "profile_id", delay_seconds)
         .dropDuplicates(["request_id", *MESSAGE_KEY])
@@ -80,10 +83,24 @@ def stream_messages_after_erasure(
     """Follow the topic and the privacy requests, and alert on a return within a week of erasure.
 
     Streams ``profile_messages`` and ``privacy_requests``, keeps its state in ``checkpoint`` and
-    appends to ``erasure_alerts``. Returns one row per request and accepted message, with the
-    ``delay_seconds`` between them. Ids match whatever their case or outer spaces.
+    ``lanes``, and appends to ``erasure_alerts``. Returns one row per request and accepted message,
+    with the ``delay_seconds`` between them. Ids match whatever their case or outer spaces.
     """
-    messages = archived_topic(data_dir).stream(spark)
+    topic = archived_topic(data_dir)
     requests = stream_parquet(spark, table_path(data_dir, "privacy_requests"), PRIVACY_REQUEST)
     folder = output_folder(spark, data_dir, output_dir)
-    return erasure_alerts_job(messages, requests, folder, settings).catch_up()
+    job = erasure_alerts_job(
+        topic.stream(spark), requests, folder, settings, backlog=topic.read(spark)
+    )
+    return job.catch_up()
+
+
+def _saved_lanes(
+    spark: SparkSession, backlog: DataFrame | None, folder: str, settings: Settings
+) -> DataFrame:
+    """The hot ids' lanes. The state is keyed by them, so they must outlast a restart."""
+    if not is_written(spark, folder, "lanes"):
+        sample = spark.createDataFrame([], MESSAGE) if backlog is None else skew_sample(backlog)
+        senders = accepted_profiles(sample, settings, []).select(folded("id").alias("profile_id"))
+        write_table(hot_keys(senders, _PERSON), folder, "lanes")
+    return read_table(spark, folder, "lanes")

@@ -5,16 +5,16 @@ Each ``*_job`` takes a stream of messages and a folder for its state and its pub
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from rollbook.operators.aggregates import age_summary, count_by, value_counts, with_share
 from rollbook.operators.profiles import accepted_profiles
 from rollbook.settings import SAMPLE_SETTINGS, Settings
-from rollbook.sources.scratch import cached
 from rollbook.sources.tables import output_folder
 from rollbook.sources.topics import archived_topic
-from rollbook.streaming.runner import StreamJob, checkpointed, publish_report, report_store
+from rollbook.streaming.runner import StreamJob, publish_changes, publish_report
 
 
 def nationality_gender_job(messages: DataFrame, folder: str, settings: Settings) -> StreamJob:
@@ -32,19 +32,11 @@ def average_age_job(messages: DataFrame, folder: str, settings: Settings) -> Str
 def domain_shares_job(messages: DataFrame, folder: str, settings: Settings) -> StreamJob:
     """Count accepted messages by email domain.
 
-    Any message moves every share, so all of them are written again after each batch.
+    Any message moves every share, so only changed counts are published, and divided on reading.
     """
-    spark = messages.sparkSession
     counts = value_counts(accepted_profiles(messages, settings, ["email_domaine"]), "email_domaine")
-    schema = StructType([*counts.schema, StructField("share", DoubleType())])
-    report = report_store(spark, folder, schema)
-
-    def publish(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            report.write(with_share(batch), str(number))
-
-    writer = checkpointed(counts, folder, "complete").foreachBatch(publish)
-    return StreamJob(spark, writer, lambda: report.read(spark))
+    job = publish_changes(counts, ["email_domaine"], folder)
+    return replace(job, result=lambda: with_share(job.result()))
 
 
 def live_nationality_gender_counts(
@@ -87,7 +79,7 @@ def live_email_domain_shares(
 ) -> DataFrame:
     """Follow the topic and keep the count and share of every email domain.
 
-    Streams ``profile_messages``, keeps its state in ``checkpoint`` and publishes to ``report``. A
+    Streams ``profile_messages``, keeps its state in ``checkpoint`` and publishes to ``changes``. A
     ``share`` is of the accepted messages that have a domain.
     """
     folder = output_folder(spark, data_dir, output_dir)

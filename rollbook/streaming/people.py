@@ -14,6 +14,7 @@ from rollbook.operators.profiles import accepted_profiles
 from rollbook.schemas import VERSION_ORDER
 from rollbook.settings import SAMPLE_SETTINGS, Settings
 from rollbook.sources import files
+from rollbook.sources.buckets import bucketed_once
 from rollbook.sources.scratch import cached
 from rollbook.sources.tables import output_folder, read_table
 from rollbook.sources.topics import archived_topic
@@ -24,11 +25,14 @@ from rollbook.streaming.runner import (
     is_new_group,
     publish_changes,
     report_store,
-    with_batch_time,
+    with_batch_number,
 )
 
 _TRAITS = ("nationality", "gender", "age")
 
+# A batch with at most so many ids reads only the buckets and pages that could hold them.
+_FEW_IDS = 1000
+
 
 def people_counts_job(messages: DataFrame, folder: str, settings: Settings) -> StreamJob:
     """Count each id once, under the nationality and gender of its newest accepted message.
@@ -65,7 +69,8 @@ def new_profiles_job(
 ) -> StreamJob:
     """List the accepted ids that a fixed profile table lacks, as each first appeared.
 
-    Messages become one row per id before they meet the table, so a busy id is looked up once.
+    Messages become one row per id before they meet the table, so a busy id is looked up once. The
+    table's ids are written into buckets once, so that no batch shuffles them.
     """
     spark = messages.sparkSession
     earliest = F.min_by(F.struct("nationality", "age"), F.struct(*VERSION_ORDER))
@@ -83,9 +88,11 @@ def new_profiles_job(
     log = ChangeLog(spark, files.child(folder, "changes"), sightings.schema, keep_last(["id"]))
 
     def publish(batch: DataFrame, number: int) -> None:
+        known = bucketed_once(profiles.select("id"), files.child(folder, "known_ids"))
         with cached(batch):
-            known = narrowed(profiles.select("id"), batch.select("id"))
-            log.write(batch.join(known, "id", "left_anti"), number)
+            ids = [row.id for row in batch.select("id").take(_FEW_IDS + 1)]
+            known = known.where(F.col("id").isin(ids)) if len(ids) <= _FEW_IDS else known
+            log.write(batch.join(known.hint("merge"), "id", "left_anti"), number)
 
     writer = checkpointed(sightings, folder, "update").foreachBatch(publish)
     return StreamJob(spark, writer, log.read)
@@ -138,8 +145,8 @@ def stream_new_profiles(
     """Follow the topic and list the people whom the profile table does not know.
 
     Streams ``profile_messages`` against ``stored_profiles``, keeps its state in ``checkpoint`` and
-    publishes to ``changes``. Returns one row per new id: when and how often it was seen, and the
-    nationality and age in its earliest message.
+    ``known_ids``, and publishes to ``changes``. Returns one row per new id: when and how often it
+    was seen, and the nationality and age in its earliest message.
     """
     messages = archived_topic(data_dir).stream(spark)
     stored = read_table(spark, data_dir, "stored_profiles")
@@ -167,11 +174,11 @@ def _standings(versions: DataFrame) -> DataFrame:
     """Each id's newest ``traits``, those that it first came with, and whether any differed."""
     traits = F.struct(*_TRAITS)
     return (
-        with_batch_time(versions)
+        with_batch_number(versions)
         .groupBy("id")
         .agg(
             F.max_by(traits, F.struct(*VERSION_ORDER)).alias("traits"),
-            F.min_by(traits, "batch_time").alias("first_traits"),
+            F.min_by(traits, "batch_number").alias("first_traits"),
             (F.min(traits) != F.max(traits)).alias("has_varied"),
             is_new_group().alias("is_new"),
         )

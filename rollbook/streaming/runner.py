@@ -6,10 +6,12 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from rollbook.sources import files
 from rollbook.sources.stores import ReportFolder
@@ -61,14 +63,24 @@ def batch_name(batch: DataFrame, number: int) -> str:
     return f"{stream_id}-{number}"
 
 
-def with_batch_time(rows: DataFrame) -> DataFrame:
-    """Add ``batch_time``, which is the same for all rows of a batch and for a retry of it."""
-    return rows.withColumn("batch_time", F.current_timestamp())
+def with_batch_number(rows: DataFrame) -> DataFrame:
+    """Add ``batch_number``, which rises from batch to batch and is the same for a retry.
+
+    Only tasks are told the number. The batch's time, which SQL offers, can go back with the clock.
+    """
+
+    @F.arrow_udf(LongType())
+    def current_batch(anything: pa.Array) -> pa.Array:
+        return pa.repeat(
+            int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(anything)
+        )
+
+    return rows.withColumn("batch_number", current_batch(F.lit(True)))
 
 
 def is_new_group() -> Column:
-    """An aggregate over ``with_batch_time``: whether only the current batch has seen the group."""
-    return F.min("batch_time") == F.max("batch_time")
+    """An aggregate over ``with_batch_number``: whether only this batch has seen the group."""
+    return F.min("batch_number") == F.max("batch_number")
 
 
 def publish_report(aggregate: DataFrame, folder: str) -> StreamJob:

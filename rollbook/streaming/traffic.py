@@ -17,7 +17,7 @@ from rollbook.streaming.runner import (
     checkpointed,
     is_new_group,
     publish_changes,
-    with_batch_time,
+    with_batch_number,
 )
 
 _HOUR_KEYS = ["hour_start", "nationality"]
@@ -31,7 +31,7 @@ def hourly_arrivals_job(messages: DataFrame, folder: str, settings: Settings) ->
     batch publishes its hours' running message counts and their numbers of new people.
     """
     spark = messages.sparkSession
-    arrivals = with_batch_time(accepted_profiles(messages, settings, ["nationality"]))
+    arrivals = with_batch_number(accepted_profiles(messages, settings, ["nationality"]))
     person_keys = [*_HOUR_KEYS, "id"]
     tallies = (
         arrivals.withColumn("hour_start", utc_hour("msg_time"))

@@ -7,12 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.settings import SAMPLE_SETTINGS
+from rollbook.sources.buckets import bucketed_once
 from rollbook.sources.topics import archived_topic
 from rollbook.streaming.changes import ChangeLog, add_up, keep_last
+from rollbook.streaming.erasure_alerts import stream_messages_after_erasure
 from rollbook.streaming.ingest import ingest_analytics_stream
+from rollbook.streaming.live_reports import live_email_domain_shares
 from rollbook.streaming.people import people_counts_job
-from tests.support.results import tuples
-from tests.support.rows import add_file, at, envelope, message, profile
+from rollbook.streaming.runner import publish_rows, with_batch_number
+from tests.support.results import plan_of, tuples
+from tests.support.rows import add_file, at, envelope, message, profile, read_rows, uuid
 
 
 @pytest.mark.parametrize(
@@ -64,3 +68,50 @@ def test_file_that_is_copied_in_with_an_old_date_is_not_skipped(spark, tmp_path)
         if offset:
             os.utime(max(table.iterdir()), (at().timestamp(),) * 2)
         assert ingest_analytics_stream(spark, tmp_path, tmp_path / "output").count() == offset + 1
+
+
+def test_small_batch_writes_only_the_domains_that_it_changes(spark, tmp_path):
+    for numbers in (range(49), [0]):
+        add_file(
+            tmp_path,
+            "profile_messages",
+            [message(envelope(profile(email=f"a@{n}")), n) for n in numbers],
+        )
+        shares = live_email_domain_shares(spark, str(tmp_path), str(tmp_path / "view"))
+    assert len(read_rows(tmp_path / "view/changes/batch=1")) == 1
+    assert tuples(shares)[:2] == [("0", 2, 0.04), ("1", 1, 0.02)]
+
+
+def test_batches_are_numbered_across_restarts_without_a_clock(spark, tmp_path):
+    for offset in range(2):
+        add_file(tmp_path, "profile_messages", [message(None, offset)])
+        numbered = with_batch_number(archived_topic(tmp_path).stream(spark))
+        rows = publish_rows(numbered, str(tmp_path / "view"), "rows").catch_up()
+    assert tuples(rows, "msg_offset", "batch_number") == [(0, 0), (1, 1)]
+
+
+def test_bucketed_keys_are_written_once_and_never_shuffled(cluster, tmp_path):
+    bucketed_once(cluster.range(5), str(tmp_path))
+    for table in cluster.catalog.listTables(pattern="rollbook_keys_*"):
+        cluster.sql(f"DROP TABLE {table.name}")
+    unknown = cluster.range(7).join(bucketed_once(cluster.range(0), str(tmp_path)), "id", "anti")
+    assert plan_of(unknown).count(") Exchange") == 1 and tuples(unknown) == [(5,), (6,)]
+
+
+def test_only_a_flooding_id_gets_lanes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rollbook.operators.joins._SAMPLE_FRACTION", 1.0)
+    add_file(
+        tmp_path, "profile_messages", [message(envelope(profile(min(n, 1))), n) for n in range(350)]
+    )
+    add_file(
+        tmp_path,
+        "privacy_requests",
+        [
+            {"request_id": n, "profile_id": uuid(n), "kind": "erase", "requested_at": at()}
+            for n in (0, 1)
+        ],
+    )
+    assert stream_messages_after_erasure(
+        spark, str(tmp_path), str(tmp_path / "view")
+    ).count() == 350
+    assert [row["_lanes"] for row in read_rows(tmp_path / "view/lanes.parquet")] == [4]
