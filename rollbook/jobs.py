@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from rollbook.plans.estimates import prefilter, sampling, sketches
-from rollbook.plans.identity import clusters, history, spelling
-from rollbook.plans.ingest import backfill, dumps, envelopes, producer, upserts
+from rollbook.plans.identity import clusters, history, merging, spelling
+from rollbook.plans.ingest import backfill, dumps, envelopes, inferred, legacy, producer, upserts
 from rollbook.plans.models import anomalies, duplicates, nationality, segments, volume
 from rollbook.plans.privacy import (
     access,
@@ -57,6 +57,8 @@ JOBS = {
         backfill.backfill_clean_profiles,
         dumps.infer_collection_schema,
         dumps.load_collection_dump,
+        inferred.snapshot_inferred_collection,
+        legacy.upgrade_legacy_messages,
         envelopes.decode_topic_schemaless,
         envelopes.parse_all_envelope_profiles,
         envelopes.flatten_api_profiles,
@@ -104,6 +106,7 @@ JOBS = {
         minimisation.redact_topic_to_allow_list,
         clusters.identity_clusters,
         history.profile_version_history,
+        merging.merge_confirmed_duplicates,
         spelling.similar_name_pairs,
         spelling.domain_typo_roots,
         prefilter.known_id_prefilter,

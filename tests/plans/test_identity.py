@@ -3,7 +3,7 @@
 from collections import Counter
 from itertools import combinations
 
-from rollbook.plans.identity import history, spelling
+from rollbook.plans.identity import history, merging, spelling
 from tests.support import by_hand
 from tests.support.results import assert_same_rows, bag, defined_result
 from tests.support.rows import frame, uuid
@@ -63,3 +63,12 @@ def test_history_does_not_depend_on_where_slices_end(cluster, odd_dir, tmp_path)
     cluster.conf.set("spark.sql.shuffle.partitions", "31")
     job = history.profile_version_history
     assert_same_rows(job(cluster, odd_dir, tmp_path), defined_result(job, odd_dir))
+
+
+@runs_of(merging.merge_confirmed_duplicates)
+def test_every_stored_id_survives_or_points_to_a_survivor(run):
+    table, retired = run.written("stored_profiles.parquet"), run.written("retired_ids.parquet")
+    assert bag(table, "id") + bag(retired, "retired_id") == bag(run.given("stored_profiles"), "id")
+    assert bag(table, "id") + bag(retired, "surviving_id") == {
+        (row["id"],): row["accounts"] for row in run.rows
+    }

@@ -3,14 +3,17 @@
 import json
 from datetime import date
 
-from rollbook.plans.ingest import backfill, dumps, envelopes, producer, upserts
+import pytest
+
+from rollbook.plans.ingest import backfill, dumps, envelopes, inferred, legacy, producer, upserts
 from rollbook.schemas import MESSAGE_KEY, PROFILE_COLUMNS
 from rollbook.settings import SAMPLE_SETTINGS
-from rollbook.sources.stores import profile_folder
+from rollbook.sources.stores import document_folder
 from rollbook.sources.topics import FolderTopic
 from tests.support import by_hand
+from tests.support.expected import dumped
 from tests.support.results import assert_protected, assert_same_rows, bag, tuples
-from tests.support.rows import at, envelope, frame, message, profile, uuid
+from tests.support.rows import DEEP, at, envelope, frame, message, profile, uuid
 from tests.support.runs import run_job, runs_of
 
 JSON_KINDS = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
@@ -79,8 +82,9 @@ def test_backfill_of_a_range_leaves_other_days_alone(spark, tmp_path):
 
 
 @runs_of(upserts.upsert_into_stored_profiles, on=["odd"])
-def test_upsert_hashes_new_rows_and_keeps_the_others_whole(spark, run):
-    table = profile_folder(run.output_dir / "profiles").read(spark).toArrow().to_pylist()
+def test_upsert_hashes_new_rows_and_keeps_the_others_whole(run):
+    table = run.written("stored_profiles.parquet")
+    assert tuple(table[0]) == PROFILE_COLUMNS and bag(table, "id") == bag(run.rows, "id")
     newest = {row["id"]: row for row in by_hand.accepted(run.given("profile_messages"))}
     assert_protected([row for row in table if row["id"] in newest], newest.values(), "id")
     untouched = [row for row in run.given("stored_profiles") if row["id"] not in newest]
@@ -114,3 +118,122 @@ def test_unusable_lines_are_set_aside(run):
 
     unusable = [line for line in run.given("collection_dump") if not is_usable(line)]
     assert bag(run.written("unusable_lines.parquet")) == bag(unusable)
+
+
+@runs_of(upserts.upsert_into_stored_profiles, upserts.uuid_checked_upsert, on=["odd"])
+def test_rerun_of_an_upsert_writes_no_profile_and_no_new_hash(spark, run):
+    (table,) = run.output_dir.glob("*profiles*")
+    before = bag(run.written(table.name)), sorted(table.rglob("*"))
+    run_job(spark, run.job, run.data_dir, run.output_dir)
+    assert (bag(run.written(table.name)), sorted(table.rglob("*"))) == before
+
+
+def test_later_upsert_takes_only_what_is_newer(spark, tmp_path):
+    def merge(*sent):
+        messages = [
+            message(envelope(profile(n, nat=nat)), n, at(minute)) for n, nat, minute in sent
+        ]
+        given = frame(spark, "stored_profiles", [{"id": uuid(9)}]), frame(
+            spark, "profile_messages", messages
+        )
+        return tuples(
+            upserts.merge_messages(*given, str(tmp_path), SAMPLE_SETTINGS)[0],
+            "id",
+            "nationality",
+            "phone",
+        )
+
+    first, second = merge((1, "a", 5), (2, "a", 5)), merge((1, "late", 4), (2, "b", 6), (3, "b", 0))
+    assert [row[1] for row in second] == ["a", "b", "b", None] and second[0] == first[0]
+
+
+def test_repeated_keys_count_once_and_drop_no_document(spark):
+    texts = [
+        '{"a": 1, "a": null}',
+        '{"a": 2, "_id": {"$oid": "x", "$oid": "y"}}',
+        f'{{"a": 3, "_id": {DEEP}}}',
+    ]
+    lines = frame(
+        spark, "collection_dump", [{"line_id": n, "doc_json": text} for n, text in enumerate(texts)]
+    )
+    assert tuples(dumps.infer_fields(lines)) == [("_id", 2, 2, "mixed"), ("a", 3, 2, "integer")]
+    assert tuples(dumps.type_lines(lines), "object_id") == [(None,), (None,), ("y",)]
+
+
+@runs_of(inferred.snapshot_inferred_collection)
+def test_snapshot_holds_every_value_under_its_inferred_type(run):
+    def column_type(values):
+        kinds = {
+            float if type(value) is int and not -(2**63) <= value < 2**63 else type(value)
+            for value in values
+        }
+        choices = {"integer": {int}, "double": {int, float}, "string": {str}, "boolean": {bool}}
+        return next((name for name, allowed in choices.items() if kinds <= allowed), "json")
+
+    documents = dumped(run.given)
+    cells = {
+        (n, field): value
+        for n, held in documents.items()
+        for field, value in held.items()
+        if value is not None
+    }
+    assert bag(run.rows, "line_id", "field") == dict.fromkeys(cells, 1)
+    for field, rows in by_hand.grouped(run.rows, "field").items():
+        values = [cells[row["line_id"], field] for row in rows]
+        kind = column_type(values)
+        assert all(
+            row["column_type"] == kind and list(row.values()).count(None) == 4 for row in rows
+        )
+        found = [row[f"{kind}_value"] for row in rows]
+        assert (list(map(json.loads, found)) if kind == "json" else pytest.approx(found)) == values
+    assert len(run.written("collection_snapshot.parquet")) == len(documents)
+
+
+def test_snapshot_of_a_live_collection_needs_no_list_of_columns(spark, tmp_path):
+    (tmp_path / "documents.json").write_text('{"age": 30, "plan": "free"}\n{"age": 31.5}\n')
+    cells = inferred.snapshot_inferred_collection(
+        spark, "unused", collection=f"{tmp_path}?format=json"
+    )
+    assert tuples(cells, "field", "column_type") == [("age", "double")] * 2 + [("plan", "string")]
+    with pytest.raises(ValueError, match="more than 1 different keys"):
+        inferred.typed_table(document_folder(tmp_path, "json").dump(spark), most_columns=1)
+
+
+@runs_of(legacy.upgrade_legacy_messages)
+def test_older_messages_go_to_their_only_possible_owner(run):
+    sent = {
+        (row["msg_partition"], row["msg_offset"]): by_hand.first(by_hand.parse(row["msg_value"]))
+        for row in run.given("profile_messages")
+    }
+    accounts = by_hand.grouped(
+        [*run.given("stored_profiles"), *map(by_hand.flat, sent.values())], "username"
+    )
+    older = {
+        key: old
+        for key, old in sent.items()
+        if isinstance(by_hand.dig(old, "username"), str) and by_hand.dig(old, "login.uuid") is None
+    }
+    assert bag(run.rows, *MESSAGE_KEY) == dict.fromkeys(older, 1)
+    for row in run.rows:
+        old = older[row["msg_partition"], row["msg_offset"]]
+        born = by_hand.day(by_hand.leaf(old, "dob.date"))
+        ids = {
+            one["id"]
+            for one in accounts.get(old["username"], ())
+            if one["id"] and born and by_hand.day(one["birthday"]) == born
+        }
+        assert (row["candidates"], row["status"]) == (
+            len(ids), ["unmatched", "upgraded", "ambiguous"][min(len(ids), 2)]
+        )
+        if len(ids) != 1:
+            assert row["id"] is row["payload"] is None
+            continue
+        (new,) = json.loads(row["payload"])["results"]
+        assert new["login"] == {"uuid": min(ids), "username": old["username"]} and row["id"] in ids
+        assert by_hand.dig(new, "location.street.name") == by_hand.dig(old, "address.street")
+        assert by_hand.dig(new, "dob.age") == by_hand.dig(old, "dob.age") and "password" not in new
+    topic, quarantine = run.written("profile_messages.parquet"), run.written("quarantine.parquet")
+    assert bag(topic + quarantine, *MESSAGE_KEY) == bag(run.rows, *MESSAGE_KEY)
+    assert sorted(row["msg_value"].decode() for row in topic) == sorted(
+        filter(None, (row["payload"] for row in run.rows))
+    )

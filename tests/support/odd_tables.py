@@ -42,6 +42,19 @@ _ODD_SHAPES = [
     {"location__postcode": 1950, "phone": 5550100},
     {"name": "Zoé Marlow"},
     {"location": ["Sion"]},
+    *(
+        {"login": ABSENT, "username": name, "password": "made-up-secret"}
+        for name in ("zoe0", "nobody", 7)
+    ),
+    {"login": ABSENT, "username": "zoe100", "address": {"street": "Quai Neuf", "postcode": "0123"}},
+    {
+        "login": ABSENT,
+        "username": "zoe100",
+        "email": None,
+        "dob": None,
+        "password": "made-up-secret",
+    },
+    {"login": {"password": "made-up-secret"}, "email": " "},
     {"login": ABSENT, "password": "made-up-secret"},
     {"login__password": ABSENT, "tags": ["a", None, [1.5], {}], "": {"a.b": False}},
     {"id__value": "ZZ-1", "location__coordinates__latitude": "1.50", "login__md5": "00"},
@@ -132,6 +145,9 @@ def _versions() -> list[dict]:
         (at(1), profile(201, consent=no)),
         (at(1), profile(202, consent=no, nat="NO")),
         (at(2), profile(202, consent=yes, nat=None)),
+        (at(1), profile(203, consent=yes)),
+        (at(2), profile(203, consent=no, dob=None)),
+        (at(1), profile(603, consent=yes)),
     ]
     return [
         message(envelope(version), 2**14 - 4 + number, time, 3 - number % 2)
@@ -204,6 +220,9 @@ def _documents() -> list[dict]:
     ]
     rows += [{}, {"gender": "other", "nationality": "😀", "age": -21}, *[rows[7]] * 90]
     rows += [{"gender": "other", "nationality": "Ａ"}, *_stored_profiles()]
+    rows += [
+        row | {"email_domaine": "earlier.example"} for row in rows if row.get("id") == uuid(BUSY)
+    ]
     cutoff = 1_643_587_200
     keys = ["", "no-time", "61f7260", f"{cutoff - 1:08x}", f"{cutoff:08X}", "ffffffff"]
     keys += [f"{cutoff + (n - 100) * 50_000:08x}{n:016x}" for n in range(len(rows))]
@@ -222,6 +241,7 @@ def _dump() -> list[dict]:
         line("twice", nationality="CH", weight=1, count=1, nothing=None, tags=[], checked=True),
         line("twice", gender=None, weight=1.5, count=10**30, digits="12", note="long " * 2000),
         '{"_id": {"$oid": "exponent"}, "age": 4e1, "power": 1e2}',
+        '{"Age": 1, "line_id": "x", "": true, "a.b `c`": "[quoted]", "tags": "[x]"}',
     ]
     return [{"line_id": number, "doc_json": text} for number, text in enumerate(lines)]
 
@@ -231,6 +251,11 @@ def _pairs() -> list[dict]:
     unlike = [(uuid(40 + number), uuid(27), False) for number in range(10)]
     waiting = [(uuid(1), uuid(24), None), (uuid(24), uuid(1), None), (uuid(702), uuid(20), None)]
     pairs = [*alike, *unlike, *waiting, waiting[0], (uuid(1), "no longer stored", None)]
+    chained = [(702, 600, True), (600, 701, True), (20, 21, True), (21, 22, True), (22, 20, False)]
+    pairs += [
+        (uuid(a), uuid(b), same)
+        for a, b, same in [*chained, (23, 23, True), (24, 999, True), (25, 999, True)]
+    ]
     return [
         {"pair_id": number, "id_a": id_a, "id_b": id_b, "same_person": same}
         for number, (id_a, id_b, same) in enumerate(pairs)
