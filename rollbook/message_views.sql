@@ -1,5 +1,5 @@
 -- The topic as the job definitions see it, with ages as of the date in SAMPLE_SETTINGS.
-WITH documents AS (
+WITH decoded_messages AS (
     SELECT *, try(decode(msg_value)) AS text, CASE WHEN json_valid(text) THEN text END AS document
     FROM profile_messages
 ),
@@ -8,7 +8,7 @@ elements AS (
         msg_partition, msg_offset, msg_time,
         CAST(unnest(range(len(json_extract(document, '$.results[*]')))) AS INT) AS position,
         unnest(json_extract(document, '$.results[*]')) AS profile
-    FROM documents
+    FROM decoded_messages
 ),
 -- Every object in the results of every row.
 profiles AS (

@@ -1,9 +1,9 @@
 WITH judged AS (
-    SELECT CAST(make_timestamp(epoch_us(documents.msg_time)) AS DATE) AS day,
+    SELECT CAST(make_timestamp(epoch_us(decoded_messages.msg_time)) AS DATE) AS day,
            msg_value, profile, id,
            CASE WHEN id IS NOT NULL THEN age END AS age,
            CASE WHEN age >= 18 THEN id END AS person
-    FROM documents
+    FROM decoded_messages
     LEFT JOIN (SELECT DISTINCT * FROM profiles WHERE position = 0) USING (msg_partition, msg_offset)
 )
 SELECT day AS msg_date, count(*) AS messages,

@@ -47,13 +47,20 @@ def any_mode(request, spark):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+def tables_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
+def sample_dir(tables_root) -> Path:
+    return tables_root / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_dir(tables_root) -> Path:
+    return tables_root / "sf0.1"
 
 
 @pytest.fixture(scope="session")

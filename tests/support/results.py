@@ -84,10 +84,11 @@ def _columns(table: pa.Table) -> list[tuple[str, int]]:
 
 
 def _counted(table: pa.Table) -> Counter:
-    return Counter(tuple(map(_comparable, row.values())) for row in table.to_pylist())
+    return Counter(tuple(map(comparable, row.values())) for row in table.to_pylist())
 
 
-def _comparable(value: object) -> object:
+def comparable(value: object) -> object:
+    """A value that can be counted, with a fraction cut to the digits that must agree."""
     if isinstance(value, float):
         return f"{value:.{_SIGNIFICANT_DIGITS}g}"
     return tuple(value) if isinstance(value, list) else value

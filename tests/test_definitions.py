@@ -1,8 +1,8 @@
 """Every job whose result SQL can state returns just what its definition gives in DuckDB."""
 
+import inspect
 from pathlib import Path
 
-import rollbook
 from rollbook.definitions import definition_of
 from rollbook.jobs import JOBS
 from tests.support.results import assert_same_rows, defined_result
@@ -27,5 +27,6 @@ def test_description_names_all_that_a_job_writes(run):
 
 
 def test_every_definition_belongs_to_a_job():
-    found = {path.stem for path in Path(rollbook.__file__).parent.rglob("sql/*.sql")}
+    folders = {Path(inspect.getfile(job)).parent for job in JOBS.values()}
+    found = {path.stem for folder in folders for path in folder.glob("sql/*.sql")}
     assert found == {job.__name__ for job in DEFINED}
