@@ -19,9 +19,15 @@ import pandas as pd
 
 from rollbook.llm.batches import bounds_of, owners_of, places_in
 
-# Attention scores are held below this, so that their exponentials need no shifting.
+# Attention scores and class logits are held below this, so that their exponentials need no shifting.
 _HIGHEST_SCORE = 40.0
 
+# Scores are scaled down, or attention settles on one place before it has learnt where to look.
+_SCORE_SCALE = 1 / 64
+
+# How much of the earlier squared gradients each step of training remembers.
+_MEMORY = 0.95
+
 # So many tokens keep the arrays of one step in the processor's cache.
 _STEP_TOKENS = 4096
 
@@ -132,7 +138,7 @@ class AttentionModel:
         d_scores = d_weighted @ value.mT.copy()
         d_scores -= _row_sums(d_weighted * mixed)
         d_scores *= attention
-        d_outputs = (d_scores @ key, d_scores.mT @ query, attention.mT @ d_weighted)
+        d_outputs = (d_scores @ key * _SCORE_SCALE, d_scores.mT @ query * _SCORE_SCALE, attention.mT @ d_weighted)
         d_projections = []
         for d_output, projection in zip(d_outputs, projections):
             d_projections.append(x.T @ d_output.reshape(x.shape))
@@ -150,7 +156,7 @@ class AttentionModel:
         windows = tokens.take(inputs, axis=0) + positions
         x = windows.reshape(-1, self.shape.width)
         query, key, value = ((x @ projection).reshape(windows.shape) for projection in projections)
-        scores = query @ key.mT.copy()
+        scores = query @ np.multiply(key.mT, _SCORE_SCALE, order="C")
         attention = np.exp(np.minimum(scores, self._ceiling, out=scores), out=scores)
         totals = _row_sums(attention) + math.exp(-_HIGHEST_SCORE)
         mixed = attention @ value / totals
@@ -169,7 +175,7 @@ class AttentionModel:
 
 
 class Trainer:
-    """Trains a copy of a model by AdaGrad.
+    """Trains a copy of a model by RMSProp.
 
     Attributes:
         updates: How often each row of the weights has been changed.
@@ -187,10 +193,12 @@ class Trainer:
         """Take each token of some texts as a target once, in shuffled windows."""
         windows = cut_windows(ids, bounds, self.model.shape.context, overlap=0)
         order = self._random.permutation(len(windows.owners))
+        limit = _HIGHEST_SCORE / self.model.shape.width
         for batch in self.model.batches(Windows(*(part[order] for part in windows))):
             rows, gradient = self.model.gradient(batch)
-            squares = self._squares[rows] = self._squares.take(rows, axis=0) + gradient * gradient
-            self.model.weights[rows] -= self._rate * gradient / np.sqrt(squares)
+            squares = _MEMORY * self._squares.take(rows, axis=0) + gradient * gradient + 1e-6
+            moved = self.model.weights.take(rows, axis=0) - self._rate * gradient / np.sqrt(squares)
+            self.model.weights[rows], self._squares[rows] = moved.clip(-limit, limit), squares
             self.updates[rows] += 1
 
 

@@ -81,7 +81,7 @@ def train_attention(
 
     Args:
         rounds: The share of the documents that has been seen by the end of each round.
-        rate: AdaGrad's learning rate.
+        rate: The learning rate.
     """
     if list(rounds) != sorted(rounds) or rounds[-1] != 1:
         raise ValueError(f"the rounds must rise to 1, so that every document is seen: {rounds}")
