@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -63,23 +64,23 @@ def pack_pieces(
     """
     # The source partition spreads even exact copies. It is stored, so a rerun task sees the same.
     draw = F.xxhash64("doc_id", "piece", "length", F.spark_partition_id())
-    stored = materialize(pieces.drop("sequence_id", "offset").withColumn("sequence_id", draw))
+    rows = pieces.drop("sequence_id", "offset").select(draw.alias("draw"), F.struct("*").alias("row"))
+    stored = materialize(rows)
     shards = max(1, -(-stored.count() // shard_size))
-    carried = stored.drop("sequence_id").schema
-    result = StructType(list(carried)).add("sequence_id", "long").add("offset", "long")
+    result = StructType([stored.schema["row"]]).add("sequence_id", "long").add("offset", "long")
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
-        lengths = shard["length"].to_pylist()
+        held = shard.sort_by([(pc.field("row", name), "ascending") for name in ("doc_id", "piece")])
+        lengths = pc.struct_field(held["row"], "length").to_pylist()
         if not all(length and 0 < length <= capacity for length in lengths):
             raise ValueError(f"every length must be from 1 to {capacity}")
         bins, offsets = _places(lengths, pack(lengths, capacity, steps_per_piece * len(lengths)))
-        sequences = bins * shards + shard["sequence_id"][0].as_py()
-        placed = shard.drop_columns("sequence_id").append_column("sequence_id", [sequences])
-        return placed.append_column("offset", [offsets])
+        sequences = bins * shards + shard["shard"][0].as_py()
+        return pa.table({"row": held["row"], "sequence_id": sequences, "offset": offsets})
 
-    dealt = stored.withColumn("sequence_id", F.pmod("sequence_id", F.lit(shards)))
-    return dealt.groupBy("sequence_id").applyInArrow(pack_shard, result)
+    dealt = stored.select(F.pmod("draw", F.lit(shards)).alias("shard"), "row")
+    placed = dealt.groupBy("shard").applyInArrow(pack_shard, result)
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Grow a forest on labelled documents that pass the fixed rules, and calibrate its threshold.
 
-    With no such document labelled good, there is no forest. With none labelled junk, the threshold
+    Without two such documents labelled good, there is no forest. With none labelled junk, the threshold
     lies above every good one.
 
     Args:
@@ -90,7 +90,7 @@ def fit_quality_model(
     measured = materialize(measured.where(~F.col("failed")).select("doc_id", "point"))
     examples = lookup(measured, labels, ["doc_id"], "inner")
     junk, good = _bounded_samples(examples, most_examples, seed)
-    if not good:
+    if len(good) < 2:
         return QualityModel()
 
     random = np.random.default_rng(seed)
