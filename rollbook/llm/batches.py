@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 
@@ -49,9 +50,11 @@ def with_computed(
         parts = [_record_batch(compute(values[a:b]), schema) for a, b in _piece_bounds(values)]
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
-    # Behind a generator the function runs once, even if a later filter reads its results.
-    staged = rows.withColumn("_computed", F.array(computed(source))).drop(*added.names)
-    return staged.select("*", F.inline("_computed")).drop("_computed")
+    # Behind a generator the function runs once, even if a later filter reads its results. It has to
+    # be an outer one: for any other, Spark adds a filter of its own that calls the function again.
+    name = f"computed_{uuid.uuid4().hex}"
+    staged = rows.withColumn(name, computed(source)).drop(*added.names)
+    return staged.select("*", F.inline_outer(F.array(name))).drop(name)
 
 
 def flat_map(
