@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Callable, Iterable, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rollbook.llm.batches import cut_bytes, flat_bytes, with_computed
+from rollbook.llm.batches import cut_bytes, flat_bytes, framed, with_computed
 from rollbook.llm.words import split_words
 
 ID_TYPE = np.dtype("<u4")
 
-# About 70 MB in each Python worker.
-_MEMO_ENTRIES = 500_000
+# The letters of ASCII and Latin-1, the marks that often cling to words, and a text with each kind of
+# border between them.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = '.,;:!?)"#$%&*'
+_IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
+_PROBE = " It's\tthe  End,\n\n1\r2\x0b.\x0c. e.g., é.. " + "ab".join(_MARKS)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -31,7 +35,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def pack_ids(ids: Sequence[int]) -> bytes:
     """Ids in their binary form."""
-    return np.asarray(ids, ID_TYPE).tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def flat_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,15 +55,18 @@ def with_id_list(rows: DataFrame, packed: str = "ids") -> DataFrame:
 
 
 class Memo(dict):
-    """Results for the words met so far, of which there is a bounded number.
+    """Results for the words met so far, up to a capacity. An entry takes about 150 bytes.
 
-    When it is full, the newer half goes: frequent words are met early, so they stay.
+    When it is full, the newest quarter goes: frequent words are met early, so they stay.
     """
 
+    def __init__(self, capacity: int = 500_000) -> None:
+        self._capacity = capacity
+
     def recall(self, words: pa.Array, compute: Callable[[list], Iterable]) -> list:
         """The result for each of some distinct words. ``compute`` gets those that are new."""
-        if len(self) > _MEMO_ENTRIES:
-            for _ in range(len(self) - _MEMO_ENTRIES // 2):
+        if len(self) > self._capacity:
+            for _ in range(len(self) - self._capacity * 3 // 4):
                 self.popitem()
         keys = words.to_numpy(zero_copy_only=False).tolist()
         results = list(map(self.get, keys))
@@ -86,30 +93,52 @@ def encode_by_word(
 class JsonTokenizer:
     """A tokenizer of the ``tokenizers`` library, which adds no special tokens.
 
-    One that drops white space encodes a text as it does the text's words one after the other. It
-    is then asked only about words that it has not seen, which is several times faster.
+    Some tokenizers drop white space and take each run of letters on its own. Such a one is asked
+    only about words that it has not seen, and plain runs of letters go straight to its model. That
+    gives the same ids several times faster. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.size = self._tokenizer.get_vocab_size()
-        self._memo = Memo()
-        probe = " It's\ta  b,\n\n1\r2\x0b.\x0c. "
-        self._by_word = self._encode_whole(probe) == b"".join(self._encode_words(probe.split()))
+        self._memo = Memo(1_000_000)
+        self._packed = {number: pack_ids([number]) for number in self._tokenizer.get_vocab().values()}
+        self._spelling = {ord(letter): self._as_model_reads(letter) for letter in _PLAIN_LETTERS}
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, _PLAIN_LETTERS, *added])
+        self._by_word = self._encode_by_word(pa.array([probe]))[0].as_py() == self._encode_whole(probe)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of texts without nulls."""
         if self._by_word:
-            return encode_by_word(texts, self._memo, self._encode_words)
+            return self._encode_by_word(texts)
         return pa.array(map(self._encode_whole, texts.to_pylist()), pa.large_binary())
 
     def _encode_whole(self, text: str) -> bytes:
         return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        ids = pack_ids(encoded.ids)
-        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
+        tokenize, is_plain = self._tokenizer.model.tokenize, frozenset(_PLAIN_LETTERS).issuperset
+
+        def encode_word(word: str) -> bytes:
+            if not is_plain(word):
+                return self._encode_whole(word)
+            return b"".join([self._packed[token.id] for token in tokenize(word.translate(self._spelling))])
+
+        return encode_by_word(_detach_marks(texts), self._memo, lambda new: map(encode_word, new))
+
+    def _as_model_reads(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+
+def _detach_marks(texts: pa.Array) -> pa.Array:
+    """Put a space between a plain letter and a mark after it, which leaves far fewer distinct words."""
+    data, bounds = flat_bytes(framed(texts, before=b"  "))
+    marks = np.flatnonzero(_IS_MARK.take(data))
+    # In UTF-8, the accented letters are C3 and any second byte but those of the signs × and ÷.
+    last = data[marks - 1] | 0x20
+    places = marks[(last - ord("a") < 26) | (data[marks - 2] == 0xC3) & (last != 0xB7)]
+    return cut_bytes(np.insert(data, places, ord(" ")), bounds + np.searchsorted(places, bounds))
