@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -36,8 +36,7 @@ _KIND_BY_OPENING = {
 }
 
 # The second reading opens every string and key with the first of these signs, so that a value read
-# as text still shows whether it was a string. The second opens an object or list that is spelt in
-# hex.
+# as text still shows whether it was a string. The other opens an object or list spelt in hex.
 _WAS_STRING, _WAS_NESTED = "_", "#"
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+"'
@@ -130,10 +129,8 @@ def object_fields(text: Column) -> Column:
     def describe(entry: Column) -> Column:
         read = entry["value"]
         is_string, content = read.startswith(_WAS_STRING), F.substr(read, F.lit(2))
-        spelt = F.when(
-            read.startswith(_WAS_NESTED), F.unhex(content).cast("string")
-        ).otherwise(read)
-        json = F.regexp_replace(spelt, f'"{_WAS_STRING}({_STRING_BODY})', '"$1')
+        nested = F.when(read.startswith(_WAS_NESTED), F.unhex(content).cast("string"))
+        json = F.regexp_replace(nested.otherwise(read), f'"{_WAS_STRING}({_STRING_BODY})', '"$1')
         # A number beyond the range of doubles comes back as a quoted word.
         json = F.regexp_replace(json, r'\A"(-?)Infinity"\z', "$11e999")
         number = F.when(read.rlike(r"\A-?[0-9]+\z"), "integer").otherwise("double")
@@ -157,10 +154,9 @@ def object_fields(text: Column) -> Column:
 
 def is_json(text: Column) -> Column:
     """Whether a text is one whole JSON value: only that fits both after a key and into a list."""
-    after_key, in_list = (F.format_string(frame, text) for frame in ('{"a":%s}', '{"a":[%s]}'))
-    return (
-        text.isNotNull() & _whole_object(after_key).isNotNull() & _whole_object(in_list).isNotNull()
-    )
+    framed = (F.format_string(frame, text) for frame in ('{"a":%s}', '{"a":[%s]}'))
+    after_key, in_list = map(_whole_object, framed)
+    return text.isNotNull() & after_key.isNotNull() & in_list.isNotNull()
 
 
 def text_at(document: Column, path: str) -> Column:
@@ -203,14 +199,10 @@ def _signed_object(text: Column) -> Column:
     return _signed(_whole_object(text))
 
 
-def _signed_type(schema: StructType) -> StructType:
-    signed = StructType()
-    for field in schema:
-        kind = field.dataType
-        signed.add(
-            _WAS_STRING + field.name, _signed_type(kind) if isinstance(kind, StructType) else kind
-        )
-    return signed
+def _signed_type(kind: DataType) -> DataType:
+    if not isinstance(kind, StructType):
+        return kind
+    return StructType([StructField(_WAS_STRING + f.name, _signed_type(f.dataType)) for f in kind])
 
 
 def _unsigned(value: Column, kind: DataType) -> Column:
@@ -237,15 +229,12 @@ def _shallow(document: Column, depth: int) -> Column:
 
     def step(state: Column, token: Column) -> Column:
         change = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
-        level, end, written = (
-            state["level"] + change, state["end"] + F.length(token), state["written"]
-        )
+        level, end = state["level"] + change, state["end"] + F.length(token)
+        written, text = state["written"], state["text"]
         nested = F.hex(document.substr(written + 1, end - written))
         piece = F.when(state["level"] > depth, F.format_string(f'"{_WAS_NESTED}%s"', nested))
-        text = F.concat(state["text"], piece.otherwise(token))
-        return F.when(level > depth, place(level, end, written, state["text"])).otherwise(
-            place(level, end, end, text)
-        )
+        moved_on = place(level, end, end, F.concat(text, piece.otherwise(token)))
+        return F.when(level > depth, place(level, end, written, text)).otherwise(moved_on)
 
     def place(*values: object) -> Column:
         names = ("level", "end", "written", "text")
@@ -253,9 +242,8 @@ def _shallow(document: Column, depth: int) -> Column:
 
     tokens = F.regexp_extract_all(document, F.lit(_BRACKET_OR_OTHER), 0)
     may_be_deep = F.regexp_count(document, F.lit(r"[\[{]")) > _COPYABLE_DEPTH
-    return F.when(
-        may_be_deep, F.aggregate(tokens, place(0, 0, 0, ""), step)["text"]
-    ).otherwise(document)
+    folded = F.aggregate(tokens, place(0, 0, 0, ""), step)["text"]
+    return F.when(may_be_deep, folded).otherwise(document)
 
 
 def _opening(text: Column) -> Column:

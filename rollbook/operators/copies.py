@@ -33,9 +33,8 @@ def with_copy_number(rows: DataFrame) -> DataFrame:
     """Number equal rows from 0 in ``copy``. Whatever their order, the result is the same."""
     count, first = F.col("_count"), F.col("_first")
     counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_count"))
-    runs = counted.withColumn(
-        "_first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_RUN)))
-    )
+    firsts = F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_RUN))
+    runs = counted.withColumn("_first", F.explode(firsts))
     numbers = F.sequence(first, F.least(first + _COPIES_PER_RUN, count) - 1)
     return runs.repartition(*runs.columns).select(*rows.columns, F.explode(numbers).alias("copy"))
 

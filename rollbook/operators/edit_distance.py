@@ -49,9 +49,7 @@ def near_pairs(
         The ``within`` columns, the lesser text ``text_a``, ``text_b`` and their ``distance``.
     """
     if long_text < 2 * max_edits:
-        raise ValueError(
-            "long texts must have more than twice as many characters as there are edits"
-        )
+        raise ValueError("long_text must be at least twice max_edits")
     group = F.xxhash64(F.lit(0), *within).alias("group")
     texts = texts.select(*within, "text", F.col("text").alias("rest"), group)
     found = []
@@ -85,9 +83,8 @@ def _search_groups(
             members = lookup(probes, shared, ["signature"], "left_semi")
             members = members.select(*within, "text", "others", "signature").distinct()
             remainder = materialize(members.toDF(*within, "text", "rest", "group"))
-            pieces, probes = (
-                lookup(side, shared, ["signature"], "left_anti") for side in (pieces, probes)
-            )
+            pieces = lookup(pieces, shared, ["signature"], "left_anti")
+            probes = lookup(probes, shared, ["signature"], "left_anti")
     found = _close_pairs(pieces, probes, within, max_edits)
     return found.union(_close_pairs(variants, variants, within, max_edits)), remainder
 
@@ -99,9 +96,8 @@ def _crowds(texts: DataFrame, crowd_size: int) -> DataFrame:
     """
 
     def shared_start(text: Column) -> Column:
-        agreements = F.zip_with(
-            F.split(F.min(text), ""), F.split(F.max(text), ""), lambda a, b: a.eqNullSafe(b)
-        )
+        least, greatest = F.split(F.min(text), ""), F.split(F.max(text), "")
+        agreements = F.zip_with(least, greatest, lambda a, b: a.eqNullSafe(b))
         return (F.array_position(F.array_append(agreements, False), False) - 1).cast("int")
 
     rest, shortest = F.col("rest"), F.min(F.length("rest"))
@@ -109,10 +105,8 @@ def _crowds(texts: DataFrame, crowd_size: int) -> DataFrame:
     end = F.least(shared_start(F.reverse(rest)), shortest - start)
     longest = F.max(F.length(rest)) - start - end
     sizes = materialize(texts.groupBy("group").count().where(F.col("count") > crowd_size))
-    members = lookup(texts, sizes, ["group"], "left_semi")
-    return members.groupBy("group").agg(
-        start.alias("start"), end.alias("end"), longest.alias("longest")
-    )
+    groups = lookup(texts, sizes, ["group"], "left_semi").groupBy("group")
+    return groups.agg(start.alias("start"), end.alias("end"), longest.alias("longest"))
 
 
 def _close_pairs(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,9 +61,8 @@ def sent_between(messages: DataFrame, first: date | None, last: date | None) ->
 
 def with_envelope(messages: DataFrame, leaves: Iterable[str] = DECLARED_LEAVES) -> DataFrame:
     """Add the parsed message as ``envelope``, reading only the given leaves of each profile."""
-    envelope = parse_envelope(decode_payload(F.col("msg_value")), profile_type(leaves))
     # Filters cannot be pushed through a generator, so none of them gets a parse of its own.
-    return messages.withColumn("envelope", F.explode(F.array(envelope)))
+    return messages.withColumn("envelope", F.explode(F.array(_envelope(tuple(leaves)))))
 
 
 def first_profile(results: Column | str) -> Column:
@@ -146,6 +146,12 @@ def segment(rows: DataFrame, column: str, *values: str) -> DataFrame:
     return rows.where(F.col(column).isin(*values))
 
 
+@lru_cache
+def _envelope(leaves: tuple[str, ...]) -> Column:
+    """This expression takes hundreds of calls into the JVM to build, so it is built once."""
+    return parse_envelope(decode_payload(F.col("msg_value")), profile_type(leaves))
+
+
 def _leaves_of(columns: Iterable[str]) -> list[str]:
     return [leaf for name in columns for leaf in _SOURCE_LEAVES[name]]
 

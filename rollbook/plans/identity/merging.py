@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import parse_date
@@ -22,46 +22,21 @@ def merge_profiles(profiles: DataFrame, pairs: DataFrame) -> tuple[DataFrame, Da
     disputed and stays as it is. In any other, members rank by registration date, undated ones last,
     and then by id; each column takes its first value in that order that is not null.
     """
-    stored = materialize(
-        narrowed(profiles.select("id"), pairs.select(F.explode(F.array(*_ENDS)).alias("id")))
-    )
-    pairs = pairs.where(F.col("same_person").isNotNull() & (F.col("id_a") != F.col("id_b")))
-    for end in _ENDS:
-        pairs = lookup(pairs, stored.toDF(end), [end], "left_semi")
-    links = connected_components(pairs.where("same_person").select(*_ENDS))
-    groups = links.select(
-        F.explode(F.array("node", "root")).alias("id"), F.col("root").alias("group")
-    )
-    groups = materialize(groups.distinct())
-
-    refuted = pairs.where(~F.col("same_person"))
-    for end in _ENDS:
-        refuted = lookup(refuted, groups.toDF(end, f"group_{end}"), [end], "inner")
-    disputed = refuted.where(F.col("group_id_a") == F.col("group_id_b"))
-    disputed = materialize(disputed.groupBy(F.col("group_id_a").alias("group")).count())
-    status = F.when(F.col("count").isNull(), "merged").otherwise("disputed").alias("status")
-    members = materialize(lookup(groups, disputed, ["group"]).select("id", "group", status))
-
+    members = _group_members(profiles, pairs)
     judged, is_merged = lookup(profiles, members, ["id"]), F.col("status").eqNullSafe("merged")
     registered = parse_date("inscription")
     rank = F.struct(registered.isNull(), registered, "id")
-    firsts = [
-        F.min_by(name, F.when(F.col(name).isNotNull(), rank)).alias(name)
-        for name in PROFILE_COLUMNS
-    ]
-    survivors = judged.where(is_merged).groupBy("group", "status").agg(
-        F.count("*").alias("accounts"), *firsts
-    )
-    survivors = materialize(survivors)
-    others = judged.where(~is_merged).fillna({"status": "single"}).withColumn(
-        "accounts", F.lit(1).cast("long")
-    )
+
+    def first_known(name: str) -> Column:
+        return F.min_by(name, F.when(F.col(name).isNotNull(), rank)).alias(name)
+
+    values = [F.count("*").alias("accounts"), *map(first_known, PROFILE_COLUMNS)]
+    survivors = materialize(judged.where(is_merged).groupBy("group", "status").agg(*values))
+    others = judged.where(~is_merged).fillna({"status": "single"}).withColumn("accounts", F.lit(1))
     table = survivors.unionByName(others).select("id", "status", "accounts", *PROFILE_COLUMNS[1:])
 
-    heirs = lookup(
-        members, survivors.select("group", F.col("id").alias("surviving_id")), ["group"], "inner"
-    )
-    retired = heirs.where(F.col("id") != F.col("surviving_id"))
+    heirs = survivors.select("group", F.col("id").alias("surviving_id"))
+    retired = lookup(members, heirs, ["group"], "inner").where(F.col("id") != F.col("surviving_id"))
     return table, retired.select(F.col("id").alias("retired_id"), "surviving_id")
 
 
@@ -74,11 +49,29 @@ def merge_confirmed_duplicates(
     Returns the new table, each row with its ``status`` (merged, disputed or single) and the number
     of ``accounts`` that it stands for.
     """
-    profiles, pairs = (
-        read_table(spark, data_dir, name) for name in ("stored_profiles", "reviewed_pairs")
-    )
-    table, retired = merge_profiles(profiles, pairs)
+    profiles = read_table(spark, data_dir, "stored_profiles")
+    table, retired = merge_profiles(profiles, read_table(spark, data_dir, "reviewed_pairs"))
     folder = output_folder(spark, data_dir, output_dir)
     write_table(table.select(*PROFILE_COLUMNS), folder, "stored_profiles")
     write_table(retired, folder, "retired_ids")
     return table
+
+
+def _group_members(profiles: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``group`` and ``status`` of each ``id`` in a confirmed pair of stored profiles."""
+    named = pairs.select(F.explode(F.array(*_ENDS)).alias("id"))
+    stored = materialize(narrowed(profiles.select("id"), named))
+    pairs = pairs.where(F.col("id_a") != F.col("id_b"))
+    for end in _ENDS:
+        pairs = lookup(pairs, stored.toDF(end), [end], "left_semi")
+    links = connected_components(pairs.where("same_person").select(*_ENDS))
+    ends = links.select(F.explode(F.array("node", "root")), "root").toDF("id", "group")
+    groups = materialize(ends.distinct())
+
+    refuted = pairs.where(~F.col("same_person"))
+    for end, name in zip(_ENDS, ("group", "other_group")):
+        refuted = lookup(refuted, groups.toDF(end, name), [end], "inner")
+    within_a_group = refuted.where(F.col("group") == F.col("other_group"))
+    disputed = materialize(within_a_group.groupBy("group").count())
+    status = F.when(F.col("count").isNull(), "merged").otherwise("disputed").alias("status")
+    return materialize(lookup(groups, disputed, ["group"]).select("id", "group", status))

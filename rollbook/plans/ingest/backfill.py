@@ -17,6 +17,20 @@ from rollbook.settings import SAMPLE_SETTINGS, Settings
 from rollbook.sources.tables import output_folder, read_table, write_partitions
 
 
+def clean_records(messages: DataFrame, settings: Settings) -> DataFrame:
+    """One hashed record for each accepted message, with its place and its UTC ``msg_date``."""
+    profiles = accepted_profiles(messages, settings)
+    day = utc_date("msg_time").alias("msg_date")
+    # Each day is dealt over all tasks, and copies meet there, so that one shuffle serves both to
+    # drop them and to give every core the same number of hashes.
+    tasks = task_count(messages.sparkSession)
+    records = profiles.select(*MESSAGE_KEY, day, *PROFILE_COLUMNS)
+    records = thin_copies(records, records.columns)
+    dealt = records.withColumn("bucket", F.pmod(F.hash(*MESSAGE_KEY), F.lit(tasks)))
+    distinct = dealt.repartition(tasks, "msg_date", "bucket").distinct().drop("bucket")
+    return protect(distinct, settings.hashing)
+
+
 def backfill_days(
     messages: DataFrame,
     folder: str,
@@ -28,17 +42,7 @@ def backfill_days(
 
     Each UTC day that has records in this run is replaced; all other days stay as they are.
     """
-    profiles = accepted_profiles(sent_between(messages, first_day, last_day), settings)
-    day = utc_date("msg_time").alias("msg_date")
-    # Each day is dealt over all tasks, and copies meet there, so that one shuffle serves both to
-    # drop them and to give every core the same number of hashes.
-    tasks = task_count(messages.sparkSession)
-    records = thin_copies(
-        profiles.select(*MESSAGE_KEY, day, *PROFILE_COLUMNS), [*MESSAGE_KEY, *PROFILE_COLUMNS]
-    )
-    dealt = records.withColumn("bucket", F.pmod(F.hash(*MESSAGE_KEY), F.lit(tasks)))
-    distinct = dealt.repartition(tasks, "msg_date", "bucket").distinct().drop("bucket")
-    hashed = protect(distinct, settings.hashing)
+    hashed = clean_records(sent_between(messages, first_day, last_day), settings)
     return write_partitions(hashed, folder, "clean_profiles", ["msg_date"])
 
 

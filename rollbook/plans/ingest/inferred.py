@@ -31,9 +31,8 @@ def typed_table(lines: DataFrame, most_columns: int = 10_000) -> DataFrame:
     Args:
         most_columns: More distinct keys than this are an error, as they would be data, not fields.
     """
-    documents = materialize(
-        lines.select("line_id", object_fields(F.col("doc_json")).alias("fields"))
-    )
+    fields = object_fields(F.col("doc_json")).alias("fields")
+    documents = materialize(lines.select("line_id", fields))
     kind = F.col("kind")
     is_wide = (kind == "integer") & F.col("value").try_cast("long").isNull()
     kinds = F.collect_set(F.when(is_wide, "double").when(kind != "null", kind))
@@ -79,12 +78,12 @@ def snapshot_inferred_collection(
     """Write a whole schemaless collection as a table with an inferred, typed column per field.
 
     Reads ``collection_dump``, or else the live collection whose location is given, and writes
-    ``collection_snapshot``. Returns each of its values that is not null, by ``line_id`` and
-    ``field``.
+    ``collection_snapshot``. Returns its values other than null, by ``line_id`` and ``field``.
     """
-    lines = open_documents(collection).dump(spark) if collection else read_table(
-        spark, data_dir, "collection_dump"
-    )
+    if collection:
+        lines = open_documents(collection).dump(spark)
+    else:
+        lines = read_table(spark, data_dir, "collection_dump")
     folder = output_folder(spark, data_dir, output_dir)
     return cells_of(write_table(typed_table(lines), folder, "collection_snapshot"))
 

@@ -30,8 +30,7 @@ def upgrade_messages(messages: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each older message once, with its ``status``, its owner's ``candidates`` and their ``id``.
 
     A candidate is an id that the table or any message gives with the same username and birth date.
-    With just one, ``msg_value`` is the message in the current shape; otherwise it and ``id`` are
-    null.
+    With just one, ``msg_value`` is the message in the current shape; else it and ``id`` are null.
     """
     leaves = ["login.uuid", "login.username", *_OLD_PLACES.values()]
     is_old = F.col("profile.login.uuid").isNull() & F.col("profile.username").isNotNull()
@@ -49,10 +48,8 @@ def upgrade_messages(messages: DataFrame, profiles: DataFrame) -> DataFrame:
 
     stored = profiles.select("id", "username", parse_date("birthday").alias("born"))
     accounts = stored.union(parsed.drop("old")).dropna().where(F.col("id") != "")
-    owners = narrowed(accounts, old.select(*_OWNER)).groupBy(*_OWNER)
-    owners = materialize(
-        owners.agg(F.count_distinct("id").alias("candidates"), F.min("id").alias("id"))
-    )
+    tally = F.count_distinct("id").alias("candidates"), F.min("id").alias("id")
+    owners = materialize(narrowed(accounts, old.select(*_OWNER)).groupBy(*_OWNER).agg(*tally))
 
     candidates = F.coalesce("candidates", F.lit(0))
     payload = F.to_json(F.struct(F.array(_current_shape()).alias("results"))).cast("binary")
@@ -75,9 +72,8 @@ def upgrade_legacy_messages(
     places and times, as a topic ``profile_messages``, and lists the others in ``quarantine``.
     Returns one row per older message: upgraded with its ``payload``, unmatched or ambiguous.
     """
-    messages, profiles = (
-        read_table(spark, data_dir, name) for name in ("profile_messages", "stored_profiles")
-    )
+    messages = read_table(spark, data_dir, "profile_messages")
+    profiles = read_table(spark, data_dir, "stored_profiles")
     judged = materialize(upgrade_messages(messages, profiles))
     folder, is_upgraded = output_folder(spark, data_dir, output_dir), F.col("status") == "upgraded"
     write_table(judged.where(is_upgraded).select(*MESSAGE.names), folder, "profile_messages")

@@ -45,9 +45,8 @@ def merge_messages(
         return profiles, applied
 
     def merged(rows: DataFrame, name: str) -> DataFrame:
-        rows = lookup(rows, changes.select("id"), ["id"], "left_anti").union(
-            changes.select(rows.columns)
-        )
+        untouched = lookup(rows, changes.select("id"), ["id"], "left_anti")
+        rows = untouched.union(changes.select(rows.columns))
         return write_table(materialize(rows) if is_rerun else rows, folder, name)
 
     return tuple(map(merged, (profiles.select(*PROFILE_COLUMNS), applied), _MERGED_TABLES))
@@ -96,12 +95,10 @@ def upsert_into_stored_profiles(
     ``applied_versions``. Returns the merged rows without the hashes, each with the ``action`` kept,
     updated or inserted. A second run changes none of that, and computes no hash.
     """
-    stored, messages = (
-        read_table(spark, data_dir, name) for name in ("stored_profiles", "profile_messages")
-    )
-    merged, applied = merge_messages(
-        stored, messages, output_folder(spark, data_dir, output_dir), settings
-    )
+    stored = read_table(spark, data_dir, "stored_profiles")
+    messages = read_table(spark, data_dir, "profile_messages")
+    folder = output_folder(spark, data_dir, output_dir)
+    merged, applied = merge_messages(stored, messages, folder, settings)
     for name, rows in {"was_stored": stored, "was_sent": applied}.items():
         merged = merged.join(rows.select("id", F.lit(True).alias(name)), "id", "left")
     action = F.when(F.col("was_sent").isNull(), "kept").when(F.col("was_stored"), "updated")

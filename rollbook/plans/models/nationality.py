@@ -40,8 +40,7 @@ def fit_nationality(training: DataFrame) -> DataFrame:
     A label's log odds are its ``prior``, less its ``cost`` for each clue, plus the ``bonus`` of
     each clue that it was seen with. Unseen pairs need no row, so there may be any number of labels.
     """
-    seen = training.select("label", F.explode(F.array_append("clues", _ANYONE)).alias("clue"))
-    counts = materialize(seen.groupBy("clue", "label").count())
+    counts = materialize(training.select("label", _each_clue()).groupBy("clue", "label").count())
     count, is_anyone = F.col("count"), F.col("clue") == _ANYONE
     labels = counts.groupBy("label").agg(
         F.log(F.max(count)).alias("prior"),
@@ -59,24 +58,18 @@ def classify(asked: DataFrame, model: DataFrame) -> DataFrame:
 
     The candidates are the labels that were seen with one of the clues, and the commonest of all.
     """
-    keys = [name for name in asked.columns if name != "clues"]
-    clues = asked.select(
-        *keys,
-        F.size("clues").alias("size"),
-        F.explode(F.array_append("clues", _ANYONE)).alias("clue"),
-    )
-    odds = F.max(F.col("prior") - F.col("size") * F.col("cost")) + F.sum(
-        F.when(F.col("clue") != _ANYONE, F.col("bonus")).otherwise(0)
-    )
+    keys = asked.drop("clues").columns
+    clues = asked.select(*keys, F.size("clues").alias("size"), _each_clue())
     matched = lookup(clues, model.withColumnRenamed("label", "candidate"), ["clue"])
+    bonuses = F.sum(F.when(F.col("clue") != _ANYONE, F.col("bonus")).otherwise(0))
+    odds = F.max(F.col("prior") - F.col("size") * F.col("cost")) + bonuses
     scores = matched.groupBy(*keys, "candidate").agg(odds.alias("odds"))
+
     behind = F.max("odds").over(Window.partitionBy(*keys)) - F.col("odds")
-    return scores.withColumn("behind", behind).groupBy(*keys).agg(
-        F.min(F.when(F.col("behind") == 0, F.col("candidate"))).alias("predicted"),
-        (
-            1 / F.sum(F.exp(-F.col("behind")).cast("decimal(13, 12)")).cast("double")
-        ).alias("confidence"),
-    )
+    predicted = F.min(F.when(F.col("behind") == 0, F.col("candidate"))).alias("predicted")
+    total_odds = F.sum(F.exp(-F.col("behind")).cast("decimal(13, 12)")).cast("double")
+    confidence = (1 / total_odds).alias("confidence")
+    return scores.withColumn("behind", behind).groupBy(*keys).agg(predicted, confidence)
 
 
 def predict_nationalities(profiles: DataFrame) -> DataFrame:
@@ -100,3 +93,7 @@ def predict_missing_nationality(spark: SparkSession, data_dir: str) -> DataFrame
     beside their true ``label``, so that the model can be judged.
     """
     return predict_nationalities(read_table(spark, data_dir, "stored_profiles"))
+
+
+def _each_clue() -> Column:
+    return F.explode(F.array_append("clues", _ANYONE)).alias("clue")

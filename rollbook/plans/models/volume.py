@@ -72,8 +72,7 @@ def forecast_hourly_volume(
 
     Reads the times of ``profile_messages``. Returns one row per hour, with the ``forecast`` beside
     the ``actual`` count. Set the as-of date in the future to look ahead. Hours above the
-    ``flood_quantile`` are fitted as that busy, and no forecast exceeds ``greatest_growth`` times
-    it.
+    ``flood_quantile`` count as that busy, and no forecast exceeds ``greatest_growth`` times that.
     """
     end = settings.as_of or datetime.now(timezone.utc).date()
     cutoff = end - timedelta(forecast_days)

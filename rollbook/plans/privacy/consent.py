@@ -27,12 +27,10 @@ def consent_register(messages: DataFrame, requests: DataFrame, settings: Setting
     agrees = F.when(F.col("newsletter").isin("true", "false"), F.col("newsletter") == "true")
     statement = F.struct(agrees.alias("agrees"), "terms", F.col("msg_time").alias("stated_at"))
     order = F.when(agrees.isNotNull(), F.struct(*VERSION_ORDER))
-    profiles = read_profiles(
-        messages, replace(settings, all_results=True), ["id", "age", "newsletter", "terms"]
-    )
-    is_accepted = (F.col("age") >= settings.min_age) & (
-        (F.col("position") == 0) | settings.all_results
-    )
+    columns = ["id", "age", "newsletter", "terms"]
+    profiles = read_profiles(messages, replace(settings, all_results=True), columns)
+    is_read = (F.col("position") == 0) | settings.all_results
+    is_accepted = is_read & (F.col("age") >= settings.min_age)
     people = (
         require_id(profiles, settings.uuid_only)
         .groupBy("id")

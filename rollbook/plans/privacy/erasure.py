@@ -153,6 +153,5 @@ def _with_people(messages: DataFrame) -> DataFrame:
 
 def _mentions(messages: DataFrame) -> DataFrame:
     """One row for each row of the archive and each person that it holds."""
-    return _with_people(messages).select(
-        *MESSAGE_KEY, "is_shared", F.explode("people").alias("profile_id")
-    )
+    person = F.explode_outer("people").alias("profile_id")
+    return _with_people(messages).select(*MESSAGE_KEY, "is_shared", person).dropna()

@@ -37,9 +37,8 @@ def redact(messages: DataFrame) -> DataFrame:
     List elements that are no profile are left out, so the ones after them move up. Two columns are
     added: the number of ``profiles`` and of ``passwords_removed``.
     """
-    parsed = with_envelope(
-        drop_copies(messages, MESSAGE_KEY), [*DECLARED_LEAVES, *_PASSWORD_LEAVES]
-    )
+    distinct = drop_copies(messages, MESSAGE_KEY)
+    parsed = with_envelope(distinct, [*DECLARED_LEAVES, *_PASSWORD_LEAVES])
     profiles = F.array_compact("envelope.results")
     allowed = F.transform(profiles, lambda profile: profile.dropFields(*_PASSWORD_LEAVES))
     with_password = F.filter(profiles, lambda profile: carries(profile, "password"))

@@ -57,8 +57,7 @@ PROFILE_COLUMNS = tuple(PROFILE.names)
 DOCUMENT_COLUMNS = ("age", "gender", "email_domaine", "inscription", "nationality")
 DOCUMENT = StructType([PROFILE[name] for name in DOCUMENT_COLUMNS])
 
-# A document has no id. These columns, which both stores have and which rarely change, stand for
-# one.
+# A document has no id. These columns, which both stores have and which rarely change, stand in.
 PERSON_KEY = ("inscription", "gender", "nationality")
 
 PRIVACY_REQUEST = (

@@ -18,14 +18,12 @@ def bucketed_once(keys: DataFrame, folder: str) -> DataFrame:
     Spark learns of buckets only from its catalog, so the table is also entered there.
     """
     spark, (key,) = keys.sparkSession, keys.columns
-    name = (
-        f"rollbook_keys_{hashlib.sha256(files.qualified(spark, folder).encode()).hexdigest()[:16]}"
-    )
+    digest = hashlib.sha256(files.qualified(spark, folder).encode()).hexdigest()
+    name = f"rollbook_keys_{digest[:16]}"
     if marks := files.matching(spark, files.child(folder, "buckets-*", "_SUCCESS")):
         path = posixpath.dirname(marks[0])
-        ensure_table(
-            spark, [name], keys.schema, location=path, buckets=(key, int(path.rpartition("-")[2]))
-        )
+        count = int(path.rpartition("-")[2])
+        ensure_table(spark, [name], keys.schema, location=path, buckets=(key, count))
     else:
         count = task_count(spark)
         writer = keys.repartition(count, key).write.bucketBy(count, key).sortBy(key)

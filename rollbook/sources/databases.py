@@ -149,10 +149,8 @@ class CassandraProfiles:
         self._register(spark)
         namespace = (_CASSANDRA_CATALOG, self.keyspace)
         ensure_namespace(spark, namespace, properties=self.replication)
-        schemas = {
-            self.table: PROFILE, self._versions: StructType([PROFILE["id"], *_CASSANDRA_VERSION])
-        }
-        for table, schema in schemas.items():
+        versions = StructType([PROFILE["id"], *_CASSANDRA_VERSION])
+        for table, schema in {self.table: PROFILE, self._versions: versions}.items():
             if self.uuid_key:
                 self._create_with_uuid_key(spark, table, schema)
             else:
@@ -161,9 +159,8 @@ class CassandraProfiles:
     def write(self, rows: DataFrame, batch: str) -> None:
         """Versions go first. A retry finds its own there, and so writes the same rows again."""
         # With the connector's session extensions, this join reads only the batch's keys.
-        reader = self._address(rows.sparkSession.read, self._versions).option(
-            "directJoinSetting", "on"
-        )
+        direct = rows.sparkSession.read.option("directJoinSetting", "on")
+        reader = self._address(direct, self._versions)
         known = reader.load().withColumn("msg_time", F.timestamp_micros("msg_micros"))
         with cached(newer_than(rows, known, or_equal=True)) as winners:
             versions = winners.withColumn("msg_micros", F.unix_micros("msg_time"))
@@ -207,8 +204,7 @@ class MongoDocuments:
     """The analytics collection in MongoDB. It needs version 10 or later of the connector.
 
     A document's key is its message's time and a digest of its batch, its place in the topic and
-    which copy of that row it is. Every row thus adds a document, and a retried batch replaces its
-    own.
+    which copy of that row it is. So every row adds a document, and a retry replaces its own.
     """
 
     uri: str = field(repr=False)

@@ -185,9 +185,7 @@ class ReportFolder:
 
 def numbered_lines(texts: DataFrame) -> DataFrame:
     """A column of JSON texts in the form of a collection export."""
-    return texts.toDF("doc_json").select(
-        F.monotonically_increasing_id().alias("line_id"), "doc_json"
-    )
+    return texts.select(F.monotonically_increasing_id(), "*").toDF("line_id", "doc_json")
 
 
 def new_batch_name(label: str) -> str:

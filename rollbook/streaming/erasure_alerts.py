@@ -19,7 +19,12 @@ from rollbook.plans.privacy.erasure import erasure_requests
 from rollbook.schemas import MESSAGE, MESSAGE_KEY, PRIVACY_REQUEST
 from rollbook.settings import SAMPLE_SETTINGS, Settings
 from rollbook.sources.tables import (
-    is_written, output_folder, read_table, stream_parquet, table_path, write_table
+    is_written,
+    output_folder,
+    read_table,
+    stream_parquet,
+    table_path,
+    write_table,
 )
 from rollbook.sources.topics import archived_topic
 from rollbook.streaming.runner import StreamJob, publish_rows
@@ -89,10 +94,8 @@ def stream_messages_after_erasure(
     topic = archived_topic(data_dir)
     requests = stream_parquet(spark, table_path(data_dir, "privacy_requests"), PRIVACY_REQUEST)
     folder = output_folder(spark, data_dir, output_dir)
-    job = erasure_alerts_job(
-        topic.stream(spark), requests, folder, settings, backlog=topic.read(spark)
-    )
-    return job.catch_up()
+    messages, backlog = topic.stream(spark), topic.read(spark)
+    return erasure_alerts_job(messages, requests, folder, settings, backlog=backlog).catch_up()
 
 
 def _saved_lanes(

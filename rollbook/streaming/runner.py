@@ -71,9 +71,8 @@ def with_batch_number(rows: DataFrame) -> DataFrame:
 
     @F.arrow_udf(LongType())
     def current_batch(anything: pa.Array) -> pa.Array:
-        return pa.repeat(
-            int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(anything)
-        )
+        number = int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
+        return pa.repeat(number, len(anything))
 
     return rows.withColumn("batch_number", current_batch(F.lit(True)))
 

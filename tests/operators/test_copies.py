@@ -4,21 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.operators.copies import drop_copies, with_copy_number
-from tests.support.results import tuples
-
-
-def shuffled_rows(rows, column):
-    """How many rows with a column pass through shuffles while a result is computed."""
-
-    def below(step):
-        if step.nodeName().endswith("QueryStage"):
-            return below(step.plan())
-        is_counted = step.nodeName() == "Exchange" and column in step.child().toString()
-        own = step.metrics().apply("shuffleRecordsWritten").value() if is_counted else 0
-        return own + sum(below(step.children().apply(n)) for n in range(step.children().size()))
-
-    rows.collect()
-    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+from tests.support.results import shuffled_rows, tuples
 
 
 @pytest.mark.parametrize("session, shuffled", [("spark", 20), ("cluster", 1010)])

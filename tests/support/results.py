@@ -39,6 +39,20 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(rows: DataFrame, column: str) -> int:
+    """How many rows made from a column pass through shuffles while a result is computed."""
+
+    def below(step) -> int:
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        is_counted = step.nodeName() == "Exchange" and column in step.child().toString()
+        own = step.metrics().apply("shuffleRecordsWritten").value() if is_counted else 0
+        return own + sum(below(step.children().apply(n)) for n in range(step.children().size()))
+
+    rows.toArrow()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def bag(rows: Iterable[dict], *columns: str) -> Counter:
     """How often each row, or each combination of the given columns, occurs."""
     return Counter(tuple(row[name] for name in columns or sorted(row)) for row in rows)
