@@ -2,6 +2,9 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet to the cluster's
 shared folder and read again, so that a lost executor never costs more than part of one stage.
+
+Every stage reads texts whole, however long, and leaves an empty table empty. All but the last pass
+on exactly the columns that they are given, whatever their names.
 """
 
 from __future__ import annotations
@@ -17,22 +20,37 @@ from rollbook.sources.tables import read_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, short or repetitive, or whose statistics are anomalous."""
+    """Drop documents that are null, short or repetitive, or whose statistics are anomalous.
+
+    An empty text goes, and a text exactly at a fixed rule's limit stays. Repeated rows all stay or
+    all go, and a null in any other column changes nothing.
+    """
     return drop_low_quality(docs, fit_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are far more perplexing than the trusted ones of their language."""
+    """Drop documents that are far more perplexing than the trusted ones of their language.
+
+    A null text reads as an empty one, a null language is one more language, and a text exactly at
+    the limit stays. Repeated rows all stay or all go, and rows without an id are judged as well.
+    """
     return drop_perplexing(docs, read_table(spark, sf_dir, "labels"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group that is linked by 80% of shared five-word shingles."""
+    """Keep the least id of each group that is linked by 80% of shared five-word shingles.
+
+    Exactly 80% is a link. Of repeated rows one stays. Rows without words or without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 4096 tokens."""
+    """Place every piece of every document in a sequence of 4096 tokens.
+
+    A null or empty text is one token. Every row is packed, also a repeated one or one without an
+    id, and pieces of equal length are placed in the order of their ids.
+    """
     return packing_plan(docs)
 
 
@@ -45,11 +63,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents`` in a folder of tables, which also holds their ``labels``.
-
-    The filtering stages pass on every column that they are given, and an empty table stays empty.
-    Repeated rows share their verdicts in the filters, and deduplication leaves one of them.
-    """
+    """Apply all stages to ``documents`` in a folder of tables, which also holds ``labels``."""
     docs = source = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         given, docs = docs, materialize(stage(spark, docs, sf_dir))
