@@ -11,7 +11,7 @@ from rollbook.llm.near_duplicates import Similarity, find_near_duplicates
 from rollbook.llm.packing import cut_into_pieces, pack_pieces
 from rollbook.llm.perplexity_filter import classify_by_perplexity
 from rollbook.llm.quality_rules import fit_quality_model, judge_quality
-from rollbook.llm.sentence_pieces import decode_pieces, encode_pieces
+from rollbook.llm.sentence_pieces import encode_pieces
 from rollbook.llm.token_ids import ID_TYPE, tokenizer_file
 from rollbook.llm.toxicity import fit_toxicity_model, score_toxicity
 from rollbook.llm.url_filter import Rule, judge_urls
@@ -46,8 +46,7 @@ NON_PROSE_PATTERNS = (
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; return its number of ids and digests of ids and text."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    encoded = encode_pieces(read_documents(spark, data_dir), model).select("doc_id", "ids")
-    return decode_pieces(encoded, model).select(
+    return encode_pieces(read_documents(spark, data_dir), model, round_trip=True).select(
         "doc_id",
         (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

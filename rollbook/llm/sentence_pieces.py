@@ -28,20 +28,29 @@ _KNOWN_PAIRS = 300_000
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
-def encode_pieces(docs: DataFrame, model_path: str, begin_and_end: bool = True) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_path: str, begin_and_end: bool = True, round_trip: bool = False
+) -> DataFrame:
     """Add ``ids``, the token ids of each whole ``text`` in binary form (see ``token_ids``).
 
     A null or empty text has no ids but the begin and end ids. Every row is encoded on its own, so
-    repeated rows stay; all other columns pass through, except an earlier ``ids``.
+    repeated rows stay; other columns pass through unless they bear one of the added names.
+
+    Args:
+        round_trip: Also add ``decoded``, as ``decode_pieces`` would, but without the second Python
+            process that it takes in every task.
     """
     model = load_model(model_path)
-    encoder = share(docs.sparkSession, PieceEncoder(model))
+    codec = share(docs.sparkSession, (PieceEncoder(model), PieceDecoder(model)))
     frame = [pack_ids([model.bos_id()]), pack_ids([model.eos_id()])] if begin_and_end else []
 
     def encode(texts: pa.Array) -> dict:
-        return {"ids": framed(encoder.value.encode(texts), *frame)}
+        encoder, decoder = codec.value
+        ids = framed(encoder.encode(texts), *frame)
+        return {"ids": ids, "decoded": decoder.decode(ids)} if round_trip else {"ids": ids}
 
-    return with_computed(docs, whole_text(), encode, "ids binary")
+    added = "ids binary, decoded string" if round_trip else "ids binary"
+    return with_computed(docs, whole_text(), encode, added)
 
 
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
