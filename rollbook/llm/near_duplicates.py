@@ -15,6 +15,7 @@ A bucket may hold a third of the corpus, so its pairs are never listed:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.batches import flat_map, whole_text, with_computed
 from rollbook.llm.shingles import SUMMARY, overlaps, shingle_sets, summarize
 from rollbook.operators.graphs import connected_components
-from rollbook.operators.joins import lookup, skew_sample
+from rollbook.operators.joins import lookup, narrowed, salted_join, skew_sample
 from rollbook.sources.scratch import materialize
 
 
@@ -79,10 +80,13 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     copies = lookup(linkable.select("doc_id", "digest"), originals, ["digest"], "inner").drop("digest")
 
     members = _bucket_members(sets)
-    texts = materialize(_texts_of(members, texts))
-    to_centres = _confirmed(members.select("doc_id", "centre"), sets, texts, similarity)
+    involved = _ids_in(members)
+    texts = materialize(_only(involved, texts).select("doc_id", whole_text()))
+    sketch = F.struct("n_shingles", "parity").alias("sketch")
+    sketches = materialize(_only(involved, sets.select("doc_id", sketch)))
+    to_centres = _confirmed(members.select("doc_id", "centre"), sketches, texts, similarity)
     groups = connected_components(to_centres)
-    across = _confirmed(_pairs_across(groups, members, texts, similarity), sets, texts, similarity)
+    across = _confirmed(_pairs_across(groups, members, texts, similarity), sketches, texts, similarity)
     components = connected_components(groups.union(across).union(copies)).toDF("doc_id", "root")
     return lookup(summaries.select("doc_id", "n_shingles"), components, ["doc_id"]).select(
         "doc_id",
@@ -141,21 +145,22 @@ def _pairs_across(
         return lookup(rows, groups, ["doc_id"]).withColumn("group", F.coalesce("group", "doc_id"))
 
     # A centre has already met all others in its bucket.
-    others = with_group(members.where((F.col("size") > 2) & (F.col("doc_id") != F.col("centre"))))
+    others = members.where((F.col("size") > 2) & (F.col("doc_id") != F.col("centre")))
     is_small = F.col("size") <= similarity.small_bucket
     is_mixed = (F.min("group") != F.max("group")).alias("is_mixed")
 
     roster = F.sort_array(F.collect_list(F.struct("group", "doc_id"))).alias("roster")
-    small = others.where(is_small).groupBy("key").agg(roster, is_mixed).where("is_mixed")
+    small = with_group(others.where(is_small)).groupBy("key").agg(roster, is_mixed).where("is_mixed")
     listed = small.select("roster").distinct().withColumn("member", F.explode("roster"))
     strangers = F.filter("roster", lambda other: other["group"] > F.col("member.group"))
     pairs = listed.select("member.doc_id", F.explode(strangers["doc_id"]))
 
-    large = others.where(~is_small)
-    mixed = materialize(large.groupBy("key").agg(is_mixed).where("is_mixed").select("key"))
+    # A crowd fills hundreds of buckets with much the same members. Those with one centre count as one.
+    large = materialize(with_group(others.where(~is_small).select("centre", "doc_id").distinct()))
+    mixed = materialize(large.groupBy("centre").agg(is_mixed).where("is_mixed").select("centre"))
     if mixed.isEmpty():
         return pairs
-    crowd = _texts_of(lookup(large, mixed, ["key"], "left_semi"), texts)
+    crowd = _only(_ids_in(lookup(large, mixed, ["centre"], "left_semi")), texts)
     return pairs.union(_sharing_a_rare_shingle(with_group(crowd), similarity))
 
 
@@ -201,14 +206,14 @@ def _sharing_a_rare_shingle(crowd: DataFrame, similarity: Similarity) -> DataFra
 
 
 def _confirmed(
-    candidates: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity
+    candidates: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """The pairs that are similar on their full sets. Only those that may be so fetch their texts."""
     ends = candidates.toDF("a", "b").where(F.col("a") != F.col("b"))
     pairs = ends.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     pairs = materialize(pairs.distinct())
-    sketched = _with_both(pairs, sets.select("doc_id", F.struct("n_shingles", "parity")))
-    pairs = materialize(sketched.where(_may_be_similar(similarity.percent)).select("a", "b"))
+    plausible = _with_both(pairs, sketches, lookup).where(_may_be_similar(similarity.percent))
+    pairs = materialize(plausible.select("a", "b"))
     if pairs.isEmpty():
         return pairs
 
@@ -217,7 +222,8 @@ def _confirmed(
         is_link = 100 * shared >= similarity.percent * union
         return {end: rows[end].filter(is_link) for end in "ab"}
 
-    with_texts = _with_both(pairs, texts)
+    needed = narrowed(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    with_texts = _with_both(pairs, needed, salted_join)
     return flat_map(with_texts, "of_a", compare, pairs.schema.toDDL())
 
 
@@ -236,14 +242,17 @@ def _may_be_similar(percent: int) -> Column:
     return (100 * fewer >= percent * more) & ((100 + percent) * flips <= (100 - percent) * (fewer + more))
 
 
-def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
+def _with_both(pairs: DataFrame, values: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Add ``of_a`` and ``of_b`` to stored pairs, from a table of ids and one more column."""
     joined = pairs
     for end in "ab":
-        joined = lookup(joined, values.toDF(end, f"of_{end}"), [end], "inner", skew_sample(pairs))
+        joined = join(joined, values.toDF(end, f"of_{end}"), [end], "inner", skew_sample(pairs))
     return joined
 
 
-def _texts_of(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = materialize(rows.select("doc_id").distinct())
-    return lookup(texts, wanted, ["doc_id"], "left_semi").select("doc_id", whole_text())
+def _ids_in(rows: DataFrame) -> DataFrame:
+    return materialize(rows.select("doc_id").distinct())
+
+
+def _only(ids: DataFrame, rows: DataFrame) -> DataFrame:
+    return lookup(rows, ids, ["doc_id"], "left_semi")
