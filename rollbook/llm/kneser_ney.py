@@ -77,7 +77,9 @@ def train_kneser_ney(docs: DataFrame, order: int = 3, possible_words: int = 10**
     bonus = F.log10(F.col("probability") / (F.col("passed") * F.col("lower")))
     # Each n-gram carries an equal part of its context's weight, so that the parts add up to it.
     part = F.log10("passed") / F.col("followers")
-    weights = [level.select("gram", bonus, "count") for level in levels]
+    # Other text repeats a shorter n-gram far more often than a longer one with the same count.
+    demand = [F.col("count") * 4 ** (order - n) for n in range(1, order + 1)]
+    weights = [level.select("gram", bonus, count) for level, count in zip(levels, demand)]
     weights += [level.select("context", part, "count") for level in levels[1:]]
     summed = reduce(DataFrame.union, weights).toDF("key", "weight", "count").groupBy("key")
     table = materialize(summed.agg(F.sum("weight").alias("weight"), F.sum("count").alias("count")))
