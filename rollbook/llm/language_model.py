@@ -16,7 +16,8 @@ from sentencepiece import SentencePieceProcessor
 from rollbook.llm.attention import AttentionModel, Shape, Trainer
 from rollbook.llm.batches import flat_map, framed, map_tasks, share, with_computed
 from rollbook.llm.count_join import Occurrences, identified, sum_weights
-from rollbook.llm.token_ids import Memo, encode_by_word, flat_ids, pack_ids
+from rollbook.llm.memo import Memo
+from rollbook.llm.token_ids import encode_by_word, flat_ids, pack_ids
 from rollbook.llm.words import split_words
 from rollbook.sources.scratch import materialize
 
@@ -39,9 +40,10 @@ def score_documents(
     Both models read a text as its words, with A to Z in lower case, and an end mark. They learn
     from every token of every document that is not held out.
 
-    A null or empty text is the end mark alone. Repeated rows all count in training and
-    have one result; differing rows with the same id, or none, each have their own. Without training
-    text, all subwords are equally likely and the baseline is 0. Other columns are ignored.
+    A null or empty text is the end mark alone. Repeated rows all count in training and have one
+    result; differing rows with the same id, or none, each have their own. Without training text,
+    all subwords are equally likely and the baseline is 0. Other columns are ignored, and an empty
+    table stays empty.
 
     Args:
         held_out: Which documents are only scored. Null means no.
@@ -62,10 +64,11 @@ def score_documents(
 
     def score(packed: pa.Array) -> dict:
         ids, bounds = flat_ids(packed)
-        return {"n_subwords": np.diff(bounds) - 1, "score": model.value.log10_probabilities(ids, bounds)}
+        logs = model.value.log10_probabilities(ids, bounds)
+        return {"score": logs, "n_subwords": np.diff(bounds) - 1}
 
-    scored = with_computed(encoded, F.col("ids"), score, "score double, n_subwords long").drop("ids")
-    both = score_by_word_counts(texts).unionByName(scored, allowMissingColumns=True)
+    scored = with_computed(encoded, F.col("ids"), score, "score double, n_subwords long")
+    both = score_by_word_counts(texts).unionByName(scored.drop("ids"), allowMissingColumns=True)
     identity = ["doc_id", "variant", "held_out"]
     results = [F.max(name).alias(name) for name in both.columns if name not in identity]
     return both.groupBy(*identity).agg(*results).drop("variant")
@@ -115,12 +118,13 @@ def score_by_word_counts(texts: DataFrame, head_size: int = 2**19) -> DataFrame:
         texts: As ``identified`` gives them, carrying ``held_out``.
 
     Returns:
-        All columns but ``text``; ``n_tokens``; ``n_known``, those seen in training; ``train_tokens``,
-        the size of the training text; and ``base_score``, the text's log10 probability.
+        All columns but ``text``; ``n_tokens``; ``n_known``, those seen in training; the size of the
+        training text as ``train_tokens``; and the text's log10 probability as ``base_score``.
     """
 
     def count_words(batch: pa.RecordBatch) -> dict:
-        return dict(zip(("key", "count"), pc.value_counts(_word_keys(batch["text"]).keys).flatten()))
+        keys, counts = pc.value_counts(_word_keys(batch["text"]).keys).flatten()
+        return {"key": keys, "count": counts}
 
     training = texts.where(~F.col("held_out")).select("text")
     counts = flat_map(training, "text", count_words, "key long, count long")
@@ -148,7 +152,8 @@ def _with_subword_ids(texts: DataFrame, subwords: SentencePieceProcessor) -> Dat
         def encode_words(words: list[str]) -> Iterator[bytes]:
             return map(pack_ids, model.encode(words, num_threads=1))
 
-        return {"ids": framed(encode_by_word(pc.ascii_lower(batch), memo, encode_words), begin, end)}
+        ids = encode_by_word(pc.ascii_lower(batch), memo, encode_words)
+        return {"ids": framed(ids, begin, end)}
 
     return with_computed(texts, F.col("text"), encode, "ids binary")
 
@@ -157,10 +162,13 @@ def _word_keys(texts: pa.Array) -> Occurrences:
     """The hashes of the words, and the key 0 for each text's end."""
     words = split_words(pc.ascii_lower(texts))
     keys = np.concatenate([words.hashes().view(np.int64), np.zeros(len(texts), np.int64)])
-    return Occurrences(keys, np.concatenate([words.owners(), np.arange(len(texts))]), words.counts() + 1)
+    owners = np.concatenate([words.owners(), np.arange(len(texts))])
+    return Occurrences(keys, owners, words.counts() + 1)
 
 
-def _trained_rows(part: DataFrame, model: AttentionModel, rate: float) -> tuple[np.ndarray, np.ndarray]:
+def _trained_rows(
+    part: DataFrame, model: AttentionModel, rate: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The rows of the weights that any task has changed, each averaged by how often it did."""
     shared = share(part.sparkSession, model)
     names = [f"w{column}" for column in range(model.shape.width)]
@@ -170,9 +178,11 @@ def _trained_rows(part: DataFrame, model: AttentionModel, rate: float) -> tuple[
         for batch in batches:
             trainer.learn(*flat_ids(batch["ids"]))
         rows = np.flatnonzero(trainer.updates)
-        yield {"row": rows, "updates": trainer.updates[rows]} | dict(zip(names, trainer.model.weights[rows].T))
+        weights = dict(zip(names, trainer.model.weights[rows].T))
+        yield {"row": rows, "updates": trainer.updates[rows], **weights}
 
     columns = ", ".join(["row long", "updates long", *(f"{name} double" for name in names)])
     means = [F.sum(F.col(name) * F.col("updates")) / F.sum("updates") for name in names]
-    rows, *values = map_tasks(part, "ids", train, columns).groupBy("row").agg(*means).toArrow().columns
+    copies = map_tasks(part, "ids", train, columns)
+    rows, *values = copies.groupBy("row").agg(*means).toArrow().columns
     return rows.to_numpy(), np.column_stack([column.to_numpy() for column in values])

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from rollbook.llm.batches import cut_bytes, flat_bytes, framed, share, whole_text, with_computed
-from rollbook.llm.token_ids import Memo, flat_ids, join_parts, pack_ids
+from rollbook.llm.memo import Memo
+from rollbook.llm.token_ids import flat_ids, join_parts, pack_ids
 
 # How a model writes a space.
 _SPACE_MARK = "▁"
@@ -33,8 +34,9 @@ def encode_pieces(
 ) -> DataFrame:
     """Add ``ids``, the token ids of each whole ``text`` in binary form (see ``token_ids``).
 
-    A null or empty text has no ids but the begin and end ids. Every row is encoded on its own, so
-    repeated rows stay; other columns pass through unless they bear one of the added names.
+    A null or empty text has no ids but the begin and end ids. Every row, if there are any, is
+    encoded on its own, repeated ones too. Of equally good merges the leftmost is made. Other
+    columns pass through unless they bear one of the added names.
 
     Args:
         round_trip: Also add ``decoded``, as ``decode_pieces`` would, but without the second Python
@@ -80,7 +82,6 @@ class PieceEncoder:
     """Finds the ids of texts by backtracking over longest matches."""
 
     def __init__(self, model: SentencePieceProcessor) -> None:
-        self.size = model.get_piece_size()
         pieces = _text_pieces(model)
         self._ids = {piece: pack_ids([number]) for number, piece in pieces.items()}
         self._scores = {piece: model.get_score(number) for number, piece in pieces.items()}
@@ -136,7 +137,8 @@ class PieceEncoder:
         pieces, place, piece = [""], 0, longest[0]
         while True:
             end = place + len(piece)
-            fits = not failed[end >> 3] >> (end & 7) & 1 and known.get((pieces[-1], piece))
+            is_dead_end = failed[end >> 3] & (1 << (end & 7))
+            fits = not is_dead_end and known.get((pieces[-1], piece))
             if fits is None:
                 fits = self._stay_apart(pieces[-1], piece)
             if fits:
@@ -190,7 +192,7 @@ class PieceDecoder:
             spellings[number] = openings[number] = bytes([byte])
         unknown = model.unk_id()
         spellings[unknown] = openings[unknown] = model.decode([unknown]).encode()
-        # After all ids come their forms at the start of a text, and then a byte that is never valid.
+        # After all ids come their forms at the start of a text, and then an invalid byte.
         self._parts = pa.array([*spellings, *openings, b"\xff"], pa.large_binary())
         self._is_control = np.array([model.is_control(number) for number in range(size)])
         self._continues = np.isin(np.arange(size), _byte_pieces(model)[0x80:0xC0])

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rollbook.llm.batches import cut_bytes, flat_bytes, framed, with_computed
+from rollbook.llm.memo import Memo
 from rollbook.llm.words import split_words
 
 ID_TYPE = np.dtype("<u4")
 
-# The letters of ASCII and Latin-1, the marks that often cling to words, and a text with each kind of
-# border between them.
+# The letters of ASCII and Latin-1, the marks that often cling to words, and a text with each kind
+# of border between them.
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _MARKS = '.,;:!?)"#$%&*'
 _IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
@@ -54,31 +55,9 @@ def with_id_list(rows: DataFrame, packed: str = "ids") -> DataFrame:
     return with_computed(rows, F.col(packed), unpack, "id_list array<int>")
 
 
-class Memo(dict):
-    """Results for the words met so far, up to a capacity. An entry takes about 150 bytes.
-
-    When it is full, the newest quarter goes: frequent words are met early, so they stay.
-    """
-
-    def __init__(self, capacity: int = 500_000) -> None:
-        self._capacity = capacity
-
-    def recall(self, words: pa.Array, compute: Callable[[list], Iterable]) -> list:
-        """The result for each of some distinct words. ``compute`` gets those that are new."""
-        if len(self) > self._capacity:
-            for _ in range(len(self) - self._capacity * 3 // 4):
-                self.popitem()
-        keys = words.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(self.get, keys))
-        if new := [place for place, result in enumerate(results) if result is None]:
-            for place, result in zip(new, compute([keys[place] for place in new]), strict=True):
-                results[place] = self[keys[place]] = result
-        return results
-
-
-def join_parts(parts: pa.Array | list[bytes], chosen: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def join_parts(parts: pa.Array, chosen: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """For each run of ``chosen``, the parts that it names, joined into one binary value."""
-    data, part_bounds = flat_bytes(pa.array(parts, pa.large_binary()).take(chosen))
+    data, part_bounds = flat_bytes(parts.take(chosen))
     return cut_bytes(data, part_bounds[bounds])
 
 
@@ -102,12 +81,14 @@ class JsonTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = Memo(1_000_000)
-        self._packed = {number: pack_ids([number]) for number in self._tokenizer.get_vocab().values()}
+        self._memo = Memo()
+        numbers = self._tokenizer.get_vocab().values()
+        self._packed = {number: pack_ids([number]) for number in numbers}
         self._spelling = {ord(letter): self._as_model_reads(letter) for letter in _PLAIN_LETTERS}
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = " ".join([_PROBE, _PLAIN_LETTERS, *added])
-        self._by_word = self._encode_by_word(pa.array([probe]))[0].as_py() == self._encode_whole(probe)
+        (by_word,) = self._encode_by_word(pa.array([probe])).to_pylist()
+        self._by_word = by_word == self._encode_whole(probe)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of texts without nulls."""
@@ -124,7 +105,8 @@ class JsonTokenizer:
         def encode_word(word: str) -> bytes:
             if not is_plain(word):
                 return self._encode_whole(word)
-            return b"".join([self._packed[token.id] for token in tokenize(word.translate(self._spelling))])
+            tokens = tokenize(word.translate(self._spelling))
+            return b"".join([self._packed[token.id] for token in tokens])
 
         return encode_by_word(_detach_marks(texts), self._memo, lambda new: map(encode_word, new))
 
@@ -135,7 +117,7 @@ class JsonTokenizer:
 
 
 def _detach_marks(texts: pa.Array) -> pa.Array:
-    """Put a space between a plain letter and a mark after it, which leaves far fewer distinct words."""
+    """Put a space between a plain letter and a mark after it, to leave fewer distinct words."""
     data, bounds = flat_bytes(framed(texts, before=b"  "))
     marks = np.flatnonzero(_IS_MARK.take(data))
     # In UTF-8, the accented letters are C3 and any second byte but those of the signs × and ÷.

@@ -8,37 +8,28 @@ Compression also credits partial matches, so inflected and compound forms count
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.batches import flat_map, reduce_runs, share, whole_text, with_computed
+from rollbook.llm.compression import GAIN_STEPS, Dictionaries, word_windows
 from rollbook.llm.labels import usable_labels
-from rollbook.llm.token_ids import Memo
-from rollbook.llm.words import Words, inside_letters, mix, split_words, whole_windows, window_hashes
+from rollbook.llm.words import Words, mix, whole_windows, window_hashes
 from rollbook.operators.joins import lookup
 from rollbook.sources.scratch import discard, materialize
 
 _FOLDS = 3
 
-# A window's gain is the share of its compressed length that the toxic dictionary saves, in so many
-# steps. A text is judged by its length and by the gains of its best few distinct windows.
-_GAIN_STEPS = 20
+# A text is judged by its length and by the gains of its best few distinct windows.
 _BEST_WINDOWS = 3
 
-# zstandard stores very short inputs as they are, so each window gets a tail that costs nearly nothing.
-_TAIL = bytes(32)
-_LEVEL = 6
-
-# Bytes per word of a dictionary entry, which bounds a dictionary's size. Longer windows are still scored.
+# The bytes that a word of a dictionary entry may have. Longer windows are still scored.
 _LONGEST_ENTRY = 128
 
 _FAMILY_SHINGLE = 4
@@ -52,7 +43,7 @@ class ToxicityTraining:
     Attributes:
         window_words: The words in a window. One starts at every word.
         dictionary_windows: The bound on the windows in each dictionary.
-        least_evidence: The log likelihood ratio by which a window must lean towards toxic documents.
+        least_evidence: The log likelihood ratio by which a window must lean to the toxic side.
         least_purity: The share of the documents with a window that must be toxic.
     """
 
@@ -62,35 +53,6 @@ class ToxicityTraining:
     least_purity: float = 0.75
 
 
-class Dictionaries:
-    """A toxic and an ordinary dictionary, each made of windows that are listed best first."""
-
-    def __init__(self, toxic: Sequence[str], ordinary: Sequence[str]) -> None:
-        # The end of a dictionary is the cheapest part to refer to.
-        self._contents = [f"{'':8}{' '.join(part[::-1])}{'':9}".encode() for part in (toxic, ordinary)]
-        self._measures: list[Callable[[bytes], int]] = []
-        self._memo = Memo()
-
-    def evidence(self, windows: Words) -> np.ndarray:
-        """For each text, its best gains in falling order, and the log2 of its number of windows."""
-        gains = np.array(self._memo.recall(windows.vocabulary, self._gains), np.int64)
-        owners, ids = _distinct_per_text(windows, gains[windows.ids] > 0)
-        order = np.lexsort((-gains[ids], owners))
-        owners, ids = owners[order], ids[order]
-        ranks = np.arange(len(owners)) - np.searchsorted(owners, owners)
-        is_best = ranks < _BEST_WINDOWS
-        found = np.zeros((len(windows.counts()), _BEST_WINDOWS + 1), np.int64)
-        found[owners[is_best], ranks[is_best]] = gains[ids[is_best]]
-        found[:, -1] = np.log2(windows.counts() + 1)
-        return found
-
-    def _gains(self, windows: list[str]) -> list[int]:
-        self._measures = self._measures or [_compressed_length(part) for part in self._contents]
-        spaced = [f" {window} ".encode() for window in windows]
-        toxic, ordinary = (np.array(list(map(measure, spaced))) for measure in self._measures)
-        return (_GAIN_STEPS * np.maximum(ordinary - toxic, 0) // np.maximum(ordinary, 1)).tolist()
-
-
 class ToxicityModel(NamedTuple):
     """The dictionaries, and the logistic weights that turn their evidence into a probability."""
 
@@ -105,79 +67,60 @@ def fit_toxicity_model(
     """Train the dictionaries and calibrate their evidence, both on all labelled documents.
 
     For the calibration each document is judged by dictionaries that were trained without it and its
-    near copies. If only one label occurs, every text scores near that label; with none, it scores 0.5.
+    near copies. If only one label occurs, every text scores near it; with no label, 0.5.
 
     Args:
         labels: ``doc_id`` and ``toxic``, which is 0 or 1. Nothing but the text enters a score.
     """
-    labelled = lookup(docs.select("doc_id", "text"), usable_labels(labels, "toxic"), ["doc_id"], "inner")
+    width, labels = settings.window_words, usable_labels(labels, "toxic")
+    labelled = lookup(docs.select("doc_id", "text"), labels, ["doc_id"], "inner")
     examples = materialize(labelled.select("label", whole_text()))
-    counts = _count_windows(examples, settings.window_words)
+    counts = _count_windows(examples, width)
     *without_fold, complete = _train_dictionaries(counts, settings)
     judges = share(docs.sparkSession, without_fold)
 
     def cross_examine(batch: pa.RecordBatch) -> dict:
-        folds = _families(_windows(batch["text"], settings.window_words)) % _FOLDS
+        folds = _families(word_windows(batch["text"], width)) % _FOLDS
         found = np.zeros((len(batch), _BEST_WINDOWS + 1), np.int64)
         for fold, dictionaries in enumerate(judges.value):
-            texts = batch["text"].filter(folds == fold)
-            found[folds == fold] = dictionaries.evidence(_windows(texts, settings.window_words))
+            in_fold = folds == fold
+            found[in_fold] = _evidence(dictionaries, batch["text"].filter(in_fold), width)
         return {"label": batch["label"], "evidence": list(found)}
 
     # Evidence takes few distinct values, so its tally is small whatever the number of documents.
     judged = flat_map(examples, "text", cross_examine, "label int, evidence array<long>")
-    tally = judged.groupBy("label", "evidence").count().toArrow()
-    discard(examples, counts)
-    evidence = pc.list_flatten(tally["evidence"]).to_numpy().reshape(-1, _BEST_WINDOWS + 1)
-    weights = _fit_logistic(_features(evidence), tally["label"].to_numpy(), tally["count"].to_numpy())
-    return ToxicityModel(settings.window_words, complete, weights)
+    label, evidence, cases = judged.groupBy("label", "evidence").count().toArrow().columns
+    discard(labels, examples, counts)
+    features = _features(pc.list_flatten(evidence).to_numpy().reshape(-1, _BEST_WINDOWS + 1))
+    weights = _fit_logistic(features, label.to_numpy(), cases.to_numpy())
+    return ToxicityModel(width, complete, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Add the ``score`` of each whole ``text``, ``predicted``, and the ``gain`` of its best window.
 
-    The score is the calibrated probability of being toxic; ``predicted`` is 1 from the threshold on.
-    A null or empty text scores like any other without evidence. Every row is scored on its own and
-    nothing is shuffled; other columns pass through unless they bear one of the added names.
+    The score is the calibrated probability of being toxic; ``predicted`` is 1 from the threshold
+    on. A null or empty text scores like any other without evidence. Every row, if there are any, is
+    scored on its own, repeated ones too, and nothing is shuffled. Other columns pass through unless
+    they bear one of the added names.
     """
     shared = share(docs.sparkSession, model)
 
     def score(texts: pa.Array) -> dict:
         window_words, dictionaries, weights = shared.value
-        evidence = dictionaries.evidence(_windows(texts, window_words))
+        evidence = _evidence(dictionaries, texts, window_words)
         chance = _sigmoid(_features(evidence) @ weights)
         predicted = (chance >= threshold).astype(np.int32)
-        return {"score": chance, "predicted": predicted, "gain": evidence[:, 0] / _GAIN_STEPS}
+        return {"score": chance, "predicted": predicted, "gain": evidence[:, 0] / GAIN_STEPS}
 
     return with_computed(docs, whole_text(), score, "score double, predicted int, gain double")
 
 
-def _compressed_length(content: bytes) -> Callable[[bytes], int]:
-    """How many bytes a window adds to a frame that is compressed with this dictionary."""
-    parameters = zstandard.ZstdCompressionParameters.from_level(
-        _LEVEL, source_size=64, dict_size=len(content), min_match=4, write_content_size=False
-    )
-    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(compression_params=parameters)
-    compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
-    overhead = len(compress(_TAIL))
-    return lambda window: len(compress(window + _TAIL)) - overhead
-
-
-def _windows(texts: pa.Array, width: int) -> Words:
-    """Every run of so many words, in lower case and without punctuation."""
-    words = split_words(pc.utf8_lower(texts), inside_letters)
-    if width == 1:
-        return words
-    starts = whole_windows(words.bounds, width)
-    parts = [words.vocabulary.take(words.ids[starts + step]) for step in range(width)]
-    runs = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())).dictionary_encode()
-    return Words(runs.dictionary, runs.indices.to_numpy(), np.searchsorted(starts, words.bounds))
-
-
-def _distinct_per_text(windows: Words, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-    """The texts and ids of the chosen windows, each pair once."""
-    return np.divmod(pd.unique(windows.owners()[chosen] << 32 | windows.ids[chosen]), 2**32)
+def _evidence(dictionaries: Dictionaries, texts: pa.Array, width: int) -> np.ndarray:
+    """For each text, its best gains and the log2 of its number of windows, all as integers."""
+    windows = word_windows(texts, width)
+    length = np.log2(windows.counts() + 1).astype(np.int64)
+    return np.column_stack([dictionaries.best_gains(windows, _BEST_WINDOWS), length])
 
 
 def _families(windows: Words) -> np.ndarray:
@@ -196,53 +139,63 @@ def _count_windows(examples: DataFrame, width: int) -> DataFrame:
     """
 
     def count(batch: pa.RecordBatch) -> dict:
-        windows, labels = _windows(batch["text"], width), batch["label"].to_numpy()
+        windows, labels = word_windows(batch["text"], width), batch["label"].to_numpy()
         families = _families(windows)
-        owners, ids = _distinct_per_text(windows, slice(None))
+        owners, ids = windows.distinct()
         groups = np.where(labels == 1, families, families % _FOLDS)
         held = pa.table({"id": ids, "label": labels[owners], "family": groups[owners]})
         counted = held.group_by(held.column_names, use_threads=False).aggregate([([], "count_all")])
         columns = {name: counted[name].combine_chunks() for name in counted.column_names}
         return columns | {"window": windows.vocabulary.take(columns["id"])}
 
-    rows = flat_map(examples, "text", count, "window string, label int, family long, count_all long")
+    made = "window string, label int, family long, count_all long"
+    rows = flat_map(examples, "text", count, made)
     groups = rows.groupBy("window", "label", "family").agg(F.sum("count_all").alias("documents"))
     columns = []
     for fold in range(_FOLDS):
         in_fold, is_toxic = F.col("family") % _FOLDS == fold, F.col("label") == 1
         ordinary = F.when(in_fold & ~is_toxic, F.col("documents")).otherwise(0)
-        columns += [F.count_if(in_fold & is_toxic).alias(f"toxic{fold}"), F.sum(ordinary).alias(f"ordinary{fold}")]
+        columns += [
+            F.count_if(in_fold & is_toxic).alias(f"toxic{fold}"),
+            F.sum(ordinary).alias(f"ordinary{fold}"),
+        ]
     return materialize(groups.groupBy("window").agg(*columns))
 
 
 def _train_dictionaries(counts: DataFrame, settings: ToxicityTraining) -> list[Dictionaries]:
     """Dictionaries whose toxic part is trained without each fold in turn, and then with all."""
-    totals = counts.agg(*(F.sum(name).alias(name) for name in counts.drop("window").columns)).first()
+    choices = [set(range(_FOLDS)) - {left_out} for left_out in range(_FOLDS + 1)]
+    sides = [[_held_by(kind, folds) for kind in ("toxic", "ordinary")] for folds in choices]
+    shares = [(F.sum(toxic) + 1) / (F.sum(toxic + ordinary) + 2) for toxic, ordinary in sides]
+    entries = counts.where(F.octet_length("window") <= _LONGEST_ENTRY * settings.window_words)
 
     def best(merit: Column, least: float) -> list[str]:
-        ranked = counts.where(merit >= least).orderBy(merit.desc(), "window")
+        ranked = entries.where(merit >= least).orderBy(merit.desc(), "window").select("window")
         return ranked.limit(settings.dictionary_windows).toArrow()["window"].to_pylist()
 
-    def leaning(folds: list[int]) -> Column:
-        """The log likelihood ratio of a window's own toxic share against that of all windows."""
-        toxic, ordinary = (sum(F.col(f"{kind}{fold}") for fold in folds) for kind in ("toxic", "ordinary"))
-        all_toxic, all_ordinary = (sum(totals[f"{kind}{fold}"] or 0 for fold in folds) + 1 for kind in ("toxic", "ordinary"))
-        usual, purity = all_toxic / (all_toxic + all_ordinary), F.try_divide(toxic, toxic + ordinary)
-        against = F.coalesce(ordinary * F.log((1 - purity) / (1 - usual)), F.lit(0))
-        return F.when(purity >= max(usual, settings.least_purity), toxic * F.log(purity / usual) + against)
-
-    counts = counts.where(F.octet_length("window") <= _LONGEST_ENTRY * settings.window_words)
-    ordinary = best(sum(F.col(f"ordinary{fold}") for fold in range(_FOLDS)), 1)
-    trained = []
-    for left_out in (*range(_FOLDS), None):
-        toxic = best(leaning([fold for fold in range(_FOLDS) if fold != left_out]), settings.least_evidence)
-        taken = set(toxic)
-        trained.append(Dictionaries(toxic, [window for window in ordinary if window not in taken]))
+    commonest, trained = best(_held_by("ordinary", choices[-1]), 1), []
+    for (toxic, ordinary), usual in zip(sides, counts.agg(*shares).first()):
+        leaning = _leaning(toxic, ordinary, usual or 0.5, settings.least_purity)
+        telling = dict.fromkeys(best(leaning, settings.least_evidence))
+        harmless = [window for window in commonest if window not in telling]
+        trained.append(Dictionaries(list(telling), harmless))
     return trained
 
 
+def _held_by(kind: str, folds: set[int]) -> Column:
+    return sum(F.col(f"{kind}{fold}") for fold in folds)
+
+
+def _leaning(toxic: Column, ordinary: Column, usual: float, least_purity: float) -> Column:
+    """The log likelihood ratio of a window's own toxic share against the ``usual`` one, if pure."""
+    purity = F.try_divide(toxic, toxic + ordinary)
+    in_favour = toxic * F.log(purity / usual)
+    against = F.coalesce(ordinary * F.log((1 - purity) / (1 - usual)), F.lit(0))
+    return F.when(purity >= max(usual, least_purity), in_favour + against)
+
+
 def _features(evidence: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(evidence)), evidence / _GAIN_STEPS])
+    return np.column_stack([np.ones(len(evidence)), evidence / GAIN_STEPS])
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -6,17 +6,11 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from rollbook.llm.batches import (
-    bounds_of,
-    cut_bytes,
-    flat_bytes,
-    framed,
-    owners_of,
-    reduce_runs,
-)
+from rollbook.llm.batches import bounds_of, cut_bytes, flat_bytes, framed, owners_of, reduce_runs
 
 
 class Words(NamedTuple):
@@ -41,15 +35,24 @@ class Words(NamedTuple):
         return owners_of(self.bounds)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, the same in every batch."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.ids]
+        """The hash of each word."""
+        return hash_each(self.vocabulary)[self.ids]
+
+    def distinct(self, chosen: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the id of the chosen words, each such pair once."""
+        return np.divmod(pd.unique((self.owners()[chosen] << 32) + self.ids[chosen]), 2**32)
 
     def total(self, of_vocabulary: np.ndarray | pa.Array) -> np.ndarray:
         """Each text's sum of a number that is given for the distinct words."""
         return reduce_runs(np.add, np.asarray(of_vocabulary)[self.ids], self.bounds)
 
 
+def hash_each(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every batch."""
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 def outside_spaces(data: np.ndarray) -> np.ndarray:
     """Which bytes are none of the six white-space characters of ASCII."""
     return (data != 0x20) & (data - 0x09 > 0x0D - 0x09)
