@@ -19,7 +19,7 @@ import pandas as pd
 
 from rollbook.llm.batches import bounds_of, owners_of, places_in
 
-# Attention scores and class logits are held below this, so that their exponentials need no shifting.
+# Attention scores and class logits stay below this, so their exponentials need no shifting.
 _HIGHEST_SCORE = 40.0
 
 # Scores are scaled down, or attention settles on one place before it has learnt where to look.
@@ -49,7 +49,7 @@ class Shape(NamedTuple):
 
 
 class Windows(NamedTuple):
-    """A batch of windows: the tokens read, those that follow them, which of these count, and where."""
+    """For each window: the tokens read, those that follow, which of these count, and its text."""
 
     inputs: np.ndarray
     targets: np.ndarray
@@ -58,8 +58,11 @@ class Windows(NamedTuple):
 
 
 class _Activations(NamedTuple):
-    """A forward pass. ``attention`` is yet to be divided by ``totals``, and ``odds``, which has a row
-    for each class, by its column sums."""
+    """A forward pass.
+
+    ``attention`` is yet to be divided by ``totals``, and ``odds``, which has a row for each class,
+    by its column sums.
+    """
 
     x: np.ndarray
     query: np.ndarray
@@ -73,7 +76,7 @@ class _Activations(NamedTuple):
 
 
 def cut_windows(ids: np.ndarray, bounds: np.ndarray, context: int, overlap: int) -> Windows:
-    """Windows in which each token of each text, but for its first, is a counted target just once."""
+    """Windows in which each token of a text, but for its first, is a counted target just once."""
     stride = context - overlap
     per_text = bounds_of(np.maximum(1, -(-(np.diff(bounds) - 1 - overlap) // stride)))
     owners, numbers = owners_of(per_text), places_in(per_text)
@@ -93,7 +96,7 @@ class AttentionModel:
     """
 
     def __init__(self, counts: np.ndarray, shape: Shape, seed: int = 0) -> None:
-        """``counts`` says how often each token of the vocabulary is a target in the training text."""
+        """``counts`` says how often each possible token is a target in the training text."""
         self.shape = shape
         frequency = (counts + 1) / (counts + 1).sum()
         self._class_of = _classes_of_equal_mass(frequency, shape.classes)
@@ -104,7 +107,8 @@ class AttentionModel:
         # The causal mask: a later token's score can be no more than minus infinity.
         self._ceiling = np.where(np.tri(shape.context), _HIGHEST_SCORE, -np.inf).astype(np.float32)
         drawn = np.random.default_rng(seed).normal(0, 0.1, (self._borders[-1], shape.width))
-        self.weights = np.vstack([drawn, np.zeros((len(class_mass), shape.width))], dtype=np.float32)
+        to_class = np.zeros((len(class_mass), shape.width))
+        self.weights = np.vstack([drawn, to_class], dtype=np.float32)
 
     def log10_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each text, the log10 probability of all its tokens after the first."""
@@ -128,7 +132,8 @@ class AttentionModel:
     def gradient(self, batch: Windows) -> tuple[np.ndarray, np.ndarray]:
         """The rows of ``weights`` that the batch's summed log loss depends on, and its gradient."""
         _, _, *projections, to_class = self._parts()
-        x, query, key, value, attention, totals, mixed, hidden, d_logits = self._forward(batch.inputs)
+        activations = self._forward(batch.inputs)
+        x, query, key, value, attention, totals, mixed, hidden, d_logits = activations
         counted = batch.counted.ravel()
         d_logits *= counted / d_logits.sum(axis=0)
         d_logits.ravel()[self._cells(batch.targets.ravel())] -= counted
@@ -138,7 +143,11 @@ class AttentionModel:
         d_scores = d_weighted @ value.mT.copy()
         d_scores -= _row_sums(d_weighted * mixed)
         d_scores *= attention
-        d_outputs = (d_scores @ key * _SCORE_SCALE, d_scores.mT @ query * _SCORE_SCALE, attention.mT @ d_weighted)
+        d_outputs = (
+            d_scores @ key * _SCORE_SCALE,
+            d_scores.mT @ query * _SCORE_SCALE,
+            attention.mT @ d_weighted,
+        )
         d_projections = []
         for d_output, projection in zip(d_outputs, projections):
             d_projections.append(x.T @ d_output.reshape(x.shape))
@@ -205,9 +214,8 @@ class Trainer:
 def _classes_of_equal_mass(frequency: np.ndarray, classes: int) -> np.ndarray:
     """Each token's class. Tokens of like frequency share one, and the commonest have their own."""
     commonest_first = np.argsort(-frequency, kind="stable")
-    mass_before = np.empty_like(frequency)
-    mass_before[commonest_first] = np.cumsum(frequency[commonest_first]) - frequency[commonest_first]
-    return np.unique((mass_before * classes).astype(int), return_inverse=True)[1]
+    mass_so_far = np.cumsum(frequency[commonest_first])[np.argsort(commonest_first)]
+    return np.unique(((mass_so_far - frequency) * classes).astype(int), return_inverse=True)[1]
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

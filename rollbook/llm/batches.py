@@ -5,7 +5,6 @@ from __future__ import annotations
 import pickle
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +46,7 @@ def with_computed(
 
     @F.arrow_udf(added)
     def computed(values: pa.Array) -> pa.Array:
-        parts = [_record_batch(compute(values[a:b]), schema) for a, b in _piece_bounds(values)]
+        parts = [_record_batch(compute(piece), schema) for piece in _pieces(values, values)]
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     # Behind a generator the function runs once, even if a later filter reads its results. It has to
@@ -80,7 +79,7 @@ def map_tasks(
     schema = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (batch[a:b] for batch in batches for a, b in _piece_bounds(batch[source]))
+        pieces = (piece for batch in batches for piece in _pieces(batch, batch[source]))
         return (_record_batch(made, schema) for made in work(pieces))
 
     return rows.mapInArrow(run, result)
@@ -155,10 +154,11 @@ def _bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
 
 
-def _piece_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
-    starts = bounds_of(pc.binary_length(values).fill_null(0).to_numpy())[:-1]
+def _pieces(rows: pa.Array | pa.RecordBatch, sized_by: pa.Array) -> Iterator:
+    """Consecutive pieces of the rows. They are copies, as some Arrow functions misread slices."""
+    starts = bounds_of(pc.binary_length(sized_by).fill_null(0).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // _PIECE_BYTES)) + 1
-    return pairwise([0, *cuts.tolist(), len(values)])
+    return map(rows.take, np.split(np.arange(len(rows)), cuts))
 
 
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:

@@ -49,7 +49,7 @@ def best_fit(sizes: Iterable[int], capacity: int) -> list[Bin]:
             bins.append(chosen)
         chosen.append(size)
         by_room[room - size].append(chosen)
-        rooms |= 1 << room - size
+        rooms |= 1 << (room - size)
     return bins
 
 
@@ -64,7 +64,7 @@ def fewest_bins(sizes: Sequence[int], capacity: int) -> int:
 
 
 class _Search:
-    """One depth-first search. Equal sizes are only counted, so it never tries them in two orders."""
+    """One depth-first search. Equal sizes are only counted, so they are never permuted."""
 
     def __init__(self, sizes: Sequence[int], capacity: int, steps: int) -> None:
         self.steps = steps
@@ -128,7 +128,7 @@ class _Search:
         while self.steps > 0:
             self.steps -= 1
             unused = self._unused(filling)
-            size = (unused & (2 << limit) - 1).bit_length() - 1
+            size = (unused & ((2 << limit) - 1)).bit_length() - 1
             if size > 0:
                 filling.append(size)
                 room -= size

@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ from rollbook.operators.joins import salted_join, skew_sample
 _MOST_FILTER_WORDS = 2**20
 _FILTER_SHIFTS = (40, 46, 52)
 
+_IDENTITY = ("doc_id", "variant")
+
 
 class Occurrences(NamedTuple):
     """The 64-bit keys in a batch of texts, the text of each, and each text's number of tokens."""
@@ -33,8 +36,16 @@ class Occurrences(NamedTuple):
     n_tokens: np.ndarray
 
 
+class _Nearby(NamedTuple):
+    """What every worker holds: the head of the table, and a Bloom filter of the tail's keys."""
+
+    keys: pd.Index
+    weights: np.ndarray
+    tail_filter: np.ndarray
+
+
 def identified(docs: DataFrame, *carried: str) -> DataFrame:
-    """``doc_id``, the carried columns and ``text``, with a ``variant`` that tells apart an id's rows."""
+    """``doc_id``, a ``variant`` that tells its rows apart, the carried columns and ``text``."""
     return docs.select("doc_id", variant_of(*carried), *carried, whole_text())
 
 
@@ -64,59 +75,60 @@ def sum_weights(
     least_count, tail_size = _head_border(table, head_size)
     head = table.where(F.col("count") >= least_count).select("key", "weight").toArrow()
     tail = table.where(F.col("count") < least_count).select("key", "weight")
-    present = _key_filter(tail, tail_size) if mostly_absent or not tail_size else np.array([-1])
-    shared = share(docs.sparkSession, (pd.Index(head["key"].to_numpy()), head["weight"].to_numpy(), present))
-    identity = ["doc_id", "variant"]
-    carried = [name for name in docs.columns if name not in (*identity, "text")]
+    tail_filter = _key_filter(tail, tail_size) if mostly_absent or not tail_size else np.array([-1])
+    nearby = _Nearby(pd.Index(head["key"].to_numpy()), head["weight"].to_numpy(), tail_filter)
+    shared = share(docs.sparkSession, nearby)
+    carried = docs.drop(*_IDENTITY, "text").columns
+    given = ", ".join(f"{name} {kind}" for name, kind in docs.drop("text").dtypes)
+    columns = f"{given}, key long, n_tokens long, n_found long, total double"
 
     def split(batch: pa.RecordBatch) -> dict:
-        """One row for each text with its sum over the head, and one for each key left to look up."""
-        head_keys, head_weights, words = shared.value
-        keys, owners, n_tokens = find_keys(batch["text"])
-        places = head_keys.get_indexer(keys)
-        in_head = places >= 0
-        asked = np.flatnonzero(~in_head)
-        asked = asked[_may_hold(words, keys[asked])]
-        texts = np.arange(len(batch))
-        rows = np.concatenate([texts, owners[asked]])
-        once = pa.array(rows, mask=np.arange(len(rows)) >= len(batch))
-        of_texts = {name: batch[name] for name in carried} | {
-            "n_tokens": pa.array(n_tokens),
-            "n_found": pa.array(np.bincount(owners[in_head], minlength=len(batch))),
-            "total": pa.array(np.bincount(owners[in_head], head_weights[places[in_head]], len(batch))),
-        }
-        # A text's own row passes through the join under a key that merely spreads such rows out.
-        spread = mix(batch["variant"].to_numpy() + (texts << 32)).view(np.int64)
-        return (
-            {name: batch[name].take(rows) for name in identity}
-            | {name: values.take(once) for name, values in of_texts.items()}
-            | {"key": np.concatenate([spread, keys[asked]])}
-        )
+        return _split(batch, carried, find_keys(batch["text"]), shared.value)
 
     def requests(rows: DataFrame) -> DataFrame:
-        given = ", ".join(f"{name} {kind}" for name, kind in rows.drop("text").dtypes)
-        made = flat_map(rows, "text", split, f"{given}, key long, n_tokens long, n_found long, total double")
-        own = F.when(F.col("n_tokens").isNotNull(), F.struct(*carried, "n_tokens", "n_found", "total"))
-        return made.select(*identity, "key", own.alias("own"))
+        sums = F.struct(*carried, "n_tokens", "n_found", "total")
+        own = F.when(F.col("n_tokens").isNotNull(), sums).alias("own")
+        return flat_map(rows, "text", split, columns).select(*_IDENTITY, "key", own)
 
     joined = salted_join(requests(docs), tail, ["key"], "left", requests(skew_sample(docs)))
     weight, copies = F.when(F.col("own").isNull(), F.col("weight")), F.sum("copies")
     # Grouping by the carried columns first keeps the large aggregation to numbers of fixed width.
-    parts = joined.groupBy(*identity, *(f"own.{name}" for name in carried)).agg(
+    parts = joined.groupBy(*_IDENTITY, *(f"own.{name}" for name in carried)).agg(
         F.count("own").alias("copies"),
         F.max("own.n_tokens").alias("n_tokens"),
         (F.count(weight) + F.coalesce(F.sum("own.n_found"), F.lit(0))).alias("n_found"),
         F.sum(F.coalesce(weight, "own.total")).alias("total"),
     )
-    return parts.groupBy(*identity).agg(
+    return parts.groupBy(*_IDENTITY).agg(
         *(F.max(name).alias(name) for name in (*carried, "n_tokens")),
         (F.sum("n_found") / copies).cast("long").alias("n_found"),
         (F.sum("total") / copies).alias("total"),
     )
 
 
+def _split(batch: pa.RecordBatch, carried: list[str], found: Occurrences, nearby: _Nearby) -> dict:
+    """A row of each text's own, with its sums over the head, and one for each key that is left."""
+    size, places = len(batch), nearby.keys.get_indexer(found.keys)
+    in_head, asked = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+    asked = asked[_may_hold(nearby.tail_filter, found.keys[asked])]
+    of_texts = {name: batch[name] for name in carried} | {
+        "n_tokens": found.n_tokens,
+        "n_found": np.bincount(found.owners[in_head], minlength=size),
+        "total": np.bincount(found.owners[in_head], nearby.weights[places[in_head]], size),
+    }
+    texts = np.concatenate([np.arange(size), found.owners[asked]])
+    own_rows = pa.array(texts, mask=np.arange(len(texts)) >= size)
+    # A text's own row passes through the join under a key that merely spreads such rows out.
+    spread = mix(batch["variant"].to_numpy() + (np.arange(size) << 32)).view(np.int64)
+    return (
+        {name: batch[name].take(texts) for name in _IDENTITY}
+        | {name: pc.take(values, own_rows) for name, values in of_texts.items()}
+        | {"key": np.concatenate([spread, found.keys[asked]])}
+    )
+
+
 def _head_border(table: DataFrame, head_size: int) -> tuple[int, int]:
-    """The least power of two that at most ``head_size`` counts reach, and how many stay below it."""
+    """The least power of two that at most ``head_size`` counts reach, and how many do not."""
     by_digits = table.groupBy(F.length(F.bin("count"))).agg(F.count("*")).collect()
     total, above = sum(entries for _, entries in by_digits), 0
     for digits, entries in sorted(by_digits, reverse=True):
@@ -137,7 +149,7 @@ def _key_filter(table: DataFrame, entries: int) -> np.ndarray:
 
 
 def _may_hold(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    held, found = words[keys & len(words) - 1], 1
+    held, found = words[keys & (len(words) - 1)], 1
     for shift in _FILTER_SHIFTS:
-        found = found & held >> (keys >> shift & 63)
+        found = found & (held >> ((keys >> shift) & 63))
     return found.astype(bool)

@@ -31,7 +31,7 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
 class NgramModel(NamedTuple):
-    """The ``weight`` of each n-gram's ``key``, and the log10 probability that all tokens start from."""
+    """The ``weight`` of each n-gram's ``key``, and every token's initial log10 probability."""
 
     order: int
     table: DataFrame
@@ -47,30 +47,16 @@ def train_kneser_ney(docs: DataFrame, order: int = 3, possible_words: int = 10**
     Args:
         possible_words: How many words, seen or not, share the mass that unigrams pass down.
     """
-    names = [f"{part}{n}" for n in range(1, order + 1) for part in ("gram", "context")]
-
-    def list_grams(batch: pa.RecordBatch) -> dict:
-        grams, bounds = _gram_keys(batch["text"], order)
-        predicted = np.flatnonzero(places_in(bounds) >= order)
-        contexts = [np.zeros_like(grams[0]), *grams]
-        columns = (keys for n in range(order) for keys in (grams[n][predicted], contexts[n][predicted - 1]))
-        return dict(zip(names, columns))
-
-    # The highest order counts occurrences; each lower one, the words that an n-gram has followed.
-    rows = flat_map(docs.select(whole_text()), "text", list_grams, ", ".join(f"{name} long" for name in names))
-    counts = {}
-    for n in range(order, 0, -1):
-        rows = counts[n] = materialize(rows.groupBy(*names[: 2 * n]).count())
-
-    levels = []
+    counts, levels = _adjusted_counts(docs, order), []
     for n in range(1, order + 1):
-        grams = counts[n].select(
-            F.col(f"gram{n}").alias("gram"),
-            F.col(f"context{n}").alias("context"),
-            "count",
-            F.col(f"gram{n - 1}").alias("suffix") if levels else F.lit(1 / possible_words).alias("lower"),
-        )
-        levels.append(_interpolate(grams, levels[-1] if levels else None))
+        names = {f"gram{n}": "gram", f"context{n}": "context", f"gram{n - 1}": "suffix"}
+        grams = counts[n].withColumnsRenamed(names)
+        if levels:
+            suffixes = levels[-1].select("gram", "probability").toDF("suffix", "lower")
+            backed = lookup(grams, suffixes, ["suffix"], "inner")
+        else:
+            backed = grams.withColumn("lower", F.lit(1 / possible_words))
+        levels.append(_interpolate(grams, backed.select("gram", "context", "count", "lower")))
 
     unigram = levels[0].first()
     floor = math.log10((unigram.passed if unigram else 1) / possible_words)
@@ -90,13 +76,13 @@ def train_kneser_ney(docs: DataFrame, order: int = 3, possible_words: int = 10**
 def score_perplexity(
     docs: DataFrame, model: NgramModel, *carried: str, head_size: int = 2**19
 ) -> DataFrame:
-    """``doc_id``, ``variant``, the carried columns, ``n_tokens`` and the whole text's ``perplexity``.
+    """``doc_id``, ``variant``, the carried columns, ``n_tokens`` and ``perplexity``.
 
     A null or empty text is the end mark alone. Repeated rows have one result, and ``variant`` tells
     apart differing rows with the same id or none. Other columns are ignored.
     """
-    find_keys = partial(_occurrences, order=model.order)
-    sums = sum_weights(identified(docs, *carried), find_keys, model.table, head_size, mostly_absent=True)
+    texts, find_keys = identified(docs, *carried), partial(_occurrences, order=model.order)
+    sums = sum_weights(texts, find_keys, model.table, head_size, mostly_absent=True)
     per_token = model.floor + F.col("total") / F.col("n_tokens")
     return sums.withColumn("perplexity", F.pow(10, -per_token)).drop("n_found", "total")
 
@@ -111,10 +97,33 @@ def discounts(frequencies: Mapping[int, int]) -> tuple[float, ...]:
     return found if min(found) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _interpolate(grams: DataFrame, shorter: DataFrame | None) -> DataFrame:
-    """The ``probability`` of each n-gram, from its count and the ``lower`` one of its suffix."""
+def _adjusted_counts(docs: DataFrame, order: int) -> dict[int, DataFrame]:
+    """For each order, its n-grams with their ``count`` and the keys of all that they end in.
+
+    The highest order counts occurrences; each lower one, the words that an n-gram has followed.
+    """
+    names = [f"{part}{n}" for n in range(1, order + 1) for part in ("gram", "context")]
+
+    def list_grams(batch: pa.RecordBatch) -> dict:
+        grams, bounds = _gram_keys(batch["text"], order)
+        predicted = np.flatnonzero(places_in(bounds) >= order)
+        listed = {"context1": np.zeros_like(predicted)}
+        for n, keys in enumerate(grams, 1):
+            listed |= {f"gram{n}": keys[predicted], f"context{n + 1}": keys[predicted - 1]}
+        return listed
+
+    columns = ", ".join(f"{name} long" for name in names)
+    rows, counts = flat_map(docs.select(whole_text()), "text", list_grams, columns), {}
+    for n in range(order, 0, -1):
+        rows = counts[n] = materialize(rows.groupBy(*names[: 2 * n]).count())
+    return counts
+
+
+def _interpolate(grams: DataFrame, backed: DataFrame) -> DataFrame:
+    """The ``probability`` of each n-gram. ``backed`` lists them with their suffix's, ``lower``."""
     frequencies = grams.where(F.col("count") <= 4).groupBy("count").agg(F.count("*")).collect()
-    taken = F.element_at(F.lit(list(discounts(dict(frequencies)))), F.least("count", F.lit(3)).cast("int"))
+    by_count = F.lit(list(discounts(dict(frequencies))))
+    taken = F.element_at(by_count, F.least("count", F.lit(3)).cast("int"))
     contexts = materialize(
         grams.groupBy("context").agg(
             F.sum("count").alias("seen"),
@@ -122,12 +131,9 @@ def _interpolate(grams: DataFrame, shorter: DataFrame | None) -> DataFrame:
             (F.sum(taken) / F.sum("count")).alias("passed"),
         )
     )
-    level = lookup(grams, contexts, ["context"], "inner")
-    if shorter is not None:
-        suffixes = shorter.select(F.col("gram").alias("suffix"), F.col("probability").alias("lower"))
-        level = lookup(level, suffixes, ["suffix"], "inner", skew_sample(grams))
+    level = lookup(backed, contexts, ["context"], "inner", skew_sample(grams))
     probability = (F.col("count") - taken) / F.col("seen") + F.col("passed") * F.col("lower")
-    level = materialize(level.withColumn("probability", probability).drop("seen", "suffix"))
+    level = materialize(level.withColumn("probability", probability).drop("seen"))
     discard(contexts)
     return level
 

@@ -1,8 +1,8 @@
 """Finding license notices in documents, however they are wrapped, cased or lightly edited.
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) picks fingerprints from the templates and from each
-text alike. An inverted index turns the shared ones into places where a template may lie, and a local
-alignment within a narrow band around each such place measures how much of it really does.
+text alike. An inverted index turns the shared ones into places where a template may lie, and a
+local alignment within a narrow band around each such place measures how much of it really does.
 """
 
 from __future__ import annotations
@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 
 from rollbook.llm.batches import bounds_of, owners_of, share, whole_text, with_computed
 from rollbook.llm.license_templates import TEMPLATES, Template
-from rollbook.llm.words import inside_letters, mix, split_words, whole_windows, window_hashes, word_edges
+from rollbook.llm.words import (
+    inside_letters,
+    mix,
+    split_words,
+    whole_windows,
+    window_hashes,
+    word_edges,
+)
 
 # Any three words that a text shares with a template give both the same fingerprint.
 _GRAM_WORDS = 2
@@ -34,7 +41,7 @@ _FINDINGS = "licenses array<struct<license: string, coverage: double, start: lon
 
 
 class Alignment(NamedTuple):
-    """A stretch of a text's words from ``start`` to before ``end``, and how well a template fits."""
+    """A text's words from ``start`` to before ``end``, and how well a template fits."""
 
     score: int
     matched: int
@@ -52,14 +59,19 @@ def scan_licenses(
 
     Each has its ``license``, the ``coverage`` of its template's words, and its span from ``start``
     to before ``end``, in code points from 0. Where templates overlap, the best aligned one counts,
-    and of equals the one listed first. A null or empty text has none. Every row is scanned on its
-    own and nothing is shuffled; other columns pass through, except an earlier ``licenses``.
+    and of equals the one listed first. A null or empty text has none. Every row, if there are any,
+    is scanned on its own, repeated ones too, and nothing is shuffled. Other columns pass through,
+    except an earlier ``licenses``.
 
     Args:
         band: By how many added or dropped words a notice may drift from its template.
     """
     index = share(docs.sparkSession, LicenseIndex(templates, least_coverage, band))
-    return with_computed(docs, whole_text(), lambda texts: {"licenses": index.value.scan(texts)}, _FINDINGS)
+
+    def scan(texts: pa.Array) -> dict:
+        return {"licenses": index.value.scan(texts)}
+
+    return with_computed(docs, whole_text(), scan, _FINDINGS)
 
 
 class LicenseIndex:
@@ -70,13 +82,14 @@ class LicenseIndex:
             raise ValueError(f"the templates exceed {_MOST_TEMPLATE_CHARACTERS} characters")
         self._names = [template.license for template in templates]
         self._least_coverage, self._band = least_coverage, band
-        tokens, bounds = _tokens(pa.array([template.text for template in templates], pa.string()))
+        tokens, bounds = _tokens([template.text for template in templates])
         if (np.diff(bounds) < _GRAM_WORDS + _WINNOW_WINDOW - 1).any():
             raise ValueError("every template needs at least three words")
         self._words = [part.tolist() for part in np.split(tokens, bounds[1:-1])]
-        essential, ends = _tokens(pa.array([template.essential for template in templates], pa.string()))
+        essential, ends = _tokens([template.essential for template in templates])
         self._essential = [set(part.tolist()) for part in np.split(essential, ends[1:-1])]
-        self._postings = _fingerprints(tokens, bounds).set_axis(["print", "template", "offset"], axis=1)
+        self._postings = _fingerprints(tokens, bounds)
+        self._postings.columns = ["print", "template", "offset"]
         prints = self._postings.groupby("template")["print"].nunique().to_numpy()
         # A missing word spoils the fingerprints of up to three windows.
         self._least_prints = np.maximum(1, np.floor(prints * (1 - 3 * (1 - least_coverage))))
@@ -94,18 +107,22 @@ class LicenseIndex:
             findings[owner] = self._report(texts[owner].as_py(), aligned)
         return findings
 
-    def _candidates(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, list]]:
-        """Each text and template with enough fingerprints in common, and where these put its start."""
+    def _candidates(
+        self, tokens: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[tuple[int, int, list]]:
+        """Each text and template that share enough fingerprints, and where these put its start."""
         prints = _fingerprints(tokens, bounds)
-        hits = prints[prints["print"].isin(self._postings["print"])].merge(self._postings, on="print")
+        hits = prints[prints["print"].isin(self._postings["print"])].merge(self._postings)
         shared = hits.groupby(["owner", "template"])["print"].transform("nunique")
         hits = hits[shared >= self._least_prints[hits["template"]]]
         diagonals = (hits["place"] - hits["offset"]).to_numpy()
         for (owner, template), rows in hits.groupby(["owner", "template"]).indices.items():
             yield int(owner), int(template), diagonals[rows].tolist()
 
-    def _align_all(self, template: int, words: np.ndarray, diagonals: list[int]) -> Iterator[Alignment]:
-        """Every copy of a template. The words of each are struck out, so that none is found twice."""
+    def _align_all(
+        self, template: int, words: np.ndarray, diagonals: list[int]
+    ) -> Iterator[Alignment]:
+        """Every copy of a template. Its words are struck out, so that it is found once."""
         pattern, essential, words = self._words[template], self._essential[template], words.copy()
         needed = self._least_coverage * len(pattern) - 1e-9
         for diagonal, _ in Counter(diagonals).most_common():
@@ -141,7 +158,9 @@ class LicenseIndex:
         return sorted(findings, key=lambda finding: finding["start"])
 
 
-def winnow(tokens: np.ndarray, bounds: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+def winnow(
+    tokens: np.ndarray, bounds: np.ndarray, gram: int, window: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all runs of ``gram`` tokens, and which are the least of ``window`` in a row.
 
     Of equal hashes the last is taken. No window reaches over the end of a text.
@@ -178,12 +197,13 @@ def align(pattern: Sequence[int], words: Sequence[int], diagonal: int, band: int
     return Alignment(*best, best_end)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(pc.ascii_lower(texts), inside_letters)
+def _tokens(texts: pa.Array | list[str]) -> tuple[np.ndarray, np.ndarray]:
+    words = split_words(pc.ascii_lower(pa.array(texts, pa.large_string())), inside_letters)
     return words.hashes(), words.bounds
 
 
 def _fingerprints(tokens: np.ndarray, bounds: np.ndarray) -> pd.DataFrame:
     hashes, chosen = winnow(tokens, bounds, _GRAM_WORDS, _WINNOW_WINDOW)
     owners = owners_of(np.searchsorted(chosen, bounds))
-    return pd.DataFrame({"print": hashes[chosen], "owner": owners, "place": chosen - bounds[owners]})
+    places = chosen - bounds[owners]
+    return pd.DataFrame({"print": hashes[chosen], "owner": owners, "place": places})

@@ -1,16 +1,16 @@
 """Groups of near-duplicate documents, found by MinHash with tensored banding.
 
 Each document gets m half keys of r minhashes, and every two of them form the key of one table
-(Andoni and Indyk, 2006). That gives m(m-1)/2 tables for m*r minhashes, where independent bands would
-need m(m-1)*r. Documents that share a key are candidates, and every link is confirmed on full sets.
+(Andoni and Indyk, 2006). That gives m(m-1)/2 tables for m*r minhashes, where independent bands
+would need m(m-1)*r. Documents that share a key are candidates; links are confirmed on full sets.
 
 A bucket may hold a third of the corpus, so its pairs are never listed:
 
 1. Equal sets count once.
 2. Each member is compared with the bucket's most central one, which joins most true groups.
-3. Where a bucket still spans several groups, only members of different groups are compared: directly
-   if the bucket is small, and otherwise only if they share one of their rarest shingles, which any
-   two similar sets do. Documents that merely have boilerplate in common drop out there.
+3. Where a bucket still spans several groups, only members of different groups are compared. In a
+   large bucket they must also share one of their rarest shingles, as any two similar sets do.
+   Documents that merely have boilerplate in common drop out there.
 """
 
 from __future__ import annotations
@@ -19,14 +19,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.batches import flat_map, whole_text, with_computed
+from rollbook.llm.prefix_filter import pairs_by_rare_shingles
 from rollbook.llm.shingles import SUMMARY, overlaps, shingle_sets, summarize
 from rollbook.operators.graphs import connected_components
 from rollbook.operators.joins import lookup, narrowed, salted_join, skew_sample
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import discard, materialize
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ class Similarity:
         percent: The least Jaccard similarity of two linked sets, from 50 to 100.
         half_keys, hashes_per_half: By default 66 minhashes make 231 tables, and a pair of just 80%
             is missed about three times in a million.
-        small_bucket: The largest bucket whose members are compared without looking at rare shingles.
+        small_bucket: The largest bucket that is searched without looking at rare shingles.
     """
 
     shingle_words: int = 5
@@ -63,7 +64,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     The component is the least id that links lead to, and the document with that id is kept. A text
     that is null or has no words is linked with nothing. So is a row without an id, which is kept
     and has a null component. Rows with the same id are one document, with the links of all their
-    texts, and each gets a result. Other columns are ignored.
+    texts, and each gets a result. Other columns are ignored, and an empty table stays empty.
     """
     texts = docs.select("doc_id", "text")
 
@@ -73,21 +74,20 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     summaries = materialize(with_computed(texts, whole_text(), describe, SUMMARY).drop("text"))
     linkable = summaries.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    alike = [F.first(name).alias(name) for name in ("n_shingles", "half_keys", "parity")]
-    sets = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *alike)
-    sets = materialize(sets)
-    originals = sets.where(F.col("copies") > 1).select("digest", F.col("doc_id").alias("original"))
-    copies = lookup(linkable.select("doc_id", "digest"), originals, ["digest"], "inner").drop("digest")
+    sets, copies = _distinct_sets(linkable)
 
     members = _bucket_members(sets)
     involved = _ids_in(members)
     texts = materialize(_only(involved, texts).select("doc_id", whole_text()))
     sketch = F.struct("n_shingles", "parity").alias("sketch")
     sketches = materialize(_only(involved, sets.select("doc_id", sketch)))
+
     to_centres = _confirmed(members.select("doc_id", "centre"), sketches, texts, similarity)
     groups = connected_components(to_centres)
-    across = _confirmed(_pairs_across(groups, members, texts, similarity), sketches, texts, similarity)
+    candidates = _pairs_across(groups, members, texts, similarity)
+    across = _confirmed(candidates, sketches, texts, similarity)
     components = connected_components(groups.union(across).union(copies)).toDF("doc_id", "root")
+    discard(sets, members, involved, texts, sketches, groups)
     return lookup(summaries.select("doc_id", "n_shingles"), components, ["doc_id"]).select(
         "doc_id",
         "n_shingles",
@@ -104,13 +104,23 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     found = find_near_duplicates(docs, similarity).dropna(subset="doc_id")
     per_id = found.groupBy("doc_id", "kept").count()
     affected = materialize(per_id.where(~F.col("kept") | (F.col("count") > 1)))
-    untouched = lookup(docs, affected.select("doc_id"), ["doc_id"], "left_anti")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    kept = lookup(rows, affected.select("doc_id"), ["doc_id"], "left_anti")
     repeated = affected.where("kept").select("doc_id")
-    if repeated.isEmpty():
-        return untouched
-    one_row = F.array(F.min_by(F.struct("*"), F.struct("text"))).alias("row")
-    chosen = lookup(docs, repeated, ["doc_id"], "left_semi").groupBy("doc_id").agg(one_row)
-    return untouched.union(chosen.select(F.inline("row")))
+    if not repeated.isEmpty():
+        least = F.min_by("row", F.struct("row.text"))
+        kept = kept.union(_only(repeated, rows).groupBy("doc_id").agg(least))
+    return kept.select("row.*")
+
+
+def _distinct_sets(summaries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each set once, under the least id that has it, and links to that id from the others."""
+    alike = [F.first(name).alias(name) for name in ("n_shingles", "half_keys", "parity")]
+    holders = [F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")]
+    sets = materialize(summaries.groupBy("digest").agg(*holders, *alike))
+    originals = sets.where(F.col("copies") > 1).select("digest", F.col("doc_id").alias("original"))
+    links = lookup(summaries.select("doc_id", "digest"), originals, ["digest"], "inner")
+    return sets, links.drop("digest")
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
@@ -122,17 +132,20 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     halves = sets.select("doc_id", F.explode("half_keys").alias("half"))
     shared = materialize(halves.groupBy("half").count().where(F.col("count") > 1))
     tie_breaker = F.pmod(F.xxhash64("doc_id"), F.lit(2**20))
-    tensors = lookup(halves, shared, ["half"], "inner").groupBy("doc_id").agg(
-        F.sort_array(F.collect_set("half")).alias("halves"),
-        (F.sum("count") * 2**20 + tie_breaker).alias("centrality"),
-    )
+    centrality = (F.sum("count") * 2**20 + tie_breaker).alias("centrality")
+    held = lookup(halves, shared, ["half"], "inner").groupBy("doc_id")
+    tensors = held.agg(F.sort_array(F.collect_set("half")).alias("halves"), centrality)
     tensors = materialize(tensors.where(F.size("halves") > 1))
+
     firsts = tensors.select("*", F.posexplode("halves").alias("place", "first"))
     both = firsts.withColumn("second", F.explode(F.slice("halves", 1, F.col("place"))))
     keys = both.select(F.xxhash64("first", "second").alias("key"), "doc_id", "centrality")
     centre = F.max_by("doc_id", "centrality").alias("centre")
-    buckets = keys.groupBy("key").agg(F.count("*").alias("size"), centre).where(F.col("size") > 1)
-    return materialize(lookup(keys.drop("centrality"), materialize(buckets), ["key"], "inner"))
+    buckets = keys.groupBy("key").agg(F.count("*").alias("size"), centre)
+    buckets = materialize(buckets.where(F.col("size") > 1))
+    members = materialize(lookup(keys.drop("centrality"), buckets, ["key"], "inner"))
+    discard(shared, tensors, buckets)
+    return members
 
 
 def _pairs_across(
@@ -150,65 +163,25 @@ def _pairs_across(
     is_mixed = (F.min("group") != F.max("group")).alias("is_mixed")
 
     roster = F.sort_array(F.collect_list(F.struct("group", "doc_id"))).alias("roster")
-    small = with_group(others.where(is_small)).groupBy("key").agg(roster, is_mixed).where("is_mixed")
-    listed = small.select("roster").distinct().withColumn("member", F.explode("roster"))
+    small = with_group(others.where(is_small)).groupBy("key").agg(roster, is_mixed)
+    rosters = small.where("is_mixed").select("roster").distinct()
+    listed = rosters.withColumn("member", F.explode("roster"))
     strangers = F.filter("roster", lambda other: other["group"] > F.col("member.group"))
     pairs = listed.select("member.doc_id", F.explode(strangers["doc_id"]))
 
-    # A crowd fills hundreds of buckets with much the same members. Those with one centre count as one.
+    # A crowd fills hundreds of buckets alike, so those with the same centre count as one.
     large = materialize(with_group(others.where(~is_small).select("centre", "doc_id").distinct()))
     mixed = materialize(large.groupBy("centre").agg(is_mixed).where("is_mixed").select("centre"))
     if mixed.isEmpty():
         return pairs
-    crowd = _only(_ids_in(lookup(large, mixed, ["centre"], "left_semi")), texts)
-    return pairs.union(_sharing_a_rare_shingle(with_group(crowd), similarity))
-
-
-def _sharing_a_rare_shingle(crowd: DataFrame, similarity: Similarity) -> DataFrame:
-    """All pairs from different groups that may be similar, by prefix and position (Xiao et al., 2008).
-
-    With every set listed from its rarest shingle on, the first one that two sets share leaves them
-    at most ``rest`` shingles to have in common.
-    """
-    percent, size, rest = similarity.percent, F.col("size"), F.col("rest")
-
-    def list_shingles(texts: pa.Array) -> dict:
-        return {"shingles": shingle_sets(texts, similarity.shingle_words)}
-
-    sets = with_computed(crowd, F.col("text"), list_shingles, "shingles array<long>")
-    sets = materialize(sets.withColumn("text", F.hash("text")).withColumn("size", F.size("shingles")))
-    held = sets.select("doc_id", "text", "group", size.cast("long"), F.explode("shingles").alias("shingle"))
-    counts = materialize(held.groupBy("shingle").count().where(F.col("count") > 1))
-    commonest_first = Window.partitionBy("doc_id", "text").orderBy(F.desc("count"), "shingle")
-    ranked = lookup(held, counts, ["shingle"], "inner").withColumn("rest", F.dense_rank().over(commonest_first).cast("long"))
-    prefixes = ranked.where(100 * rest >= percent * size).drop("text", "count")
-    prefixes = materialize(prefixes)
-
-    # Each pair has a member outside the shingle's largest group, so that group never meets itself.
-    largest = prefixes.groupBy("shingle", "group").count().groupBy("shingle").agg(
-        F.max_by("group", "count").alias("largest"), F.count("*").alias("groups")
-    )
-    contested = materialize(largest.where(F.col("groups") > 1).drop("groups"))
-    entries = materialize(lookup(prefixes, contested, ["shingle"], "inner"))
-    is_outside = F.col("group") != F.col("largest")
-    # The smaller set of a pair must have even more left, which narrows one side of the join.
-    smaller = entries.where((100 + percent) * rest >= 2 * percent * size)
-
-    def meet(left: DataFrame, right: DataFrame) -> DataFrame:
-        right = right.select("shingle", F.struct("doc_id", "group", "size", "rest").alias("other"))
-        may_link = (100 + percent) * F.least(rest, "other.rest") >= percent * (size + F.col("other.size"))
-        met = lookup(left, right, ["shingle"], "inner")
-        return met.where((F.col("group") != F.col("other.group")) & may_link).select("doc_id", F.col("other.doc_id").alias("other"))
-
-    return meet(entries, smaller.where(is_outside)).union(
-        meet(smaller.where(~is_outside), entries.where(is_outside))
-    )
+    crowd = with_group(_only(_ids_in(lookup(large, mixed, ["centre"], "left_semi")), texts))
+    return pairs.union(pairs_by_rare_shingles(crowd, similarity.shingle_words, similarity.percent))
 
 
 def _confirmed(
     candidates: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The pairs that are similar on their full sets. Only those that may be so fetch their texts."""
+    """The pairs that are similar on their full sets. Only plausible ones fetch their texts."""
     ends = candidates.toDF("a", "b").where(F.col("a") != F.col("b"))
     pairs = ends.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     pairs = materialize(pairs.distinct())
@@ -237,9 +210,11 @@ def _may_be_similar(percent: int) -> Column:
         return F.zip_with(left, right, lambda x, y: x.bitwiseXOR(F.coalesce(y, F.lit(0))))
 
     folded = differing(F.slice(long, 1, words), F.slice(long, words + 1, words))
-    flips = F.aggregate(differing(short, folded), F.lit(0).cast("long"), lambda n, x: n + F.bit_count(x))
+    bit_counts = F.transform(differing(short, folded), F.bit_count)
+    flips = F.aggregate(bit_counts, F.lit(0).cast("long"), lambda total, bits: total + bits)
     fewer, more = small["n_shingles"], large["n_shingles"]
-    return (100 * fewer >= percent * more) & ((100 + percent) * flips <= (100 - percent) * (fewer + more))
+    are_few_flips = (100 + percent) * flips <= (100 - percent) * (fewer + more)
+    return (100 * fewer >= percent * more) & are_few_flips
 
 
 def _with_both(pairs: DataFrame, values: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Packing documents into training sequences of a fixed length, cutting only those that are longer."""
+"""Packing documents into training sequences of a fixed length, cutting only longer ones."""
 
 from __future__ import annotations
 
@@ -21,11 +21,11 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     """Tokenize whole texts, add the end id, and cut those of more than ``capacity`` tokens.
 
     A null or empty text is one piece with just the end id. Every row is a document of its own, also
-    if it is repeated or has no id. Other columns are ignored.
+    if it is repeated or has no id. Other columns are ignored, and an empty table stays empty.
 
     Returns:
-        ``doc_id``, ``piece`` from 0, its ``start`` among the document's ids, its ``length``, and its
-        ``ids`` in binary form.
+        ``doc_id``, ``piece`` from 0, its ``start`` among the document's ids, its ``length``, and
+        its ``ids`` in binary form.
     """
     tokenizer = share(docs.sparkSession, JsonTokenizer(tokenizer_path))
     ending = pack_ids([end_id])
@@ -64,8 +64,8 @@ def pack_pieces(
     """
     # The source partition spreads even exact copies. It is stored, so a rerun task sees the same.
     draw = F.xxhash64("doc_id", "piece", "length", F.spark_partition_id())
-    rows = pieces.drop("sequence_id", "offset").select(draw.alias("draw"), F.struct("*").alias("row"))
-    stored = materialize(rows)
+    rows = pieces.drop("sequence_id", "offset")
+    stored = materialize(rows.select(draw.alias("draw"), F.struct("*").alias("row")))
     shards = max(1, -(-stored.count() // shard_size))
     result = StructType([stored.schema["row"]]).add("sequence_id", "long").add("offset", "long")
 
@@ -84,7 +84,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, their number, and the ``doc_ids`` and ``offsets`` in it."""
+    """One row per sequence: its ``ids`` and ``length``, and its ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     grouped = packed.groupBy("sequence_id").agg(parts, F.sum("length").alias("length"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))

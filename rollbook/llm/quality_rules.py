@@ -55,7 +55,7 @@ _SCORE_STEPS = 1000
 
 
 class QualityModel(NamedTuple):
-    """A forest, and the anomaly from which a document is rejected. Without one, only rules apply."""
+    """A forest, if there is one, and the anomaly from which a document is rejected."""
 
     forest: IsolationForest | None = None
     threshold: float = 1.0
@@ -73,8 +73,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Grow a forest on labelled documents that pass the fixed rules, and calibrate its threshold.
 
-    Without two such documents labelled good, there is no forest. With none labelled junk, the threshold
-    lies above every good one.
+    Without two such documents labelled good, there is no forest. With none labelled junk, the
+    threshold lies above every good one.
 
     Args:
         labels: ``doc_id`` and ``quality``, which is 1 for good documents and 0 for junk.
@@ -86,7 +86,8 @@ def fit_quality_model(
     """
     labels = usable_labels(labels, "quality")
     labelled = narrowed(docs.select("doc_id", "text"), labels.select("doc_id"))
-    measured = with_computed(labelled, whole_text(), _describe, "failed boolean, point array<double>")
+    described = "failed boolean, point array<double>"
+    measured = with_computed(labelled, whole_text(), _describe, described)
     measured = materialize(measured.where(~F.col("failed")).select("doc_id", "point"))
     examples = lookup(measured, labels, ["doc_id"], "inner")
     junk, good = _bounded_samples(examples, most_examples, seed)
@@ -112,8 +113,8 @@ def judge_quality(docs: DataFrame, model: QualityModel = QualityModel()) -> Data
 
     The fixed rules fail a text of under 20 words, so a null or empty one too, and a text of which
     over 30% of the words are in repeated runs. Any other is kept unless its anomaly reaches the
-    model's threshold. Every row is judged on its own and nothing is shuffled; other columns pass
-    through unless they bear one of the added names.
+    model's threshold. Every row, if there are any, is judged on its own, repeated ones too, and
+    nothing is shuffled. Other columns pass through unless they bear one of the added names.
     """
     shared = share(docs.sparkSession, model)
 
@@ -169,7 +170,8 @@ def _line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lines = pa.table({"owner": split.value_parent_indices(), "line": split.flatten()})
     lines = lines.filter(pc.not_equal(pc.ascii_ltrim_whitespace(lines["line"]), ""))
     distinct = lines.group_by(["owner", "line"], use_threads=False).aggregate([])
-    return tuple(np.bincount(part["owner"].to_numpy(), minlength=len(texts)) for part in (lines, distinct))
+    owners = (part["owner"].to_numpy() for part in (lines, distinct))
+    return tuple(np.bincount(part, minlength=len(texts)) for part in owners)
 
 
 def _repeated_words(words: Words, owners: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Each corpus operator applied, with production settings, to a whole table in a folder of tables."""
+"""Each corpus operator applied, with production settings, to a whole table in a folder."""
 
 from __future__ import annotations
 
@@ -43,7 +43,9 @@ NON_PROSE_PATTERNS = (
 )
 
 
-def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def piece_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode every document; return its number of ids and digests of ids and text."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
     return encode_pieces(read_documents(spark, data_dir), model, round_trip=True).select(
@@ -76,7 +78,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_documents(spark, data_dir), Similarity(shingle_words=4))
 
 
-def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens, and return where each piece lies."""
     return packing_plan(read_documents(spark, data_dir), tokenizer_dir)
 
@@ -112,9 +116,10 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every license notice with its coverage and span; a document without any has one row of nulls."""
+    """Every license notice with its coverage and span; a document with none has a row of nulls."""
     scanned = scan_licenses(read_documents(spark, data_dir))
-    return scanned.select("doc_id", F.size("licenses").alias("n_notices"), F.inline_outer("licenses"))
+    count = F.size("licenses").alias("n_notices")
+    return scanned.select("doc_id", count, F.inline_outer("licenses"))
 
 
 def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,3 +136,20 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def _in_fold(folds: int, fold: int) -> Column:
     """Whether a document's id falls into one of several equal parts; never for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+CORPUS_JOBS = {
+    job.__name__: job
+    for job in (
+        near_duplicate_groups,
+        document_perplexity,
+        language_model_scores,
+        toxicity_scores,
+        document_quality,
+        license_notices,
+        page_url_verdicts,
+        piece_round_trip,
+        packed_documents,
+        nearest_embeddings,
+    )
+}

@@ -18,7 +18,7 @@ _LEAST_PARITY_BITS_PER_SHINGLE = 2
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Each text's distinct runs of ``width`` words as sorted 64-bit hashes, with A to Z lower-cased.
+    """Each text's distinct runs of ``width`` words (A to Z lower-cased) as sorted 64-bit hashes.
 
     A text of fewer words has them all as its one shingle, and a text without words has none.
     """
@@ -56,11 +56,12 @@ def summarize(sets: list[np.ndarray], half_keys: int, hashes_per_half: int) -> d
     bit_bounds = bounds_of(bits)
     flips = np.repeat(bit_bounds[:-1], sizes) + (shingles & np.repeat(bits - 1, sizes))
     is_odd = np.bincount(flips, minlength=bit_bounds[-1]).astype(np.uint8) & 1
+    maps = np.packbits(is_odd).view(np.int64)
     return {
         "n_shingles": sizes,
         "digest": [xxh3_128_digest(members) for members in sets],
         "half_keys": list(halves.view(np.int64)),
-        "parity": pa.LargeListArray.from_arrays(bit_bounds // 64, np.packbits(is_odd).view(np.int64)),
+        "parity": pa.LargeListArray.from_arrays(bit_bounds // 64, maps),
     }
 
 

@@ -47,12 +47,13 @@ class Rule(NamedTuple):
 def judge_urls(
     pages: DataFrame, rules: Sequence[Rule], fallbacks: Sequence[Rule] = (), default: str = "allow"
 ) -> DataFrame:
-    """Add ``host``, ``path``, the deciding ``rule`` or ``fallback``, and the ``verdict`` on ``url``.
+    """Add a ``url``'s ``host``, ``path``, deciding ``rule`` or ``fallback``, and ``verdict``.
 
     The host follows the first ``://`` and has A to Z in lower case; the path leaves out query and
     fragment. Both are empty for a null URL or one without ``://``. The longest rule that fits wins;
-    of equally long ones a blocking rule, and then the first by name. Every row is judged on its own,
-    whatever its length. Other columns pass through unless they bear one of the added names.
+    of equally long ones a blocking rule, and then the first by name. Every row, if there are any,
+    is judged on its own, repeated and very long ones too. Other columns pass through unless they
+    bear one of the added names.
 
     Args:
         fallbacks: Broad patterns that decide, in the same way, only where no rule fits.
@@ -84,7 +85,7 @@ def judge_urls(
 
 
 class GlobAutomaton:
-    """Matches whole texts against many globs, in time linear in the text and without backtracking."""
+    """Matches whole texts against many globs, in linear time and without backtracking."""
 
     def __init__(self, globs: Sequence[str]) -> None:
         literals = sorted({_BORDER, *"".join(globs)} - {"*", "?"})
@@ -98,15 +99,15 @@ class GlobAutomaton:
         self._advances, self._stays = np.zeros((2, len(literals) + 1, words), np.uint64)
         self._initial, self._final = np.zeros((2, words), np.uint64)
         for glob, bit in zip(globs, bounds.tolist()):
-            self._initial[bit // 64] |= 1 << bit % 64
+            self._initial[bit // 64] |= 1 << (bit % 64)
             for character in glob:
                 bit += character != "*"
                 masks = self._stays if character == "*" else self._advances
-                masks[rows[character], bit // 64] |= 1 << bit % 64
-            self._final[bit // 64] |= 1 << bit % 64
+                masks[rows[character], bit // 64] |= 1 << (bit % 64)
+            self._final[bit // 64] |= 1 << (bit % 64)
 
     def first_match(self, texts: Sequence[str]) -> np.ndarray:
-        """For each text the number of the first glob that it matches, or else the number of globs."""
+        """For each text, the place of the first glob that it matches, or else their number."""
         longest_first = np.argsort([-len(text) for text in texts])
         winners = np.empty(len(texts), np.int64)
         at_once = max(1, _STATE_WORDS // len(self._final))
@@ -121,7 +122,7 @@ class GlobAutomaton:
         return winners
 
     def _run(self, texts: Sequence[str]) -> np.ndarray:
-        """The state after each text. They come longest first, so the unfinished ones are a prefix."""
+        """The state after each text. They come longest first, so unfinished ones are a prefix."""
         lengths = np.array([len(text) for text in texts])
         starts = bounds_of(lengths)
         codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")

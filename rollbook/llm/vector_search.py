@@ -45,11 +45,11 @@ def top_inner_products(
     """For each query, the ``k`` vectors with the highest inner product, or all if there are fewer.
 
     Ties go to the smaller id, and a query never finds the vector with its own id. Rows without an
-    id or a vector take no part. A repeated id counts once, with its greatest vector. Shorter vectors
-    are filled up with zeros, and other columns are ignored.
+    id or a vector take no part. A repeated id counts once, with its greatest vector. Shorter
+    vectors are filled up with zeros, other columns are ignored, and an empty side gives no rows.
 
     Args:
-        queries, vectors: Both have ``vec_id`` and ``vector``, an array of integers (see ``quantize``).
+        queries, vectors: Both have ``vec_id`` and a ``vector`` of integers, as from ``quantize``.
         shard_size, block_size: How many vectors and queries one task holds at a time, on average.
 
     Returns:
@@ -62,6 +62,7 @@ def top_inner_products(
     queries = queries.withColumnRenamed("vec_id", "query_id")
     search = partial(_search_shard, k=k, leaf_size=leaf_size)
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    rank = F.row_number().over(best_first).alias("rank")
     tasks = task_count(vectors.sparkSession)
 
     def cells(rows: DataFrame, missing: str, numbers: range):
@@ -76,7 +77,7 @@ def top_inner_products(
         paired = cells(asking, "shard", wave).cogroup(cells(searched, "block", range(blocks)))
         hits = paired.applyInArrow(lambda asked, held: search(asked, held), _HITS)
         hits = hits if best is None else hits.unionByName(best.drop("rank"))
-        ranked = hits.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+        ranked = hits.select("query_id", rank, "vec_id", "score")
         best = ranked.where(F.col("rank") <= k)
         if wave.stop == shards:
             return best
