@@ -21,7 +21,6 @@ Columns = Mapping[str, object]
 _PIECE_BYTES = 2**20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 * _PIECE_BYTES
 
 
 def whole_text(name: str = "text") -> Column:
@@ -151,14 +150,15 @@ class _WithCode:
 def _bound_batches(spark: SparkSession) -> None:
     """Spark holds several copies of a batch, so its default size is too large for long texts."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_PIECE_BYTES))
 
 
 def _pieces(rows: pa.Array | pa.RecordBatch, sized_by: pa.Array) -> Iterator:
     """Consecutive pieces of the rows. They are copies, as some Arrow functions misread slices."""
     starts = bounds_of(pc.binary_length(sized_by).fill_null(0).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // _PIECE_BYTES)) + 1
-    return map(rows.take, np.split(np.arange(len(rows)), cuts))
+    yield from map(rows.take, np.split(np.arange(len(rows)), cuts))
+    pa.default_memory_pool().release_unused()
 
 
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:

@@ -22,7 +22,7 @@ class Memo:
     Beyond its size in bytes, the newest entries go: frequent words are met early, so they stay.
     """
 
-    def __init__(self, size: int = 48 * 2**20) -> None:
+    def __init__(self, size: int = 32 * 2**20) -> None:
         self._size = size
         self._words, self._results = _Shelf(), _Shelf()
         self._sorted_hashes, self._entries = np.empty(0, np.uint64), np.empty(0, np.int32)
