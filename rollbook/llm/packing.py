@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from rollbook.llm.batches import framed, share, whole_text, with_computed
 from rollbook.llm.bin_completion import pack
 from rollbook.llm.token_ids import ID_TYPE, JsonTokenizer, pack_ids
+from rollbook.operators.partitions import task_count
 from rollbook.sources.scratch import materialize
 
 
@@ -79,7 +80,9 @@ def pack_pieces(
         return pa.table({"row": held["row"], "sequence_id": sequences, "offset": offsets})
 
     dealt = stored.select(F.pmod("draw", F.lit(shards)).alias("shard"), "row")
-    placed = dealt.groupBy("shard").applyInArrow(pack_shard, result)
+    # Shards are small and slow, so Spark must not gather them into few tasks by their size.
+    tasks = task_count(pieces.sparkSession)
+    placed = dealt.repartition(tasks, "shard").groupBy("shard").applyInArrow(pack_shard, result)
     return placed.select("row.*", "sequence_id", "offset")
 
 
