@@ -32,7 +32,7 @@ def score_documents(
     held_out: Column,
     model_path: str,
     shape: Shape = Shape(),
-    rounds: Sequence[float] = (0.05, 0.3, 1.0),
+    phases: Sequence[float] = (0.05, 0.3, 1.0),
     rate: float = 0.1,
 ) -> DataFrame:
     """Score all whole texts by self-attention over subwords, and by word frequencies as a baseline.
@@ -48,7 +48,7 @@ def score_documents(
     Args:
         held_out: Which documents are only scored. Null means no.
         model_path: The SentencePiece model that gives the subwords.
-        rounds, rate: See ``train_attention``.
+        phases, rate: See ``train_attention``.
 
     Returns:
         ``doc_id``, ``held_out``, the columns of ``score_by_word_counts``, the attention model's
@@ -59,7 +59,7 @@ def score_documents(
     subwords = SentencePieceProcessor(model_file=model_path)
     encoded = materialize(_with_subword_ids(texts, subwords).drop("text"))
     training = encoded.where(~F.col("held_out"))
-    trained = train_attention(training, subwords.get_piece_size(), shape, rounds, rate)
+    trained = train_attention(training, subwords.get_piece_size(), shape, phases, rate)
     model = share(docs.sparkSession, trained)
 
     def score(packed: pa.Array) -> dict:
@@ -75,19 +75,19 @@ def score_documents(
 
 
 def train_attention(
-    encoded: DataFrame, vocabulary_size: int, shape: Shape, rounds: Sequence[float], rate: float
+    encoded: DataFrame, vocabulary_size: int, shape: Shape, phases: Sequence[float], rate: float
 ) -> AttentionModel:
     """Train for one pass over all ``ids``, each of which begins with a token that is only context.
 
-    In each round every task trains a copy of the model on its part of the round's documents, and
+    In each phase every task trains a copy of the model on its part of the phase's documents, and
     the copies are averaged. Only the model, whose size is fixed, ever leaves the executors.
 
     Args:
-        rounds: The share of the documents that has been seen by the end of each round.
+        phases: The share of the documents that has been seen by the end of each phase.
         rate: The learning rate.
     """
-    if list(rounds) != sorted(rounds) or rounds[-1] != 1:
-        raise ValueError(f"the rounds must rise to 1, so that every document is seen: {rounds}")
+    if list(phases) != sorted(phases) or phases[-1] != 1:
+        raise ValueError(f"the phases must rise to 1, so that every document is seen: {phases}")
 
     def count_targets(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         totals = np.zeros(vocabulary_size, np.int64)
@@ -103,7 +103,7 @@ def train_attention(
 
     model = AttentionModel(counts, shape)
     lot = F.pmod(F.xxhash64("ids"), F.lit(_LOTS)) / _LOTS
-    for start, end in pairwise([0, *rounds]):
+    for start, end in pairwise([0, *phases]):
         tasks = max(1, int(counts.sum() * (end - start) / _LEAST_TOKENS_PER_TASK))
         part = encoded.where((lot >= start) & (lot < end)).select("ids").coalesce(tasks)
         rows, values = _trained_rows(part, model, rate)

@@ -28,6 +28,9 @@ _BORDER = "#"
 # How many words of state the URLs that are run side by side may have together.
 _STATE_WORDS = 2**18
 
+# The masks go to every worker. This is room for some 200,000 rules of ordinary length.
+_MOST_MASK_WORDS = 2**22
+
 
 class Rule(NamedTuple):
     """A verdict on a host and its subdomains, for the paths that start with ``path``.
@@ -96,6 +99,8 @@ class GlobAutomaton:
         bounds = bounds_of([1 + len(glob) - glob.count("*") for glob in globs])
         self._final_bits = bounds[1:] - 1
         words = int(bounds[-1]) // 64 + 1
+        if words * (len(literals) + 1) > _MOST_MASK_WORDS:
+            raise ValueError("the rules are too many for one automaton; apply them in parts")
         self._advances, self._stays = np.zeros((2, len(literals) + 1, words), np.uint64)
         self._initial, self._final = np.zeros((2, words), np.uint64)
         for glob, bit in zip(globs, bounds.tolist()):
