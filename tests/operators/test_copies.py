@@ -9,9 +9,8 @@ from tests.support.results import shuffled_rows, tuples
 
 @pytest.mark.parametrize("session, shuffled", [("spark", 20), ("cluster", 1010)])
 def test_only_repeated_rows_are_shuffled_if_their_keys_are_few(request, session, shuffled):
-    rows = request.getfixturevalue(session).range(1010, numPartitions=2).select(
-        (F.col("id") % 1000).alias("key")
-    )
+    numbers = request.getfixturevalue(session).range(1010, numPartitions=2)
+    rows = numbers.select((F.col("id") % 1000).alias("key"))
     distinct = drop_copies(rows.withColumn("payload", F.hex("key")), ["key"])
     assert tuples(distinct, "key") == [(key,) for key in range(1000)]
     assert shuffled_rows(distinct, "payload") == shuffled

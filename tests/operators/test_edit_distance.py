@@ -46,9 +46,8 @@ def test_long_texts_with_one_ending_do_not_all_meet(spark, monkeypatch):
 
     meetings, compare = [], search_module._close_pairs
     monkeypatch.setattr(search_module, "_close_pairs", counting)
-    chance, ending = (
-        random.Random(0), ".a-very-long-name-that-all-these-made-up-domains-have.in.common.example"
-    )
+    chance = random.Random(0)
+    ending = ".a-very-long-name-that-all-these-made-up-domains-have.in.common.example"
     texts = [
         "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=10)) + ending for _ in range(4000)
     ]

@@ -133,15 +133,10 @@ def test_later_upsert_takes_only_what_is_newer(spark, tmp_path):
         messages = [
             message(envelope(profile(n, nat=nat)), n, at(minute)) for n, nat, minute in sent
         ]
-        given = frame(spark, "stored_profiles", [{"id": uuid(9)}]), frame(
-            spark, "profile_messages", messages
-        )
-        return tuples(
-            upserts.merge_messages(*given, str(tmp_path), SAMPLE_SETTINGS)[0],
-            "id",
-            "nationality",
-            "phone",
-        )
+        stored = frame(spark, "stored_profiles", [{"id": uuid(9)}])
+        topic = frame(spark, "profile_messages", messages)
+        merged, _ = upserts.merge_messages(stored, topic, str(tmp_path), SAMPLE_SETTINGS)
+        return tuples(merged, "id", "nationality", "phone")
 
     first, second = merge((1, "a", 5), (2, "a", 5)), merge((1, "late", 4), (2, "b", 6), (3, "b", 0))
     assert [row[1] for row in second] == ["a", "b", "b", None] and second[0] == first[0]
@@ -222,9 +217,8 @@ def test_older_messages_go_to_their_only_possible_owner(run):
             for one in accounts.get(old["username"], ())
             if one["id"] and born and by_hand.day(one["birthday"]) == born
         }
-        assert (row["candidates"], row["status"]) == (
-            len(ids), ["unmatched", "upgraded", "ambiguous"][min(len(ids), 2)]
-        )
+        assert row["candidates"] == len(ids)
+        assert row["status"] == ["unmatched", "upgraded", "ambiguous"][min(len(ids), 2)]
         if len(ids) != 1:
             assert row["id"] is row["payload"] is None
             continue

@@ -158,7 +158,6 @@ def test_kafka_batches_are_bounded_by_default(spark, monkeypatch):
 def test_mongo_hands_over_whole_documents_for_inference(spark, monkeypatch):
     reader = Recorder(spark.sql("SELECT '{}' AS document"))
     monkeypatch.setattr(type(spark), "read", reader)
-    assert tuples(
-        open_documents("mongodb://node/shop/visits").dump(spark), "line_id", "doc_json"
-    ) == [(0, "{}")]
+    lines = open_documents("mongodb://node/shop/visits").dump(spark)
+    assert tuples(lines, "line_id", "doc_json") == [(0, "{}")]
     assert "$$ROOT" in reader.told["aggregation.pipeline"]

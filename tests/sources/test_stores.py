@@ -71,7 +71,6 @@ def test_retiring_removes_only_own_folded_batches_and_keeps_later_ones(spark, tm
     folded = table.compact(spark)
     table.write(batch(spark, 2, profile(2)), "meanwhile")
     assert table.retire(spark, folded) == [f"{tmp_path}/batch=earlier-run"]
-    assert sorted(path.name[:13] for path in tmp_path.iterdir()) == [
-        "batch=compact", "batch=earlier", "batch=meanwhi"
-    ]
+    left = sorted(path.name.partition("-")[0] for path in tmp_path.iterdir())
+    assert left == ["batch=compacted", "batch=earlier", "batch=meanwhile"]
     assert tuples(table.read(spark), "id", "nationality") == [(uuid(1), "FR"), (uuid(2), "CH")]

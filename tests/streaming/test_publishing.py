@@ -72,11 +72,8 @@ def test_file_that_is_copied_in_with_an_old_date_is_not_skipped(spark, tmp_path)
 
 def test_small_batch_writes_only_the_domains_that_it_changes(spark, tmp_path):
     for numbers in (range(49), [0]):
-        add_file(
-            tmp_path,
-            "profile_messages",
-            [message(envelope(profile(email=f"a@{n}")), n) for n in numbers],
-        )
+        sent = [message(envelope(profile(email=f"a@{n}")), n) for n in numbers]
+        add_file(tmp_path, "profile_messages", sent)
         shares = live_email_domain_shares(spark, str(tmp_path), str(tmp_path / "view"))
     assert len(read_rows(tmp_path / "view/changes/batch=1")) == 1
     assert tuples(shares)[:2] == [("0", 2, 0.04), ("1", 1, 0.02)]
@@ -100,18 +97,11 @@ def test_bucketed_keys_are_written_once_and_never_shuffled(cluster, tmp_path):
 
 def test_only_a_flooding_id_gets_lanes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("rollbook.operators.joins._SAMPLE_FRACTION", 1.0)
-    add_file(
-        tmp_path, "profile_messages", [message(envelope(profile(min(n, 1))), n) for n in range(350)]
-    )
-    add_file(
-        tmp_path,
-        "privacy_requests",
-        [
-            {"request_id": n, "profile_id": uuid(n), "kind": "erase", "requested_at": at()}
-            for n in (0, 1)
-        ],
-    )
-    assert stream_messages_after_erasure(
-        spark, str(tmp_path), str(tmp_path / "view")
-    ).count() == 350
+    sent = [message(envelope(profile(min(n, 1))), n) for n in range(350)]
+    erase = {"kind": "erase", "requested_at": at()}
+    asked = [erase | {"request_id": n, "profile_id": uuid(n)} for n in (0, 1)]
+    add_file(tmp_path, "profile_messages", sent)
+    add_file(tmp_path, "privacy_requests", asked)
+    alerts = stream_messages_after_erasure(spark, str(tmp_path), str(tmp_path / "view"))
+    assert alerts.count() == 350
     assert [row["_lanes"] for row in read_rows(tmp_path / "view/lanes.parquet")] == [4]

@@ -16,7 +16,16 @@ import numpy as np
 
 from rollbook.schemas import DECLARED_LEAVES
 from tests.support.by_hand import (
-    TODAY, accepted, day, dig, first, flat, grouped, leaf, parse, results
+    TODAY,
+    accepted,
+    day,
+    dig,
+    first,
+    flat,
+    grouped,
+    leaf,
+    parse,
+    results,
 )
 
 

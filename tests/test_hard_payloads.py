@@ -8,7 +8,14 @@ import pytest
 from rollbook.jobs import JOBS
 from tests.support.results import bag
 from tests.support.rows import (
-    AWKWARD, at, envelope, message, profile, read_rows, uuid, write_tables
+    AWKWARD,
+    at,
+    envelope,
+    message,
+    profile,
+    read_rows,
+    uuid,
+    write_tables,
 )
 from tests.support.runs import LARGE_DATA_PLANS, run_job, session_with, side_by_side
 
