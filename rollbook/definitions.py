@@ -13,8 +13,8 @@ from importlib import resources
 def definition_of(job: Callable) -> str | None:
     """A job's result as one SQL query; ``None`` where it is random, approximate or learnt."""
     package = job.__module__.rpartition(".")[0]
-    source = resources.files(package) / "sql" / f"{job.__name__}.sql"
-    if not source.is_file():
+    source = package and resources.files(package) / "sql" / f"{job.__name__}.sql"
+    if not source or not source.is_file():
         return None
     views = (resources.files("rollbook") / "message_views.sql").read_text("utf-8")
     return f"{views}\nSELECT * FROM (\n{source.read_text('utf-8')})"
