@@ -56,12 +56,17 @@ class Windows(NamedTuple):
     counted: np.ndarray
     owners: np.ndarray
 
+    def take(self, chosen: np.ndarray | slice) -> Windows:
+        """Some of the windows, in the order in which they are chosen."""
+        return Windows(*(part[chosen] for part in self))
+
 
 class _Activations(NamedTuple):
-    """A forward pass.
+    """A forward pass, with a column for each token, which gives numpy long rows to work along.
 
-    ``attention`` is yet to be divided by ``totals``, and ``odds``, which has a row for each class,
-    by its column sums.
+    ``query``, ``key``, ``value`` and ``attention`` have one matrix per window. ``attention`` is yet
+    to be divided by ``totals``, and ``odds``, which has a row for each class, by its column sums.
+    ``value`` and ``hidden`` end in a row of ones, by which products yield the totals and add biases.
     """
 
     x: np.ndarray
@@ -103,9 +108,11 @@ class AttentionModel:
         class_mass = np.bincount(self._class_of, frequency)
         self._class_bias = np.log(class_mass).astype(np.float32)[:, None]
         self._within_class = np.log(frequency / class_mass[self._class_of])
-        self._borders = np.cumsum([len(counts), shape.context, *[shape.width] * 3])
+        self._borders = np.cumsum([len(counts), shape.context, 3 * shape.width])
+        self._scales = np.repeat(np.float32([_SCORE_SCALE, 1, 1]), shape.width)[:, None]
         # The causal mask: a later token's score can be no more than minus infinity.
-        self._ceiling = np.where(np.tri(shape.context), _HIGHEST_SCORE, -np.inf).astype(np.float32)
+        is_later = np.tri(shape.context, k=-1)
+        self._ceiling = np.where(is_later, -np.inf, _HIGHEST_SCORE).astype(np.float32)
         drawn = np.random.default_rng(seed).normal(0, 0.1, (self._borders[-1], shape.width))
         to_class = np.zeros((len(class_mass), shape.width))
         self.weights = np.vstack([drawn, to_class], dtype=np.float32)
@@ -113,6 +120,8 @@ class AttentionModel:
     def log10_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each text, the log10 probability of all its tokens after the first."""
         windows = cut_windows(ids, bounds, self.shape.context, self.shape.overlap)
+        # Apart from the texts' first windows, batches then need no predictions within the overlap.
+        windows = windows.take(np.argsort(windows.counted[:, 0], kind="stable"))
         sums = [self.log_likelihoods(batch).sum(axis=1) for batch in self.batches(windows)]
         return np.bincount(windows.owners, np.concatenate([[], *sums])) / np.log(10)
 
@@ -120,61 +129,72 @@ class AttentionModel:
         """The windows, about so many tokens at a time."""
         size = max(1, tokens // self.shape.context)
         for start in range(0, len(windows.owners), size):
-            yield Windows(*(part[start : start + size] for part in windows))
+            yield windows.take(slice(start, start + size))
 
     def log_likelihoods(self, batch: Windows) -> np.ndarray:
         """The natural log of each counted target's probability, and zero elsewhere."""
-        odds, targets = self._forward(batch.inputs).odds, batch.targets.ravel()
+        skip = batch.counted.any(axis=0).argmax()
+        odds, targets = self._forward(batch.inputs, skip).odds, batch.targets[:, skip:].ravel()
         chance = odds.take(self._cells(targets)) / odds.sum(axis=0)
-        logs = np.log(chance) + self._within_class.take(targets)
-        return logs.reshape(batch.counted.shape) * batch.counted
+        logs = np.zeros(batch.counted.shape)
+        logs[:, skip:] = (np.log(chance) + self._within_class.take(targets)).reshape(len(logs), -1)
+        return logs * batch.counted
 
     def gradient(self, batch: Windows) -> tuple[np.ndarray, np.ndarray]:
         """The rows of ``weights`` that the batch's summed log loss depends on, and its gradient."""
-        _, _, *projections, to_class = self._parts()
+        _, _, projections, to_class = self._parts()
         activations = self._forward(batch.inputs)
         x, query, key, value, attention, totals, mixed, hidden, d_logits = activations
-        counted = batch.counted.ravel()
+        counted, windows = batch.counted.ravel(), len(batch.inputs)
         d_logits *= counted / d_logits.sum(axis=0)
         d_logits.ravel()[self._cells(batch.targets.ravel())] -= counted
-        d_x = (d_logits.T @ to_class) * (1 - hidden * hidden)
-
-        d_weighted = d_x.reshape(value.shape) / totals
-        d_scores = d_weighted @ value.mT.copy()
-        d_scores -= _row_sums(d_weighted * mixed)
-        d_scores *= attention
-        d_outputs = (
-            d_scores @ key * _SCORE_SCALE,
-            d_scores.mT @ query * _SCORE_SCALE,
-            attention.mT @ d_weighted,
-        )
-        d_projections = []
-        for d_output, projection in zip(d_outputs, projections):
-            d_projections.append(x.T @ d_output.reshape(x.shape))
-            d_x += d_output.reshape(x.shape) @ projection.T.copy()
+        d_to_class = d_logits @ hidden[:-1].T
+        d_x = to_class.T @ d_logits
+        d_x *= 1 - np.square(hidden[:-1])
+
+        d_sums = _by_window(np.vstack([d_x, -(d_x * mixed).sum(axis=0)]) / totals, windows)
+        d_projected = np.empty((len(projections), len(counted)), x.dtype)
+        d_query, d_key, d_value = self._roles(d_projected, windows)
+        np.matmul(d_sums[:, :-1], attention.mT, out=d_value)
+        d_scores = np.multiply(attention, value.mT @ d_sums, out=attention)
+        np.matmul(key, d_scores, out=d_query)
+        np.matmul(query, d_scores.mT, out=d_key)
+        d_x += (projections * self._scales).T @ d_projected
 
         places, tokens = pd.factorize(batch.inputs.ravel())
-        d_tokens = np.column_stack([np.bincount(places, column) for column in d_x.T])
-        d_positions = d_x.reshape(value.shape).sum(axis=0)
+        d_tokens = np.column_stack([np.bincount(places, row) for row in d_x])
+        d_positions = (np.ones(windows, x.dtype) @ d_x.reshape(len(x), windows, -1)).T
         rows = np.concatenate([tokens, np.arange(self._borders[0], len(self.weights))])
-        parts = [d_tokens, d_positions, *d_projections, d_logits @ hidden]
+        parts = [d_tokens, d_positions, d_projected @ x.T * self._scales, d_to_class]
         return rows, np.vstack(parts, dtype=self.weights.dtype)
 
-    def _forward(self, inputs: np.ndarray) -> _Activations:
-        tokens, positions, *projections, to_class = self._parts()
-        windows = tokens.take(inputs, axis=0) + positions
-        x = windows.reshape(-1, self.shape.width)
-        query, key, value = ((x @ projection).reshape(windows.shape) for projection in projections)
-        scores = query @ np.multiply(key.mT, _SCORE_SCALE, order="C")
-        attention = np.exp(np.minimum(scores, self._ceiling, out=scores), out=scores)
-        totals = _row_sums(attention) + math.exp(-_HIGHEST_SCORE)
-        mixed = attention @ value / totals
-        hidden = np.tanh(x + mixed.reshape(x.shape))
-        logits = to_class @ hidden.T.copy()
-        logits += self._class_bias
-        odds = np.exp(logits, out=logits)
+    def _forward(self, inputs: np.ndarray, skip: int = 0) -> _Activations:
+        """Predict from each place of the windows but the first ``skip``, which are only read."""
+        tokens, positions, projections, to_class = self._parts()
+        windows, width = len(inputs), self.shape.width
+        x = (tokens.take(inputs, axis=0) + positions).reshape(-1, width).T.copy()
+        projected = _room_above_ones(len(projections), x)
+        np.matmul(projections * self._scales, x, out=projected[:-1])
+        query, key, value = self._roles(projected, windows)
+        scores, ceiling = key.mT @ query[..., skip:], self._ceiling[:, skip:].copy()
+        attention = np.exp(np.minimum(scores, ceiling, out=scores), out=scores)
+
+        residual = x.reshape(width, windows, -1)[..., skip:].reshape(width, -1)
+        hidden = _room_above_ones(width, residual)
+        sums = np.empty_like(hidden)
+        np.matmul(value, attention, out=_by_window(sums, windows))
+        mixed, totals = sums[:-1], sums[-1] + math.exp(-_HIGHEST_SCORE)
+        mixed /= totals
+        np.tanh(residual + mixed, out=hidden[:-1])
+        bits = (np.hstack([to_class, self._class_bias]) / math.log(2)) @ hidden
+        odds = np.exp2(bits, out=bits)
         return _Activations(x, query, key, value, attention, totals, mixed, hidden, odds)
 
+    def _roles(self, projected: np.ndarray, windows: int) -> tuple[np.ndarray, ...]:
+        """Views of the rows for queries, for keys and for values, with a matrix for each window."""
+        stacked, width = _by_window(projected, windows), self.shape.width
+        return stacked[:, :width], stacked[:, width : 2 * width], stacked[:, 2 * width :]
+
     def _parts(self) -> list[np.ndarray]:
         return [self.weights[start:end] for start, end in pairwise([0, *self._borders, None])]
 
@@ -203,7 +223,7 @@ class Trainer:
         windows = cut_windows(ids, bounds, self.model.shape.context, overlap=0)
         order = self._random.permutation(len(windows.owners))
         limit = _HIGHEST_SCORE / self.model.shape.width
-        for batch in self.model.batches(Windows(*(part[order] for part in windows))):
+        for batch in self.model.batches(windows.take(order)):
             rows, gradient = self.model.gradient(batch)
             squares = _MEMORY * self._squares.take(rows, axis=0) + gradient * gradient + 1e-6
             moved = self.model.weights.take(rows, axis=0) - self._rate * gradient / np.sqrt(squares)
@@ -218,7 +238,13 @@ def _classes_of_equal_mass(frequency: np.ndarray, classes: int) -> np.ndarray:
     return np.unique(((mass_so_far - frequency) * classes).astype(int), return_inverse=True)[1]
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums over the last axis, as a product, which is much faster for short rows."""
-    ones = np.ones(values.shape[-1], values.dtype)
-    return (values.reshape(-1, len(ones)) @ ones).reshape(*values.shape[:-1], 1)
+def _by_window(columns: np.ndarray, windows: int) -> np.ndarray:
+    """A view of the columns of all tokens as one matrix per window."""
+    return columns.reshape(len(columns), windows, -1).swapaxes(0, 1)
+
+
+def _room_above_ones(rows: int, like: np.ndarray) -> np.ndarray:
+    """So many unfilled rows and then a row of ones, with the columns and the type of ``like``."""
+    room = np.empty((rows + 1, like.shape[1]), like.dtype)
+    room[-1] = 1
+    return room

@@ -71,6 +71,30 @@ def test_next_tokens_add_up_to_one_and_leave_earlier_ones_alone(model, length):
     assert sum(chances) == pytest.approx(1)
 
 
+def test_batched_scores_equal_attention_token_by_token():
+    """Equal counts and more classes than tokens make the output a plain softmax."""
+    made = AttentionModel(np.zeros(8), Shape(width=4, context=6, overlap=2, classes=64))
+    drawn = np.random.default_rng(2)
+    made.weights = drawn.normal(0, 1.5, made.weights.shape)
+    tokens, positions, to_query, to_key, to_value, to_token = np.split(
+        made.weights, [8, 14, 18, 22, 26]
+    )
+
+    def softmax(values):
+        return np.exp(values) / np.exp(values).sum()
+
+    def log10_chance(text, place):
+        start = max(0, (place - 3) // 4 * 4)
+        x = tokens[text[start:place]] + positions[: place - start]
+        mixed = softmax(x @ to_key.T @ to_query @ x[-1] / 64) @ x @ to_value.T
+        return math.log10(softmax(to_token @ np.tanh(x[-1] + mixed))[text[place]])
+
+    texts = [drawn.integers(0, 8, length) for length in (2, 7, 9000, 8, 30)]
+    found = made.log10_probabilities(np.concatenate(texts), bounds_of(list(map(len, texts))))
+    by_hand = [sum(log10_chance(text, place) for place in range(1, len(text))) for text in texts]
+    assert found == pytest.approx(by_hand)
+
+
 def test_gradient_equals_finite_differences(model):
     batch = cut_windows(np.random.default_rng(1).integers(0, 12, 20), np.array([0, 9, 20]), 6, 0)
     rows, gradient = model.gradient(batch)
