@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from rollbook.llm.attention import AttentionModel, Shape, Trainer
-from rollbook.llm.batches import flat_map, framed, map_tasks, share, with_computed
+from rollbook.llm.batches import flat_map, framed, map_tasks, owners_of, share, with_computed
 from rollbook.llm.count_join import Occurrences, identified, sum_weights
 from rollbook.llm.memo import Memo
 from rollbook.llm.token_ids import encode_by_word, flat_ids, pack_ids
-from rollbook.llm.words import split_words
+from rollbook.llm.words import hash_words
 from rollbook.sources.scratch import materialize
 
 _LOTS = 2**20
@@ -160,10 +160,10 @@ def _with_subword_ids(texts: DataFrame, subwords: SentencePieceProcessor) -> Dat
 
 def _word_keys(texts: pa.Array) -> Occurrences:
     """The hashes of the words, and the key 0 for each text's end."""
-    words = split_words(pc.ascii_lower(texts))
-    keys = np.concatenate([words.hashes().view(np.int64), np.zeros(len(texts), np.int64)])
-    owners = np.concatenate([words.owners(), np.arange(len(texts))])
-    return Occurrences(keys, owners, words.counts() + 1)
+    hashes, bounds = hash_words(pc.ascii_lower(texts))
+    keys = np.concatenate([hashes.view(np.int64), np.zeros(len(texts), np.int64)])
+    owners = np.concatenate([owners_of(bounds), np.arange(len(texts))])
+    return Occurrences(keys, owners, np.diff(bounds) + 1)
 
 
 def _trained_rows(

@@ -10,7 +10,18 @@ import pandas as pd
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from rollbook.llm.batches import bounds_of, cut_bytes, flat_bytes, framed, owners_of, reduce_runs
+from rollbook.llm.batches import (
+    bounds_of,
+    cut_bytes,
+    flat_bytes,
+    framed,
+    owners_of,
+    places_in,
+    reduce_runs,
+)
+
+# The masks that keep the first 0 to 8 bytes of a little-endian 64-bit number.
+_FIRST_BYTES = np.array([256**size - 1 for size in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
@@ -88,6 +99,27 @@ def split_words(
     return Words(vocabulary, ids, np.searchsorted(starts, text_bounds))
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word in texts without nulls, and the bounds of the texts among them.
+
+    Words are read where they lie, eight bytes at a time. Where no spelling is needed, that is much
+    cheaper than ``split_words``. The hashes are not those of ``hash_each``.
+    """
+    data, text_bounds = flat_bytes(framed(texts, after=b" " * 8))
+    starts, ends = word_edges(outside_spaces(data))
+    blocks, sizes = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=1), ends - starts
+
+    def read(places: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        return blocks[places] & _FIRST_BYTES.take(bytes_left, mode="clip")
+
+    hashes, longer = mix(read(starts, sizes)) + sizes.view(np.uint64), np.flatnonzero(sizes > 8)
+    bounds = bounds_of((sizes[longer] - 1) // 8)
+    words, offsets = longer[owners_of(bounds)], 8 * (places_in(bounds) + 1)
+    later = mix(read(starts[words] + offsets, sizes[words] - offsets) + mix(offsets))
+    hashes[longer] += reduce_runs(np.add, later, bounds)
+    return hashes, np.searchsorted(starts, text_bounds)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers one to one. The constants are those of SplitMix64."""
     mixed = values.astype(np.uint64) + 0x9E3779B97F4A7C15
