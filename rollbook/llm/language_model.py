@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from rollbook.llm.attention import AttentionModel, Shape, Trainer
-from rollbook.llm.batches import flat_map, framed, map_tasks, owners_of, share, with_computed
+from rollbook.llm.batches import framed, map_tasks, owners_of, share, with_computed
 from rollbook.llm.count_join import Occurrences, identified, sum_weights
 from rollbook.llm.memo import Memo
 from rollbook.llm.token_ids import encode_by_word, flat_ids, pack_ids
@@ -26,6 +26,9 @@ _LOTS = 2**20
 # A copy of the model that has seen fewer tokens has learnt too little to be worth averaging.
 _LEAST_TOKENS_PER_TASK = 1_000_000
 
+# The words of so many batches are counted together, which leaves Spark far fewer rows to add up.
+_BATCHES_PER_COUNT = 16
+
 
 def score_documents(
     docs: DataFrame,
@@ -122,12 +125,14 @@ def score_by_word_counts(texts: DataFrame, head_size: int = 2**19) -> DataFrame:
         training text as ``train_tokens``; and the text's log10 probability as ``base_score``.
     """
 
-    def count_words(batch: pa.RecordBatch) -> dict:
-        keys, counts = pc.value_counts(_word_keys(batch["text"]).keys).flatten()
-        return {"key": keys, "count": counts}
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        found = (_word_keys(batch["text"]).keys for batch in batches)
+        while several := list(islice(found, _BATCHES_PER_COUNT)):
+            keys, counts = np.unique(np.concatenate(several), return_counts=True)
+            yield {"key": keys, "count": counts}
 
     training = texts.where(~F.col("held_out")).select("text")
-    counts = flat_map(training, "text", count_words, "key long, count long")
+    counts = map_tasks(training, "text", count_words, "key long, count long")
     counts = materialize(counts.groupBy("key").agg(F.sum("count").alias("count")))
     tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     table = counts.withColumn("weight", F.log10(F.col("count") + 1))
