@@ -102,7 +102,7 @@ class AttentionModel:
 
     def __init__(self, counts: np.ndarray, shape: Shape, seed: int = 0) -> None:
         """``counts`` says how often each possible token is a target in the training text."""
-        self.shape = shape
+        self.shape, self.vocabulary_size = shape, len(counts)
         frequency = (counts + 1) / (counts + 1).sum()
         self._class_of = _classes_of_equal_mass(frequency, shape.classes)
         class_mass = np.bincount(self._class_of, frequency)

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from rollbook.llm.attention import AttentionModel, Shape, Trainer
-from rollbook.llm.batches import framed, map_tasks, owners_of, share, with_computed
+from rollbook.llm.batches import cut_bytes, framed, map_tasks, owners_of, share, with_computed
 from rollbook.llm.count_join import Occurrences, identified, sum_weights
 from rollbook.llm.memo import Memo
-from rollbook.llm.token_ids import encode_by_word, flat_ids, pack_ids
+from rollbook.llm.token_ids import encode_by_word, flat_ids
 from rollbook.llm.words import hash_words
 from rollbook.sources.scratch import materialize
 
@@ -66,7 +66,7 @@ def score_documents(
     model = share(docs.sparkSession, trained)
 
     def score(packed: pa.Array) -> dict:
-        ids, bounds = flat_ids(packed)
+        ids, bounds = flat_ids(packed, _id_type(model.value.vocabulary_size))
         logs = model.value.log10_probabilities(ids, bounds)
         return {"score": logs, "n_subwords": np.diff(bounds) - 1}
 
@@ -86,6 +86,7 @@ def train_attention(
     the copies are averaged. Only the model, whose size is fixed, ever leaves the executors.
 
     Args:
+        encoded: Has ``ids`` in binary form, each of the fewest bytes that the vocabulary needs.
         phases: The share of the documents that has been seen by the end of each phase.
         rate: The learning rate.
     """
@@ -95,8 +96,9 @@ def train_attention(
     def count_targets(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         totals = np.zeros(vocabulary_size, np.int64)
         for batch in batches:
-            ids, bounds = flat_ids(batch["ids"])
-            totals += np.bincount(np.delete(ids, bounds[:-1]), minlength=vocabulary_size)
+            ids, bounds = flat_ids(batch["ids"], _id_type(vocabulary_size))
+            totals += np.bincount(ids, minlength=vocabulary_size)
+            np.subtract.at(totals, ids[bounds[:-1]], 1)
         yield {"id": np.flatnonzero(totals), "count": totals[totals > 0]}
 
     partial_counts = map_tasks(encoded.select("ids"), "ids", count_targets, "id long, count long")
@@ -149,13 +151,15 @@ def score_by_word_counts(texts: DataFrame, head_size: int = 2**19) -> DataFrame:
 def _with_subword_ids(texts: DataFrame, subwords: SentencePieceProcessor) -> DataFrame:
     """Add ``ids``: the begin id, the subwords of each lower-cased word, and the end id."""
     shared = share(texts.sparkSession, (subwords, Memo()))
-    begin, end = pack_ids([subwords.bos_id()]), pack_ids([subwords.eos_id()])
+    id_type = _id_type(subwords.get_piece_size())
+    begin, end = map(bytes, np.array([[subwords.bos_id()], [subwords.eos_id()]], id_type))
 
     def encode(batch: pa.Array) -> dict:
         model, memo = shared.value
 
-        def encode_words(words: list[str]) -> Iterator[bytes]:
-            return map(pack_ids, model.encode(words, num_threads=1))
+        def encode_words(words: list[str]) -> pa.Array:
+            lists = pa.array(model.encode(words, num_threads=1), pa.list_(pa.int32()))
+            return cut_bytes(lists.values.to_numpy().astype(id_type), lists.offsets.to_numpy())
 
         ids = encode_by_word(pc.ascii_lower(batch), memo, encode_words)
         return {"ids": framed(ids, begin, end)}
@@ -163,6 +167,11 @@ def _with_subword_ids(texts: DataFrame, subwords: SentencePieceProcessor) -> Dat
     return with_computed(texts, F.col("text"), encode, "ids binary")
 
 
+def _id_type(vocabulary_size: int) -> np.dtype:
+    """The narrowest type for the stored ids, which every phase of training reads again."""
+    return np.min_scalar_type(vocabulary_size - 1)
+
+
 def _word_keys(texts: pa.Array) -> Occurrences:
     """The hashes of the words, and the key 0 for each text's end."""
     hashes, bounds = hash_words(pc.ascii_lower(texts))
@@ -181,7 +190,7 @@ def _trained_rows(
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         trainer = Trainer(shared.value, rate)
         for batch in batches:
-            trainer.learn(*flat_ids(batch["ids"]))
+            trainer.learn(*flat_ids(batch["ids"], _id_type(trainer.model.vocabulary_size)))
         rows = np.flatnonzero(trainer.updates)
         weights = dict(zip(names, trainer.model.weights[rows].T))
         yield {"row": rows, "updates": trainer.updates[rows], **weights}

@@ -39,10 +39,10 @@ def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def flat_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def flat_ids(packed: pa.Array, id_type: np.dtype = ID_TYPE) -> tuple[np.ndarray, np.ndarray]:
     """The ids of several binary values in a row, and the bounds of each value among them."""
     data, bounds = flat_bytes(packed.fill_null(b""))
-    return data.view(ID_TYPE), bounds // ID_TYPE.itemsize
+    return data.view(id_type), bounds // id_type.itemsize
 
 
 def with_id_list(rows: DataFrame, packed: str = "ids") -> DataFrame:
