@@ -4,30 +4,37 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import utc_date
 from rollbook.operators.copies import thin_copies
+from rollbook.operators.joins import lookup
 from rollbook.operators.partitions import task_count
 from rollbook.operators.profiles import accepted_profiles, sent_between
 from rollbook.operators.protect import protect
 from rollbook.schemas import MESSAGE_KEY, PROFILE_COLUMNS
 from rollbook.settings import SAMPLE_SETTINGS, Settings
+from rollbook.sources.scratch import materialize
 from rollbook.sources.tables import output_folder, read_table, write_partitions
 
+_LOTS = 2**20
+
 
 def clean_records(messages: DataFrame, settings: Settings) -> DataFrame:
     """One hashed record for each accepted message, with its place and its UTC ``msg_date``."""
     profiles = accepted_profiles(messages, settings)
     day = utc_date("msg_time").alias("msg_date")
-    # Each day is dealt over all tasks, and copies meet there, so that one shuffle serves both to
-    # drop them and to give every core the same number of hashes.
+    # Each day is dealt over its share of the tasks, and copies meet there. One shuffle thus drops
+    # them, evens out the hashing, and leaves no more files than there are days and tasks together.
     tasks = task_count(messages.sparkSession)
     records = profiles.select(*MESSAGE_KEY, day, *PROFILE_COLUMNS)
     records = thin_copies(records, records.columns)
-    dealt = records.withColumn("bucket", F.pmod(F.hash(*MESSAGE_KEY), F.lit(tasks)))
-    distinct = dealt.repartition(tasks, "msg_date", "bucket").distinct().drop("bucket")
+    placed = lookup(records, _day_shares(messages.select(*MESSAGE_KEY, day)), ["msg_date"])
+    lot = F.pmod(F.hash(*MESSAGE_KEY), F.lit(_LOTS)) / _LOTS
+    task = ((F.col("earlier") + F.col("share") * lot) * tasks).cast("int").alias("task")
+    dealt = placed.select(*records.columns, task).repartitionById(tasks, "task")
+    distinct = dealt.distinct().drop("task")
     return protect(distinct, settings.hashing)
 
 
@@ -59,3 +66,13 @@ def backfill_clean_profiles(
     """
     messages = read_table(spark, data_dir, "profile_messages")
     return backfill_days(messages, output_folder(spark, data_dir, output_dir), settings)
+
+
+def _day_shares(keys: DataFrame) -> DataFrame:
+    """Each day's estimated ``share`` of the distinct messages, and that of all ``earlier`` days."""
+    estimate = F.approx_count_distinct(F.xxhash64(*MESSAGE_KEY))
+    days, size = keys.groupBy("msg_date").agg(estimate.alias("size")), F.col("size")
+    # These windows see one row per calendar day.
+    total = F.sum(size).over(Window.partitionBy())
+    earlier = (F.sum(size).over(Window.orderBy("msg_date")) - size) / total
+    return materialize(days.withColumns({"share": size / total, "earlier": earlier}).drop("size"))

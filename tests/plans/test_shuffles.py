@@ -1,8 +1,12 @@
 """Jobs that rewrite the archive leave its payloads where they lie."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.operators.joins import BROADCAST_LIMIT_SETTING
+from rollbook.operators.partitions import task_count
 from rollbook.plans.ingest.backfill import clean_records
 from rollbook.plans.ingest.envelopes import decode_messages
 from rollbook.plans.privacy.erasure import erase
@@ -10,7 +14,7 @@ from rollbook.plans.privacy.minimisation import redact
 from rollbook.settings import SAMPLE_SETTINGS
 from rollbook.sources.tables import read_table
 from tests.support.results import plan_of, shuffled_rows
-from tests.support.rows import at, envelope, frame, profile, topic_of, uuid
+from tests.support.rows import at, envelope, frame, message, profile, topic_of, uuid
 from tests.support.runs import LARGE_DATA_PLANS, session_with
 
 
@@ -33,3 +37,14 @@ def test_busy_requester_does_not_make_erasure_shuffle_the_archive(spark):
 def test_backfill_shuffles_its_records_once(spark, sample_dir):
     records = clean_records(read_table(spark, sample_dir, "profile_messages"), SAMPLE_SETTINGS)
     assert plan_of(records).count(") Exchange") == 1
+
+
+def test_backfill_splits_a_busy_day_and_keeps_quiet_days_together(spark):
+    days = [0] * 1200 + list(range(1, 41)) * 30
+    sent = [message(envelope(profile(n)), n, at(days=day)) for n, day in enumerate(days)]
+    messages = frame(spark, "profile_messages", sent + sent[-1:] * 5000)
+    records = clean_records(messages, SAMPLE_SETTINGS)
+    places = records.select(F.spark_partition_id(), "msg_date").collect()
+    tasks = task_count(spark)
+    assert len(places) == len(sent) and len(set(places)) < len(set(days)) + tasks
+    assert max(Counter(task for task, _ in places).values()) < 2 * len(sent) / tasks
