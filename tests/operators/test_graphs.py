@@ -5,10 +5,12 @@ from pathlib import Path
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+import pytest
 
 from rollbook.operators.graphs import connected_components, follow_to_roots
-from rollbook.sources.scratch import shared_root
-from tests.support.results import tuples
+from rollbook.sources.scratch import materialize, shared_root
+from tests.support.results import plan_of, tuples
+from tests.support.runs import session_with
 
 
 def edge_table(spark, edges):
@@ -44,3 +46,20 @@ def test_every_node_reaches_its_root_with_the_right_number_of_hops(spark):
     parents = [(node, node - 1) for node in range(1, 12)] + [(101, 100), (102, 100)]
     expected = [(node, 0, node) for node in range(1, 12)] + [(101, 100, 1), (102, 100, 1)]
     assert tuples(follow_to_roots(edge_table(spark, parents))) == expected
+
+
+@pytest.mark.parametrize("find_roots", [connected_components, follow_to_roots])
+def test_no_pass_broadcasts_the_nodes_even_if_they_would_fit(spark, monkeypatch, find_roots):
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    plans = []
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("rollbook.operators.graphs.materialize", recorded)
+    monkeypatch.setattr("rollbook.operators.graphs._STORED_BYTES_PER_MERGE", 1)
+    roots = find_roots(edge_table(session, [(node, node - 1) for node in range(1, 20)]))
+    assert tuples(roots, "node", "root") == [(node, 0) for node in range(1, 20)]
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
