@@ -86,6 +86,11 @@ class AppendFolder:
 class DocumentFolder(AppendFolder):
     """The analytics collection in a folder. Its documents have no key until they are exported."""
 
+    def write(self, rows: DataFrame, batch: str) -> None:
+        """A batch that is there in full is not computed again, which spares a retry its parsing."""
+        if not self.complete_batches(rows.sparkSession, batch):
+            super().write(rows, batch)
+
     def export(self, spark: SparkSession) -> DataFrame:
         key = object_id("_metadata.file_modification_time", F.monotonically_increasing_id())
         return self.read(spark).select(key.alias("object_id"), *self.schema.names)

@@ -17,7 +17,7 @@ from rollbook.sources.scratch import cached
 from rollbook.sources.stores import Collection, KeyedFolder, Store, document_folder, profile_folder
 from rollbook.sources.tables import output_folder
 from rollbook.sources.topics import archived_topic
-from rollbook.streaming.runner import StreamJob, batch_name
+from rollbook.streaming.runner import StreamJob, batch_name, has_state
 
 
 @dataclass(frozen=True)
@@ -52,10 +52,14 @@ def ingest_job(
     spark = messages.sparkSession
     for sink in sinks:
         sink.store.create(spark)
-    share = cached if len(sinks) > 1 else nullcontext
 
     def feed(batch: DataFrame, number: int) -> None:
+        is_stateful = has_state(spark, checkpoint)
+        share = cached if is_stateful or len(sinks) > 1 else nullcontext
         with share(batch):
+            if is_stateful:
+                # Every store may skip a retry, but Spark saves state only as a batch is computed.
+                batch.count()
             for sink in sinks:
                 sink.store.write(sink.prepare(batch), batch_name(batch, number))
 

@@ -64,6 +64,17 @@ def test_collection_keeps_equal_documents_but_no_repeated_batch(spark, tmp_path,
     assert len(keys) == len(set(keys)) == 4
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_collection_replaces_a_batch_that_was_cut_short(spark, tmp_path, file_format):
+    collection = document_folder(tmp_path, file_format)
+    whole = batch(spark, 0, profile(1), profile(1), profile(2, nat=None))
+    part = whole.select(*DOCUMENT_COLUMNS).limit(1).write.format(file_format)
+    unmarked = part.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.save(collection.batch_folder("0"))
+    collection.write(whole, "0")
+    assert tuples(collection.read(spark), "nationality") == [(None,), ("CH",), ("CH",)]
+
+
 def test_retiring_removes_only_own_folded_batches_and_keeps_later_ones(spark, tmp_path):
     profile_folder(tmp_path).write(batch(spark, 0, profile(1)), "earlier-run")
     table = profile_folder(tmp_path)

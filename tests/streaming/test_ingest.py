@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from rollbook.schemas import DOCUMENT_COLUMNS, PROFILE_COLUMNS, VERSION_ORDER
 from rollbook.settings import SAMPLE_SETTINGS
@@ -73,6 +74,43 @@ def test_failure_between_the_stores_is_made_good_by_a_restart(spark, tmp_path, f
     assert set(tmp_path.rglob("*.parquet")) == written
 
 
+def test_restart_does_not_read_a_batch_that_both_stores_have(spark, tmp_path):
+    table = profile_folder(tmp_path / "profiles")
+    sinks = [
+        ingest.profile_sink(table, SAMPLE_SETTINGS.hashing),
+        ingest.document_sink(document_folder(tmp_path / "documents")),
+    ]
+    messages = odd_tables.messages() * 2
+    add_file(tmp_path, "profile_messages", messages)
+    stream, checkpoint = archived_topic(tmp_path).stream(spark), tmp_path / "checkpoint"
+    failing = replace(sinks[1], prepare=unavailable)
+    with pytest.raises(StreamingQueryException, match="the store is down"):
+        ingest.ingest_job(stream, [*sinks, failing], checkpoint, SAMPLE_SETTINGS).run()
+
+    unreadable = stream.withColumn("msg_value", F.raise_error("read again").cast("binary"))
+    restart = ingest.ingest_job(unreadable, sinks, checkpoint, SAMPLE_SETTINGS)
+    profiles = restart.catch_up().toArrow().to_pylist()
+    assert_stores_hold(profiles, read_rows(tmp_path / "documents"), messages)
+    assert (checkpoint / "commits" / "0").exists()
+
+
+def test_stream_with_state_resumes_after_a_batch_that_its_store_has(spark, tmp_path):
+    sink = ingest.document_sink(document_folder(tmp_path / "documents"))
+    messages = odd_tables.messages()
+    add_file(tmp_path, "profile_messages", messages)
+
+    def run(*sinks):
+        stream = archived_topic(tmp_path).stream(spark).dropDuplicates()
+        ingest.ingest_job(stream, sinks, tmp_path / "checkpoint", SAMPLE_SETTINGS).run()
+
+    with pytest.raises(StreamingQueryException, match="the store is down"):
+        run(sink, replace(sink, prepare=unavailable))
+    written = bag(read_rows(tmp_path / "documents"))
+    add_file(tmp_path, "profile_messages", messages)
+    run(sink)
+    assert written and bag(read_rows(tmp_path / "documents")) == written
+
+
 def test_new_checkpoint_does_not_replace_the_batches_of_an_old_one(spark, tmp_path, odd_dir):
     sinks = [ingest.document_sink(document_folder(tmp_path / "documents"))]
     stream = archived_topic(odd_dir).stream(spark)
