@@ -11,6 +11,7 @@ from rollbook.llm import near_duplicates
 from rollbook.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from rollbook.llm.shingles import shingle_sets, summarize
 from tests.llm.corpus import ODD_TEXTS, documents, listed, long_text, prose, with_clashes, words_of
+from tests.support.results import tuples
 
 
 def by_hand(texts, width, percent=80):
@@ -93,6 +94,31 @@ def test_crowds_of_copies_and_boilerplate_make_few_pairs(spark, monkeypatch):
     assert sum(compared) < 10 * len(texts)
 
 
+def test_two_near_copies_meet_in_one_bucket(spark, monkeypatch):
+    def counting(sets):
+        members = bucket_members(sets)
+        places.extend(tuples(members, "doc_id", "size"))
+        return members
+
+    places, bucket_members = [], near_duplicates._bucket_members
+    monkeypatch.setattr(near_duplicates, "_bucket_members", counting)
+    originals = [" ".join(f"{pair}w{n}" for n in range(100)) for pair in range(20)]
+    texts = [f"{text} {ending}" for text in originals for ending in ("yes", "no")]
+    found = listed(find_near_duplicates(documents(spark, texts)))
+    assert [row["component_id"] for row in found] == [n - n % 2 for n in range(40)]
+    assert places == [(n, 2) for n in range(40)]
+
+
+def test_repeated_ids_have_the_links_of_all_their_texts_and_missing_ones_none(cluster):
+    rows = [(n // 2, f"{prose(n // 2)} end{n}") for n in range(6)]
+    rows += [(3, prose(2)), (3, prose(2)), (3, prose(3)), (4, f"{prose(3)} more")]
+    rows += [(None, prose(0)), (5, None), (6, ""), (7, "")]
+    ids, texts = map(list, zip(*rows))
+    found = find_near_duplicates(documents(cluster, texts, doc_id=ids))
+    expected = [(n, 2 if n in (3, 4) else n) for n in ids if n is not None]
+    assert tuples(found, "doc_id", "component_id") == [(None, None), *expected]
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
     exactly_80_percent = ["a b c d e f g h", "a b c d e f g h i"]
     texts = [*[prose(0)] * 3, *exactly_80_percent, prose(1), prose(2), prose(2), "", "", prose(0)]
