similar_name_pairs: shuffle each name once, not its 15 signatures

Symptom: Pairing the names in a 16 MB profile table wrote and read 50 MB of shuffle.
Evidence: The signature join moved 1,309,500 rows and 44 MB for 87,300 names, as each name travelled with its 3 pieces and 12 probes.
Fix: A cohort of up to 1,000 names goes to one task, where its segments are made and matched; up to 32 names are simply compared. Larger cohorts are spread by signature as before, and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 315 -> 312 s, shuffle 0.59 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.17 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 176 -> 71 MB; at 6 GB of input CPU 960 -> 687 s, shuffle 4.70 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.78 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 570 -> 120 MB; with hot keys, at 1 GB of input CPU 343 -> 299 s, shuffle 0.59 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.17 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 176 -> 71 MB.

@@ -9,6 +9,9 @@ within the distance, so nothing is missed:
   equal when a few characters are deleted from each. This takes more rows, but only close texts
   meet, so it serves the crowded groups.
 
+A group that is no crowd fits into one task. Its texts are shuffled once, and their segments are
+made and matched there. Only the signatures of crowds are shuffled.
+
 Long texts would have too many deletions. Where a crowd of them shares a piece, they become a group
 of their own, without that piece and without the start and end that all of them have. What is left
 of them is searched in the same way, until it is short or the crowd has dispersed.
@@ -20,14 +23,17 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.literals import literal_array
 from rollbook.operators.joins import lookup
-from rollbook.operators.partitions import spread
+from rollbook.operators.partitions import spread, task_count
 from rollbook.sources.scratch import materialize
 
+# Among so few texts, comparing each with the others costs less than matching their segments.
+_SMALL_GROUP = 32
+
 
 def near_pairs(
     texts: DataFrame,
@@ -69,9 +75,10 @@ def _search_groups(
     texts = lookup(texts, crowds.drop("longest"), ["group"]).withColumn("rest", core)
 
     is_crowded, length = F.col("start").isNotNull(), F.length("rest")
+    in_place = _pairs_in_place(texts.where(~is_crowded), within, max_edits)
     by_deletions = texts.where(is_crowded & (length <= long_text + max_edits))
     variants = _deletions(spread(by_deletions, "group", "text"), max_edits)
-    by_segments = texts.where(~is_crowded | (length > long_text))
+    by_segments = texts.where(is_crowded & (length > long_text))
     pieces, probes = _segments(by_segments, max_edits), _segment_probes(by_segments, max_edits)
 
     remainder = None
@@ -85,7 +92,7 @@ def _search_groups(
             remainder = materialize(members.toDF(*within, "text", "rest", "group"))
             pieces = lookup(pieces, shared, ["signature"], "left_anti")
             probes = lookup(probes, shared, ["signature"], "left_anti")
-    found = _close_pairs(pieces, probes, within, max_edits)
+    found = in_place.union(_close_pairs(pieces, probes, within, max_edits))
     return found.union(_close_pairs(variants, variants, within, max_edits)), remainder
 
 
@@ -109,6 +116,25 @@ def _crowds(texts: DataFrame, crowd_size: int) -> DataFrame:
     return groups.agg(start.alias("start"), end.alias("end"), longest.alias("longest"))
 
 
+def _pairs_in_place(texts: DataFrame, within: Sequence[str], max_edits: int) -> DataFrame:
+    """The close pairs in groups of a bounded size, each of which is searched within one task."""
+    # Rows multiply after this shuffle, so its tasks are kept small and Spark may not merge them.
+    gathered = texts.repartition(2 * task_count(texts.sparkSession), "group")
+    sized = gathered.withColumn("size", F.count("*").over(Window.partitionBy("group")))
+    probes = _segment_probes(sized.where(F.col("size") > 1), max_edits)
+
+    # In a small group each text keeps one row, and the group itself is the signature.
+    is_small = F.col("size") <= _SMALL_GROUP
+    signature = F.when(is_small, F.col("group")).otherwise(F.col("signature"))
+    probes = probes.where(~is_small | (F.col("own_piece") == 0)).withColumn("signature", signature)
+
+    owners = F.collect_list(F.when(F.col("own_piece").isNotNull(), F.col("text")))
+    alike = Window.partitionBy("signature", "group", *within)
+    met = probes.withColumn("owners", owners.over(alike)).withColumn("owner", F.explode("owners"))
+    guards = [F.col(key).isNotNull() for key in within]
+    return _scored(met, "owner", "text", within, max_edits, *guards)
+
+
 def _close_pairs(
     shorter: DataFrame, longer: DataFrame, within: Sequence[str], max_edits: int
 ) -> DataFrame:
@@ -116,16 +142,25 @@ def _close_pairs(
     a = shorter.select("signature", "text", *within).alias("a")
     # Size estimates ignore how many signatures a text has, so a broadcast must be ruled out.
     b = longer.select("signature", "text", *within).alias("b").hint("merge")
-    growth = F.length("b.text") - F.length("a.text")
-    in_order = (growth > 0) | ((growth == 0) & (F.col("a.text") < F.col("b.text")))
     # Signatures include the group, so its columns only guard against equal hashes. Keeping them
     # out of the join key lets both sides be sorted by a single number.
-    is_wanted = reduce(and_, (F.col(f"a.{key}") == F.col(f"b.{key}") for key in within), in_order)
-    scored = a.join(b, "signature").select(
-        *(F.col(f"a.{key}") for key in within),
-        F.least("a.text", "b.text").alias("text_a"),
-        F.greatest("a.text", "b.text").alias("text_b"),
-        F.when(is_wanted, F.levenshtein("a.text", "b.text", max_edits)).alias("distance"),
+    guards = [F.col(f"a.{key}") == F.col(f"b.{key}") for key in within]
+    keys = [f"a.{key}" for key in within]
+    return _scored(a.join(b, "signature"), "a.text", "b.text", keys, max_edits, *guards)
+
+
+def _scored(
+    met: DataFrame, shorter: str, longer: str, keys: Sequence[str], max_edits: int, *guards: Column
+) -> DataFrame:
+    """The ``keys``, texts and distance of each meeting of close texts that are in this order."""
+    growth = F.length(longer) - F.length(shorter)
+    in_order = (growth > 0) | ((growth == 0) & (F.col(shorter) < F.col(longer)))
+    is_wanted = reduce(and_, guards, in_order)
+    scored = met.select(
+        *keys,
+        F.least(shorter, longer).alias("text_a"),
+        F.greatest(shorter, longer).alias("text_b"),
+        F.when(is_wanted, F.levenshtein(shorter, longer, max_edits)).alias("distance"),
     )
     return scored.where(F.col("distance") > 0)
 
@@ -170,7 +205,8 @@ def _pieces(texts: DataFrame, count: int, placements: Sequence[tuple[int, int, i
     """One signature for each placement of one of ``count`` pieces.
 
     A placement is the piece's number, how much shorter the text is that it was cut from, and how
-    much further on it lies in this one. ``others`` is the text without the piece.
+    much further on it lies in this one. ``others`` is the text without the piece, and ``own_piece``
+    is its number if it is one of this text's own pieces.
     """
     placed = texts.withColumn("placement", F.explode(literal_array(placements, "array<int>")))
     number, growth, shift = (F.col("placement")[index] for index in range(3))
@@ -178,5 +214,9 @@ def _pieces(texts: DataFrame, count: int, placements: Sequence[tuple[int, int, i
     start, end = (F.floor(length * border / count).cast("int") for border in (number, number + 1))
     place = start + shift + 1, end - start
     signature = F.xxhash64("group", length, number, F.substring("rest", *place))
-    made = {"signature": signature, "others": F.overlay("rest", F.lit(""), *place)}
+    made = {
+        "signature": signature,
+        "others": F.overlay("rest", F.lit(""), *place),
+        "own_piece": F.when((growth == 0) & (shift == 0), number),
+    }
     return placed.where(start + shift >= 0).withColumns(made).drop("placement")

@@ -9,7 +9,7 @@ import pytest
 from rollbook.operators import edit_distance as search_module
 from rollbook.operators.edit_distance import near_pairs
 from tests.support.by_hand import edit_distance
-from tests.support.results import tuples
+from tests.support.results import shuffled_rows, tuples
 
 SEARCHES = {
     "segments": {},
@@ -32,6 +32,33 @@ def test_no_pair_is_missed_or_invented(spark, search, max_edits):
     assert tuples(near_pairs(table, max_edits, **SEARCHES[search])) == expected
 
 
+@pytest.mark.parametrize("group_size", [3, 300])
+def test_texts_outside_a_crowd_are_shuffled_once(spark, group_size):
+    chance = random.Random(0)
+    texts = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=14)) for _ in range(900)]
+    texts[1] = texts[0] + "s"
+    teams = [number // group_size for number in range(len(texts))]
+    table = spark.createDataFrame(pa.table({"team": teams, "text": texts}))
+    found = near_pairs(table, 2, ["team"])
+    assert len(texts) <= shuffled_rows(found, "text") < 1.1 * len(texts)
+    assert tuples(found) == [(0, texts[0], texts[1], 1)]
+
+
+def test_groups_of_any_size_ignore_nulls_and_repeats(spark):
+    chance = random.Random(0)
+    pool = sorted({"".join(chance.choices("ab😀", k=chance.randint(1, 7))) for _ in range(300)})
+    teams = {size: sorted(["", *chance.sample(pool, size)]) for size in (0, 1, *range(27, 34), 90)}
+    expected = [
+        (team, a, b, distance)
+        for team, texts in teams.items()
+        for a, b in combinations(texts, 2)
+        if (distance := edit_distance(a, b)) <= 2
+    ]
+    rows = [(team, text) for team, texts in teams.items() for text in (*texts, texts[-1], None)]
+    table = spark.createDataFrame([*rows, (None, "a"), (None, "b")], "team int, text string")
+    assert tuples(near_pairs(table, 2, ["team"])) == expected
+
+
 def test_runs_of_one_character_are_paired_across_the_length_limit(spark):
     lengths = range(60, 70)
     table = spark.createDataFrame(pa.table({"text": ["x" * length for length in lengths]}))
