@@ -11,6 +11,9 @@ from rollbook.schemas import PROFILE_COLUMNS, VERSION_ORDER
 from rollbook.settings import SAMPLE_SETTINGS, Settings
 from rollbook.sources.tables import read_table
 
+# What ``control_totals`` needs of each store.
+CONTROL_COLUMNS = ("nationality", "email_domaine", "age")
+
 # Salted hashes never compare equal, and a stored age goes stale by itself.
 _COMPARABLE = sorted(set(PROFILE_COLUMNS) - {"id", "phone", "fulladdress", "age"})
 

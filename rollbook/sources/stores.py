@@ -9,7 +9,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -132,8 +132,14 @@ class KeyedFolder:
             self.versions.write(rows, batch)
             self._own_folders.add(self.versions.batch_folder(batch))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self.read_versioned(spark).select(*self.schema.names)
+    def read(self, spark: SparkSession, columns: Sequence[str] = ()) -> DataFrame:
+        """The current content, or the given columns of it.
+
+        Picking the newest versions shuffles whole rows, which a later ``select`` cannot prevent.
+        """
+        columns = columns or self.schema.names
+        needed = [column for column in self.schema if column.name in (*self.keys, *columns)]
+        return replace(self, schema=StructType(needed)).read_versioned(spark).select(*columns)
 
     def read_versioned(self, spark: SparkSession) -> DataFrame:
         """The current content with its version columns."""

@@ -39,6 +39,18 @@ def test_plain_table_keeps_its_rows_when_it_becomes_the_store(spark, tmp_path):
     assert tuples(table.read(spark), "id", "nationality") == [(uuid(1), "old"), (uuid(2), "CH")]
 
 
+def test_reading_some_columns_moves_no_others_and_picks_the_same_versions(spark, tmp_path):
+    old = [{"id": key, "nationality": "old"} for key in (uuid(1), uuid(3), None)]
+    table = profile_folder(add_file(tmp_path, "stored_profiles", old))
+    for name in ("0", "redelivered"):
+        table.write(batch(spark, 9, profile(1, nat=None)), name)
+    table.write(batch(spark, 1, profile(1), profile(2)), "late")
+    some = table.read(spark, ["age", "nationality"])
+    assert "phone" not in plan_of(some)
+    assert tuples(some) == tuples(table.read(spark), "age", "nationality")
+    assert tuples(some, "nationality") == [(None,), ("CH",), ("old",), ("old",)]
+
+
 def test_compacted_batch_stands_for_all_that_it_was_made_of(spark, tmp_path):
     table = profile_folder(tmp_path)
     table.write(batch(spark, 0, profile(1), profile(2)), "0")
